@@ -141,11 +141,11 @@ def code_coverage(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> Da
         .agg(F.count("*").alias("raw_rows"), F.count_distinct("account_id").alias("accounts"))
     )
     entries = (
-        dictionary.select(F.col("mcc").alias("written"), code_number("mcc").alias("mcc"))
+        dictionary.select(F.col("mcc").alias("written"), F.col("mcc").try_cast("long").alias("mcc"))
         .groupBy("mcc")
         .agg(
             F.count_if(F.col("written") == code_text("mcc")).alias("text_matches"),
-            F.count("*").alias("numeric_matches"),
+            F.count(code_number("written")).alias("numeric_matches"),
         )
     )
     ruled = rules.groupBy("mcc").agg(F.count("*").alias("rule_matches"))

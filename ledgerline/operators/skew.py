@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import runtime
 from ledgerline.functions.columns import or_zero, quoted
-from ledgerline.schemas import TEXT
+from ledgerline.schemas import INT, LONG, TEXT
 
 SALT = "_salt"
 
@@ -59,7 +59,8 @@ def salt(rows: DataFrame, pieces: Column) -> Column:
 
     The input partition is part of it so that exact copies of one row spread out too.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), pieces)
+    hashed = (quoted(field.name) for field in rows.schema if field.dataType in (TEXT, LONG, INT))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), pieces)
 
 
 def join_lookup(

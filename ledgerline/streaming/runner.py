@@ -19,6 +19,8 @@ from ledgerline.sources.catalog import Namespace
 
 POLL_SECONDS = 60
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -70,10 +72,11 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        # An aggregated batch can carry a stale sort order, on which caching fails. This drops it.
+        with cached(batch.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as rows:
             # Counting computes the whole batch once, which is also what commits Spark's state.
-            if batch.count():
-                result = handle(batch, f"{query_id}-{batch_id}")
+            if rows.count():
+                result = handle(rows, f"{query_id}-{batch_id}")
                 if options.on_report is not None:
                     options.on_report(result)
 
