@@ -14,10 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import schemas
 from ledgerline.models import category, forecast, merchants, segments
 from ledgerline.operators.staging import StagingOptions
-from ledgerline.plans import dimensions, ingest, ledger, maintenance, review, staging
+from ledgerline.plans import (
+    analyses,
+    dimensions,
+    exchange,
+    fetch,
+    ingest,
+    ledger,
+    maintenance,
+    review,
+    staging,
+)
 from ledgerline.plans.tables import Tables
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.catalog import Namespace
+from ledgerline.sources.database import Database
 from ledgerline.sources.files import download_documents, read_documents
 from ledgerline.sources.http import HttpTransport, TokenFiles
 from ledgerline.streaming import loads as load_streams
@@ -26,10 +37,12 @@ from ledgerline.streaming import statements as statement_streams
 from ledgerline.streaming.runner import StreamOptions, read_landed
 
 JOBS = (
-    ledger.import_tables,
+    ledger.poll_bank,
     ledger.ingest_and_stage,
     ledger.catch_up,
-    ingest.fetch_statements,
+    fetch.track_account,
+    fetch.fetch_statements,
+    fetch.refetch_gaps,
     ingest.ingest_transactions,
     dimensions.land_edition,
     dimensions.refresh_dimensions,
@@ -45,6 +58,11 @@ JOBS = (
     maintenance.compact_raw,
     maintenance.upsert_statement_rows,
     maintenance.sketch_activity,
+    maintenance.merge_loads,
+    exchange.import_tables,
+    exchange.import_account,
+    exchange.export_staging,
+    analyses.publish_analysis,
     category.predict_categories,
     segments.segment_accounts,
     forecast.forecast_spend,
@@ -59,6 +77,7 @@ JOBS = (
     review_streams.start_decision_log,
     review_streams.start_category_ranking,
     review_streams.start_reminders,
+    review_streams.pass_deadlines,
 )
 
 # A stream's input is a folder of landing Parquet files, with the schema of its parameter's name.
@@ -94,6 +113,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is StatementReader:
         command.add_argument("--bank-url", required=True)
         command.add_argument("--token-folder", required=True, help="one secret file per owner id")
+    elif parameter.annotation is Database:
+        command.add_argument("--jdbc-url", required=True, help="user and password are session settings")
+    elif parameter.name == "analysis":
+        command.add_argument("analysis", choices=analyses.ANALYSES)
     elif parameter.name == "documents":
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--file", metavar="KIND=PATH", **pairs)
@@ -121,6 +144,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse
         return StreamOptions(given.poll_seconds, given.drain)
     if parameter.annotation is StatementReader:
         return StatementReader(HttpTransport.for_statements(given.bank_url, TokenFiles(given.token_folder)))
+    if parameter.annotation is Database:
+        return Database.from_settings(spark, given.jdbc_url)
     if parameter.name == "documents":
         read, places = (read_documents, given.file) if given.file else (download_documents, given.url)
         return read(spark, dict(places))
@@ -134,8 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.split("\n")[0], description=about)
+        name, about = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_options(command, parameter)
@@ -158,4 +183,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerline").setLevel(logging.INFO)
-    run(SparkSession.builder.appName(given.job.__name__).enableHiveSupport().getOrCreate(), given)
+    builder = SparkSession.builder.appName(given.job.__name__).enableHiveSupport()
+    # Spark then removes the interim results of finished batches from the shared folder.
+    run(builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate(), given)

@@ -1,7 +1,8 @@
 """General helpers for building column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def as_column(value: Column | str) -> Column:
@@ -9,6 +10,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_or_null(rows: DataFrame, name: str, datatype: DataType) -> Column:
+    """A column that a table gains only in time, or nulls under its name until then."""
+    return F.col(name) if name in rows.columns else F.lit(None).cast(datatype).alias(name)
+
+
 def quoted(name: str) -> str:
     """An identifier that stays one name even if it holds dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,6 +4,7 @@ Wall clocks are ``timestamp_ntz``. Functions such as ``date_format`` and ``times
 them through the session zone and go wrong in its daylight-saving gap, so they are avoided here.
 """
 
+import time
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -66,3 +67,8 @@ def month_start(unix: int, zone: str = "UTC") -> int:
     """The first second of the month that holds a moment, in the given zone."""
     moment = datetime.fromtimestamp(unix, ZoneInfo(zone))
     return int(datetime(moment.year, moment.month, 1, tzinfo=moment.tzinfo).timestamp())
+
+
+def or_now(as_of: int | None) -> int:
+    """The epoch second that a job was given, or else the present one."""
+    return int(time.time()) if as_of is None else as_of

@@ -1,13 +1,18 @@
-"""Payments that do not fit their account's habits."""
+"""Payments that do not fit their account's habits.
+
+Habits are sums and counts per account, merchant and line of business, so they are learned with
+aggregates and joined back. Each payment is judged against the habits without its own part in
+them, so that it cannot hide by stretching its own yardstick.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.review import is_pending
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.spending import is_payment
 from ledgerline.operators.versions import first_by
 from ledgerline.runtime import materialize
@@ -15,17 +20,25 @@ from ledgerline.runtime import materialize
 _HOURS = 24
 # Keeps an account of identical payments from making every other amount infinitely unusual.
 _LEAST_LOG_SPREAD = 0.25
+# At a merchant, the account's overall habit weighs as much as this many payments made there.
+_OVERALL_WEIGHT = 2
+# This many payments within this logarithmic spread are a standing order, whose hour nobody chooses.
+_STANDING_PAYMENTS, _STANDING_LOG_SPREAD = 3, 0.1
 
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """When a payment counts as unusual.
+    """When a payment counts as unusual. Accounts with fewer than ``least_payments`` have no habits.
+
+    A size is unusual from ``deviations`` above what the account pays that merchant, on a
+    logarithmic scale. The less it has paid there, the more its other payments set the standard.
 
-    Accounts with fewer than ``least_payments`` have no habits yet. A size is unusual from
-    ``deviations`` above the account's mean, on a logarithmic scale. A merchant is unusual if it is
-    paid only once, a deviation more than usual, by an account that makes at most ``one_off_share``
-    of its payments to such merchants. An hour is unusual if it and its two neighbours have at most
-    ``hour_share`` of the account's payments.
+    A merchant is unusual if it is paid only once and a deviation more than usual, by an account
+    that seldom tries anything new: at most ``one_off_share`` of its payments go to such merchants,
+    or, if the line of business is new to it as well, to such lines.
+
+    An hour is unusual if it and its two neighbours have at most ``hour_share`` of the account's
+    payments, unless the payment is a standing order.
     """
 
     least_payments: int = 20
@@ -34,8 +47,29 @@ class Sensitivity:
     hour_share: float = 0.02
 
 
+def unusual_payments(staged: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+    """The payments of unusual ``size``, ``merchant`` or ``hour``, with the evidence for each.
+
+    ``pending`` is false for those that a rule would let pass.
+    """
+    usual_log_size, spread = _usual_size()
+    around = sum(F.col("hours")[F.pmod(F.col("hour") + shift, F.lit(_HOURS))] for shift in (-1, 0, 1))
+    evidence = {
+        "usual_amount": F.round(-F.exp(usual_log_size), 2),
+        "size_deviations": F.round((F.col("log_size") - usual_log_size) / spread, 3),
+        "hour_share": F.round(around / F.col("overall.payments"), 4),
+        "merchant_payments": F.col("at_merchant.payments"),
+    }
+    payments = materialize(_payments(staged))
+    judged = _with_habits(payments, max(sensitivity.least_payments, 2)).withColumns(evidence)
+    shown = ["account_id", "trn_id", "ts", "bank_description", "category", "amount", "pending"]
+    explained = judged.select(*shown, _reasons(sensitivity).alias("reasons"), *evidence)
+    return explained.where(F.col("reasons") != "")
+
+
 def _payments(staged: DataFrame) -> DataFrame:
-    details = ["amount", "ts", "bank_description", "category"]
+    """Each payment once, with the traits that habits are made of."""
+    details = ["amount", "ts", "bank_description", "category", "mcc_group_description"]
     rows = staged.where(is_payment()).select("account_id", "trn_id", *details, "handle_marker")
     each_once = first_by(rows, ["account_id", "trn_id"], F.struct(*details), pending=F.bool_or(is_pending()))
     return each_once.withColumns(
@@ -43,57 +77,63 @@ def _payments(staged: DataFrame) -> DataFrame:
             "log_size": F.log(-F.col("amount")),
             "hour": F.hour("ts"),
             "merchant": F.coalesce(merchant_name("bank_description"), F.lit("")),
+            "line": F.coalesce("mcc_group_description", F.lit("")),
         }
     )
 
 
-def unusual_payments(staged: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """The payments of unusual ``size``, ``merchant`` or ``hour``, with the evidence for each.
-
-    ``pending`` is false for those that a rule would let pass. A payment's size is compared with
-    the account's other payments, so that it cannot hide by stretching its own yardstick.
-    """
-    payments = materialize(_payments(staged))
-    visits = payments.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_payments"))
-    one_offs = visits.groupBy("account_id").agg(F.count_if(F.col("merchant_payments") == 1).alias("one_offs"))
-    habits = payments.groupBy("account_id").agg(
+def _with_habits(payments: DataFrame, least_payments: int) -> DataFrame:
+    """The payments of accounts with habits, each with those of its account and at its merchant."""
+    sizes = F.struct(
         F.count("*").alias("payments"),
         F.sum("log_size").alias("log_sum"),
         F.sum(F.col("log_size") ** 2).alias("log_squares"),
-        F.expr(f"array({', '.join(f'count_if(hour = {h})' for h in range(_HOURS))})").alias("hours"),
     )
-    habits = habits.where(F.col("payments") >= max(sensitivity.least_payments, 2)).join(one_offs, "account_id")
+    hours = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_HOURS)))
+    merchants = payments.groupBy("account_id", "merchant").agg(sizes.alias("at_merchant"))
+    lines = payments.groupBy("account_id", "line").agg(F.count("*").alias("line_payments"))
 
-    size, count = F.col("log_size"), F.col("payments")
-    mean = (F.col("log_sum") - size) / (count - 1)
-    variance = (F.col("log_squares") - size**2) / (count - 1) - mean**2
-    spread = F.sqrt(F.greatest(variance, F.lit(_LEAST_LOG_SPREAD**2)))
-    around = sum(F.col("hours")[F.pmod(F.col("hour") + shift, F.lit(_HOURS))] for shift in (-1, 0, 1))
-    evidence = {"size_deviations": F.round((size - mean) / spread, 3), "hour_share": F.round(around / count, 4)}
+    def one_offs(habits: DataFrame, payments_there: str, name: str) -> DataFrame:
+        return habits.groupBy("account_id").agg(F.count_if(F.col(payments_there) == 1).alias(name))
+
+    accounts = (
+        payments.groupBy("account_id")
+        .agg(sizes.alias("overall"), hours.alias("hours"))
+        .where(F.col("overall.payments") >= least_payments)
+        .join(one_offs(merchants, "at_merchant.payments", "one_off_merchants"), "account_id")
+        .join(one_offs(lines, "line_payments", "one_off_lines"), "account_id")
+    )
+    # An account has at most one line per group of the code dictionary, so this join has no hot key.
+    by_line = lines.join(accounts, "account_id")
+    at_merchants = join_salted(payments, merchants, ["account_id", "merchant"], "inner")
+    return join_salted(at_merchants, by_line, ["account_id", "line"], "inner", like=payments)
 
-    deviations = F.col("size_deviations")
-    is_stranger = (F.col("merchant_payments") == 1) & (F.col("one_offs") <= sensitivity.one_off_share * count)
-    reasons = F.concat_ws(
+
+def _usual_size() -> tuple[Column, Column]:
+    """The mean and the spread of the logarithmic sizes that a payment is compared with."""
+    size = F.col("log_size")
+
+    def mean_of_others(total: str, own: Column) -> Column:
+        overall = F.try_divide(F.col(f"overall.{total}") - own, F.col("overall.payments") - 1)
+        weighted = F.col(f"at_merchant.{total}") - own + _OVERALL_WEIGHT * overall
+        return weighted / (F.col("at_merchant.payments") - 1 + _OVERALL_WEIGHT)
+
+    mean = mean_of_others("log_sum", size)
+    variance = mean_of_others("log_squares", size**2) - mean**2
+    return mean, F.sqrt(F.greatest(variance, F.lit(_LEAST_LOG_SPREAD**2)))
+
+
+def _reasons(sensitivity: Sensitivity) -> Column:
+    """What is unusual about a payment, separated by commas; empty if nothing is."""
+    deviations, visits = F.col("size_deviations"), F.col("merchant_payments")
+    few = sensitivity.one_off_share * F.col("overall.payments")
+    is_new_line = (F.col("line_payments") == 1) & (F.col("line") != "") & (F.col("one_off_lines") <= few)
+    is_stranger = (visits == 1) & ((F.col("one_off_merchants") <= few) | is_new_line)
+    variance = F.col("at_merchant.log_squares") / visits - (F.col("at_merchant.log_sum") / visits) ** 2
+    is_standing = (visits >= _STANDING_PAYMENTS) & (variance <= _STANDING_LOG_SPREAD**2)
+    return F.concat_ws(
         ",",
         F.when(deviations >= sensitivity.deviations, "size"),
         F.when(is_stranger & (deviations >= 1), "merchant"),
-        F.when(F.col("hour_share") <= sensitivity.hour_share, "hour"),
-    )
-    with_visits = join_lookup(payments, visits, ["account_id", "merchant"], "inner")
-    return (
-        join_lookup(with_visits, habits, ["account_id"], "inner", like=payments)
-        .withColumns(evidence)
-        .select(
-            "account_id",
-            "trn_id",
-            "ts",
-            "bank_description",
-            "category",
-            "amount",
-            "pending",
-            reasons.alias("reasons"),
-            *evidence,
-            "merchant_payments",
-        )
-        .where(F.col("reasons") != "")
+        F.when((F.col("hour_share") <= sensitivity.hour_share) & ~is_standing, "hour"),
     )

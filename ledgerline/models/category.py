@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import once
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.review import is_pending, is_reviewed
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.plans.tables import Tables
@@ -84,7 +84,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """One ``predicted_category`` per transaction, with its share of the votes as ``confidence``."""
-    votes = join_lookup(_with_features(rows), model, ["feature"])
+    votes = join_salted(_with_features(rows), model, ["feature"])
     # Exact sums keep ties, and so the predictions, the same however the rows are partitioned.
     score = F.sum(F.col("weight").cast("decimal(18,12)")).alias("score")
     winner = F.min_by("label", F.when(F.isnotnull("label"), F.struct(-F.col("score"), "label")))
@@ -106,7 +106,7 @@ def accuracy(predictions: DataFrame, held_out: DataFrame, model: DataFrame) -> D
     overall = model.where(F.col("feature") == "any").agg(F.max("label")).scalar()
     coded = held_out.select(*_TRANSACTION, "category", _feature("code", F.col("mcc")).alias("feature"))
     labels = (
-        join_lookup(coded, by_code, ["feature"])
+        join_salted(coded, by_code, ["feature"])
         .groupBy(*_TRANSACTION, "category")
         .agg(F.bool_or(F.coalesce("label", overall, F.lit(FALLBACK)) == F.col("category")).alias("by_code"))
     )

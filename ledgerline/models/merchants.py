@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import once
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.skew import join_dimension, join_lookup
+from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.spelling import LEAST_LENGTH, typo_patterns
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
@@ -28,7 +28,7 @@ PROCESSOR_MERCHANTS = 3
 VARIANT_RARITY = 5
 
 _STARRED_WORD = r"\A\s*([\p{L}\p{N}]+)\s?\*"
-_NOTE = r"(?s)(?<=\S)\s*[;\n].*"
+_NOTE = r"(?s)(?<=\S)\s*[;\\\n].*"
 # The Latin, Greek and Cyrillic letters that Unicode composes of a base letter and accents.
 _BASE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -69,7 +69,7 @@ def with_names(usage: DataFrame) -> DataFrame:
         "".join(_BASE_LETTERS),
         "".join(_BASE_LETTERS.values()),
     )
-    named = join_dimension(split, processors, ["prefix"]).withColumn("name", once(merchant_name(unaccented)))
+    named = join_lookup(split, processors, ["prefix"]).withColumn("name", once(merchant_name(unaccented)))
     return named.select(*usage.columns, "name").where(F.col("name").isNotNull())
 
 
@@ -113,7 +113,7 @@ def variant_links(names: DataFrame, customers: DataFrame) -> DataFrame:
         )
     )
     in_doubt = candidates.where(~F.col("is_stray"))
-    shared = join_lookup(customers.toDF("rarer", "account_id"), in_doubt, ["rarer"], "inner").join(
+    shared = join_salted(customers.toDF("rarer", "account_id"), in_doubt, ["rarer"], "inner").join(
         customers.toDF("commoner", "account_id"), ["commoner", "account_id"], "left_semi"
     )
     return candidates.where("is_stray").select("rarer", "commoner").union(shared.select("rarer", "commoner"))
@@ -130,7 +130,7 @@ def resolve(raw: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(_most_used("mcc").alias("mcc"), F.sum("transactions").alias("transactions"))
     )
     links = variant_links(names, usage.select("node", "account_id").distinct())
-    resolved = join_lookup(usage, connected_components(links), ["node"])
+    resolved = join_salted(usage, connected_components(links), ["node"])
     return resolved.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
@@ -151,7 +151,7 @@ def resolve_merchants(namespace: Namespace, tables: Tables = Tables()) -> Report
     )
     reach = usage.groupBy("component").agg(F.count_distinct("account_id").alias("accounts"))
     merchants = identities.join(reach, "component").drop("component")
-    aliases = join_lookup(spellings, identities, ["component"], "inner", like=usage).select(
+    aliases = join_salted(spellings, identities, ["component"], "inner", like=usage).select(
         "description", "transactions", *identities.drop("component").columns
     )
     return report(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import ratio
-from ledgerline.operators.skew import join_dimension, join_lookup
+from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.spending import is_payment
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import read_staging
@@ -33,7 +33,7 @@ def spending_profiles(staged: DataFrame) -> DataFrame:
     )
     spent = materialize(spent)
     totals = spent.groupBy("account_id").agg(F.sum("spent").alias("total"))
-    return join_lookup(spent, totals, ["account_id"], "inner").select(
+    return join_salted(spent, totals, ["account_id"], "inner").select(
         *spent.columns, ratio("spent", "total").alias("share")
     )
 
@@ -78,7 +78,7 @@ def describe_members(members: DataFrame, means: DataFrame) -> DataFrame:
     share, mean = F.col("share"), F.col("mean_share")
     lengths = means.groupBy("segment").agg(F.sum(mean * mean).alias("squared_length"))
     accounts = (
-        join_dimension(members, means, ["segment", "category"])
+        join_lookup(members, means, ["segment", "category"])
         .groupBy("account_id", "segment")
         .agg(
             F.min_by("category", F.struct(-F.col("spent"), "category")).alias("top_category"),
@@ -94,7 +94,7 @@ def describe_members(members: DataFrame, means: DataFrame) -> DataFrame:
 def segment_accounts(namespace: Namespace, segments: int = SEGMENTS, tables: Tables = Tables()) -> Report:
     """Write each segment's size and mean profile, and each paying account's segment."""
     profiles = spending_profiles(read_staging(namespace, tables))
-    members = materialize(join_lookup(profiles, cluster(profiles, segments), ["account_id"], "inner"))
+    members = materialize(join_salted(profiles, cluster(profiles, segments), ["account_id"], "inner"))
     described = namespace.replace(tables.segments, mean_profiles(members))
     accounts = describe_members(members, namespace.read(tables.segments))
     return report("segment_accounts", described, namespace.replace(tables.account_segments, accounts))

@@ -2,11 +2,13 @@
 
 An edit's conditions see what earlier edits set, so the edits cannot be reduced to one value per
 column. But every row's fate is independent of the other rows. So Spark cuts the rows into bounded
-buckets, hot accounts into several, and hands each bucket the edits of its accounts.
+buckets, hot accounts into several, and hands each bucket the edits of its accounts. The rows of
+accounts without edits pass by.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from ledgerline.schemas import STAGING
 runtime.ship_with_tasks(__name__)
 
 _ACCOUNT = ["account_id"]
+_TESTABLE, _SETTABLE = STAGING.names, EDITABLE.names
+# The code of a value that no edit asks for, and the edit number of a cell that none has set.
+_NONE = -1
 
 
 def check_bulk_edits(edits: DataFrame) -> DataFrame:
@@ -59,12 +64,14 @@ def apply_bulk_edits(staged: DataFrame, edits: DataFrame) -> DataFrame:
     bucket_count = max(work // limit, runtime.shuffle_partitions(staged.sparkSession))
 
     def bucket(piece: Column) -> Column:
-        return F.pmod(F.hash("account_id") + piece, F.lit(bucket_count).cast("long"))
+        """Small accounts share buckets. Each piece of a hot account has one of its own."""
+        shared = F.pmod(F.xxhash64("account_id"), F.lit(bucket_count))
+        return F.when(F.col("pieces") == 1, shared).otherwise(F.xxhash64("account_id", piece))
 
     pieces = accounts.select("account_id", "pieces")
     placed = join_lookup(staged, pieces, _ACCOUNT)
     rows = placed.where(F.col("pieces").isNotNull())
-    rows = rows.withColumn("bucket", bucket(salt(staged, F.col("pieces")))).drop("pieces")
+    rows = rows.withColumn("bucket", bucket(salt(F.col("pieces"), *_TESTABLE))).drop("pieces")
 
     for number, some_edits in enumerate(_passes(edits, most_edits, limit)):
         copies = (
@@ -91,42 +98,55 @@ def _passes(edits: DataFrame, most_edits: int, limit: int) -> list[DataFrame]:
     return [numbered.where(F.col("number").between(start, start + limit - 1)) for start in starts]
 
 
-def _encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct values of some columns, and each column as indexes into them; -1 is null."""
-    encoded = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode()
-    codes = encoded.indices.fill_null(-1).to_numpy().copy()
-    return encoded.dictionary, np.split(codes, np.cumsum([len(c) for c in columns[:-1]]))
-
-
 def _edit_bucket(rows: pa.Table, edits: pa.Table) -> pa.Table:
-    """Make the edits in order. Each is a few array operations on its account's stretch of rows."""
+    """Make a bucket's edits in order.
+
+    Conditions can only tell apart the values that they ask for. Rows that agree in those are of one
+    kind and share their fate, so the edits are played on the kinds and not on the rows.
+    """
     if not rows.num_rows or not edits.num_rows:
         return rows
-    rows, edits = rows.sort_by("account_id"), edits.flatten().sort_by("seq")
-    _, (row_accounts, edit_accounts) = _encode(rows["account_id"], edits["account_id"])
-    starts = np.searchsorted(row_accounts, edit_accounts, "left")
-    ends = np.searchsorted(row_accounts, edit_accounts, "right")
-
-    names = [name for name in rows.column_names if f"tests.{name}" in edits.column_names]
-    values, cells, tests, sets = {}, {}, {}, {}
-    for name in names:
-        parts = [edits[part] for part in (f"tests.{name}", f"sets.{name}") if part in edits.column_names]
-        values[name], (cells[name], tests[name], *settable) = _encode(rows[name], *parts)
-        if settable:
-            sets[name] = settable[0]
-
-    applied = rows["edits_applied"].to_numpy().copy()
-    for edit, (start, end) in enumerate(zip(starts, ends)):
-        hit = np.ones(end - start, dtype=bool)
-        for name, wanted in tests.items():
-            if wanted[edit] >= 0:
-                hit &= cells[name][start:end] == wanted[edit]
-        touched = start + np.flatnonzero(hit)
-        applied[touched] += 1
-        for name, value in sets.items():
-            if value[edit] >= 0:
-                cells[name][touched] = value[edit]
-
-    changed = {name: values[name].take(pa.array(cells[name], mask=cells[name] < 0)) for name in sets}
-    changed["edits_applied"] = pa.array(applied)
+    edits = edits.flatten().sort_by("seq")
+    # The edit's account is one more condition. It comes first, so that the kinds sort by it.
+    conditions = [("account_id", edits["account_id"])]
+    conditions += [(name, edits[f"tests.{name}"]) for name in _TESTABLE]
+    signatures = np.column_stack([_codes(rows[name], asked) for name, asked in conditions])
+    kinds, kind_of_row = np.unique(signatures, axis=0, return_inverse=True)
+
+    tests = np.column_stack([_codes(asked, asked) for _, asked in conditions])
+    sets = np.ma.masked_all_like(tests)
+    for column, (name, asked) in enumerate(conditions):
+        if name in _SETTABLE:
+            values = edits[f"sets.{name}"]
+            sets[:, column] = np.ma.array(_codes(values, asked), mask=values.is_null().to_numpy())
+    hits, setters = _play(kinds, tests, sets)
+
+    changed = {"edits_applied": pc.add(rows["edits_applied"], hits[kind_of_row])}
+    for (name, _), setter in zip(conditions, setters[:, kind_of_row]):
+        if name in _SETTABLE:
+            new_values = edits[f"sets.{name}"].take(pa.array(setter, mask=setter == _NONE))
+            changed[name] = pc.coalesce(new_values, rows[name])
     return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names})
+
+
+def _codes(values: pa.ChunkedArray, asked: pa.ChunkedArray) -> np.ndarray:
+    """Each value's number among the values asked for. Null is never asked for."""
+    return pc.index_in(values, asked.unique(), skip_nulls=True).fill_null(_NONE).to_numpy()
+
+
+def _play(kinds: np.ndarray, tests: np.ndarray, sets: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many edits hit each kind of row, and for each column the last edit that set it.
+
+    All three arguments hold codes, with one column per condition. ``kinds`` is sorted by the first.
+    """
+    cells = kinds.T.copy()
+    hits, setters = np.zeros(len(kinds), np.int32), np.full_like(cells, _NONE)
+    starts, ends = (np.searchsorted(cells[0], tests[:, 0], side) for side in ("left", "right"))
+    is_set = ~np.ma.getmaskarray(sets)
+    for edit, (start, end, wanted) in enumerate(zip(starts, ends, tests)):
+        tested = np.flatnonzero(wanted != _NONE)
+        hit = start + np.flatnonzero((cells[tested, start:end] == wanted[tested, None]).all(axis=0))
+        hits[hit] += 1
+        for column in np.flatnonzero(is_set[edit]):
+            cells[column, hit], setters[column, hit] = sets.data[edit, column], edit
+    return hits, setters

@@ -61,3 +61,25 @@ def next_cursors(objects: DataFrame, cursors: DataFrame, first_start: int) -> Da
         following.alias("next_unix"),
         (following > start).alias("moved"),
     )
+
+
+def audit_cursors(
+    cursors: DataFrame, raw: DataFrame, staged: DataFrame, as_of: int, stale_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """The accounts whose cursor needs a look, with the first ``finding`` that applies.
+
+    An ``untracked`` account has stored rows but no cursor, and one ``in_future`` would skip what
+    happens until then: neither is being fetched. A cursor ``behind_stored`` rows fetches them
+    again, and a ``stale`` one has not moved for ``stale_seconds``.
+    """
+    times = raw.select("account_id", "time").union(staged.select("account_id", "trn_unix"))
+    newest = times.groupBy("account_id").agg(F.max("time").alias("newest_stored"))
+    cursor = F.col("last_trn_unix")
+    finding = (
+        F.when(cursor.isNull(), "untracked")
+        .when(cursor > as_of + 1, "in_future")
+        .when(cursor <= F.col("newest_stored"), "behind_stored")
+        .when((cursor != 0) & (cursor < as_of - stale_seconds), "stale")
+    )
+    audited = cursors.join(newest, "account_id", "full").withColumn("finding", finding)
+    return audited.where(F.col("finding").isNotNull())

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.assignments import refusal, typed_values
 from ledgerline.functions.columns import once
 from ledgerline.functions.json_text import json_value, text_map
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_lookup, join_salted, not_stored
 from ledgerline.operators.timeline import Timeline, row_position
+from ledgerline.runtime import materialize
 from ledgerline.schemas import STAGING
 
 # A button press that chooses a category carries this prefix and then the category's name.
@@ -85,39 +86,37 @@ def apply_edits(staged: DataFrame, edits: DataFrame, order: Sequence[str] = SOUR
     """Staged rows as they would be after making the edits one by one, plus ``last_edit_seq``.
 
     Edits are first reduced to the last value per transaction and column, so staging is joined
-    once however many there are. Unknown ids change nothing.
+    once however many there are, and is not shuffled while they are few. Unknown ids change nothing.
 
     If the rows have ``edits_folded_at``, they already contain the edits whose ``logged_at`` is no
-    later, and may have been changed since, so those edits are not made again.
+    later, and may have been changed since. Those edits are not made again, and the column moves on
+    to cover the others.
     """
     columns = [name for name in EDITABLE.names if name in edits.columns and name in staged.columns]
-    folded = "edits_folded_at" in staged.columns
-    stamp = ["logged_at"] if folded else []
-
-    def last_setting(name: str) -> Column:
-        setting = F.struct(*order, *stamp, F.col(name).alias("value"))
-        return F.max(F.when(F.col(name).isNotNull(), setting)).alias(f"_{name}")
-
-    def edited(name: str) -> Column:
-        setting = F.col(f"_{name}")
-        if folded:
-            setting = F.when(setting["logged_at"] <= F.col("edits_folded_at"), None).otherwise(setting)
-        return F.coalesce(setting["value"], F.col(name))
-
-    latest = edits.groupBy("trn_id").agg(
-        F.max(F.struct(*order))["seq"].alias("last_edit_seq"), *map(last_setting, columns)
-    )
-    return (
-        join_lookup(staged, latest, ["trn_id"])
-        .withColumns({name: edited(name) for name in columns})
-        .select(*staged.columns, "last_edit_seq")
-    )
+    tracked = "edits_folded_at" in staged.columns
+    summary = [F.max(F.struct(*order))["seq"].alias("last_edit_seq")]
+    changes = {}
+    for name in columns:
+        setting = F.struct(*order, name, *(["logged_at"] if tracked else []))
+        last = F.max(F.when(F.col(name).isNotNull(), setting))
+        summary.append(last[name].alias(f"_{name}"))
+        changes[name] = F.coalesce(f"_{name}", name)
+        if tracked:
+            summary.append(last["logged_at"].alias(f"_{name}_at"))
+            is_folded = F.col(f"_{name}_at") <= F.col("edits_folded_at")
+            changes[name] = F.when(is_folded, F.col(name)).otherwise(changes[name])
+    if tracked:
+        summary.append(F.max("logged_at").alias("_logged_at"))
+        changes["edits_folded_at"] = F.greatest("edits_folded_at", "_logged_at")
+
+    latest = materialize(edits.groupBy("trn_id").agg(*summary))
+    edited = join_lookup(staged, latest, ["trn_id"]).withColumns(changes)
+    return edited.select(*staged.columns, "last_edit_seq")
 
 
 def unmatched_edits(edits: DataFrame, staged: DataFrame) -> DataFrame:
     """The ``seq`` and ``trn_id`` of the edits whose transaction is not staged."""
-    staged_ids = staged.select("trn_id").distinct()
-    return join_lookup(edits.select("seq", "trn_id"), staged_ids, ["trn_id"], "left_anti")
+    return not_stored(edits.select("seq", "trn_id"), staged, ["trn_id"])
 
 
 def category_history(staged: DataFrame, replies: DataFrame, patches: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def category_history(staged: DataFrame, replies: DataFrame, patches: DataFrame)
     original = staged.groupBy("trn_id").agg(F.min("category").alias("original"))
     timeline = Timeline(unchecked, ["trn_id"], MERGED_ORDER)
     history = timeline.scan(
-        join_lookup(edits, original, ["trn_id"], "inner", like=unchecked),
+        join_salted(edits, original, ["trn_id"], "inner", like=unchecked),
         edit_no=row_position(),
         previous=timeline.previous("category"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import or_zero
 from ledgerline.functions.times import epoch_seconds, exact_seconds
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.statements import OK, PAGE_SIZE, THROTTLED, with_objects
 from ledgerline.operators.timeline import Timeline, running_max, running_sum
 from ledgerline.runtime import materialize
@@ -94,7 +94,7 @@ def fetch_health(
         "account_id", "response_id", "requested_at", "status", _is_page().alias("is_page")
     )
     owners = cursors.select("account_id", "owner_id")
-    calls = join_lookup(calls, owners, ["account_id"], like=responses).withColumn(
+    calls = join_salted(calls, owners, ["account_id"], like=responses).withColumn(
         "lone_account", F.when(F.col("owner_id").isNull(), F.col("account_id"))
     )
     calls = materialize(calls)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 
 runtime.ship_with_tasks(__name__)
 
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = links.coalesce(1).mapInArrow(_label_remainder, links.schema).toDF("node", "component")
     labels = runtime.materialize(labels)
     for parents in reversed(steps):
-        inherited = join_lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
+        inherited = join_salted(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
         component = F.coalesce("component", "parent").alias("component")
         labels = runtime.materialize(inherited.select("node", component))
     return labels
@@ -60,7 +60,7 @@ def _parents(links: DataFrame, seed: int) -> DataFrame:
 def _contracted(links: DataFrame, parents: DataFrame) -> DataFrame:
     relabelled = links
     for end in ("low", "high"):
-        relabelled = join_lookup(relabelled, parents.toDF(end, f"{end}_parent"), [end], like=links)
+        relabelled = join_salted(relabelled, parents.toDF(end, f"{end}_parent"), [end], like=links)
     return _simplified(relabelled.select("low_parent", "high_parent"))
 
 

@@ -11,7 +11,7 @@ from ledgerline.functions.columns import latest_first
 from ledgerline.functions.money import major_units
 from ledgerline.functions.times import DAY, HOUR
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.spending import is_payment
 from ledgerline.operators.timeline import Timeline, running_min, running_sum
 from ledgerline.operators.versions import TRANSACTION, current_transactions
@@ -148,7 +148,7 @@ def match_transfers(raw: DataFrame, cursors: DataFrame, within_seconds: int = 30
     transfers = outgoing.join(_mutual_nearest(legs, within_seconds), list(TRANSACTION), "left")
     owners = cursors.select("account_id", "owner_id")
     for side, owner in (("account_id", "payer_owner"), ("counteraccount", "payee_owner")):
-        transfers = join_lookup(transfers, owners.toDF(side, owner), [side], like=outgoing)
+        transfers = join_salted(transfers, owners.toDF(side, owner), [side], like=outgoing)
     return transfers.select(
         *TRANSACTION,
         "counteraccount",
@@ -166,7 +166,7 @@ def transfer_networks(raw: DataFrame) -> DataFrame:
     networks = members.groupBy("component").agg(
         F.min("node").alias("network_id"), F.count("*").alias("network_size")
     )
-    return accounts.join(join_lookup(members, networks, ["component"]), "node", "left").select(
+    return accounts.join(join_salted(members, networks, ["component"]), "node", "left").select(
         F.col("node").alias("account_id"),
         F.coalesce("network_id", "node").alias("network_id"),
         F.coalesce("network_size", F.lit(1)).alias("network_size"),

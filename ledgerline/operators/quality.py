@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import or_zero, quoted
 from ledgerline.functions.money import major_units
 from ledgerline.functions.times import month_label, utc_clock
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.staging import staging_marks
 from ledgerline.operators.timeline import Timeline, running_max
 from ledgerline.operators.versions import DELIVERY, TRANSACTION, current_transactions, last_by
@@ -121,7 +121,7 @@ def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
     accounts = raw.select("account_id").union(staged.select("account_id"))
     return (
-        join_lookup(suspects, staging_marks(staged), ["account_id"], "inner", like=accounts)
+        join_salted(suspects, staging_marks(staged), ["account_id"], "inner", like=accounts)
         .where(rows.isNotNull() | (F.col("time") <= F.col("mark")))
         .select("account_id", "trn_id", "finding", or_zero(rows).alias("staged_rows"), amount)
     )
@@ -137,3 +137,24 @@ def balance_breaks(raw: DataFrame) -> DataFrame:
     return rows.select(
         *TRANSACTION, "time", F.col("previous.id").alias("previous_id"), gap.alias("gap")
     ).where(F.col("gap") != 0)
+
+
+def hold_settlements(raw: DataFrame) -> DataFrame:
+    """Each transaction that was delivered as a hold, and what it settled at.
+
+    Staging keeps the amount that it saw first, so a non-zero ``difference`` is money that it has
+    wrong. The settled columns are null while the latest delivery is not marked as settled.
+    """
+    when_held = F.when(F.col("hold"), F.col("loaded_at"))
+    is_settled = ~F.max_by("hold", "loaded_at")
+    return (
+        raw.groupBy(*TRANSACTION)
+        .agg(
+            F.min(when_held).alias("held_at"),
+            major_units(F.min_by("amount", when_held)).alias("held_amount"),
+            F.when(is_settled, F.min(F.when(~F.col("hold"), F.col("loaded_at")))).alias("settled_at"),
+            F.when(is_settled, major_units(F.max_by("amount", "loaded_at"))).alias("settled_amount"),
+        )
+        .where(F.col("held_at").isNotNull())
+        .withColumn("difference", F.col("settled_amount") - F.col("held_amount"))
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import nulls_last
 from ledgerline.functions.times import minute_label
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.timeline import Timeline, row_position
 from ledgerline.operators.versions import first_by
+from ledgerline.runtime import materialize
 
 # The notice that an account's owner receives, and what it shows for a missing value.
 NOTICE_LINES = (
@@ -75,7 +76,7 @@ def review_queue(staged: DataFrame) -> DataFrame:
     places = Timeline(rows, ["account_id"], _QUEUE_ORDER).scan(
         rows.select(*_QUEUE_ITEM).distinct(), position=row_position()
     )
-    return join_lookup(rows, places, _QUEUE_ITEM).select(
+    return join_salted(rows, places, _QUEUE_ITEM).select(
         "account_id", "trn_id", "position", notice().alias("message")
     )
 
@@ -96,4 +97,4 @@ def rank_categories(counts: DataFrame, by: Sequence[str] = ("account_id",)) -> D
 
 def category_ranking(staged: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
     """The categories on offer in each group, or overall if ``by`` is empty, most used first."""
-    return rank_categories(category_counts(staged, by).drop("pending"), by)
+    return rank_categories(materialize(category_counts(staged, by).drop("pending")), by)

@@ -8,7 +8,7 @@ from ledgerline.functions.times import DAY, epoch_seconds, exact_seconds, utc_cl
 from ledgerline.operators.calendar import fill_days
 from ledgerline.operators.edits import is_decision
 from ledgerline.operators.review import is_pending, is_reviewed
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.timeline import Timeline, row_position, running_max, running_min
 from ledgerline.runtime import materialize
 
@@ -48,7 +48,7 @@ def turnaround(staged: DataFrame, replies: DataFrame) -> DataFrame:
     items = pending.groupBy("account_id", "trn_id").agg(F.min("trn_unix").alias("trn_unix"))
     waited = epoch_seconds("decided_at") - F.col("trn_unix")
     items = materialize(
-        join_lookup(items, _first_decisions(replies), ["trn_id"], like=pending).select(
+        join_salted(items, _first_decisions(replies), ["trn_id"], like=pending).select(
             *items.columns, F.when(waited < 0, 0).otherwise(waited).alias("wait")
         )
     )

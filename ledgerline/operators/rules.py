@@ -1,4 +1,4 @@
-"""Keeping the categorisation rules: their history, their gaps and the effect of changing them."""
+"""Keeping the rules and dictionaries: their history, their gaps and the effect of changing them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from ledgerline.functions.money import major_units, total
 from ledgerline.functions.text import code_number, code_text
 from ledgerline.operators.dimensions import RULES_KIND, rule_rows
 from ledgerline.operators.review import is_pending, is_reviewed
-from ledgerline.operators.skew import join_dimension
+from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.staging import RULE_DEFAULTS, join_rules, rule_defaults
 from ledgerline.operators.versions import current_transactions
 from ledgerline.runtime import materialize
@@ -31,7 +31,7 @@ def restate_pending(staged: DataFrame, rules: DataFrame) -> DataFrame:
         name: F.coalesce(F.when(is_pending(), F.col(f"new_{name}")), name) for name in RULE_DEFAULTS
     }
     restated = F.struct(*(value.alias(name) for name, value in new.items())) != outcome
-    joined = join_dimension(staged, clear, ["mcc"])
+    joined = join_lookup(staged, clear, ["mcc"])
     return joined.withColumns({**new, "restated": restated}).select(*staged.columns, "restated")
 
 
@@ -123,7 +123,7 @@ def rule_change_impact(raw: DataFrame, old_rules: DataFrame, new_rules: DataFram
             F.min(defaulted["category"]).alias(category),
             F.bool_or(defaulted["handle_marker"]).alias(pending),
         )
-        rows = join_dimension(rows, outcomes, ["originalmcc"]).fillna(
+        rows = join_lookup(rows, outcomes, ["originalmcc"]).fillna(
             {category: RULE_DEFAULTS["category"], pending: RULE_DEFAULTS["handle_marker"]}
         )
     return rows.groupBy("old_category", "old_pending", "new_category", "new_pending").agg(
@@ -133,13 +133,41 @@ def rule_change_impact(raw: DataFrame, old_rules: DataFrame, new_rules: DataFram
     )
 
 
-def code_coverage(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each code in use with its dictionary entries, its rules and the staged rows they make."""
-    used = (
+def dictionary_change_impact(raw: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The codes that a new dictionary has ``added``, ``dropped`` or ``changed``, and their use.
+
+    Only the two descriptions that reach staging are compared, and codes meet raw rows as they do
+    in staging, as unpadded text.
+    """
+    entries = old.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    was, stays = F.col("was"), F.col("stays")
+    change = (
+        F.when(~F.bool_or(was), "added")
+        .when(~F.bool_or(stays), "dropped")
+        .when(F.bool_or(was != stays), "changed")
+    )
+    changes = (
+        entries.groupBy("mcc", "group_description", "short_description")
+        .agg(F.bool_or(~F.col("is_new")).alias("was"), F.bool_or("is_new").alias("stays"))
+        .groupBy("mcc")
+        .agg(change.alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+    return changes.join(_code_usage(raw).withColumn("mcc", code_text("mcc")), "mcc", "left").fillna(0)
+
+
+def _code_usage(raw: DataFrame) -> DataFrame:
+    return (
         raw.where(F.col("originalmcc").isNotNull())
         .groupBy(F.col("originalmcc").alias("mcc"))
         .agg(F.count("*").alias("raw_rows"), F.count_distinct("account_id").alias("accounts"))
     )
+
+
+def code_coverage(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each code in use with its dictionary entries, its rules and the staged rows they make."""
     entries = (
         dictionary.select(F.col("mcc").alias("written"), F.col("mcc").try_cast("long").alias("mcc"))
         .groupBy("mcc")
@@ -150,7 +178,7 @@ def code_coverage(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> Da
     )
     ruled = rules.groupBy("mcc").agg(F.count("*").alias("rule_matches"))
     factor = F.greatest("text_matches", F.lit(1)) * F.greatest("rule_matches", F.lit(1))
-    covered = used.join(entries, "mcc", "left").join(ruled, "mcc", "left").fillna(0)
+    covered = _code_usage(raw).join(entries, "mcc", "left").join(ruled, "mcc", "left").fillna(0)
     return covered.withColumn("staged_rows", F.col("raw_rows") * factor)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType, VariantType
 
+from ledgerline.operators.statements import statement_entries
 from ledgerline.schemas import FLAG, LONG, STATEMENT_OBJECT, TEXT, SchemaError
 
 # More keys than this mean that the feed is putting data into key names; a person should look.
@@ -28,8 +29,8 @@ class KeyColumn:
     has_misfits: bool = False
 
 
-def _kind(value: Column) -> Column:
-    written_as = F.schema_of_variant(value)
+def _kind(written_as: Column) -> Column:
+    """The kind of a JSON value from its ``schema_of_variant``; null for a JSON null."""
     return (
         F.when(written_as == "BIGINT", "integer")
         .when(written_as.rlike("^(DECIMAL|DOUBLE)"), "fraction")
@@ -38,6 +39,31 @@ def _kind(value: Column) -> Column:
     )
 
 
+def _undeclared_values(entries: DataFrame, *kept: str) -> DataFrame:
+    """The ``key`` and ``kind`` of every value that the statement schema does not declare."""
+    fields = entries.select(*kept, F.explode(F.col("object").cast("map<string,variant>")))
+    return (
+        fields.where(~F.col("key").isin(STATEMENT_OBJECT.names))
+        .withColumn("written_as", F.schema_of_variant("value"))
+        .select(*kept, "key", _kind(F.col("written_as")).alias("kind"))
+    )
+
+
+def undeclared_keys(responses: DataFrame) -> DataFrame:
+    """Each key beyond the declared ones: when the bank sent it, how often and with what values."""
+    kinds = {"integers": "integer", "fractions": "fraction", "flags": "flag", "others": "other"}
+    return (
+        _undeclared_values(statement_entries(responses), "loaded_at")
+        .groupBy("key")
+        .agg(
+            F.min("loaded_at").alias("first_seen_at"),
+            F.max("loaded_at").alias("last_seen_at"),
+            F.count("*").alias("objects"),
+            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()),
+        )
+    )
+
+
 def _narrowest_type(kinds: set[str]) -> DataType:
     fitting = (datatype for datatype, held in _KINDS_HELD.items() if kinds and kinds <= held)
     return next(fitting, TEXT)
@@ -49,11 +75,11 @@ def discover_columns(entries: DataFrame, stored: StructType) -> list[KeyColumn]:
     Keys match columns ignoring case. A new column takes the smallest spelling and the narrowest
     type that holds all its values; a column that ``stored`` already has keeps its name and type.
     """
-    fields = entries.select(F.explode(F.col("object").cast("map<string,variant>")))
     found = (
-        fields.where(~F.col("key").isin(STATEMENT_OBJECT.names))
+        _undeclared_values(entries)
+        .distinct()
         .groupBy(F.lower("key").alias("folded"))
-        .agg(F.collect_set("key"), F.collect_set(_kind(F.col("value"))))
+        .agg(F.collect_set("key"), F.collect_set("kind"))
         .where(~F.col("folded").isin(*_FROM_RESPONSE))
         .orderBy("folded")
         .take(MOST_COLUMNS + 1)
@@ -90,12 +116,13 @@ def spread_objects(entries: DataFrame, columns: list[KeyColumn], *carried: str)
     for column in sorted(columns, key=lambda column: column.has_misfits):
         value = F.coalesce(*(value_of[key] for key in column.keys))
         if column.has_misfits:
-            fits = _kind(value).isin(list(_KINDS_HELD.get(column.datatype, ())))
+            fits = _kind(F.schema_of_variant(value)).isin(list(_KINDS_HELD.get(column.datatype, ())))
             selected[column.name + MISFIT_SUFFIX] = F.when(~fits, value.cast(TEXT))
             value = F.when(fits, value.cast(column.datatype))
         selected[column.name] = value
     typed = entries.withColumn("values", F.col("object").try_cast(wanted).cast(numbered))
-    return typed.select(*_FROM_RESPONSE, *carried, *(v.alias(name) for name, v in selected.items()))
+    filled = (value.alias(name) for name, value in selected.items() if name.lower() not in carried)
+    return typed.select(*_FROM_RESPONSE, *carried, *filled)
 
 
 def describe_columns(table: DataFrame, earlier: StructType) -> DataFrame:

@@ -1,5 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
+``join_lookup`` broadcasts a side that it has measured to be small, and otherwise falls back on
+``join_salted``, which works at any size.
+
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Here
 the other side is usually an aggregate on the join key, such as a mark per account, and then it
 does not. So hot keys are found from a sample and salted. The sample only decides where rows are
@@ -11,16 +14,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from ledgerline import runtime
 from ledgerline.functions.columns import or_zero, quoted
-from ledgerline.schemas import INT, LONG, TEXT
+from ledgerline.schemas import INT, LONG
 
 SALT = "_salt"
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 _BYTES_PER_VALUE = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType, VariantType)
 
 
 class Sample(NamedTuple):
@@ -47,23 +52,34 @@ def sample_for_slicing(rows: DataFrame) -> Sample | None:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure whether rows of flat columns are small enough to broadcast."""
-    texts = (F.octet_length(quoted(field.name)) for field in rows.schema if field.dataType == TEXT)
-    row_bytes = sum(map(or_zero, texts), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    """Measure whether rows are small enough to broadcast."""
+    widths = (
+        or_zero(F.octet_length(F.col(quoted(field.name)).cast("string")))
+        for field in rows.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    )
+    row_bytes = sum(widths, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
     measured = rows.agg(or_zero(F.sum(row_bytes))).first()[0]
     return measured <= runtime.broadcast_bytes(rows.sparkSession)
 
 
-def salt(rows: DataFrame, pieces: Column) -> Column:
-    """A number below ``pieces`` for each row, which a retried task reproduces.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join a lookup by broadcast if it measures small, and else as ``join_salted`` does.
 
-    The input partition is part of it so that exact copies of one row spread out too.
+    Measuring reads the lookup once more, so one that is costly to compute should be stored first.
     """
-    hashed = (quoted(field.name) for field in rows.schema if field.dataType in (TEXT, LONG, INT))
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), pieces)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, like)
 
 
-def join_lookup(
+def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -84,12 +100,22 @@ def join_lookup(
         return side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    spread = with_pieces(rows).withColumn(SALT, F.when(pieces > 1, salt(rows, pieces)).otherwise(0))
+    # Hashing texts too would make the scan read columns that the query may not need.
+    numbers = (quoted(field.name) for field in rows.schema if field.dataType in (LONG, INT))
+    spread = with_pieces(rows).withColumn(SALT, F.when(pieces > 1, salt(pieces, *numbers)).otherwise(0))
     copied = with_pieces(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = spread.drop("_key", "_pieces").join(copied.drop("_key", "_pieces"), [*keys, SALT], how)
     return joined.drop(SALT)
 
 
+def salt(pieces: Column, *columns: str) -> Column:
+    """A number below ``pieces`` for each row, which a retried task reproduces.
+
+    It comes from the given columns and the input partition, so exact copies of a row spread too.
+    """
+    return F.pmod(F.pmod(F.xxhash64(F.lit(0), *columns), pieces) + F.spark_partition_id(), pieces)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys that fill two slices or more, with that number. At most two per shuffle partition."""
     sample = sample_for_slicing(rows.select(*keys))
@@ -101,21 +127,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
-def join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+def not_stored(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], within: DataFrame | None = None
 ) -> DataFrame:
-    """Join a table that should be small: by broadcast if it measures so, else by salted shuffle."""
-    if is_small(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return join_lookup(rows, dimension, keys, how)
-
-
-def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch, unique by key, whose key a large table does not hold yet.
+    """The rows of a batch whose key a large table does not hold.
 
-    The keys of a small batch filter the table during its scan, so the table is not shuffled.
+    The keys of a small batch filter the table during its scan, so the table is not shuffled. Where
+    the batch is costly to compute, pass as ``within`` a cheaper frame that has all of its keys.
     """
-    held, wanted = stored.select(*keys), batch.select(*keys)
+    held, wanted = stored.select(*keys), (batch if within is None else within).select(*keys)
     if is_small(wanted):
-        held = held.join(F.broadcast(wanted), list(keys), "left_semi")
-    return batch.join(held.distinct(), list(keys), "left_anti")
+        found = held.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
+        return batch.join(F.broadcast(found), list(keys), "left_anti")
+    return join_salted(batch, held.distinct(), keys, "left_anti", like=wanted)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline import runtime
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 
 # Shorter names are too often one letter away from a different merchant.
 LEAST_LENGTH = 10
@@ -54,6 +54,6 @@ def name_groups(staged: DataFrame, least_length: int = LEAST_LENGTH) -> DataFram
         F.min_by("name", F.struct(-F.col("transactions"), "name")).alias("group_name"),
         F.count("*").alias("group_size"),
     )
-    return join_lookup(members, groups, ["component"]).select(
+    return join_salted(members, groups, ["component"]).select(
         "name", "transactions", "group_name", "group_size"
     )

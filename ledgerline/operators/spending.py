@@ -15,6 +15,7 @@ from ledgerline.functions.money import (
 from ledgerline.functions.text import merchant_name
 from ledgerline.functions.times import DAY, first_of_month, local_day, month_label
 from ledgerline.operators.calendar import fill_days
+from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.timeline import Timeline, running_sum
 from ledgerline.operators.versions import current_transactions
 from ledgerline.schemas import MONEY_TOTAL
@@ -183,3 +184,19 @@ def foreign_currency_spend(raw: DataFrame, home_currency: int = HOME_CURRENCY) -
         # Equal rates can differ in their last bit, and the average must not come out worse.
         .withColumn("rate", F.least("rate", "worst_rate"))
     )
+
+
+def owner_cash_flow(raw: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Each owner's spending and income by local month, over all of that owner's accounts.
+
+    A transfer between two of those accounts is neither. Its outgoing side counts as ``moved``.
+    Accounts without a known owner are left out.
+    """
+    owners = cursors.select("account_id", "owner_id").dropna()
+    rows = current_transactions(raw, "time", "amount", "counteraccount")
+    rows = join_lookup(rows, owners, ["account_id"], "inner", like=raw)
+    rows = join_lookup(rows, owners.toDF("counteraccount", "other_owner"), ["counteraccount"], like=raw)
+    amount, is_internal = major_units("amount"), F.col("owner_id").eqNullSafe(F.col("other_owner"))
+    return rows.groupBy("owner_id", month_label(local_day("time")).alias("month")).agg(
+        *cash_flow(F.when(~is_internal, amount)), total_spent(F.when(is_internal, amount)).alias("moved")
+    )

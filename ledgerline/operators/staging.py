@@ -13,9 +13,10 @@ from ledgerline.functions.columns import or_zero
 from ledgerline.functions.money import major_units
 from ledgerline.functions.text import code_number, code_text
 from ledgerline.functions.times import local_clock
-from ledgerline.operators.skew import join_dimension, join_lookup
+from ledgerline.operators.skew import join_lookup, join_salted, not_stored
 from ledgerline.operators.timeline import Timeline, running_max
-from ledgerline.operators.versions import TRANSACTION, current_transactions
+from ledgerline.operators.versions import RAW_VALUES, TRANSACTION, current_transactions
+from ledgerline.runtime import materialize
 from ledgerline.schemas import RAW_CORE, STAGING
 
 # What a transaction gets when no rule, or no cell of its rule, says otherwise.
@@ -49,13 +50,13 @@ def join_dictionary(raw: DataFrame, dictionary: DataFrame, numeric_codes: bool =
         F.col("short_description").alias("mcc_short_description"),
     )
     code = F.col("originalmcc") if numeric_codes else code_text("originalmcc")
-    return join_dimension(raw.withColumn("_code", code), entries, ["_code"]).drop("_code")
+    return join_lookup(raw.withColumn("_code", code), entries, ["_code"]).drop("_code")
 
 
 def join_rules(raw: DataFrame, rules: DataFrame, *more_keys: str) -> DataFrame:
     """Add each code's rule, or nulls, in place of the payer's comment. Two rules give two rows."""
     entries = rules.select(F.col("mcc").alias("originalmcc"), *more_keys, *RULE_DEFAULTS)
-    return join_dimension(raw.drop("comment"), entries, ["originalmcc", *more_keys])
+    return join_lookup(raw.drop("comment"), entries, ["originalmcc", *more_keys])
 
 
 def enrich(
@@ -86,7 +87,7 @@ def staging_marks(staged: DataFrame, time: str = "trn_unix") -> DataFrame:
 
 
 def with_marks(raw: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add its account's mark to each raw row, or null."""
+    """Add its account's mark to each raw row, or null. ``marks`` should be stored."""
     return join_lookup(raw, marks, ["account_id"])
 
 
@@ -98,7 +99,7 @@ def with_marks_by_load(raw: DataFrame, marks: DataFrame) -> DataFrame:
         join_lookup(loads, marks, ["account_id"], like=raw),
         earlier=running_max("newest", include_own=False),
     )
-    return join_lookup(raw, loads.select(*load, F.greatest("mark", "earlier").alias("mark")), load)
+    return join_salted(raw, loads.select(*load, F.greatest("mark", "earlier").alias("mark")), load)
 
 
 def above_mark() -> Column:
@@ -106,8 +107,9 @@ def above_mark() -> Column:
     return F.col("mark").isNull() | (F.col("time") > F.col("mark"))
 
 
-def high_water_report(raw: DataFrame, marks: DataFrame) -> DataFrame:
+def high_water_report(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Per account, how far staging has got and how many raw rows the next run loads and skips."""
+    marks = materialize(staging_marks(staged))
     counts = (
         with_marks(raw.select("account_id", "time"), marks)
         .groupBy("account_id")
@@ -128,8 +130,14 @@ def high_water_report(raw: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def late_transactions(raw: DataFrame, staged: DataFrame, marks: DataFrame) -> DataFrame:
-    """Transactions at or below their mark that were never staged, in their latest version."""
-    current = current_transactions(raw, *(c for c in RAW_CORE.names if c not in TRANSACTION))
-    behind = join_lookup(current, marks, ["account_id"], "inner", like=raw).where(~above_mark())
-    staged_ids = staged.select("account_id", F.col("trn_id").alias("id")).distinct()
-    return behind.drop("mark").join(staged_ids, list(TRANSACTION), "left_anti")
+    """Transactions at or below their mark that were never staged, in their latest version.
+
+    The two tables are compared by their ids alone. Whole rows are read only for the few ids left.
+    """
+    behind = with_marks(raw.select(*TRANSACTION, "time"), marks).where(~above_mark())
+    staged_ids = staged.select("account_id", F.col("trn_id").alias("id"))
+    missing = materialize(not_stored(behind.select(*TRANSACTION).distinct(), staged_ids, TRANSACTION, behind))
+    deliveries = join_lookup(raw, missing, TRANSACTION, "left_semi")
+    current = materialize(current_transactions(deliveries, *RAW_VALUES))
+    # A later version may have moved above the mark, where ordinary staging takes it.
+    return with_marks(current, marks).where(~above_mark()).drop("mark")

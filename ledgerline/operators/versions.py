@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import quoted
+from ledgerline.schemas import RAW_CORE
 
 TRANSACTION = ("account_id", "id")
 DELIVERY = (*TRANSACTION, "loaded_at")
+RAW_VALUES = tuple(name for name in RAW_CORE.names if name not in TRANSACTION)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
@@ -28,10 +30,10 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra:
 def current_transactions(raw: DataFrame, *columns: str) -> DataFrame:
     """Each raw transaction once, with ``columns`` as its latest delivery has them.
 
-    The columns are named because Spark cannot prune the fields of an aggregated struct.
+    Rows of one delivery are copies, so each column can be picked by itself. For numbers that is a
+    hash aggregate, where picking a whole row has to sort.
     """
-    deliveries = raw.select(*DELIVERY, *columns)
-    return last_by(deliveries, TRANSACTION, "loaded_at").drop("loaded_at")
+    return raw.groupBy(*TRANSACTION).agg(*(F.max_by(name, "loaded_at").alias(name) for name in columns))
 
 
 def _pick(

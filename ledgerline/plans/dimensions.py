@@ -1,19 +1,17 @@
 """Keeping the code dictionaries and the rules up to date."""
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.csv_text import SEPARATOR
-from ledgerline.functions.times import utc_clock
+from ledgerline.functions.times import or_now, utc_clock
 from ledgerline.operators import dimensions, rules
 from ledgerline.operators.dimensions import ENGLISH_KIND, KINDS, UKRAINIAN_KIND
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import materialize, together
-from ledgerline.schemas import CLOCK, DICTIONARY, DIMENSION_FILES, RULES
-from ledgerline.sources.catalog import Load, Namespace, empty_frame
+from ledgerline.schemas import CLOCK, DICTIONARY, DIMENSION_FILES, RULES, empty_frame
+from ledgerline.sources.catalog import Load, Namespace
 
 _KIND_OF_LANGUAGE = {"en": ENGLISH_KIND, "ua": UKRAINIAN_KIND}
 
@@ -22,7 +20,7 @@ def land_edition(
     namespace: Namespace, documents: DataFrame, as_of: int | None = None, tables: Tables = Tables()
 ) -> Report:
     """Add ``(kind, body)`` documents to the downloaded files as the edition of ``as_of``, or now."""
-    as_of = int(time.time()) if as_of is None else as_of
+    as_of = or_now(as_of)
     landed = namespace.read_or_empty(tables.dimension_files, DIMENSION_FILES)
     last_id = landed.agg(F.max("file_id")).first()[0] or 0
     files = documents.withColumns(

@@ -1,25 +1,22 @@
-"""Getting statements from the bank into the raw table."""
+"""Getting landed responses into the raw table."""
 
-import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import month_start
+from ledgerline.functions.times import month_start, or_now
 from ledgerline.operators import statements
-from ledgerline.operators.cursors import catch_up_ranges, from_cursor, next_cursors
+from ledgerline.operators.cursors import from_cursor, next_cursors
 from ledgerline.operators.schema_drift import discover_columns, spread_objects
 from ledgerline.operators.skew import not_stored
-from ledgerline.operators.timeline import Timeline, row_position
 from ledgerline.operators.versions import TRANSACTION
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
 from ledgerline.runtime import cached, materialize, together
-from ledgerline.schemas import CURSORS, RAW, RESPONSES
-from ledgerline.sources.bank import StatementReader
-from ledgerline.sources.catalog import Load, Namespace, empty_frame
+from ledgerline.schemas import CURSORS, RAW, RESPONSES, empty_frame
+from ledgerline.sources.catalog import Load, Namespace
 
 # A property of the cursor table: the last response that its cursors account for.
 RESPONSES_THROUGH = "ledgerline.responses_through"
@@ -35,38 +32,7 @@ class Progress(NamedTuple):
 
 def first_start(as_of: int | None) -> int:
     """Where an account that was never loaded starts: the beginning of the run's UTC month."""
-    return month_start(int(time.time()) if as_of is None else as_of)
-
-
-def fetch_statements(
-    namespace: Namespace, reader: StatementReader, as_of: int | None = None, tables: Tables = Tables()
-) -> Report:
-    """Ask the bank for every account's statement from its cursor up to ``as_of``, or now.
-
-    The calls are landed in the responses table, from which ``ingest_transactions`` takes them. An
-    owner's accounts share one token, named by the owner's id.
-    """
-    as_of = int(time.time()) if as_of is None else as_of
-    ranges = catch_up_ranges(namespace.read(tables.cursors, CURSORS), first_start(as_of), as_of)
-    token_id = F.coalesce(F.col("owner_id").cast("string"), "account_id")
-    scan = reader.read(ranges.withColumn("token_id", token_id))
-
-    landed = namespace.read_or_empty(tables.responses, RESPONSES)
-    last_id = landed.agg(F.max("response_id")).first()[0] or 0
-    in_turn = ["requested_at", "account_id", "from_unix", "page", "attempt"]
-    numbered = Timeline(scan.calls, [], in_turn).scan(scan.calls, number=row_position())
-    responses = numbered.withColumns(
-        {
-            "response_id": F.col("number") + last_id,
-            "request_id": F.xxhash64(F.lit(last_id), "account_id", "from_unix", "page"),
-            "run_id": F.lit(last_id + 1).cast("long"),
-        }
-    )
-    return report(
-        "fetch_statements",
-        namespace.replace(tables.fetch_failures, scan.failures),
-        namespace.append(tables.responses, responses.select(*RESPONSES.names)),
-    )
+    return month_start(or_now(as_of))
 
 
 def ingest_transactions(
@@ -133,7 +99,8 @@ def store_responses(
         fetched = from_cursor(entries.drop("reason", "content"), starts, default_start)
         new = statements.first_copies(fetched)
         if stored is not None:
-            new = not_stored(new, _within_reach(stored, fetched, most_time_drift), TRANSACTION)
+            searched = _within_reach(stored, fetched, most_time_drift)
+            new = not_stored(new, searched, TRANSACTION, within=entries.where(statements.is_complete()))
         columns = discover_columns(entries, RAW if stored is None else stored.schema)
         return namespace.append(tables.raw, spread_objects(new, columns, "response_id"), load_id)
 
@@ -141,7 +108,7 @@ def store_responses(
         *loads, moved = together(
             namespace.spark,
             lambda: append_new(entries),
-            lambda: quarantine(namespace, statements.rejected_entries(entries), tables),
+            lambda: quarantine(namespace, statements.rejected_entries(entries), tables, load_id),
             lambda: materialize(next_cursors(entries, cursors, default_start)),
         )
     return Progress(loads, moved)
@@ -153,8 +120,12 @@ def _within_reach(stored: DataFrame, fetched: DataFrame, most_time_drift: int |
     return stored.where(F.col("time") >= fetched.agg(F.min("time") - most_time_drift).scalar())
 
 
-def quarantine(namespace: Namespace, rejected: DataFrame, tables: Tables = Tables()) -> Load:
-    """Set rejected bodies and objects aside, each once."""
+def quarantine(
+    namespace: Namespace, rejected: DataFrame, tables: Tables = Tables(), load_id: str | None = None
+) -> Load:
+    """Set rejected bodies and objects aside, each once: by the load's id, or else by their keys."""
+    if load_id is not None:
+        return namespace.append(tables.rejected_responses, rejected, load_id)
     return append_unseen(namespace, tables.rejected_responses, rejected, ["response_id", "position"])
 
 

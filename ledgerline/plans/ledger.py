@@ -1,30 +1,16 @@
 """The scheduled runs, which chain the other jobs."""
 
-from collections.abc import Iterable
-from functools import partial
-
+from ledgerline.functions.times import or_now
 from ledgerline.operators.staging import StagingOptions
 from ledgerline.plans import ingest
 from ledgerline.plans.dimensions import refresh_dimensions
+from ledgerline.plans.fetch import fetch_statements
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.review import log_decisions, log_patches
 from ledgerline.plans.staging import stage_transactions
 from ledgerline.plans.tables import Tables
-from ledgerline.runtime import together
-from ledgerline.sources.catalog import Load, Namespace
-from ledgerline.sources.files import EXPORTED_TABLES, exported_path
-
-
-def import_tables(
-    namespace: Namespace, folder: str, names: Iterable[str] = tuple(EXPORTED_TABLES)
-) -> Report:
-    """Copy tables of an export into the namespace, with all their columns."""
-    spark = namespace.spark
-
-    def copy(name: str) -> Load:
-        return namespace.replace(name, spark.read.parquet(exported_path(folder, name)))
-
-    return report("import_tables", *together(spark, *(partial(copy, name) for name in names)))
+from ledgerline.sources.bank import StatementReader
+from ledgerline.sources.catalog import Namespace
 
 
 def ingest_and_stage(
@@ -48,6 +34,20 @@ def ingest_and_stage(
     return report("ingest_and_stage", *progress.loads, *staged, saved)
 
 
+def poll_bank(
+    namespace: Namespace,
+    reader: StatementReader,
+    as_of: int | None = None,
+    tables: Tables = Tables(),
+    options: StagingOptions = StagingOptions(),
+    most_time_drift: int | None = None,
+) -> Report:
+    """Fetch every account's new statement rows from the bank, ingest them and stage them."""
+    as_of = or_now(as_of)
+    fetched = fetch_statements(namespace, reader, as_of, tables)
+    return report("poll_bank", fetched, ingest_and_stage(namespace, as_of, tables, options, most_time_drift))
+
+
 def catch_up(
     namespace: Namespace,
     as_of: int | None = None,

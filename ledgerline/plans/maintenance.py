@@ -1,17 +1,17 @@
-"""Jobs that derive tidy tables from the raw table and leave it as it is."""
+"""Upkeep: tidy tables derived from the raw table, and merging a table's many small loads."""
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import month_start
 from ledgerline.operators import quality, sketches, statements
-from ledgerline.operators.versions import TRANSACTION, current_transactions
+from ledgerline.operators.versions import RAW_VALUES, current_transactions
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import cached, together
-from ledgerline.schemas import RAW_CORE, RESPONSES
+from ledgerline.schemas import RAW_CORE, RESPONSES, SchemaError
 from ledgerline.sources.catalog import Namespace
 
-MERGED_COLUMNS = ("time", "description", "originalmcc", "amount", "cashbackamount", "balance", "hold")
+MERGED_COLUMNS = (*RAW_VALUES, "hold")
 
 
 def compact_raw(namespace: Namespace, tables: Tables = Tables()) -> Report:
@@ -52,3 +52,15 @@ def sketch_activity(namespace: Namespace, since: int | None = None, tables: Tabl
         raw = raw.where(F.col("time") >= month_start(since))
     monthly = sketches.monthly_sketches(raw)
     return report("sketch_activity", namespace.replace_partitions(tables.activity_sketches, monthly, "period"))
+
+
+def merge_loads(namespace: Namespace, name: str) -> Report:
+    """Rewrite a table as one load in files of a good size, with the same rows and properties.
+
+    Frequent appends leave many small files. Run this while nothing writes the table, and after any
+    stream that does has stopped cleanly, since the ids of the merged loads are forgotten.
+    """
+    if not namespace.takes_loads(name):
+        raise SchemaError(f"{name} is not split into loads")
+    rows = namespace.read(name).hint("rebalance")
+    return report("merge_loads", namespace.replace(name, rows, properties=namespace.properties(name)))

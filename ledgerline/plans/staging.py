@@ -1,19 +1,33 @@
 """Jobs that fill the staging table and restate it."""
 
-from pyspark.sql import DataFrame, Observation
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import staging
 from ledgerline.operators.review import is_pending
 from ledgerline.operators.rules import restate_pending
-from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.staging import StagingOptions
 from ledgerline.plans.report import Report, report
-from ledgerline.plans.staging_table import read_marks, rewrite_staging
+from ledgerline.plans.staging_table import rewrite_staging, update_marks
 from ledgerline.plans.tables import Tables
-from ledgerline.schemas import DICTIONARY, RAW_CORE, RULES, STAGING
+from ledgerline.runtime import materialize, together
+from ledgerline.schemas import DICTIONARY, RAW_CORE, RULES, STAGING, require_columns
 from ledgerline.sources.catalog import Load, Namespace
 
+# Properties of the staging table: the raw load up to which no row is waiting, and the rows up to it.
+RAW_THROUGH = "ledgerline.raw_through"
+RAW_ROWS_THROUGH = "ledgerline.raw_rows_through"
+
+
+class RowCounts(NamedTuple):
+    """The raw rows that a run read, those at or below their mark, and those it left for later."""
+
+    raw: int
+    skipped: int
+    waiting: int
+
 
 def stage_transactions(
     namespace: Namespace,
@@ -26,33 +40,46 @@ def stage_transactions(
     Staged rows are never touched, so they keep their edits and the rules of their day. The new
     rows appear all at once or not at all, so a stopped run cannot leave a mark ahead of its rows.
     ``accounts`` limits the run to some distinct ``account_id`` values.
+
+    Marks only rise, so a raw load that has no rows left waiting is never read again. The cost of a
+    run then depends on the new loads and the number of accounts, not on the length of the history.
     """
-    raw = namespace.read(tables.raw, RAW_CORE)
-    if accounts is None and not namespace.exists(tables.staging):
-        return report("stage_transactions", append_staged(namespace, raw, tables, options), skipped_rows=0)
+    settled = namespace.properties(tables.staging)
+    new = namespace.read_since(tables.raw, settled.get(RAW_THROUGH))
+    raw = require_columns(new.rows, RAW_CORE, tables.raw)
+    rows_before = 0 if new.is_whole else int(settled[RAW_ROWS_THROUGH])
+
+    marks, is_due = update_marks(namespace, tables), F.lit(True)
+    if accounts is not None:
+        due = accounts.select("account_id", is_due.alias("due"))
+        marks, is_due = materialize(marks.join(due, "account_id", "full")), F.col("due").isNotNull()
+    marked = staging.with_marks(raw, marks)
+    load, counts = stage_above_marks(namespace, marked, tables, options, is_due)
 
-    marks = read_marks(namespace, tables)
-    if accounts is None:
-        marked = staging.with_marks(raw, marks)
-    else:
-        marks = accounts.select("account_id").join(marks, "account_id", "left")
-        marked = join_lookup(raw, marks, ["account_id"], "inner")
-    return stage_above_marks("stage_transactions", namespace, marked, tables, options)
+    if not counts.waiting:
+        through = {RAW_THROUGH: new.bookmark, RAW_ROWS_THROUGH: rows_before + counts.raw}
+        namespace.set_properties(tables.staging, through)
+    left = {} if accounts is None else {"waiting_rows": counts.waiting}
+    return report("stage_transactions", load, skipped_rows=rows_before + counts.skipped, **left)
 
 
 def stage_above_marks(
-    job: str,
     namespace: Namespace,
     marked: DataFrame,
     tables: Tables,
     options: StagingOptions,
+    is_due: Column | bool = True,
     load_id: str | None = None,
-) -> Report:
-    """Stage the raw rows that are above their ``mark``, counting the others in the same pass."""
-    seen = Observation()
-    counted = marked.observe(seen, F.count_if(~staging.above_mark()).alias("skipped_rows"))
-    load = append_staged(namespace, counted.where(staging.above_mark()), tables, options, load_id)
-    return report(job, load, **seen.get)
+) -> tuple[Load, RowCounts]:
+    """Stage the raw rows that are above their ``mark`` and due, and count what became of all."""
+    above, due = staging.above_mark(), F.lit(is_due)
+    counted = marked.agg(F.count("*"), F.count_if(~above), F.count_if(above & ~due))
+    load, counts = together(
+        namespace.spark,
+        lambda: append_staged(namespace, marked.where(above & due), tables, options, load_id),
+        counted.first,
+    )
+    return load, RowCounts(*counts)
 
 
 def append_staged(
@@ -75,7 +102,7 @@ def stage_late_rows(
     late = staging.late_transactions(
         namespace.read(tables.raw),
         namespace.read_or_empty(tables.staging, STAGING),
-        read_marks(namespace, tables),
+        update_marks(namespace, tables),
     )
     return report("stage_late_rows", append_staged(namespace, late, tables, options))
 

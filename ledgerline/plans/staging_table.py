@@ -11,12 +11,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import column_or_null
 from ledgerline.operators import edits
 from ledgerline.operators.staging import staging_marks
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
-from ledgerline.schemas import LONG, STAGING, require_columns
-from ledgerline.sources.catalog import Load, Namespace, empty_frame
+from ledgerline.schemas import LONG, MARKS, STAGING, empty_frame, require_columns
+from ledgerline.sources.catalog import Load, Namespace
+
+# A property of the table of marks: the last load of staging that they account for.
+STAGING_THROUGH = "ledgerline.staging_through"
 
 
 def read_staging(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
@@ -29,10 +33,24 @@ def read_staging_with_edits(namespace: Namespace, tables: Tables = Tables()) ->
     return _with_logs(namespace, _stored(namespace, tables), tables)
 
 
-def read_marks(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
-    """Each account's mark, by the times as they were staged. Editing a time never moves it."""
-    staged = _stored(namespace, tables)
-    return staging_marks(staged.withColumn("staged_unix", _staged_unix(staged)), "staged_unix")
+def update_marks(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
+    """Bring the table of marks up to date, reading only the loads staged since, and give its rows.
+
+    Marks go by the times as they were staged, so editing a time never moves one. They are derived
+    from staging and never ahead of it: if staging is replaced, they are worked out afresh.
+    """
+    if not namespace.exists(tables.staging):
+        return empty_frame(namespace.spark, MARKS)
+    bookmark = namespace.properties(tables.staging_marks).get(STAGING_THROUGH)
+    new = namespace.read_since(tables.staging, bookmark)
+    if new.is_whole or new.bookmark != bookmark:
+        require_columns(new.rows, STAGING, tables.staging)
+        times = new.rows.select("account_id", _staged_unix(new.rows).alias("mark"))
+        if not new.is_whole:
+            times = times.union(namespace.read(tables.staging_marks, MARKS))
+        marks = staging_marks(times, "mark")
+        namespace.replace(tables.staging_marks, marks, properties={STAGING_THROUGH: new.bookmark})
+    return namespace.read(tables.staging_marks, MARKS)
 
 
 def log_edits(namespace: Namespace, log: str, new_edits: DataFrame) -> Load:
@@ -54,8 +72,9 @@ def rewrite_staging(
 ) -> Load:
     """Replace staging by ``change`` of its current rows. ``change`` must keep all their columns."""
     staged = _stored(namespace, tables)
-    current = _with_logs(namespace, staged.withColumn("staged_unix", _staged_unix(staged)), tables)
-    folded = current.select(*STAGING.names, "staged_unix", F.lit(time.time_ns()).alias("edits_folded_at"))
+    folded_at = column_or_null(staged, "edits_folded_at", LONG)
+    history = {"staged_unix": _staged_unix(staged), "edits_folded_at": folded_at}
+    folded = _with_logs(namespace, staged.withColumns(history), tables).select(*STAGING.names, *history)
     properties = namespace.properties(tables.staging) | dict(properties or {})
     return namespace.replace(tables.staging, change(folded), properties=properties, observe=observe)
 
@@ -80,4 +99,4 @@ def _with_logs(namespace: Namespace, staged: DataFrame, tables: Tables) -> DataF
 
 def _staged_unix(staged: DataFrame) -> Column:
     """A rewrite keeps each row's original time in ``staged_unix``; rows appended later lack it."""
-    return F.coalesce(*(name for name in ("staged_unix", "trn_unix") if name in staged.columns))
+    return F.coalesce(column_or_null(staged, "staged_unix", LONG), "trn_unix")

@@ -18,6 +18,7 @@ class Tables:
     cursors: str = "account_cursors"
     raw: str = "raw_transactions"
     staging: str = "stg_transactions"
+    staging_marks: str = "staging_marks"
     dictionary_en: str = "mcc_en"
     dictionary_ua: str = "mcc_ua"
     rules: str = "mcc_handling"
@@ -60,7 +61,6 @@ class Tables:
 
     # What streams remember between batches.
     stream_starts: str = "stream_starts"
-    staging_marks: str = "stream_staging_marks"
     delivery_marks: str = "stream_delivery_marks"
     open_failure_runs: str = "stream_open_failure_runs"
     open_review_events: str = "stream_open_review_events"

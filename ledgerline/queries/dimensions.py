@@ -27,9 +27,7 @@ def rules_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both dictionaries and the rules after a refresh, with their table's name."""
-    namespace = trial_namespace(
-        spark, folder, reads=[TABLES.dimension_files], changes=[TABLES.dictionary_en, TABLES.rules]
-    )
+    namespace = trial_namespace(spark, folder, [TABLES.dimension_files, TABLES.dictionary_en, TABLES.rules])
     jobs.refresh_dimensions(namespace)
     stored = (
         namespace.read(name).withColumn("mcc", code_text("mcc")).select(F.lit(name).alias("table_name"), "*")
@@ -57,6 +55,13 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rules.rule_change_impact(raw, stored, materialize(newest))
 
 
+def dictionary_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes in which the newest valid English dictionary differs from the stored one."""
+    raw, stored, files = read(spark, folder, TABLES.raw, TABLES.dictionary_en, TABLES.dimension_files)
+    newest = dimensions.dictionary_rows(dimensions.newest_valid_file(files, dimensions.ENGLISH_KIND))
+    return rules.dictionary_change_impact(raw, stored, newest)
+
+
 def code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary entries and rules that each code in use has, be it none or too many."""
     return rules.code_coverage(*read(spark, folder, TABLES.raw, TABLES.dictionary_en, TABLES.rules))

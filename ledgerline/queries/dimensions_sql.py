@@ -118,3 +118,21 @@ SELECT *, CASE
     ELSE 'in_place' END AS status
 FROM tallies t WHERE votes >= 5 AND agreeing * 5 >= votes * 4
 """
+
+DICTIONARY_CHANGE_IMPACT = f"""
+WITH {DICTIONARY_ROWS}, stored AS (
+    SELECT mcc, list_sort(list(DISTINCT [group_description, short_description])) AS old_entries
+    FROM mcc_en GROUP BY mcc
+), newest AS (
+    SELECT mcc, list_sort(list(DISTINCT [group_description, short_description])) AS new_entries
+    FROM dictionary_rows
+    WHERE file_id = (SELECT arg_max(file_id, fetched_at) FROM valid_dictionaries WHERE kind = 'mcc_en')
+    GROUP BY mcc
+), changes AS (
+    SELECT mcc, CASE WHEN old_entries IS NULL THEN 'added' WHEN new_entries IS NULL THEN 'dropped'
+        ELSE 'changed' END AS change
+    FROM stored FULL JOIN newest USING (mcc) WHERE old_entries IS DISTINCT FROM new_entries
+)
+SELECT c.mcc, change, count(id) AS raw_rows, count(DISTINCT account_id) AS accounts
+FROM changes c LEFT JOIN raw_transactions ON originalmcc::VARCHAR = c.mcc GROUP BY ALL
+"""

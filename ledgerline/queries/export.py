@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans.ledger import import_tables
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import together
 from ledgerline.sources.catalog import Namespace
@@ -22,19 +21,17 @@ def read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def trial_namespace(
-    spark: SparkSession, folder: str, reads: Sequence[str] = (), changes: Sequence[str] = ()
+    spark: SparkSession, folder: str, reads: Sequence[str] = (), appends_to: Sequence[str] = ()
 ) -> Namespace:
-    """A scratch namespace in which ``reads`` point at the export and ``changes`` are copies.
+    """A scratch namespace with its own copy of some tables of an export.
 
-    A table that is only ever replaced whole needs no copy, since its new rows go to a new folder.
-    A table that the export lacks is missing from the namespace too.
+    The copies share the export's files, since every write goes to a new folder. Jobs may read or
+    replace any of the tables, and append to those in ``appends_to``. A table that the export lacks
+    is missing from the namespace too.
     """
     namespace = Namespace.scratch(spark)
     namespace.create()
-    exported = partial(is_exported, spark, folder)
-    together(
-        spark,
-        partial(import_tables, namespace, folder, list(filter(exported, changes))),
-        *(partial(namespace.attach, name, exported_path(folder, name)) for name in filter(exported, reads)),
-    )
+    ways = dict.fromkeys(reads, namespace.attach) | dict.fromkeys(appends_to, namespace.clone)
+    names = [name for name in ways if is_exported(spark, folder, name)]
+    together(spark, *(partial(ways[name], name, exported_path(folder, name)) for name in names))
     return namespace

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cursors, fetch_audit, statements
-from ledgerline.operators.schema_drift import describe_columns
+from ledgerline.operators.schema_drift import describe_columns, undeclared_keys
 from ledgerline.plans import ingest
 from ledgerline.queries.export import AS_OF, TABLES, read, trial_namespace
 from ledgerline.schemas import RAW_CORE, RESPONSES
 from ledgerline.sources.calls import replay_requests
 
+_FEED = [TABLES.cursors, TABLES.responses]
+
 
 def fetch_windows(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
     """The 30-day ranges that each account must fetch to catch up."""
@@ -46,20 +48,30 @@ def statement_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_cursor(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
     """Where each account's next fetch starts, and whether it made progress."""
-    namespace = trial_namespace(spark, folder, reads=[TABLES.responses], changes=[TABLES.cursors])
+    namespace = trial_namespace(spark, folder, reads=_FEED)
     return ingest.advance_cursors(namespace, as_of).drop("owner_id")
 
 
 def ingest_transactions(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
     """The transactions that ingestion appends to the raw table, as stored."""
-    namespace = trial_namespace(spark, folder, reads=[TABLES.responses], changes=[TABLES.cursors, TABLES.raw])
+    namespace = trial_namespace(spark, folder, reads=_FEED, appends_to=[TABLES.raw])
     done = ingest.ingest_transactions(namespace, as_of)
     return namespace.read_loads(TABLES.raw, done.load_ids(TABLES.raw), RAW_CORE)
 
 
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table's columns after it has taken every key that the bank sent."""
-    namespace = trial_namespace(spark, folder, reads=[TABLES.responses], changes=[TABLES.raw])
+    namespace = trial_namespace(spark, folder, reads=[TABLES.responses], appends_to=[TABLES.raw])
     before = namespace.read(TABLES.raw).schema
     ingest.append_all_objects(namespace)
     return describe_columns(namespace.read(TABLES.raw), before)
+
+
+def undeclared_statement_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that the bank sends beyond the declared ones, since when and with what values."""
+    return undeclared_keys(*read(spark, folder, TABLES.responses))
+
+
+def cursor_audit(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
+    """The accounts whose cursor is missing, in the future, behind their stored rows or stale."""
+    return cursors.audit_cursors(*read(spark, folder, TABLES.cursors, TABLES.raw, TABLES.staging), as_of)

@@ -108,3 +108,31 @@ SELECT coalesce(stored.column_name, spelling) AS column_name,
 FROM stored FULL JOIN sent USING (folded),
     (SELECT count(*) AS earlier FROM raw_transactions), (SELECT count(*) AS appended FROM objects)
 """
+
+UNDECLARED_STATEMENT_KEYS = f"""
+WITH {OBJECTS}
+SELECT key, min(loaded_at) AS first_seen_at, max(loaded_at) AS last_seen_at, count(*) AS objects,
+    count(*) FILTER (type LIKE '%BIGINT' AND try_cast(value::VARCHAR AS BIGINT) IS NOT NULL) AS integers,
+    count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) - integers AS fractions,
+    count(*) FILTER (type = 'BOOLEAN') AS flags,
+    count(*) FILTER (type IN ('VARCHAR', 'OBJECT', 'ARRAY')) AS others
+FROM (SELECT loaded_at, item FROM objects), json_each(item)
+WHERE key NOT IN ('id', 'time', 'description', 'mcc', 'originalMcc', 'amount', 'cashbackAmount', 'balance',
+    'operationAmount', 'currencyCode', 'hold', 'counterAccount', 'comment', 'receiptId')
+GROUP BY key
+"""
+
+CURSOR_AUDIT = """
+WITH newest AS (
+    SELECT account_id, max(time) AS newest_stored FROM (
+        SELECT account_id, time FROM raw_transactions
+        UNION ALL SELECT account_id, trn_unix FROM stg_transactions
+    ) GROUP BY ALL
+)
+SELECT account_id, owner_id, last_trn_unix, newest_stored, CASE
+    WHEN last_trn_unix IS NULL THEN 'untracked'
+    WHEN last_trn_unix - 1 > 1745107200 THEN 'in_future'
+    WHEN last_trn_unix <= newest_stored THEN 'behind_stored'
+    WHEN 1745107200 - nullif(last_trn_unix, 0) > 2592000 THEN 'stale' END AS finding
+FROM account_cursors FULL JOIN newest USING (account_id) WHERE finding IS NOT NULL
+"""

@@ -46,3 +46,8 @@ def reconcile_raw_and_staging(spark: SparkSession, folder: str) -> DataFrame:
 def balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The jumps in the bank's running balance, which point to lost or wrong transactions."""
     return quality.balance_breaks(*read(spark, folder, TABLES.raw))
+
+
+def hold_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hold with the amount at which it settled, if it has."""
+    return quality.hold_settlements(*read(spark, folder, TABLES.raw))

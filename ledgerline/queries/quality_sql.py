@@ -70,3 +70,16 @@ SELECT account_id, id, time, lag(id) OVER in_turn AS previous_id,
     {money("balance::HUGEINT - lag(balance) OVER in_turn - amount", 21)} AS gap
 FROM current WINDOW in_turn AS (PARTITION BY account_id ORDER BY time, id) QUALIFY gap <> 0
 """
+
+HOLD_SETTLEMENTS = f"""
+WITH {CURRENT}, held AS (
+    SELECT account_id, id, loaded_at AS held_at, {money("amount")} AS held_amount
+    FROM raw_transactions WHERE hold
+    QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY loaded_at) = 1
+), settled AS (
+    SELECT account_id, id, min(r.loaded_at) AS settled_at, {money("c.amount")} AS settled_amount
+    FROM current c JOIN raw_transactions r USING (account_id, id)
+    WHERE NOT c.hold AND NOT r.hold GROUP BY ALL
+)
+SELECT *, settled_amount - held_amount AS difference FROM held LEFT JOIN settled USING (account_id, id)
+"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import column_or_null, or_zero
 from ledgerline.operators import edits, review, review_activity
 from ledgerline.plans import review as jobs
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.export import TABLES, read, trial_namespace
-from ledgerline.schemas import STAGING
+from ledgerline.schemas import INT, STAGING
 
 
 def oldest_pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +61,8 @@ def update_where(spark: SparkSession, folder: str) -> DataFrame:
     namespace = trial_namespace(spark, folder, reads=[TABLES.staging, TABLES.bulk_edits])
     jobs.apply_bulk_edits(namespace)
     staged = namespace.read(TABLES.staging)
-    if "edits_applied" not in staged.columns:
-        staged = staged.withColumn("edits_applied", F.lit(0))
-    return staged.select(*STAGING.names, "edits_applied")
+    applied = or_zero(column_or_null(staged, "edits_applied", INT))
+    return staged.select(*STAGING.names, applied.alias("edits_applied"))
 
 
 def category_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,11 @@ def foreign_currency_spend(spark: SparkSession, folder: str) -> DataFrame:
     return spending.foreign_currency_spend(*read(spark, folder, TABLES.raw))
 
 
+def owner_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's monthly spending and income, without transfers between that owner's accounts."""
+    return spending.owner_cash_flow(*read(spark, folder, TABLES.raw, TABLES.cursors))
+
+
 def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Subscriptions: equal payments to one merchant that repeat about monthly."""
     return matching.recurring_payments(*read(spark, folder, TABLES.raw))

@@ -120,3 +120,17 @@ SELECT account_id, id, counteraccount, {money("amount")} AS amount, incoming_id,
 ) AS same_owner
 FROM outgoing LEFT JOIN pairs USING (account_id, id)
 """
+
+OWNER_CASH_FLOW = f"""
+WITH {CURRENT}, owned AS (
+    SELECT owner_id, time, coalesce(amount, 0) AS amount, EXISTS (
+        FROM account_cursors other WHERE other.account_id = counteraccount AND other.owner_id = own.owner_id
+    ) AS is_internal
+    FROM current JOIN account_cursors own USING (account_id)
+)
+SELECT owner_id, strftime({clock("time + 7200")}, '%Y-%m') AS month, count(*) AS transactions,
+    {money("-sum(if(is_internal, 0, least(amount, 0)))", 29)} AS spent,
+    {money("sum(if(is_internal, 0, greatest(amount, 0)))", 29)} AS received,
+    {money("-sum(if(is_internal, least(amount, 0), 0))", 29)} AS moved
+FROM owned GROUP BY ALL
+"""

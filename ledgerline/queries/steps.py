@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.assignments import all_equal
+from ledgerline.functions.columns import column_or_null
 from ledgerline.functions.money import major_units
 from ledgerline.functions.text import code_text
 from ledgerline.functions.times import local_clock, minute_label
 from ledgerline.operators import cursors, edits, review, staging, statements
-from ledgerline.operators.versions import TRANSACTION
+from ledgerline.operators.versions import RAW_VALUES, TRANSACTION, current_transactions
 from ledgerline.plans.ingest import first_start
+from ledgerline.plans.staging import stage_transactions
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.export import AS_OF, TABLES, read, trial_namespace
-from ledgerline.schemas import RAW_CORE, STAGING
+from ledgerline.runtime import materialize
+from ledgerline.schemas import LONG, RAW_CORE, STAGING
 
 UNCATEGORIZED = {"category": "Other", "handle_marker": "True"}
 
@@ -31,10 +34,27 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_table(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after all fetched transactions were appended to it by column name."""
-    namespace = trial_namespace(spark, folder, changes=[TABLES.raw])
+    namespace = trial_namespace(spark, folder, appends_to=[TABLES.raw])
     fetched = statements.decode_statements(*read(spark, folder, TABLES.responses))
     namespace.append(TABLES.raw, fetched.where(statements.is_complete()).drop("position"))
-    return namespace.read(TABLES.raw).select(*RAW_CORE.names, "loaded_at", "response_id")
+    stored = namespace.read(TABLES.raw)
+    # A batch without rows adds no columns.
+    return stored.select(*RAW_CORE.names, "loaded_at", column_or_null(stored, "response_id", LONG))
+
+
+def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after its rows and columns were replaced by its own current transactions."""
+    namespace = trial_namespace(spark, folder, reads=[TABLES.raw])
+    namespace.replace(TABLES.raw, current_transactions(namespace.read(TABLES.raw), *RAW_VALUES))
+    return namespace.read(TABLES.raw)
+
+
+def insert_select(spark: SparkSession, folder: str) -> DataFrame:
+    """The load that an incremental run appends to staging, read back without the older rows."""
+    inputs = [TABLES.raw, TABLES.dictionary_en, TABLES.rules]
+    namespace = trial_namespace(spark, folder, reads=inputs, appends_to=[TABLES.staging])
+    done = stage_transactions(namespace)
+    return namespace.read_loads(TABLES.staging, done.load_ids(TABLES.staging), STAGING)
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +62,24 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(trial_namespace(spark, folder, reads=[TABLES.staging]))
 
 
+def _marked(spark: SparkSession, folder: str) -> DataFrame:
+    raw, staged = read(spark, folder, TABLES.raw, TABLES.staging)
+    return staging.with_marks(raw.select(*RAW_CORE.names), materialize(staging.staging_marks(staged)))
+
+
 def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows above their account's mark."""
-    raw, staged = read(spark, folder, TABLES.raw, TABLES.staging)
-    marked = staging.with_marks(raw.select(*RAW_CORE.names), staging.staging_marks(staged))
-    return marked.where(staging.above_mark())
+    return _marked(spark, folder).where(staging.above_mark())
+
+
+def late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows that staging skips because they are at or below their account's mark."""
+    return _marked(spark, folder).where(~staging.above_mark())
+
+
+def staging_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of every raw row in the columns of staging. Nothing is written."""
+    return staging.enrich(*read(spark, folder, TABLES.raw, TABLES.dictionary_en, TABLES.rules))
 
 
 def join_mcc_dictionary(spark: SparkSession, folder: str) -> DataFrame:

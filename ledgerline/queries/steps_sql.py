@@ -1,6 +1,7 @@
 """The results of ``queries.steps`` in DuckDB's SQL."""
 
 from ledgerline.queries.shared_sql import (
+    CURRENT,
     FIRST_START,
     MARKS,
     MESSAGE,
@@ -10,6 +11,7 @@ from ledgerline.queries.shared_sql import (
     STAGING_COLUMNS,
     clock,
     money,
+    staged,
 )
 
 MONTH_START_CURSOR = f"""
@@ -36,6 +38,17 @@ SELECT {RAW_CORE}, mark FROM raw_transactions LEFT JOIN marks USING (account_id)
 WHERE (time > mark) IS NOT false
 """
 
+LATE_DATA = f"""
+WITH {MARKS}
+SELECT {RAW_CORE}, mark FROM raw_transactions JOIN marks USING (account_id) WHERE time <= mark
+"""
+
+STAGING_PROJECTION = staged("raw_transactions")
+
+INSERT_SELECT = staged(f"({HIGH_WATER_FILTER})")
+
+REPLACE_TABLE = f"WITH {CURRENT} SELECT {RAW_CORE} FROM current"
+
 JOIN_MCC_DICTIONARY = """
 SELECT account_id, id, originalmcc, group_description AS mcc_group_description,
     short_description AS mcc_short_description

@@ -1,6 +1,6 @@
 """Declared schemas of the ledger's tables and of the documents it reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ledgerline.functions.columns import quoted
+
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
@@ -83,6 +85,7 @@ STAGING = schema(
 )
 
 CURSORS = schema(account_id=TEXT, owner_id=LONG, last_trn_unix=LONG)
+MARKS = schema(account_id=TEXT, mark=LONG)
 
 RESPONSES = schema(
     response_id=LONG,
@@ -120,9 +123,35 @@ def require_columns(rows: DataFrame, needed: StructType, table: str) -> DataFram
         if actual is None:
             problems.append(f"{field.name} is missing")
         elif actual != field.dataType:
-            problems.append(
-                f"{field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}"
-            )
+            problems.append(f"{field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return rows.select(*needed.names)
+
+
+def align_columns(rows: DataFrame, stored: StructType, table: str) -> tuple[DataFrame, StructType]:
+    """Rows under a table's column list, matched ignoring case, and the columns they add to it."""
+    given = {column.name.lower(): column for column in rows.schema}
+    selected = []
+    for column in stored:
+        match = given.pop(column.name.lower(), None)
+        if match is None:
+            selected.append(_null(column))
+        elif match.dataType.simpleString() == column.dataType.simpleString():
+            selected.append(f"{quoted(match.name)} AS {quoted(column.name)}")
+        else:
+            raise SchemaError(
+                f"{table}: {column.name} is {column.dataType.simpleString()},"
+                f" but the new rows hold {match.dataType.simpleString()}"
+            )
+    added = StructType(list(given.values()))
+    return rows.selectExpr(*selected, *map(quoted, added.names)), added
+
+
+def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty and removes from joins."""
+    return spark.sql(f"SELECT {', '.join(map(_null, columns))} WHERE false")
+
+
+def _null(column: StructField) -> str:
+    return f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import runtime
 from ledgerline.operators.cursors import WINDOW_SECONDS, fetch_windows
-from ledgerline.operators.skew import join_dimension
+from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.statements import OK, PAGE_SIZE, decode_statements, first_copies, is_complete
 from ledgerline.schemas import CLOCK, INT, LONG, RAW, TEXT, schema
 from ledgerline.sources.calls import Caller, CallPolicy, Request, Transport, map_requests
@@ -81,7 +81,7 @@ class StatementReader:
         )
         failed = failures.select("account_id", F.lit(True).alias("incomplete")).distinct()
         is_page = F.col("status").eqNullSafe(OK) & ~F.col("problem").eqNullSafe("unusable")
-        kept = join_dimension(calls, failed, ["account_id"]).where(F.isnull("incomplete") | ~is_page)
+        kept = join_lookup(calls, failed, ["account_id"]).where(F.isnull("incomplete") | ~is_page)
         return Scan(kept.drop("incomplete"), failures)
 
 

@@ -2,15 +2,18 @@
 
 Every write goes to a new folder and becomes visible through a catalog statement, so a job that
 stops midway leaves no partial rows. An append is one more partition of the table, called a load.
-Giving a load an id makes the append idempotent, which is how streams survive replayed batches.
-A table has one writer at a time.
+Loads are numbered, which lets a job read only those that are new to it. Giving a load an id makes
+the append idempotent, which is how streams survive replayed batches.
+
+The tables are ordinary partitioned tables that any Spark SQL query can read. A table has one
+writer at a time.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +21,11 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions.columns import quoted
 from ledgerline.runtime import file_system, scratch_folder
-from ledgerline.schemas import TEXT, SchemaError, require_columns
+from ledgerline.schemas import LONG, TEXT, SchemaError, align_columns, empty_frame, require_columns, schema
 
-LOAD_COLUMN = "_load"
+LOAD_NUMBER, LOAD_ID = "_load_no", "_load_id"
 
+_LOAD_COLUMNS = schema(**{LOAD_NUMBER: LONG, LOAD_ID: TEXT})
 _NEXT, _PREVIOUS = "__next", "__previous"
 _SNAPSHOTS_KEPT = 10
 
@@ -36,36 +40,16 @@ class Load:
     observed: Mapping[str, Any] = field(default_factory=dict)
 
 
-def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty and removes from joins."""
-    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in columns)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-
-def _literal(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+class Increment(NamedTuple):
+    """What a table gained after a bookmark, and the bookmark to go on from.
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({quoted(column)} = {_literal(value)})"
+    ``is_whole`` says that the rows are the whole table, because there was no bookmark or the table
+    has been replaced since.
+    """
 
-
-def _aligned(rows: DataFrame, stored: StructType, table: str) -> tuple[DataFrame, StructType]:
-    """Rows under a table's column list, matched ignoring case, and the columns they add to it."""
-    given = {column.name.lower(): column for column in rows.schema}
-    selected = []
-    for column in stored:
-        match = given.pop(column.name.lower(), None)
-        if match is not None and match.dataType != column.dataType:
-            raise SchemaError(
-                f"{table}: {column.name} is {column.dataType.simpleString()},"
-                f" but the new rows hold {match.dataType.simpleString()}"
-            )
-        if column.name != LOAD_COLUMN:
-            value = quoted(match.name) if match else f"CAST(NULL AS {column.dataType.simpleString()})"
-            selected.append(f"{value} AS {quoted(column.name)}")
-    added = StructType(list(given.values()))
-    return rows.selectExpr(*selected, *map(quoted, added.names)), added
+    rows: DataFrame
+    is_whole: bool
+    bookmark: str
 
 
 class Namespace:
@@ -75,7 +59,7 @@ class Namespace:
         self.spark, self.name = spark, name
         self._requested_location = location
         self._location: str | None = None
-        self._own_snapshots: dict[str, list[str]] = defaultdict(list)
+        self._own_snapshots: dict[Hashable, list[str]] = defaultdict(list)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -85,30 +69,40 @@ class Namespace:
     @property
     def location(self) -> str:
         """The namespace's folder. Asking for it creates the namespace if it is absent."""
-        if self._location is None:
-            self.create()
+        self.create()
         return self._location
 
     def create(self) -> None:
         """Create the namespace if it is absent."""
-        at = f"LOCATION {_literal(self._requested_location)}" if self._requested_location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {at}")
-        folder = self._requested_location
-        self._location = folder or self.spark.catalog.getDatabase(quoted(self.name)).locationUri
+        if self._location is None:
+            folder = self._requested_location
+            at = f"LOCATION {_literal(folder)}" if folder else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {at}")
+            self._location = folder or self.spark.catalog.getDatabase(quoted(self.name)).locationUri
+
+    def folder_of(self, table: str) -> str:
+        """The folder in which each write to a table gets a folder of its own."""
+        return f"{self.location}/{table}"
+
+    # Reading
 
     def exists(self, table: str) -> bool:
         """Whether the table has been published."""
         return self._published(table) is not None
 
+    def takes_loads(self, table: str) -> bool:
+        """Whether an existing table is split into loads, and so can be appended to."""
+        return LOAD_NUMBER in self._with_loads(table).columns
+
     def has_load(self, table: str, load_id: str) -> bool:
         """Whether the table holds the write with this id."""
         identifier = self._published(table)
-        shown = f"SHOW PARTITIONS {identifier} {_partition(LOAD_COLUMN, load_id)}"
+        shown = f"SHOW PARTITIONS {identifier} {_partition({LOAD_ID: load_id})}"
         return identifier is not None and bool(self.spark.sql(shown).collect())
 
     def read(self, table: str, columns: StructType | None = None) -> DataFrame:
         """A table's rows. With ``columns``, just those, after checking their names and types."""
-        rows = self._with_loads(table).drop(LOAD_COLUMN)
+        rows = self._with_loads(table).drop(*_LOAD_COLUMNS.names)
         return rows if columns is None else require_columns(rows, columns, f"{self.name}.{table}")
 
     def read_or_empty(self, table: str, columns: StructType) -> DataFrame:
@@ -119,22 +113,50 @@ class Namespace:
         """The rows that certain appends stored. No other files are read."""
         if not self.exists(table):
             return empty_frame(self.spark, columns)
-        rows = self._with_loads(table).where(F.col(LOAD_COLUMN).isin(list(load_ids)))
-        return rows.select(*columns.names)
+        return self._with_loads(table).where(F.col(LOAD_ID).isin(list(load_ids))).select(*columns.names)
+
+    def read_since(self, table: str, bookmark: str | None) -> Increment:
+        """The rows appended after an earlier call gave ``bookmark``. No older files are read."""
+        rows = self._with_loads(table)
+        if LOAD_NUMBER not in rows.columns:
+            return Increment(rows, True, "")
+        numbers = self._load_numbers(self._published(table))
+        newest = max(numbers, key=numbers.get)
+        unseen = F.col(LOAD_NUMBER).between(numbers.get(bookmark, 0) + 1, numbers[newest])
+        return Increment(rows.where(unseen).drop(*_LOAD_COLUMNS.names), bookmark not in numbers, newest)
 
     def properties(self, table: str) -> dict[str, str]:
-        """The properties that were published with a table's rows; none if it is missing."""
+        """The properties that jobs have given a table; none if it is missing."""
         identifier = self._published(table)
         if identifier is None:
             return {}
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect()
         return {key: value for key, value in shown if key.startswith("ledgerline.")}
 
+    # Writing
+
+    def set_properties(self, table: str, properties: Mapping[str, object]) -> None:
+        """Give an existing table properties, which last until it is replaced."""
+        self.spark.sql(f"ALTER TABLE {self._claim(table)} SET {_properties(properties)}")
+
     def attach(self, table: str, path: str) -> None:
-        """Register existing Parquet data as a table. Its files are only ever read."""
+        """Register existing Parquet data as a table that can be read and replaced, but takes no loads."""
         self.create()
         self.spark.sql(f"CREATE TABLE {self._id(table)} USING parquet LOCATION {_literal(path)}")
 
+    def clone(self, table: str, path: str) -> None:
+        """Start a table that takes loads from existing Parquet data, which is only ever read.
+
+        A folder becomes the first load where it lies, however large it is. A single file cannot be
+        a partition, so it is copied.
+        """
+        rows = self.spark.read.parquet(path)
+        system, place = file_system(self.spark, path)
+        if system.getFileStatus(place).isDirectory():
+            self._publish(table, rows.schema, path, load_id=uuid.uuid4().hex)
+        else:
+            self.replace(table, rows)
+
     def append(
         self,
         table: str,
@@ -151,19 +173,20 @@ class Namespace:
         if not self.exists(table):
             return self.replace(table, rows, load_id=load_id, observe=observe)
         identifier = self._claim(table)
-        stored = self.spark.table(identifier).schema
-        if LOAD_COLUMN not in stored.names:
-            raise SchemaError(f"{identifier} is not split into loads; write it once with replace()")
+        stored = self.spark.table(identifier)
+        if LOAD_NUMBER not in stored.columns:
+            raise SchemaError(f"{identifier} is not split into loads; start it with clone() or replace()")
         if load_id and self.has_load(table, load_id):
             return Load(table, load_id, 0)
 
-        rows, added = _aligned(rows, stored, identifier)
+        rows, added = align_columns(rows, stored.drop(*_LOAD_COLUMNS.names).schema, identifier)
         folder = self._new_folder(table)
-        load = self._write(table, rows, folder, load_id, observe)
+        load = _write(table, rows, folder, load_id, observe)
         if load.rows and added:
             self.spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({added.toNullable().toDDL()})")
         if load.rows or load_id:
-            self._add_partitions(identifier, LOAD_COLUMN, {load.id: folder})
+            number = max(self._load_numbers(identifier).values()) + 1
+            self._add_partition(identifier, {LOAD_NUMBER: number, LOAD_ID: load.id}, folder)
         else:
             self._discard(folder)
         return load
@@ -178,61 +201,70 @@ class Namespace:
         observe: Mapping[str, Column] | None = None,
     ) -> Load:
         """Replace a table's rows, schema and properties together. ``rows`` may read the table."""
-        replacing = self.exists(table)
-        if replacing and self.spark.catalog.getTable(self._claim(table)).tableType != "EXTERNAL":
-            raise SchemaError(f"{self._id(table)} is not external; replacing it would delete data")
         folder = self._new_folder(table)
-        load = self._write(table, rows, folder, load_id, observe, partition_by)
+        load = _write(table, rows, folder, load_id, observe, partition_by)
+        self._publish(table, rows.schema, folder, load.id, partition_by, properties)
+        self._retire_snapshots(table, folder)
+        return load
 
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> Load:
+        """Replace the calendar periods that ``rows`` fall into, one by one, and keep the others."""
+        if not self.exists(table):
+            return self.replace(table, rows, partition_by=column)
+        identifier, folder = self._claim(table), self._new_folder(table)
+        load = _write(table, rows, folder, None, {"periods": F.collect_set(column)}, column)
+        known = self._partitions(identifier)
+        for period in load.observed["periods"]:
+            name = f"{column}={period}"
+            if name in known:
+                moved = f"{_partition({column: period})} SET LOCATION {_literal(f'{folder}/{name}')}"
+                self.spark.sql(f"ALTER TABLE {identifier} {moved}")
+            else:
+                self._add_partition(identifier, {column: period}, f"{folder}/{name}")
+            self._retire_snapshots((table, name), f"{folder}/{name}")
+        return load
+
+    # The catalog statements behind these
+
+    def _publish(
+        self,
+        table: str,
+        columns: StructType,
+        folder: str,
+        load_id: str,
+        partition_by: str | None = None,
+        properties: Mapping[str, object] | None = None,
+    ) -> None:
+        """Register a folder as a draft table, and then give the draft the table's name."""
         draft = self._id(table + _NEXT)
-        columns = rows.schema.toNullable()
-        pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in (properties or {}).items())
+        split_by = [partition_by] if partition_by else _LOAD_COLUMNS.names
+        declared = StructType([*columns, *([] if partition_by else _LOAD_COLUMNS)]).toNullable()
+        self.create()
         self._unregister(table + _NEXT)
         self.spark.sql(
-            f"CREATE TABLE {draft}"
-            f" ({(columns if partition_by else columns.add(LOAD_COLUMN, TEXT)).toDDL()})"
-            f" USING parquet PARTITIONED BY ({quoted(partition_by or LOAD_COLUMN)})"
-            f" LOCATION {_literal(folder)} {f'TBLPROPERTIES ({pairs})' if pairs else ''}"
+            f"CREATE TABLE {draft} ({declared.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({', '.join(map(quoted, split_by))})"
+            f" LOCATION {_literal(folder)} {_properties(properties)}"
         )
         if partition_by:
             self.spark.sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
         else:
-            self._add_partitions(draft, LOAD_COLUMN, {load.id: folder})
+            self._add_partition(draft, {LOAD_NUMBER: 1, LOAD_ID: load_id}, folder)
 
-        if replacing:
+        if self.exists(table):
+            self._require_external(self._claim(table))
             # Between the renames, and after a stop there, readers fall back on the previous table.
             self._unregister(table + _PREVIOUS)
             self._rename(table, table + _PREVIOUS)
-            self._rename(table + _NEXT, table)
-            self._unregister(table + _PREVIOUS)
-        else:
-            self._rename(table + _NEXT, table)
-        self._retire_snapshots(table, folder)
-        return load
-
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> Load:
-        """Replace the periods that ``rows`` fall into, one by one, and keep the others."""
-        if not self.exists(table):
-            return self.replace(table, rows, partition_by=column)
-        identifier, folder = self._claim(table), self._new_folder(table)
-        load = self._write(table, rows, folder, None, {"values": F.collect_set(column)}, column)
-        folders = {str(value): f"{folder}/{column}={value}" for value in load.observed["values"]}
-        for (known,) in self.spark.sql(f"SHOW PARTITIONS {identifier}").collect():
-            value = known.removeprefix(f"{column}=")
-            if value in folders:
-                target = _literal(folders.pop(value))
-                self.spark.sql(
-                    f"ALTER TABLE {identifier} {_partition(column, value)} SET LOCATION {target}"
-                )
-        if folders:
-            self._add_partitions(identifier, column, folders)
-        return load
+        self._rename(table + _NEXT, table)
+        self._unregister(table + _PREVIOUS)
 
     def _id(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def _published(self, table: str) -> str | None:
-        candidates = (self._id(table), self._id(table + _PREVIOUS))
+        # The table is looked for again, in case a replacement finished between the first two looks.
+        candidates = (self._id(table), self._id(table + _PREVIOUS), self._id(table))
         return next(filter(self.spark.catalog.tableExists, candidates), None)
 
     def _claim(self, table: str) -> str:
@@ -246,41 +278,38 @@ class Namespace:
         self.spark.catalog.refreshTable(identifier)
         rows = self.spark.table(identifier)
         # A partition filter makes Spark plan with the files' real size instead of "unknown".
-        return rows.where(F.col(LOAD_COLUMN).isNotNull()) if LOAD_COLUMN in rows.columns else rows
+        return rows.where(F.col(LOAD_NUMBER) > 0) if LOAD_NUMBER in rows.columns else rows
+
+    def _partitions(self, identifier: str) -> set[str]:
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
 
-    def _add_partitions(self, identifier: str, column: str, folders: Mapping[str, str]) -> None:
-        parts = (f"{_partition(column, value)} LOCATION {_literal(at)}" for value, at in folders.items())
-        self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(parts)}")
+    def _load_numbers(self, identifier: str) -> dict[str, int]:
+        """The number of each load, by the name of its partition."""
+        names = self._partitions(identifier)
+        return {name: int(name.partition("/")[0].removeprefix(f"{LOAD_NUMBER}=")) for name in names}
+
+    def _add_partition(self, identifier: str, values: Mapping[str, object], folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {identifier} ADD {_partition(values)} LOCATION {_literal(folder)}")
 
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._id(table)} RENAME TO {self._id(new_name)}")
 
+    def _require_external(self, identifier: str) -> None:
+        if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise SchemaError(f"{identifier} is not external; replacing it would delete data")
+
     def _unregister(self, table: str) -> None:
-        """Drop one of this class's interim tables. They are external, so their files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._id(table)}")
+        """Take an interim table out of the catalog. Its files stay."""
+        if self.spark.catalog.tableExists(self._id(table)):
+            self._require_external(self._id(table))
+            self.spark.sql(f"DROP TABLE {self._id(table)}")
 
     def _new_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/{uuid.uuid4().hex}"
+        return f"{self.folder_of(table)}/{uuid.uuid4().hex}"
 
-    @staticmethod
-    def _write(
-        table: str,
-        rows: DataFrame,
-        folder: str,
-        load_id: str | None,
-        observe: Mapping[str, Column] | None,
-        partition_by: str | None = None,
-    ) -> Load:
-        observation = Observation()
-        measures = (value.alias(name) for name, value in (observe or {}).items())
-        counted = rows.observe(observation, F.count("*").alias("rows"), *measures)
-        counted.write.parquet(folder, partitionBy=partition_by)
-        observed = observation.get
-        return Load(table, load_id or uuid.uuid4().hex, observed.pop("rows"), observed)
-
-    def _retire_snapshots(self, table: str, newest: str) -> None:
+    def _retire_snapshots(self, replaced: Hashable, newest: str) -> None:
         """Keep a long-running job from piling up the snapshots that it has itself replaced."""
-        written = self._own_snapshots[table]
+        written = self._own_snapshots[replaced]
         written.append(newest)
         if len(written) > _SNAPSHOTS_KEPT:
             self._discard(written.pop(0))
@@ -289,3 +318,34 @@ class Namespace:
         """Remove a folder that this object created and that no table points to."""
         system, path = file_system(self.spark, own_folder)
         system.delete(path, True)
+
+
+def _write(
+    table: str,
+    rows: DataFrame,
+    folder: str,
+    load_id: str | None,
+    observe: Mapping[str, Column] | None,
+    partition_by: str | None = None,
+) -> Load:
+    """Write rows to a new folder, counting and observing them in the same pass."""
+    observation = Observation()
+    measures = (value.alias(name) for name, value in (observe or {}).items())
+    counted = rows.observe(observation, F.count("*").alias("rows"), *measures)
+    counted.write.parquet(folder, partitionBy=partition_by)
+    observed = observation.get
+    return Load(table, load_id or uuid.uuid4().hex, observed.pop("rows"), observed)
+
+
+def _literal(text: object) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition(values: Mapping[str, object]) -> str:
+    pairs = (f"{quoted(column)} = {_literal(value)}" for column, value in values.items())
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _properties(properties: Mapping[str, object] | None) -> str:
+    pairs = [f"{_literal(key)} = {_literal(value)}" for key, value in (properties or {}).items()]
+    return f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""

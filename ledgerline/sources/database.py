@@ -50,9 +50,9 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.ledgerline.jdbc.url`` names, or else an embedded one."""
-        url = spark.conf.get(f"{SETTINGS}.url", None)
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database at ``url`` or at ``spark.ledgerline.jdbc.url``, or else an embedded one."""
+        url = url or spark.conf.get(f"{SETTINGS}.url", None)
         if url is None:
             return cls.embedded(spark)
         given = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password")}

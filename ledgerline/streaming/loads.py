@@ -6,22 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import major_units, total
 from ledgerline.functions.times import DAY, exact_seconds, local_day
-from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.skew import join_salted
 from ledgerline.operators.spending import cash_flow
 from ledgerline.operators.staging import StagingOptions, above_mark, staging_marks, with_marks_by_load
 from ledgerline.operators.versions import DELIVERY, TRANSACTION
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging import stage_above_marks
-from ledgerline.plans.staging_table import read_marks
+from ledgerline.plans.staging_table import update_marks
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import upsert_periods
-from ledgerline.schemas import CLOCK, DATE, LONG, MONEY_TOTAL, RAW_CORE, TEXT, schema
+from ledgerline.runtime import cached
+from ledgerline.schemas import CLOCK, DATE, LONG, MARKS, MONEY_TOTAL, RAW_CORE, TEXT, schema
 from ledgerline.sources.catalog import Load, Namespace
 from ledgerline.streaming.runner import StreamOptions, first_arrivals, start_stream
 
 MOST_DELAY_SECONDS = 3 * DAY
 
-MARKS = schema(account_id=TEXT, mark=LONG)
 LATE_ROWS = schema(
     account_id=TEXT, id=TEXT, loaded_at=CLOCK, time=LONG, mark=LONG, seconds_behind=LONG, reason=TEXT
 )
@@ -30,11 +30,6 @@ DAILY_SPEND = schema(
 )
 
 
-def _raise_marks(namespace: Namespace, table: str, marks: DataFrame, batch: DataFrame) -> Load:
-    times = marks.union(batch.select("account_id", "time"))
-    return namespace.replace(table, staging_marks(times, "mark"))
-
-
 def start_staging(
     raw: DataFrame,
     namespace: Namespace,
@@ -44,19 +39,15 @@ def start_staging(
 ) -> StreamingQuery:
     """Stage each load above its account's mark, as if the batch job ran after every load.
 
-    The marks are read from staging when the stream starts and then kept in a table of their own,
-    so a batch never scans staging.
+    Of staging, a batch reads only what the batch before it appended.
     """
-    namespace.replace(tables.staging_marks, read_marks(namespace, tables))
 
     def handle(batch: DataFrame, load_id: str) -> Report:
         if namespace.has_load(tables.staging, load_id):
             return report("staging")
-        marks = namespace.read(tables.staging_marks, MARKS)
-        marked = with_marks_by_load(batch, marks)
-        staged = stage_above_marks("staging", namespace, marked, tables, staging_options, load_id)
-        _raise_marks(namespace, tables.staging_marks, marks, batch)
-        return staged
+        with cached(with_marks_by_load(batch, update_marks(namespace, tables))) as marked:
+            load, counts = stage_above_marks(namespace, marked, tables, staging_options, load_id=load_id)
+        return report("staging", load, skipped_rows=counts.skipped)
 
     return start_stream("staging", raw.select(*RAW_CORE.names, "loaded_at"), handle, namespace, options)
 
@@ -79,14 +70,15 @@ def start_late_row_capture(
         dropped = with_marks_by_load(deliveries, marks).where(~above_mark()).distinct()
         known = batch.where(~is_delivery).select(*firsts.columns)
         reason = F.when(F.col("first_loaded_at") < F.col("loaded_at"), "redelivered").otherwise("late")
-        explained = join_lookup(dropped, known, TRANSACTION, like=deliveries).select(
+        explained = join_salted(dropped, known, TRANSACTION, like=deliveries).select(
             *rows.columns,
             "mark",
             (F.col("mark") - F.col("time")).alias("seconds_behind"),
             reason.alias("reason"),
         )
         kept = namespace.append(tables.late_rows, explained, load_id)
-        raised = _raise_marks(namespace, tables.delivery_marks, marks, deliveries)
+        times = marks.union(deliveries.select("account_id", "time"))
+        raised = namespace.replace(tables.delivery_marks, staging_marks(times, "mark"))
         return report("late_row_capture", kept, raised)
 
     stream = rows.unionByName(firsts, allowMissingColumns=True)

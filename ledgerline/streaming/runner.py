@@ -14,12 +14,19 @@ from pyspark.sql.types import StructType
 
 from ledgerline.operators.versions import first_by
 from ledgerline.plans.report import Report
-from ledgerline.runtime import cached
+from ledgerline.runtime import cached, default_settings
 from ledgerline.sources.catalog import Namespace
 
 POLL_SECONDS = 60
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+# Some streams remember every key they have seen, so their state must not have to fit in memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,15 @@ def read_landed(
     return reader.parquet(folder)
 
 
+def follow_table(namespace: Namespace, table: str, columns: StructType) -> DataFrame:
+    """The rows that jobs write to a table of the namespace, as a stream.
+
+    Rows come in any order, and again if a write is repeated or the table is rewritten. That suits
+    the review feed, which drops repeats, but not the streams that count rows or need an order.
+    """
+    return read_landed(namespace.spark, f"{namespace.folder_of(table)}/*", columns)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The first row of each key, by batch and then by ``order``. Needs the ``update`` output mode.
 
@@ -86,6 +102,7 @@ def start_stream(
         .option("checkpointLocation", options.progress_folder or f"{namespace.location}/_progress/{job}")
         .foreachBatch(on_batch)
     )
-    if options.drain:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{options.poll_seconds or poll_seconds} seconds").start()
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        if options.drain:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{options.poll_seconds or poll_seconds} seconds").start()

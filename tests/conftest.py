@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerline import Namespace, runtime
+from ledgerline import Namespace
 from tests.awkward import awkward_tables
-from tests.support import settings, write_export
+from tests.support import AS_IF_LARGE, settings, write_export
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Kyiv")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -37,13 +38,7 @@ def namespace(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat a few rows as a hot group and nothing as small, so that the plans for large data run."""
-    large = {
-        runtime.SLICE_ROWS_SETTING: 4,
-        runtime.BROADCAST_BYTES_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -12,13 +12,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerline import Namespace
+from ledgerline import Namespace, runtime
 from ledgerline.sources.files import EXPORTED_TABLES, exported_path
 
 DAY = 86400
 AS_OF = 1745107200
 MONTH_START = 1743465600
 
+# Treat a few rows as a hot group and nothing as small, so that the plans for large data run.
+AS_IF_LARGE = {
+    runtime.SLICE_ROWS_SETTING: 4,
+    runtime.BROADCAST_BYTES_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def clock(unix):
     """The UTC wall clock of epoch seconds."""

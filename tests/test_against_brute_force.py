@@ -1,5 +1,6 @@
 """The exact queries that have no SQL."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import regex
 
 from ledgerline.queries import review, spending
 from tests.brute_force import bulk_edited, components, one_typo_apart
-from tests.support import bag, exported, staged_row, values, write_export
+from tests.support import bag, bulk_edit, exported, staged_row, values, write_export
 
 
 @pytest.fixture(params=["small_export", "awkward_export", "empty_export"])
@@ -24,6 +25,27 @@ def test_bulk_edits_equal_edits_made_one_by_one(spark, folder):
     assert bag(values(result)) == bag([row[name] for name in result.columns] for row in expected)
 
 
+def test_long_chains_of_bulk_edits_in_one_bucket(spark, tmp_path):
+    rng = random.Random(0)
+    pools = {"category": "abcd", "comment": "xyz", "mcc": "123", "handle_marker": "tf", "amount": "789"}
+
+    def some(count):
+        return {name: rng.choice(pools[name]) for name in rng.sample(list(pools), count)}
+
+    staged = [
+        staged_row(f"t{n % 50}", account_id=rng.choice("aab"), category=rng.choice("abe"), mcc=n % 5 or None)
+        for n in range(200)
+    ]
+    narrowed = [{}, {}, {}, {"trn_id": "t7"}, {"account_id": "a"}]
+    edits = [
+        bulk_edit(seq, some(rng.choice([1, 2])), some(rng.choice([1, 2])) | rng.choice(narrowed), account)
+        for seq, account in enumerate(rng.choices("aabc", k=300))
+    ]
+    result = review.update_where(spark, write_export(tmp_path, stg_transactions=staged, bulk_edits=edits))
+    expected = bulk_edited(exported(str(tmp_path), "stg_transactions"), edits)
+    assert bag(values(result)) == bag([row[name] for name in result.columns] for row in expected)
+
+
 def test_transfer_networks(spark, folder):
     raw = exported(folder, "raw_transactions")
     links = [(row["account_id"], row["counteraccount"]) for row in raw if row["counteraccount"] is not None]

@@ -8,12 +8,14 @@ import urllib.response
 from itertools import pairwise
 
 from ledgerline.operators.fetch_audit import fetch_health
-from ledgerline.plans.ingest import fetch_statements, ingest_transactions
+from ledgerline.plans.fetch import fetch_statements, refetch_gaps, track_account
+from ledgerline.plans.ingest import ingest_transactions
+from ledgerline.plans.ledger import poll_bank
 from ledgerline.schemas import LONG, TEXT, schema
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.calls import Caller, CallPolicy, Reply, SkippingClock
 from ledgerline.sources.http import HttpTransport, TokenFiles
-from tests.support import AS_OF, DAY, fill, frame, values
+from tests.support import AS_OF, DAY, MONTH_START, fill, frame, raw_row, response, values
 
 RANGES = schema(account_id=TEXT, start_unix=LONG, end_unix=LONG)
 
@@ -107,6 +109,27 @@ def test_fetching_then_ingesting_follows_the_cursors_and_the_rate_limit(namespac
     assert set(values(fetch_health(responses, cursors), "too_soon")) == {0}
 
 
+def test_polling_takes_a_new_account_from_the_bank_into_staging(namespace):
+    times = {"a": [MONTH_START - 1, MONTH_START, AS_OF - 5]}
+    fill(namespace, mcc_en=[], mcc_handling=[])
+    for now, new_rows in ((AS_OF, 2), (AS_OF + 60, 1)):
+        track_account(namespace, "a", owner_id=1)
+        reader = StatementReader(bank_of(times), policy=CallPolicy(clock=SkippingClock(now)))
+        assert poll_bank(namespace, reader, now).rows_written["stg_transactions"] == new_rows
+        times["a"].append(AS_OF + 30)
+    assert values(namespace.read("account_cursors")) == [("a", 1, AS_OF + 31)]
+
+
+def test_refetching_closes_the_gaps_and_moves_no_cursor(namespace):
+    covered = [response(1, [], from_unix=0, to_unix=99), response(2, [], from_unix=200, to_unix=299)]
+    cursors = [{"account_id": "a", "owner_id": 1, "last_trn_unix": 251}]
+    fill(namespace, statement_responses=covered, account_cursors=cursors, raw_transactions=[raw_row("t1", 250)])
+    reader = StatementReader(bank_of({"a": [150, 250]}), policy=CallPolicy(clock=SkippingClock(AS_OF)))
+    assert [refetch_gaps(namespace, reader).rows_written["statement_responses"] for _ in range(2)] == [1, 0]
+    assert values(namespace.read("raw_transactions"), "id", "time") == [("t0", 150), ("t1", 250)]
+    assert values(namespace.read("account_cursors"), "last_trn_unix") == [251]
+
+
 def test_http_transport_reads_the_token_only_to_send_it(tmp_path):
     (tmp_path / "7").write_text("made-up-token\n")
     sent = []

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import Namespace
+from ledgerline.plans.maintenance import merge_loads
 from ledgerline.schemas import FLAG, LONG, TEXT, SchemaError, schema
 from tests.support import frame, values
 
@@ -100,3 +101,51 @@ def test_files_that_others_wrote_are_never_touched(spark, namespace, tmp_path):
     spark.range(3).write.saveAsTable(f"{namespace.name}.managed")
     with pytest.raises(SchemaError, match="would delete data"):
         namespace.replace("managed", spark.range(1))
+
+
+def test_a_clone_takes_loads_and_leaves_its_source_alone(spark, namespace, tmp_path):
+    spark.range(3, numPartitions=1).write.parquet(str(tmp_path / "given"))
+    before = sorted(tmp_path.rglob("*"))
+    namespace.clone("folder", str(tmp_path / "given"))
+    namespace.clone("file", str(next(tmp_path.glob("given/part-*"))))
+    assert str(tmp_path) in namespace.read("folder").inputFiles()[0]
+    for table in ("folder", "file"):
+        namespace.append(table, spark.range(7, 8).withColumn("note", F.lit("new")))
+        assert values(namespace.read(table)) == [(0, None), (1, None), (2, None), (7, "new")]
+        namespace.replace(table, spark.range(1))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_bookmark_gives_the_later_loads_until_the_table_is_replaced(spark, namespace):
+    def since(bookmark):
+        new = namespace.read_since("t", bookmark)
+        return values(new.rows, "id"), new.is_whole
+
+    namespace.append("t", spark.range(1), "it's/first")
+    bookmark = namespace.read_since("t", None).bookmark
+    assert (since(None), since(bookmark)) == (([0], True), ([], False))
+    for number in range(1, 12):
+        namespace.append("t", spark.range(number, number + 1, numPartitions=1))
+    assert since(bookmark) == (list(range(1, 12)), False)
+    assert since(namespace.read_since("t", bookmark).bookmark) == ([], False)
+
+    namespace.set_properties("t", {"ledgerline.kept": 1})
+    merge_loads(namespace, "t")
+    assert since(bookmark) == (list(range(12)), True)
+    assert len(namespace.read("t").inputFiles()) == 1
+    assert namespace.properties("t") == {"ledgerline.kept": "1"}
+
+
+def test_a_period_that_is_replaced_again_and_again_does_not_pile_up(spark, namespace):
+    def replace(number, *months):
+        rows = [{"n": number, "month": month} for month in months]
+        namespace.replace_partitions("t", frame(spark, schema(n=LONG, month=TEXT), rows), "month")
+
+    replace(0, "2024-01")
+    replace(1, "2024-02", "2024-03")
+    for number in range(2, 14):
+        replace(number, "2024-03")
+    assert values(namespace.read("t"), "n") == [0, 1, 13]
+    assert len(list(Path(namespace.folder_of("t").removeprefix("file:")).glob("*/month=2024-03"))) == 10
+    with pytest.raises(SchemaError, match="not split into loads"):
+        merge_loads(namespace, "t")

@@ -1,12 +1,14 @@
 """The command line."""
 
+import inspect
 import json
 
 import pytest
 
-from ledgerline import cli
+from ledgerline import Tables, cli
+from ledgerline.plans.analyses import ANALYSES, EDITED
 from ledgerline.schemas import STAGING
-from tests.support import frame, staged_row, values
+from tests.support import fill, frame, patch, staged_row, values
 
 
 @pytest.fixture
@@ -29,3 +31,20 @@ def test_a_stream_reads_a_landing_folder(spark, command, namespace, tmp_path):
     frame(spark, STAGING, [staged_row("t1")]).write.parquet(str(tmp_path / "inbox"))
     command("start-review-feed", "--staged", str(tmp_path / "inbox"), "--drain")
     assert values(namespace.read("review_notices"), "trn_id") == ["t1"]
+
+
+def test_an_analysis_is_published_with_the_edits_made(command, namespace):
+    staged = [staged_row("t1", 1), staged_row("t2", 2)]
+    fill(namespace, stg_transactions=staged, trn_patches=[patch(1, "t1", handle_marker="no")])
+    command("apply-patches")
+    command("publish-analysis", "review_queue")
+    assert values(namespace.read("review_queue"), "trn_id", "position") == [("t2", 1)]
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_an_analysis_gets_the_tables_that_it_asks_for(name):
+    compute, inputs = ANALYSES[name]
+    parameters = inspect.signature(compute).parameters.values()
+    called = {EDITED: "staged", "staging": "staged", "dictionary_en": "dictionary"}
+    assert [called.get(role, role) for role in inputs] == [p.name for p in parameters if p.default is p.empty]
+    assert all(role == EDITED or hasattr(Tables, role) for role in inputs)

@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerline.schemas import LONG, MONEY, STAGING, TEXT, schema
+from ledgerline.plans.exchange import export_staging, import_account
+from ledgerline.plans.review import apply_patches
+from ledgerline.schemas import INT, LONG, MONEY, STAGING, TEXT, schema
 from ledgerline.sources.database import Database, TableName
-from tests.support import frame, staged_row, values
+from tests.support import clock, fill, frame, patch, staged_row, values
 
 TABLE = TableName("Bank data", "stg_rows")
 
@@ -50,5 +52,24 @@ def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, d
     assert values(database.read(TABLE), "id") == [0, 1, 2]
 
 
+def test_an_account_moves_in_from_its_own_database_and_staging_moves_out(spark, namespace, database):
+    sent = schema(id=TEXT, time=LONG, originalMcc=INT, amount=LONG, invoiceId=TEXT)
+    raw = [{"id": "t1", "time": 5, "originalMcc": 742, "amount": -100, "invoiceId": "i1"}]
+    staged = frame(spark, STAGING, [staged_row("t1", 5)])
+    widened = staged.drop("account_id").withColumn("amount", staged.amount.cast("decimal(30,10)"))
+    database.replace(TableName("own", "raw_transactions"), frame(spark, sent, raw))
+    database.replace(TableName("own", "stg_transactions"), widened)
+    for _ in range(2):
+        import_account(namespace, database, "own", "a", as_of=60)
+    stored = values(namespace.read("raw_transactions"), "account_id", "originalmcc", "invoiceId", "loaded_at")
+    assert stored == [("a", 742, "i1", clock(60))]
+    assert values(namespace.read("stg_transactions", STAGING)) == values(staged)
+
+    fill(namespace, trn_patches=[patch(1, "t1", category="Pets")])
+    apply_patches(namespace)
+    assert export_staging(namespace, database, "shared").figures == {"exported_rows": 1}
+    assert values(database.read(TableName("shared", "stg_transactions")), "category") == ["Pets"]
+
+
 def test_credentials_are_not_printed(spark):
     assert "made-up" not in repr(Database(spark, "jdbc:x://host?password=made-up", {"password": "made-up"}))

@@ -193,11 +193,12 @@ def test_forecast_ignores_the_month_it_predicts(spark, small_export, tmp_path):
     assert blind == full
 
 
-def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path):
-    def payment(trn_id, day, amount, hour=12, merchant="Bakery", **values):
-        paid = {"amount": Decimal(-amount), "bank_description": merchant, "handle_marker": False}
-        return staged_row(trn_id, day * DAY + (hour - 2) * 3600, **paid | values)
+def payment(trn_id, day, amount, hour=12, merchant="Bakery", **values):
+    paid = {"amount": Decimal(-amount), "bank_description": merchant, "handle_marker": False}
+    return staged_row(trn_id, day * DAY + (hour - 2) * 3600, **paid | values)
+
 
+def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path):
     rows = [payment(f"t{n}", n, 20 + n % 10, 10 + n % 5, f"Bakery {n}") for n in range(100)]
     rows += [payment("huge", 1, 5000)] * 2 + [payment("night", 2, 25, hour=3)]
     rows += [payment("stranger", 3, 60, merchant="Casino"), payment("income", 4, -9000)]
@@ -206,6 +207,16 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path):
     assert values(found, "trn_id", "reasons") == [("huge", "size"), ("night", "hour"), ("stranger", "merchant")]
 
 
+def test_rent_at_night_and_trying_new_shops_are_habits_too(spark, tmp_path):
+    shops = {"mcc_group_description": "Retail"}
+    rows = [payment(f"t{n}", n, 20 + n % 10, merchant=f"Shop {'x' * n}", **shops) for n in range(300)]
+    rows += [payment(f"rent{n}", 30 * n, 900, hour=3, merchant="Landlord", **shops) for n in range(5)]
+    rows += [payment("new shop", 1, 60, merchant="Florist", **shops)]
+    rows += [payment("new line", 2, 60, merchant="Casino", mcc_group_description="Gambling")]
+    found = estimates.unusual_transactions(spark, write_export(tmp_path, stg_transactions=rows))
+    assert values(found, "trn_id", "reasons") == [("new line", "merchant")]
+
+
 def test_few_payments_are_unusual(spark, folder):
     found = values(estimates.unusual_transactions(spark, folder), "account_id", "trn_id")
     assert len(set(found)) == len(found) <= 0.05 * len(_payments(folder))

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline import Namespace
 from ledgerline.plans import ledger
+from ledgerline.plans.exchange import import_tables
 from ledgerline.plans.ingest import append_all_objects, ingest_transactions
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.staging_sql import CATCH_UP_LEDGER
@@ -75,7 +76,7 @@ def test_a_cycle_in_which_no_cursor_moves_skips_staging(namespace):
 
 
 def test_catching_up_resumes_after_a_stop_in_every_job(spark, namespace, small_export):
-    ledger.import_tables(namespace, small_export)
+    import_tables(namespace, small_export)
     for table in ("mcc_ua", "raw_transactions", "stg_transactions", "decision_log"):
         with stopped_after_writing(table):
             ledger.catch_up(Namespace(spark, namespace.name), AS_OF)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import runtime
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.skew import is_small, join_dimension, join_lookup
+from ledgerline.operators.skew import is_small, join_lookup, join_salted
 from ledgerline.operators.timeline import Timeline, row_position, running_min, running_sum
 from ledgerline.schemas import LONG, schema
 from tests.brute_force import components
@@ -33,14 +33,14 @@ def largest_task(rows):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, as_if_large, how):
     lookup = frame(spark, schema(key=LONG, found=LONG), [{"key": k, "found": k} for k in (-1, -1, 5, None)])
-    joined = join_lookup(skewed, lookup, ["key"], how)
+    joined = join_salted(skewed, lookup, ["key"], how)
     assert "_salt" in physical_plan(joined)
     assert values(joined) == values(skewed.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_key_and_even_exact_copies(spark, as_if_large):
     copies = runtime.materialize(spark.range(ROWS, numPartitions=32).select(F.lit(0).cast(LONG).alias("key")))
-    assert largest_task(join_lookup(copies, spark.range(9).toDF("key"), ["key"])) < ROWS / 2
+    assert largest_task(join_salted(copies, spark.range(9).toDF("key"), ["key"])) < ROWS / 2
 
 
 def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, skewed):
@@ -49,7 +49,7 @@ def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, skewed):
         changed = {runtime.BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
         with settings(spark, changed):
             assert is_small(dimension) == expected
-            assert ("Broadcast" in physical_plan(join_dimension(skewed, dimension, ["key"]))) == expected
+            assert ("Broadcast" in physical_plan(join_lookup(skewed, dimension, ["key"]))) == expected
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -1,6 +1,8 @@
 """Staging: results worked out by hand, the mark, and the shape of the plan."""
 
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,7 @@ from ledgerline.operators.staging import StagingOptions, enrich
 from ledgerline.plans.staging import restate_pending_rows, stage_late_rows, stage_transactions
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.export import read
-from ledgerline.schemas import RULES, SchemaError
+from ledgerline.schemas import RULES, TEXT, SchemaError, schema
 from tests.support import fill, frame, physical_plan, raw_row, staged_row, values
 
 RAW = [
@@ -83,6 +85,36 @@ def test_rows_at_the_mark_are_skipped_until_they_are_recovered(namespace):
     assert [stage_late_rows(namespace).rows_written["stg_transactions"] for _ in range(2)] == [2, 0]
 
 
+def test_a_run_reads_nothing_that_earlier_runs_have_settled(namespace):
+    fill(namespace, raw_transactions=RAW, **DIMENSIONS)
+    for _ in range(2):
+        stage_transactions(namespace)
+    # The files are corrupted on purpose, so that reading any of them would fail.
+    for table in ("raw_transactions", "stg_transactions"):
+        for file in namespace.read(table).inputFiles():
+            Path(urlparse(file).path).write_bytes(b"not parquet")
+    fill(namespace, raw_transactions=[raw_row("late", 5), raw_row("new", 1800000000)])
+    run = stage_transactions(namespace)
+    assert (run.rows_written, run.figures) == ({"stg_transactions": 1}, {"skipped_rows": 6})
+
+
+def test_rows_left_waiting_by_a_limited_run_are_staged_later(spark, namespace):
+    raw = [raw_row("t1", 1), raw_row("t2", 2, account_id="b")]
+    fill(namespace, raw_transactions=raw, **DIMENSIONS)
+    only_a = frame(spark, schema(account_id=TEXT), [{"account_id": "a"}])
+    assert stage_transactions(namespace, accounts=only_a).figures == {"skipped_rows": 0, "waiting_rows": 1}
+    stage_transactions(namespace)
+    assert values(read_staging(namespace), "trn_id") == ["t1", "t2"]
+
+
+def test_emptying_staging_starts_the_marks_afresh(namespace):
+    fill(namespace, raw_transactions=RAW, **DIMENSIONS)
+    for _ in range(2):
+        stage_transactions(namespace)
+    namespace.replace("stg_transactions", read_staging(namespace).limit(0))
+    assert stage_transactions(namespace).rows_written == {"stg_transactions": 5}
+
+
 def test_new_rules_reach_old_rows_only_by_restating(spark, namespace):
     fill(namespace, raw_transactions=RAW[:2], **DIMENSIONS)
     stage_transactions(namespace)

@@ -9,10 +9,11 @@ from functools import partial
 
 import pytest
 
+from ledgerline.plans.staging import fold_edits
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.schemas import RAW, REPLIES, RESPONSES, RULES, STAGING
 from ledgerline.streaming import loads, review, statements
-from ledgerline.streaming.runner import StreamOptions, read_landed
+from ledgerline.streaming.runner import StreamOptions, follow_table, read_landed
 from tests.support import (
     AS_OF,
     DAY,
@@ -124,6 +125,15 @@ def test_the_feed_never_repeats_a_notice(namespace, feeder):
     assert values(namespace.read("review_notices"), "trn_id") == ["t1", "t2", "t2"]
 
 
+def test_the_feed_follows_the_staging_table_through_appends_and_rewrites(namespace):
+    for rows in ([staged_row("t1")], [staged_row("t2")]):
+        fill(namespace, stg_transactions=rows)
+        staged = follow_table(namespace, "stg_transactions", STAGING)
+        review.start_review_feed(staged, namespace, options=StreamOptions(drain=True)).awaitTermination()
+        fold_edits(namespace)
+    assert values(namespace.read("review_notices"), "trn_id") == ["t1", "t2"]
+
+
 def test_the_latest_decision_wins_even_if_it_arrives_first(namespace, feeder):
     fill(namespace, stg_transactions=[staged_row("t1")])
     feed = feeder(review.start_decision_log, REPLIES)
