@@ -46,7 +46,10 @@ JOBS = (
     ingest.ingest_transactions,
     dimensions.land_edition,
     dimensions.refresh_dimensions,
+    dimensions.check_dictionary_files,
+    dimensions.check_rule_files,
     dimensions.record_rule_history,
+    dimensions.propose_rules,
     staging.stage_transactions,
     staging.stage_late_rows,
     staging.restate_pending_rows,
@@ -67,6 +70,7 @@ JOBS = (
     segments.segment_accounts,
     forecast.forecast_spend,
     merchants.resolve_merchants,
+    statement_streams.start_polling,
     statement_streams.start_ingest,
     statement_streams.start_statements_to_notices,
     statement_streams.start_outage_watch,

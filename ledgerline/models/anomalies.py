@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.review import is_pending
-from ledgerline.operators.skew import join_salted
+from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.spending import is_payment
 from ledgerline.operators.versions import first_by
 from ledgerline.runtime import materialize
@@ -104,9 +104,9 @@ def _with_habits(payments: DataFrame, least_payments: int) -> DataFrame:
         .join(one_offs(lines, "line_payments", "one_off_lines"), "account_id")
     )
     # An account has at most one line per group of the code dictionary, so this join has no hot key.
-    by_line = lines.join(accounts, "account_id")
+    by_line = materialize(lines.join(accounts, "account_id"))
     at_merchants = join_salted(payments, merchants, ["account_id", "merchant"], "inner")
-    return join_salted(at_merchants, by_line, ["account_id", "line"], "inner", like=payments)
+    return join_lookup(at_merchants, by_line, ["account_id", "line"], "inner", like=payments)
 
 
 def _usual_size() -> tuple[Column, Column]:

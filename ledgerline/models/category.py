@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import once
 from ledgerline.functions.text import merchant_name
 from ledgerline.operators.review import is_pending, is_reviewed
-from ledgerline.operators.skew import join_salted
+from ledgerline.operators.skew import join_lookup
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.plans.tables import Tables
@@ -39,8 +39,13 @@ def _feature(kind: str, *values: Column) -> Column:
     return F.concat(F.lit(kind), *parts)
 
 
+def _cases(rows: DataFrame, *kept: str) -> DataFrame:
+    """Staged rows reduced to what features are made of, without repeats."""
+    return rows.select(*_TRANSACTION, *kept, "bank_description", "mcc", "amount").distinct()
+
+
 def _with_features(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per distinct feature of a transaction. No feature looks at a review column."""
+    """One row per feature of each row. No feature looks at a review column."""
     account, merchant, amount = F.col("account_id"), F.col("merchant"), F.col("amount")
     words = F.coalesce(F.array_distinct(F.split(merchant, " ")), F.array())
     features = F.concat(
@@ -54,12 +59,8 @@ def _with_features(rows: DataFrame, *kept: str) -> DataFrame:
         F.transform(words, lambda word: _feature("word", word)),
         F.transform(words, lambda word: _feature("account_word", account, word)),
     )
-    return (
-        rows.select(*_TRANSACTION, *kept, "bank_description", "mcc", "amount")
-        .distinct()
-        .withColumn("merchant", once(merchant_name("bank_description")))
-        .select(*_TRANSACTION, *kept, F.explode(F.array_compact(features)).alias("feature"))
-    )
+    named = rows.withColumn("merchant", once(merchant_name("bank_description")))
+    return named.select(*_TRANSACTION, *kept, F.explode(F.array_compact(features)).alias("feature"))
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def train(labelled: DataFrame) -> DataFrame:
     share = F.max("count") / (F.sum("count") + 1)
     weights = F.create_map(*(F.lit(item) for pair in VOTE_WEIGHTS.items() for item in pair))
     return (
-        _with_features(labelled, "category")
+        _with_features(_cases(labelled, "category"), "category")
         .groupBy("feature", "category")
         .count()
         .groupBy("feature")
@@ -84,7 +85,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """One ``predicted_category`` per transaction, with its share of the votes as ``confidence``."""
-    votes = join_salted(_with_features(rows), model, ["feature"])
+    votes = join_lookup(_with_features(_cases(rows)), model, ["feature"], like=_with_features(rows))
     # Exact sums keep ties, and so the predictions, the same however the rows are partitioned.
     score = F.sum(F.col("weight").cast("decimal(18,12)")).alias("score")
     winner = F.min_by("label", F.when(F.isnotnull("label"), F.struct(-F.col("score"), "label")))
@@ -106,7 +107,7 @@ def accuracy(predictions: DataFrame, held_out: DataFrame, model: DataFrame) -> D
     overall = model.where(F.col("feature") == "any").agg(F.max("label")).scalar()
     coded = held_out.select(*_TRANSACTION, "category", _feature("code", F.col("mcc")).alias("feature"))
     labels = (
-        join_salted(coded, by_code, ["feature"])
+        join_lookup(coded, by_code, ["feature"])
         .groupBy(*_TRANSACTION, "category")
         .agg(F.bool_or(F.coalesce("label", overall, F.lit(FALLBACK)) == F.col("category")).alias("by_code"))
     )

@@ -62,17 +62,19 @@ def _is_active(history: Column) -> Column:
 
 def learn_factors(histories: DataFrame) -> dict[bool, float]:
     """The factors for active and idle accounts that would have forecast recent months best."""
+    recent = F.posexplode(F.slice("history", 1, _BACKTEST_MONTHS)).alias("index", "spent")
+    earlier = F.slice("history", F.col("index") + 2, F.size("history"))
     tests = (
-        histories.select("history", F.posexplode(F.slice("history", 1, _BACKTEST_MONTHS)).alias("n", "spent"))
-        .select("spent", F.slice("history", F.col("n") + 2, F.size("history")).alias("earlier"))
-        .where(F.size("earlier") > 0)
-        .select("spent", _is_active(F.col("earlier")).alias("active"), _median(F.col("earlier")).alias("median"))
+        histories.select("history", recent)
+        .where(F.size(earlier) > 0)
+        .select("spent", _is_active(earlier).alias("active"), _median(earlier).alias("median"))
     )
-    errors = (
-        F.struct(F.sum(F.abs(F.col("median") * factor - F.col("spent"))).alias("error"), F.lit(factor).alias("factor"))
-        for factor in _FACTORS
-    )
-    best = tests.groupBy("active").agg(F.least(*errors)["factor"])
+
+    def outcome(factor: float) -> Column:
+        error = F.sum(F.abs(F.col("median") * factor - F.col("spent")))
+        return F.struct(error.alias("error"), F.lit(factor).alias("factor"))
+
+    best = tests.groupBy("active").agg(F.least(*map(outcome, _FACTORS))["factor"])
     return {True: 1.0, False: 1.0} | dict(best.collect())
 
 

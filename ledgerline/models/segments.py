@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import or_zero
 from ledgerline.functions.money import ratio
 from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.spending import is_payment
@@ -48,7 +49,7 @@ def cluster(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     width = len(largest) + (_SHARED_DIMENSIONS if len(largest) == _OWN_DIMENSIONS else 0)
     own = F.array_position(F.lit([row.category for row in largest]), F.col("category"))
     shared = len(largest) + 1 + F.pmod(F.xxhash64("category"), F.lit(_SHARED_DIMENSIONS))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.coalesce(F.col("shares")[n], F.lit(0.0)))
+    dense = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: or_zero(F.col("shares")[n]))
     vectors = materialize(
         profiles.groupBy("account_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
         .agg(F.sum("share").alias("share"))

@@ -9,7 +9,7 @@ from ledgerline.functions.times import month_label, utc_clock
 from ledgerline.operators.skew import join_salted
 from ledgerline.operators.staging import staging_marks
 from ledgerline.operators.timeline import Timeline, running_max
-from ledgerline.operators.versions import DELIVERY, TRANSACTION, current_transactions, last_by
+from ledgerline.operators.versions import TRANSACTION, current_transactions, last_by
 
 CHANGES = ("inserted", "updated", "unchanged")
 PROBLEMS = ("no_amount", "no_balance", "bad_code", "no_description", "repeated")

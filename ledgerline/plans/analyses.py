@@ -50,7 +50,6 @@ ANALYSES = {
     "staging_high_water": Analysis(staging.high_water_report, ["raw", "staging"]),
     "reconcile_raw_and_staging": Analysis(quality.reconcile, ["raw", "staging"]),
     "code_coverage": Analysis(rules.code_coverage, ["raw", "dictionary_en", "rules"]),
-    "suggest_rules": Analysis(rules.suggest_rules, [EDITED, "rules"]),
     # Review
     "review_queue": Analysis(review.review_queue, [EDITED]),
     "reuse_past_decisions": Analysis(review_activity.precedents, [EDITED]),

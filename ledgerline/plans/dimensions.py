@@ -8,6 +8,7 @@ from ledgerline.functions.times import or_now, utc_clock
 from ledgerline.operators import dimensions, rules
 from ledgerline.operators.dimensions import ENGLISH_KIND, KINDS, UKRAINIAN_KIND
 from ledgerline.plans.report import Report, report
+from ledgerline.plans.staging_table import read_staging
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import materialize, together
 from ledgerline.schemas import CLOCK, DICTIONARY, DIMENSION_FILES, RULES, empty_frame
@@ -99,6 +100,14 @@ def record_rule_history(namespace: Namespace, tables: Tables = Tables()) -> Repo
     return report("record_rule_history", namespace.replace(tables.rule_history, history))
 
 
+def propose_rules(namespace: Namespace, folder: str, tables: Tables = Tables()) -> Report:
+    """Store the rules that people's choices suggest, and write them as a rules file into a new folder."""
+    proposals = rules.suggest_rules(read_staging(namespace, tables), namespace.read(tables.rules, RULES))
+    stored = namespace.replace(tables.proposed_rules, proposals)
+    write_rules_file(namespace.read(tables.proposed_rules), folder)
+    return report("propose_rules", stored, folder=folder)
+
+
 def write_rules_file(proposals: DataFrame, folder: str) -> None:
     """Write ``(mcc, category)`` proposals into a new folder, as one file that a refresh can read.
 

@@ -15,10 +15,10 @@ from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
 from ledgerline.runtime import cached, materialize, together
-from ledgerline.schemas import CURSORS, RAW, RESPONSES, empty_frame
+from ledgerline.schemas import CURSORS, RAW, RESPONSES, empty_frame, require_columns
 from ledgerline.sources.catalog import Load, Namespace
 
-# A property of the cursor table: the last response that its cursors account for.
+# A property of the cursor table: the last load of responses that its cursors account for.
 RESPONSES_THROUGH = "ledgerline.responses_through"
 
 
@@ -27,7 +27,7 @@ class Progress(NamedTuple):
 
     loads: list[Load]
     cursors: DataFrame
-    responses_through: int | None = None
+    responses_through: str | None = None
 
 
 def first_start(as_of: int | None) -> int:
@@ -57,21 +57,18 @@ def store_new_responses(
     """Store the responses that were landed since the cursors were saved; None if there are none."""
     if not namespace.exists(tables.raw):
         namespace.replace(tables.raw, empty_frame(namespace.spark, RAW))
-    responses = namespace.read(tables.responses, RESPONSES)
-    if (done := namespace.properties(tables.cursors).get(RESPONSES_THROUGH)) is not None:
-        responses = responses.where(F.col("response_id") > int(done))
-    newest = responses.agg(F.max("response_id")).first()[0]
-    if newest is None:
+    new = namespace.read_since(tables.responses, namespace.properties(tables.cursors).get(RESPONSES_THROUGH))
+    if new.is_unchanged:
         return None
     progress = store_responses(
         namespace,
-        responses.where(F.col("response_id") <= newest),
+        require_columns(new.rows, RESPONSES, tables.responses),
         namespace.read_or_empty(tables.cursors, CURSORS),
         first_start(as_of),
         tables,
         most_time_drift=most_time_drift,
     )
-    return progress._replace(responses_through=newest)
+    return progress._replace(responses_through=new.bookmark)
 
 
 def store_responses(

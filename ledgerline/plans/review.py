@@ -6,7 +6,7 @@ from ledgerline.operators import bulk_edits, edits, review
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import log_edits, read_staging, rewrite_staging
 from ledgerline.plans.tables import Tables
-from ledgerline.plans.writes import append_unseen
+from ledgerline.plans.writes import append_unseen, taking_new_rows
 from ledgerline.runtime import cached, together
 from ledgerline.schemas import BULK_EDITS, PATCHES, REPLIES, STAGING
 from ledgerline.sources.catalog import Load, Namespace
@@ -17,13 +17,17 @@ BULK_EDITS_THROUGH = "ledgerline.bulk_edits_through"
 
 def log_decisions(namespace: Namespace, tables: Tables = Tables()) -> Report:
     """Add the new decisions among the replies to their log, where readers of staging see them."""
-    decisions = edits.decisions(namespace.read(tables.replies, REPLIES)).distinct()
-    return report("log_decisions", log_edits(namespace, tables.decision_log, decisions))
+    with taking_new_rows(namespace, tables.replies, REPLIES, tables.decision_log) as replies:
+        logged = log_edits(namespace, tables.decision_log, edits.decisions(replies).distinct())
+    return report("log_decisions", logged)
 
 
 def log_patches(namespace: Namespace, tables: Tables = Tables()) -> Report:
     """Add the new valid patches to their log with typed values, and quarantine the others."""
-    with cached(edits.check_patches(namespace.read(tables.patches, PATCHES))) as checked:
+    with (
+        taking_new_rows(namespace, tables.patches, PATCHES, tables.patch_log) as patches,
+        cached(edits.check_patches(patches)) as checked,
+    ):
         refused = edits.refused_patches(checked)
         loads = together(
             namespace.spark,

@@ -43,7 +43,7 @@ def update_marks(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
         return empty_frame(namespace.spark, MARKS)
     bookmark = namespace.properties(tables.staging_marks).get(STAGING_THROUGH)
     new = namespace.read_since(tables.staging, bookmark)
-    if new.is_whole or new.bookmark != bookmark:
+    if not new.is_unchanged:
         require_columns(new.rows, STAGING, tables.staging)
         times = new.rows.select("account_id", _staged_unix(new.rows).alias("mark"))
         if not new.is_whole:

@@ -48,6 +48,7 @@ class Tables:
     compacted: str = "compacted_transactions"
     current: str = "current_transactions"
     rule_history: str = "rule_history"
+    proposed_rules: str = "proposed_rules"
     daily_spend: str = "daily_spend"
     outages: str = "fetch_outages"
     activity_sketches: str = "activity_sketches"

@@ -1,13 +1,30 @@
-"""Writes that can be repeated without repeating rows."""
+"""Steps that can be repeated without repeating rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.skew import not_stored
+from ledgerline.schemas import require_columns
 from ledgerline.sources.catalog import Load, Namespace
 
+# A property of a table that is fed from another: the last load of the other that it has taken.
+SOURCE_THROUGH = "ledgerline.source_through"
+
+
+@contextmanager
+def taking_new_rows(namespace: Namespace, source: str, columns: StructType, target: str) -> Iterator[DataFrame]:
+    """The rows of ``source`` that ``target`` has not taken yet, to be written inside the block.
+
+    They count as taken only once the block has ended, so after a stop they come again.
+    """
+    new = namespace.read_since(source, namespace.properties(target).get(SOURCE_THROUGH))
+    yield require_columns(new.rows, columns, source)
+    namespace.set_properties(target, {SOURCE_THROUGH: new.bookmark})
+
 
 def append_unseen(namespace: Namespace, table: str, rows: DataFrame, keys: Sequence[str]) -> Load:
     """Append the rows, unique by key, whose key the table does not hold yet."""

@@ -69,6 +69,6 @@ def code_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules for the codes on which people agree. They are also written as a rules file."""
-    proposals = materialize(rules.suggest_rules(*read(spark, folder, TABLES.staging, TABLES.rules)))
-    jobs.write_rules_file(proposals, scratch_folder(spark, "suggested-rules"))
-    return proposals
+    namespace = trial_namespace(spark, folder, reads=[TABLES.staging, TABLES.rules])
+    jobs.propose_rules(namespace, scratch_folder(spark, "proposed-rules"))
+    return namespace.read(TABLES.proposed_rules)

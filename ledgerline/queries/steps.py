@@ -1,7 +1,6 @@
 """The single steps of the larger jobs, each over a whole table, for inspecting one at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.assignments import all_equal
 from ledgerline.functions.columns import column_or_null
@@ -114,7 +113,8 @@ def local_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 def minor_to_major(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw row with its money in major units."""
     (raw,) = read(spark, folder, TABLES.raw)
-    return raw.select(*TRANSACTION, *(major_units(c).alias(c) for c in ("amount", "cashbackamount", "balance")))
+    money = (major_units(name).alias(name) for name in ("amount", "cashbackamount", "balance"))
+    return raw.select(*TRANSACTION, *money)
 
 
 def pending_filter(spark: SparkSession, folder: str) -> DataFrame:

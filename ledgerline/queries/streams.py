@@ -80,7 +80,8 @@ def stream_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
     namespace = trial_namespace(spark, folder, reads=[TABLES.staging])
     start = partial(review.start_decision_log, namespace=namespace)
     backfill(start, _history(spark, folder, TABLES.replies))
-    return read_staging_with_edits(namespace).select(*STAGING.names, F.col("last_edit_seq").alias("decided_seq"))
+    decided = read_staging_with_edits(namespace)
+    return decided.select(*STAGING.names, F.col("last_edit_seq").alias("decided_seq"))
 
 
 def stream_category_ranking(spark: SparkSession, folder: str) -> DataFrame:

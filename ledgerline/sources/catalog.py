@@ -23,7 +23,8 @@ from ledgerline.functions.columns import quoted
 from ledgerline.runtime import file_system, scratch_folder
 from ledgerline.schemas import LONG, TEXT, SchemaError, align_columns, empty_frame, require_columns, schema
 
-LOAD_NUMBER, LOAD_ID = "_load_no", "_load_id"
+# The Hive metastore cannot filter on a partition column whose name starts with an underscore.
+LOAD_NUMBER, LOAD_ID = "ledger_load_no", "ledger_load_id"
 
 _LOAD_COLUMNS = schema(**{LOAD_NUMBER: LONG, LOAD_ID: TEXT})
 _NEXT, _PREVIOUS = "__next", "__previous"
@@ -43,13 +44,14 @@ class Load:
 class Increment(NamedTuple):
     """What a table gained after a bookmark, and the bookmark to go on from.
 
-    ``is_whole`` says that the rows are the whole table, because there was no bookmark or the table
-    has been replaced since.
+    ``is_whole`` says that the rows are the whole table, because there was no bookmark, the table has
+    been replaced since or it is not split into loads. ``is_unchanged`` says that no load is new.
     """
 
     rows: DataFrame
-    is_whole: bool
     bookmark: str
+    is_whole: bool
+    is_unchanged: bool
 
 
 class Namespace:
@@ -78,7 +80,7 @@ class Namespace:
             folder = self._requested_location
             at = f"LOCATION {_literal(folder)}" if folder else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {at}")
-            self._location = folder or self.spark.catalog.getDatabase(quoted(self.name)).locationUri
+            self._location = folder or self.spark.catalog.getDatabase(self.name).locationUri
 
     def folder_of(self, table: str) -> str:
         """The folder in which each write to a table gets a folder of its own."""
@@ -119,11 +121,12 @@ class Namespace:
         """The rows appended after an earlier call gave ``bookmark``. No older files are read."""
         rows = self._with_loads(table)
         if LOAD_NUMBER not in rows.columns:
-            return Increment(rows, True, "")
+            return Increment(rows, "", is_whole=True, is_unchanged=False)
         numbers = self._load_numbers(self._published(table))
         newest = max(numbers, key=numbers.get)
         unseen = F.col(LOAD_NUMBER).between(numbers.get(bookmark, 0) + 1, numbers[newest])
-        return Increment(rows.where(unseen).drop(*_LOAD_COLUMNS.names), bookmark not in numbers, newest)
+        rows = rows.where(unseen).drop(*_LOAD_COLUMNS.names)
+        return Increment(rows, newest, is_whole=bookmark not in numbers, is_unchanged=bookmark == newest)
 
     def properties(self, table: str) -> dict[str, str]:
         """The properties that jobs have given a table; none if it is missing."""

@@ -64,9 +64,7 @@ class Database:
         if not runtime.is_local(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS}.url")
         folder = runtime.scratch_folder(spark, "database").removeprefix("file:")
-        system = spark._jvm.java.lang.System
-        system.setProperty("derby.stream.error.file", f"{folder}.log")
-        system.setProperty("derby.system.durability", "test")
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(spark, f"jdbc:derby:{folder}", {"create": "true"})
 
     def read(self, table: TableName, split_by: str | None = None) -> DataFrame:

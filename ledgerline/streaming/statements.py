@@ -1,4 +1,4 @@
-"""Streams over the bank's responses, which must arrive in ``response_id`` order."""
+"""Polling the bank, and streams over its responses, which must arrive in ``response_id`` order."""
 
 from collections.abc import Callable
 
@@ -12,12 +12,14 @@ from ledgerline.operators.fetch_audit import FAILURE_RUNS, failure_runs
 from ledgerline.operators.review import notices
 from ledgerline.operators.staging import StagingOptions
 from ledgerline.plans import ingest
+from ledgerline.plans.ledger import poll_bank
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging import append_staged
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import upsert_periods
 from ledgerline.runtime import cached
 from ledgerline.schemas import CURSORS, RAW_CORE, RESPONSES, STAGING
+from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.catalog import Load, Namespace
 from ledgerline.streaming.runner import StreamOptions, start_stream
 
@@ -28,6 +30,28 @@ OUTAGE_FAILURES = 3
 INGESTED = StructType([*RAW_CORE, RESPONSES["response_id"]])
 
 
+def start_polling(
+    namespace: Namespace,
+    reader: StatementReader,
+    tables: Tables = Tables(),
+    staging_options: StagingOptions = StagingOptions(),
+    most_time_drift: int | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Fetch, ingest and stage at every trigger, in one long-lived session.
+
+    The cursor table holds the progress. A stream offset could not, because it is fixed before the
+    batch is read, whereas a cursor follows from what the bank answers.
+    """
+
+    def handle(tick: DataFrame, load_id: str) -> Report:
+        now = int(reader.policy.clock.now())
+        return poll_bank(namespace, reader, now, tables, staging_options, most_time_drift)
+
+    ticks = namespace.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return start_stream("polling", ticks.load(), handle, namespace, options)
+
+
 def start_ingest(
     responses: DataFrame,
     namespace: Namespace,

@@ -15,6 +15,8 @@ from ledgerline.schemas import LONG, TEXT, schema
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.calls import Caller, CallPolicy, Reply, SkippingClock
 from ledgerline.sources.http import HttpTransport, TokenFiles
+from ledgerline.streaming.runner import StreamOptions
+from ledgerline.streaming.statements import start_polling
 from tests.support import AS_OF, DAY, MONTH_START, fill, frame, raw_row, response, values
 
 RANGES = schema(account_id=TEXT, start_unix=LONG, end_unix=LONG)
@@ -120,6 +122,17 @@ def test_polling_takes_a_new_account_from_the_bank_into_staging(namespace):
     assert values(namespace.read("account_cursors")) == [("a", 1, AS_OF + 31)]
 
 
+def test_a_polling_stream_goes_on_from_the_cursors_after_a_restart(namespace):
+    fill(namespace, mcc_en=[], mcc_handling=[])
+    track_account(namespace, "a", owner_id=1)
+    times = {"a": []}
+    for now in (AS_OF, AS_OF + 60):
+        times["a"].append(now - 1)
+        reader = StatementReader(bank_of(times), policy=CallPolicy(clock=SkippingClock(now)))
+        start_polling(namespace, reader, options=StreamOptions(drain=True)).awaitTermination()
+        assert values(namespace.read("stg_transactions"), "trn_unix") == times["a"]
+
+
 def test_refetching_closes_the_gaps_and_moves_no_cursor(namespace):
     covered = [response(1, [], from_unix=0, to_unix=99), response(2, [], from_unix=200, to_unix=299)]
     cursors = [{"account_id": "a", "owner_id": 1, "last_trn_unix": 251}]
