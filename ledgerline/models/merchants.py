@@ -102,14 +102,14 @@ def variant_links(names: DataFrame, customers: DataFrame) -> DataFrame:
     """Links between similar names of one merchant code that also pass a test of usage.
 
     Different merchants can be one letter apart too, but they rarely share a customer, and neither
-    is a rare stray of the other.
+    is a rare stray of the other. Only the shorter of two names can be a cut-off stray.
     """
-    counts = F.col("entry.transactions"), F.col("match.transactions")
+    is_stray = F.col("match.transactions") >= VARIANT_RARITY * F.col("entry.transactions")
     candidates = materialize(
         _candidates(names).select(
             F.least("entry", "match")["node"].alias("rarer"),
             F.greatest("entry", "match")["node"].alias("commoner"),
-            (F.greatest(*counts) >= VARIANT_RARITY * F.least(*counts)).alias("is_stray"),
+            is_stray.alias("is_stray"),
         )
     )
     in_doubt = candidates.where(~F.col("is_stray"))

@@ -130,9 +130,8 @@ def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
 def balance_breaks(raw: DataFrame) -> DataFrame:
     """Transactions after which the bank's balance is not the previous one plus the amount."""
     timeline = Timeline(raw, ["account_id"], ["time", "id"])
-    rows = timeline.scan(
-        current_transactions(raw, "time", "amount", "balance"), previous=timeline.previous("balance")
-    )
+    current = current_transactions(raw, "time", "amount", "balance")
+    rows = timeline.scan(current, previous=timeline.previous("amount", "balance"))
     gap = major_units("balance") - major_units("previous.balance") - major_units("amount")
     return rows.select(
         *TRANSACTION, "time", F.col("previous.id").alias("previous_id"), gap.alias("gap")

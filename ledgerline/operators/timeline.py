@@ -72,7 +72,11 @@ class Timeline:
         return running_max(F.struct(*self._order, *columns), include_own=False)
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
-        """Add one column per measure."""
+        """Add one column per measure.
+
+        With hot groups the rows are read twice. If the measures use all their columns, the two
+        plans are equal and Spark shares the shuffles that produce the rows.
+        """
         if not self._most_cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: m.over(window) for name, m in measures.items()})

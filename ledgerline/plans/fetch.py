@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import or_now
+from ledgerline.functions.columns import or_zero
+from ledgerline.functions.times import exact_seconds, or_now
 from ledgerline.operators.cursors import catch_up_ranges
 from ledgerline.operators.fetch_audit import coverage_gaps
 from ledgerline.operators.skew import join_lookup
@@ -61,11 +62,14 @@ def _fetch(
     namespace: Namespace, reader: StatementReader, ranges: DataFrame, tables: Tables
 ) -> tuple[Load, Load]:
     """Land the failures and the calls. An owner's accounts share one token, named by the owner's id."""
+    landed = namespace.read_or_empty(tables.responses, RESPONSES)
+    last_call = exact_seconds(F.max("requested_at")).cast("double")
+    last_id, last_call_at = landed.agg(or_zero(F.max("response_id")), last_call).first()
+    if last_call_at is not None:
+        reader.policy.rest_after(last_call_at)
     token_id = F.coalesce(F.col("owner_id").cast("string"), "account_id")
     scan = reader.read(ranges.withColumn("token_id", token_id))
 
-    landed = namespace.read_or_empty(tables.responses, RESPONSES)
-    last_id = landed.agg(F.max("response_id")).first()[0] or 0
     in_turn = ["requested_at", "account_id", "from_unix", "page", "attempt"]
     numbered = Timeline(scan.calls, [], in_turn).scan(scan.calls, number=row_position())
     responses = numbered.withColumns(

@@ -13,7 +13,7 @@ from ledgerline.operators.skew import not_stored
 from ledgerline.operators.versions import TRANSACTION
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
-from ledgerline.plans.writes import append_unseen
+from ledgerline.plans.writes import append_unseen, taking_new_rows
 from ledgerline.runtime import cached, materialize, together
 from ledgerline.schemas import CURSORS, RAW, RESPONSES, empty_frame, require_columns
 from ledgerline.sources.catalog import Load, Namespace
@@ -150,15 +150,17 @@ def save_cursors(namespace: Namespace, progress: Progress, tables: Tables) -> Lo
 
 
 def append_all_objects(namespace: Namespace, tables: Tables = Tables()) -> Report:
-    """Append every object of every usable response, widening the raw table by their new keys.
+    """Append every object of the new usable responses, widening the raw table by their new keys.
 
     Unlike ingestion, this keeps repeats and incomplete objects. Running it again on the same
     responses adds nothing.
     """
-    responses = namespace.read(tables.responses, RESPONSES)
     stored = namespace.read(tables.raw).schema if namespace.exists(tables.raw) else RAW
-    first, last = responses.agg(F.min("response_id"), F.max("response_id")).first()
-    with cached(statements.statement_entries(responses).where(F.isnotnull("position"))) as entries:
+    with (
+        taking_new_rows(namespace, tables.responses, RESPONSES, tables.raw) as responses,
+        cached(statements.statement_entries(responses).where(F.isnotnull("position"))) as entries,
+    ):
+        first, last = responses.agg(F.min("response_id"), F.max("response_id")).first()
         rows = spread_objects(entries, discover_columns(entries, stored))
         load = namespace.append(tables.raw, rows, f"responses-{first}-{last}")
     return report("append_all_objects", load)

@@ -2,7 +2,8 @@
 
 Parquet rows cannot be updated in place, and rewriting the table for every decision would not
 scale. So decisions and patches are appended to two logs, and ``read_staging`` merges them in. Jobs
-that must rewrite the table anyway fold the logs into it.
+that must rewrite the table anyway fold the logs into it. From then on, reading merges only the
+transactions that were edited or staged since.
 """
 
 import time
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import column_or_null
 from ledgerline.operators import edits
+from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.staging import staging_marks
+from ledgerline.operators.statements import union_batches
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
 from ledgerline.schemas import LONG, MARKS, STAGING, empty_frame, require_columns
@@ -21,6 +24,8 @@ from ledgerline.sources.catalog import Load, Namespace
 
 # A property of the table of marks: the last load of staging that they account for.
 STAGING_THROUGH = "ledgerline.staging_through"
+# Properties of the staging table: its own last load and each log's at the time of its last rewrite.
+FOLDED_THROUGH = "ledgerline.folded_through.{table}"
 
 
 def read_staging(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
@@ -29,7 +34,7 @@ def read_staging(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
 
 
 def read_staging_with_edits(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
-    """Like ``read_staging``, with every stored column and each row's ``last_edit_seq``."""
+    """Like ``read_staging``, with every stored column and the ``last_edit_seq`` of merged rows."""
     return _with_logs(namespace, _stored(namespace, tables), tables)
 
 
@@ -71,12 +76,16 @@ def rewrite_staging(
     observe: Mapping[str, Column] | None = None,
 ) -> Load:
     """Replace staging by ``change`` of its current rows. ``change`` must keep all their columns."""
+    # Taken before the logs are read, so that an edit logged meanwhile does not count as folded.
+    logs_through = _bookmarks(namespace, _logs(namespace, tables))
     staged = _stored(namespace, tables)
     folded_at = column_or_null(staged, "edits_folded_at", LONG)
     history = {"staged_unix": _staged_unix(staged), "edits_folded_at": folded_at}
     folded = _with_logs(namespace, staged.withColumns(history), tables).select(*STAGING.names, *history)
     properties = namespace.properties(tables.staging) | dict(properties or {})
-    return namespace.replace(tables.staging, change(folded), properties=properties, observe=observe)
+    load = namespace.replace(tables.staging, change(folded), properties=properties, observe=observe)
+    namespace.set_properties(tables.staging, logs_through | _bookmarks(namespace, [tables.staging]))
+    return load
 
 
 def _stored(namespace: Namespace, tables: Tables) -> DataFrame:
@@ -87,14 +96,37 @@ def _stored(namespace: Namespace, tables: Tables) -> DataFrame:
     return staged
 
 
+def _logs(namespace: Namespace, tables: Tables) -> list[str]:
+    return list(filter(namespace.exists, (tables.decision_log, tables.patch_log)))
+
+
+def _bookmarks(namespace: Namespace, names: list[str]) -> dict[str, str]:
+    return {FOLDED_THROUGH.format(table=name): namespace.read_since(name, None).bookmark for name in names}
+
+
 def _with_logs(namespace: Namespace, staged: DataFrame, tables: Tables) -> DataFrame:
-    names = filter(namespace.exists, (tables.decision_log, tables.patch_log))
-    logs = [namespace.read(name) for name in names]
-    if len(logs) == 2:
-        return edits.apply_edits(staged, edits.merge_edits(*logs), edits.MERGED_ORDER)
-    if logs:
-        return edits.apply_edits(staged, logs[0], edits.SOURCE_ORDER)
-    return staged.withColumn("last_edit_seq", F.lit(None).cast(LONG))
+    logs = [namespace.read(name) for name in _logs(namespace, tables)]
+    if not logs:
+        return staged.withColumn("last_edit_seq", F.lit(None).cast(LONG))
+    if len(logs) == 1:
+        logged, order = logs[0], edits.SOURCE_ORDER
+    else:
+        logged, order = edits.merge_edits(*logs), edits.MERGED_ORDER
+    if (open_ids := _ids_since_folding(namespace, tables)) is not None:
+        logged = join_lookup(logged, open_ids, ["trn_id"], "left_semi")
+    return edits.apply_edits(staged, logged, order)
+
+
+def _ids_since_folding(namespace: Namespace, tables: Tables) -> DataFrame | None:
+    """The transactions edited or staged since the last rewrite; None if that could be any of them."""
+    through = namespace.properties(tables.staging)
+    if FOLDED_THROUGH.format(table=tables.staging) not in through:
+        return None
+    names = [tables.staging, *_logs(namespace, tables)]
+    news = [namespace.read_since(name, through.get(FOLDED_THROUGH.format(table=name))) for name in names]
+    if news[0].is_whole:
+        return None
+    return union_batches(*(new.rows.select("trn_id") for new in news)).distinct()
 
 
 def _staged_unix(staged: DataFrame) -> Column:

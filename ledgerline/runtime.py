@@ -61,6 +61,12 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full. The catalog resolves a relative one differently from a reader or writer."""
+    system, hadoop_path = file_system(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage. Survives executor loss."""
     shared_folder(rows.sparkSession)

@@ -89,6 +89,10 @@ class CallPolicy:
     token_interval_seconds: float = CALL_INTERVAL_SECONDS
     clock: Clock = field(default_factory=Clock)
 
+    def rest_after(self, last_call_at: float) -> None:
+        """Wait until any token may be used again after the last call of an earlier run."""
+        self.clock.wait_until(min(last_call_at, self.clock.now()) + self.token_interval_seconds)
+
 
 class Caller:
     """Makes one task's calls. While a request waits for its retry or its token, others go ahead."""

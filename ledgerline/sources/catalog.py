@@ -9,9 +9,10 @@ The tables are ordinary partitioned tables that any Spark SQL query can read. A
 writer at a time.
 """
 
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.functions.columns import quoted
-from ledgerline.runtime import file_system, scratch_folder
+from ledgerline.runtime import file_system, qualified, scratch_folder
 from ledgerline.schemas import LONG, TEXT, SchemaError, align_columns, empty_frame, require_columns, schema
 
 # The Hive metastore cannot filter on a partition column whose name starts with an underscore.
@@ -28,7 +29,9 @@ LOAD_NUMBER, LOAD_ID = "ledger_load_no", "ledger_load_id"
 
 _LOAD_COLUMNS = schema(**{LOAD_NUMBER: LONG, LOAD_ID: TEXT})
 _NEXT, _PREVIOUS = "__next", "__previous"
-_SNAPSHOTS_KEPT = 10
+_WHOLE_TABLE = "*"
+# Replaced folders stay for a while, because a running query may still be reading them.
+_REPLACED_FOLDERS_KEPT = 9
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ class Namespace:
         self.spark, self.name = spark, name
         self._requested_location = location
         self._location: str | None = None
-        self._own_snapshots: dict[Hashable, list[str]] = defaultdict(list)
+        # Per table, the folders that this object wrote to replace something, and what each still holds.
+        self._own_snapshots: dict[str, dict[str, set[str]]] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -77,7 +81,7 @@ class Namespace:
     def create(self) -> None:
         """Create the namespace if it is absent."""
         if self._location is None:
-            folder = self._requested_location
+            folder = self._requested_location and qualified(self.spark, self._requested_location)
             at = f"LOCATION {_literal(folder)}" if folder else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {at}")
             self._location = folder or self.spark.catalog.getDatabase(self.name).locationUri
@@ -145,7 +149,8 @@ class Namespace:
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data as a table that can be read and replaced, but takes no loads."""
         self.create()
-        self.spark.sql(f"CREATE TABLE {self._id(table)} USING parquet LOCATION {_literal(path)}")
+        place = _literal(qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self._id(table)} USING parquet LOCATION {place}")
 
     def clone(self, table: str, path: str) -> None:
         """Start a table that takes loads from existing Parquet data, which is only ever read.
@@ -156,7 +161,7 @@ class Namespace:
         rows = self.spark.read.parquet(path)
         system, place = file_system(self.spark, path)
         if system.getFileStatus(place).isDirectory():
-            self._publish(table, rows.schema, path, load_id=uuid.uuid4().hex)
+            self._publish(table, rows.schema, qualified(self.spark, path), load_id=uuid.uuid4().hex)
         else:
             self.replace(table, rows)
 
@@ -207,7 +212,7 @@ class Namespace:
         folder = self._new_folder(table)
         load = _write(table, rows, folder, load_id, observe, partition_by)
         self._publish(table, rows.schema, folder, load.id, partition_by, properties)
-        self._retire_snapshots(table, folder)
+        self._retire_snapshots(table, folder, {_WHOLE_TABLE})
         return load
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> Load:
@@ -215,16 +220,19 @@ class Namespace:
         if not self.exists(table):
             return self.replace(table, rows, partition_by=column)
         identifier, folder = self._claim(table), self._new_folder(table)
-        load = _write(table, rows, folder, None, {"periods": F.collect_set(column)}, column)
-        known = self._partitions(identifier)
-        for period in load.observed["periods"]:
+        label = F.coalesce(F.col(column).cast(TEXT), F.lit(""))
+        load = _write(table, rows, folder, None, {"periods": F.collect_set(label)}, column)
+        periods, known = set(load.observed["periods"]), self._partitions(identifier)
+        if not all(re.fullmatch("[0-9+-]+", period) for period in periods):
+            raise SchemaError(f"{identifier}: {column} must hold calendar periods, such as 2025-04")
+        for period in sorted(periods):
             name = f"{column}={period}"
             if name in known:
                 moved = f"{_partition({column: period})} SET LOCATION {_literal(f'{folder}/{name}')}"
                 self.spark.sql(f"ALTER TABLE {identifier} {moved}")
             else:
                 self._add_partition(identifier, {column: period}, f"{folder}/{name}")
-            self._retire_snapshots((table, name), f"{folder}/{name}")
+        self._retire_snapshots(table, folder, periods)
         return load
 
     # The catalog statements behind these
@@ -310,12 +318,16 @@ class Namespace:
     def _new_folder(self, table: str) -> str:
         return f"{self.folder_of(table)}/{uuid.uuid4().hex}"
 
-    def _retire_snapshots(self, replaced: Hashable, newest: str) -> None:
-        """Keep a long-running job from piling up the snapshots that it has itself replaced."""
-        written = self._own_snapshots[replaced]
-        written.append(newest)
-        if len(written) > _SNAPSHOTS_KEPT:
-            self._discard(written.pop(0))
+    def _retire_snapshots(self, table: str, newest: str, parts: set[str]) -> None:
+        """Keep a long-running job from piling up the folders that it wrote and has since replaced."""
+        written = self._own_snapshots[table]
+        for held in written.values():
+            held -= parts
+        written[newest] = parts
+        replaced = [folder for folder, held in written.items() if not held]
+        for folder in replaced[:-_REPLACED_FOLDERS_KEPT]:
+            self._discard(folder)
+            del written[folder]
 
     def _discard(self, own_folder: str) -> None:
         """Remove a folder that this object created and that no table points to."""

@@ -17,7 +17,7 @@ from ledgerline.sources.calls import Caller, CallPolicy, Reply, SkippingClock
 from ledgerline.sources.http import HttpTransport, TokenFiles
 from ledgerline.streaming.runner import StreamOptions
 from ledgerline.streaming.statements import start_polling
-from tests.support import AS_OF, DAY, MONTH_START, fill, frame, raw_row, response, values
+from tests.support import AS_OF, DAY, MONTH_START, clock, fill, frame, raw_row, response, values
 
 RANGES = schema(account_id=TEXT, start_unix=LONG, end_unix=LONG)
 
@@ -120,6 +120,7 @@ def test_polling_takes_a_new_account_from_the_bank_into_staging(namespace):
         assert poll_bank(namespace, reader, now).rows_written["stg_transactions"] == new_rows
         times["a"].append(AS_OF + 30)
     assert values(namespace.read("account_cursors")) == [("a", 1, AS_OF + 31)]
+    assert values(namespace.read("statement_responses"), "requested_at") == [clock(AS_OF), clock(AS_OF + 61)]
 
 
 def test_a_polling_stream_goes_on_from_the_cursors_after_a_restart(namespace):

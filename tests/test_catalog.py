@@ -1,5 +1,6 @@
 """Tables change all at once, by column name, and only once per load id."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -146,6 +147,20 @@ def test_a_period_that_is_replaced_again_and_again_does_not_pile_up(spark, names
     for number in range(2, 14):
         replace(number, "2024-03")
     assert values(namespace.read("t"), "n") == [0, 1, 13]
-    assert len(list(Path(namespace.folder_of("t").removeprefix("file:")).glob("*/month=2024-03"))) == 10
+    # Three folders hold a current month, and the last nine that were replaced stay for readers.
+    assert len(list(Path(namespace.folder_of("t").removeprefix("file:")).iterdir())) == 3 + 9
+    for month in ("../2024-01", None):
+        with pytest.raises(SchemaError, match="calendar periods"):
+            replace(99, month)
     with pytest.raises(SchemaError, match="not split into loads"):
         merge_loads(namespace, "t")
+
+
+def test_relative_paths_mean_the_same_to_the_catalog_as_to_a_reader(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "with space")
+    spark.range(2).write.parquet(f"{folder}/given")
+    namespace = Namespace(spark, "relative", f"{folder}/tables")
+    namespace.attach("attached", f"{folder}/given")
+    namespace.clone("cloned", f"{folder}/given")
+    namespace.append("cloned", namespace.read("attached"))
+    assert values(namespace.read("cloned"), "id") == [0, 0, 1, 1]

@@ -1,8 +1,9 @@
 """Decisions, patches and bulk edits together. The chat replies are made up for the tests."""
 
-from ledgerline.plans.review import apply_bulk_edits, apply_patches, review_cycle
+from ledgerline.plans.maintenance import merge_loads
+from ledgerline.plans.review import apply_bulk_edits, apply_patches, log_decisions, review_cycle
 from ledgerline.plans.staging import fold_edits, stage_transactions
-from ledgerline.plans.staging_table import read_staging
+from ledgerline.plans.staging_table import read_staging, read_staging_with_edits
 from ledgerline.queries import review
 from tests.support import bulk_edit, fill, patch, raw_row, reply, staged_row, stopped_after_writing, values
 
@@ -51,6 +52,23 @@ def test_edits_and_rewrites_take_effect_in_the_order_they_were_made(namespace):
     assert values(read_staging(namespace), "category", "comment") == [("Bulk", "later")]
 
 
+def test_after_folding_only_the_transactions_touched_since_are_merged(namespace):
+    chosen = [reply(5, "t1", "category:Kept"), reply(6, "t2", "category:Folded"), reply(7, "t3", "category:Twice")]
+    fill(namespace, stg_transactions=[*STAGED, staged_row("t3", 3)], review_replies=chosen)
+    log_decisions(namespace)
+    fold_edits(namespace)
+    fill(namespace, stg_transactions=[staged_row("t3", 4)], review_replies=[reply(1, "t1", "category:Overtaken")])
+    log_decisions(namespace)
+    assert values(read_staging_with_edits(namespace), "trn_id", "category", "last_edit_seq") == [
+        ("t1", "Kept", 5),
+        ("t2", "Folded", None),
+        ("t3", "Twice", 7),
+        ("t3", "Twice", 7),
+    ]
+    merge_loads(namespace, "stg_transactions")
+    assert values(read_staging(namespace), "category") == ["Folded", "Kept", "Twice", "Twice"]
+
+
 def test_bulk_edits_are_made_only_once(namespace):
     edits = [
         bulk_edit(1, {"category": "Twice"}, {"category": "Once"}),

@@ -229,6 +229,8 @@ def test_planted_merchants_are_resolved(namespace):
     uses += [("PAY*Mevo Taxi", "a", 2), ("Mevo Taxi", "a", 2), ("PAY*Luna Books", "a", 3), ("Luna*Park", "a", 4)]
     # One letter from another merchant, but with another code or with no customer in common.
     apart = [("Zorka Bakery", "a", 9), ("Transfer Anna", "a", 5), ("Transfer Inna", "b", 5), ("Park", "a", 4)]
+    # A longer name is no cut-off form, however rare it is.
+    apart.append(("Zorya Bakery Annex", "d", 1))
     uses += [*apart, ("Corner Florist", "c", 6), ("Corner Flrist", "c", 6), ("123", "a", 7), (None, "a", 7)]
     raw = [raw_row(f"t{n}", n, description=d, account_id=a, originalmcc=c) for n, (d, a, c) in enumerate(uses)]
     fill(namespace, raw_transactions=raw)

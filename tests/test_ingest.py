@@ -57,6 +57,15 @@ def test_a_bound_on_time_drift_still_finds_earlier_copies(namespace):
 def test_appending_all_objects_twice_adds_them_once(namespace):
     fill(namespace, statement_responses=RESPONSES)
     assert [append_all_objects(namespace).rows_written["raw_transactions"] for _ in range(2)] == [4, 0]
+    fill(namespace, statement_responses=[response(5, [{"id": "later"}])])
+    assert append_all_objects(namespace).rows_written["raw_transactions"] == 1
+
+
+def test_a_key_named_like_a_column_of_the_response_does_not_overwrite_it(namespace):
+    sent = {"id": "t1", "time": T, "response_id": "theirs", "Account_Id": "theirs"}
+    fill(namespace, statement_responses=[response(7, [sent])])
+    ingest_transactions(namespace, AS_OF)
+    assert values(namespace.read("raw_transactions"), "account_id", "response_id") == [("a", 7)]
 
 
 @pytest.mark.parametrize("table", ["raw_transactions", "stg_transactions"])

@@ -7,13 +7,14 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerline import Tables
-from ledgerline.operators import review
-from ledgerline.operators.staging import StagingOptions, enrich
+from ledgerline.operators import edits, review
+from ledgerline.operators.staging import StagingOptions, enrich, staging_marks, with_marks
 from ledgerline.plans.staging import restate_pending_rows, stage_late_rows, stage_transactions
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.export import read
+from ledgerline.runtime import materialize
 from ledgerline.schemas import RULES, TEXT, SchemaError, schema
-from tests.support import fill, frame, physical_plan, raw_row, staged_row, values
+from tests.support import fill, frame, physical_plan, raw_row, settings, staged_row, values
 
 RAW = [
     raw_row("t1", 1704060000, description="Крамниця", amount=-12345, cashbackamount=123),
@@ -133,3 +134,16 @@ def test_enrichment_neither_shuffles_nor_leaves_the_jvm(spark, small_export):
     plan = physical_plan(enrich(*read(spark, small_export, "raw_transactions", "mcc_en", "mcc_handling")))
     assert plan.count("BroadcastHashJoin") == 2
     assert "hashpartitioning" not in plan and "Python" not in plan and "receiptid" not in plan
+
+
+def test_neither_marks_nor_edits_shuffle_the_large_table(spark, small_export):
+    raw, staged, replies = read(spark, small_export, "raw_transactions", "stg_transactions", "review_replies")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        marked = with_marks(raw, materialize(staging_marks(staged)))
+        for rows in (marked, edits.apply_edits(staged, edits.decisions(replies))):
+            assert "Exchange hashpartitioning" not in physical_plan(rows)
+
+
+def test_the_pending_filter_reaches_the_files(spark, small_export):
+    plan = physical_plan(review.oldest_pending(*read(spark, small_export, "stg_transactions")))
+    assert "EqualTo(handle_marker,true)" in plan and "rest_balance" not in plan
