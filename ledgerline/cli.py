@@ -92,6 +92,14 @@ _STREAM_INPUTS = {
     "replies": schemas.REPLIES,
 }
 _SCALARS = {int: int, int | None: int, str: str, date: date.fromisoformat}
+_SCALAR_HELP = {
+    "as_of": "the epoch second to take as now",
+    "most_time_drift": "the most seconds by which the bank ever moves a transaction's time",
+    "month": "any day of the month, as yyyy-mm-dd",
+    "name": "the table",
+    "schema": "the schema in the relational database",
+    **dict.fromkeys(("since", "start_unix", "train_before", "until"), "an epoch second"),
+}
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -133,6 +141,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             type=_SCALARS[parameter.annotation],
             required=parameter.default is parameter.empty,
             default=parameter.default,
+            help=_SCALAR_HELP.get(parameter.name),
         )
 
 

@@ -17,7 +17,7 @@ from ledgerline.functions.assignments import refusal, typed_values
 from ledgerline.functions.columns import once
 from ledgerline.functions.json_text import json_value, text_map
 from ledgerline.operators.edits import EDITABLE
-from ledgerline.operators.skew import join_lookup, salt
+from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.timeline import Timeline, row_position
 from ledgerline.schemas import STAGING
 
@@ -70,8 +70,11 @@ def apply_bulk_edits(staged: DataFrame, edits: DataFrame) -> DataFrame:
 
     pieces = accounts.select("account_id", "pieces")
     placed = join_lookup(staged, pieces, _ACCOUNT)
-    rows = placed.where(F.col("pieces").isNotNull())
-    rows = rows.withColumn("bucket", bucket(salt(F.col("pieces"), *_TESTABLE))).drop("pieces")
+    # A bucket is held in memory, so rows are dealt out by their position, which separates even exact
+    # copies. Sorting first makes a retried task deal the same way.
+    rows = placed.where(F.col("pieces").isNotNull()).sortWithinPartitions("trn_id", *staged.columns)
+    piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pieces"))
+    rows = rows.withColumn("bucket", bucket(piece)).drop("pieces")
 
     for number, some_edits in enumerate(_passes(edits, most_edits, limit)):
         copies = (

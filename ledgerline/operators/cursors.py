@@ -7,7 +7,7 @@ loaded and starts at ``first_start``, normally the first second of the current m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import DAY
+from ledgerline.functions.times import DAY, or_now
 from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.statements import is_complete
 
@@ -64,7 +64,11 @@ def next_cursors(objects: DataFrame, cursors: DataFrame, first_start: int) -> Da
 
 
 def audit_cursors(
-    cursors: DataFrame, raw: DataFrame, staged: DataFrame, as_of: int, stale_seconds: int = WINDOW_SECONDS
+    cursors: DataFrame,
+    raw: DataFrame,
+    staged: DataFrame,
+    as_of: int | None = None,
+    stale_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """The accounts whose cursor needs a look, with the first ``finding`` that applies.
 
@@ -74,7 +78,7 @@ def audit_cursors(
     """
     times = raw.select("account_id", "time").union(staged.select("account_id", "trn_unix"))
     newest = times.groupBy("account_id").agg(F.max("time").alias("newest_stored"))
-    cursor = F.col("last_trn_unix")
+    cursor, as_of = F.col("last_trn_unix"), or_now(as_of)
     finding = (
         F.when(cursor.isNull(), "untracked")
         .when(cursor > as_of + 1, "in_future")

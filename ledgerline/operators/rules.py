@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import or_zero
 from ledgerline.functions.money import major_units, total
 from ledgerline.functions.text import code_number, code_text
-from ledgerline.operators.dimensions import RULES_KIND, rule_rows
+from ledgerline.operators.dimensions import ENGLISH_KIND, RULES_KIND, dictionary_rows, newest_valid_file, rule_rows
 from ledgerline.operators.review import is_pending, is_reviewed
 from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.staging import RULE_DEFAULTS, join_rules, rule_defaults
@@ -64,14 +64,14 @@ def _with_edition(raw: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
-def categorize_as_loaded(raw: DataFrame, files: DataFrame, stored_rules: DataFrame) -> DataFrame:
+def categorize_as_loaded(raw: DataFrame, files: DataFrame, rules: DataFrame) -> DataFrame:
     """Categorise each raw row by the rules in force when it was loaded.
 
-    ``stored_rules`` are in force before the first file. A code never falls back to older rules.
+    The stored ``rules`` are in force before the first file. A code never falls back to older rules.
     """
     editions = _editions(files)
     downloaded = rule_rows(files).join(editions, "file_id").select("edition", *RULES.names)
-    all_rules = materialize(downloaded.union(stored_rules.select(F.lit(0), *RULES.names)))
+    all_rules = materialize(downloaded.union(rules.select(F.lit(0), *RULES.names)))
     dated = _with_edition(raw.select("account_id", "id", "loaded_at", "originalmcc"), editions)
     return join_rules(dated, all_rules, "edition").select(
         "account_id",
@@ -110,16 +110,17 @@ def rule_history(files: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def rule_change_impact(raw: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
-    """How new rules would move transactions between categories and into or out of review.
+def rule_change_impact(raw: DataFrame, rules: DataFrame, files: DataFrame) -> DataFrame:
+    """How the newest rules file would move transactions between categories and into or out of review.
 
     Where a code has several rules, its category is the smallest and it is pending if any says so.
     """
     rows = current_transactions(raw, "originalmcc", "amount")
     defaulted = rule_defaults()
-    for side, rules in (("old", old_rules), ("new", new_rules)):
+    newest = materialize(rule_rows(newest_valid_file(files, RULES_KIND)))
+    for side, in_force in (("old", rules), ("new", newest)):
         category, pending = f"{side}_category", f"{side}_pending"
-        outcomes = rules.groupBy(F.col("mcc").alias("originalmcc")).agg(
+        outcomes = in_force.groupBy(F.col("mcc").alias("originalmcc")).agg(
             F.min(defaulted["category"]).alias(category),
             F.bool_or(defaulted["handle_marker"]).alias(pending),
         )
@@ -133,14 +134,17 @@ def rule_change_impact(raw: DataFrame, old_rules: DataFrame, new_rules: DataFram
     )
 
 
-def dictionary_change_impact(raw: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The codes that a new dictionary has ``added``, ``dropped`` or ``changed``, and their use.
+def dictionary_change_impact(
+    raw: DataFrame, dictionary: DataFrame, files: DataFrame, kind: str = ENGLISH_KIND
+) -> DataFrame:
+    """The codes that the newest valid file has ``added``, ``dropped`` or ``changed``, and their use.
 
     Only the two descriptions that reach staging are compared, and codes meet raw rows as they do
     in staging, as unpadded text.
     """
-    entries = old.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    newest = dictionary_rows(newest_valid_file(files, kind))
+    entries = dictionary.withColumn("is_new", F.lit(False)).unionByName(
+        newest.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     was, stays = F.col("was"), F.col("stays")
     change = (

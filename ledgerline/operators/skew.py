@@ -102,13 +102,13 @@ def join_salted(
     pieces = F.coalesce("_pieces", F.lit(1))
     # Hashing texts too would make the scan read columns that the query may not need.
     numbers = (quoted(field.name) for field in rows.schema if field.dataType in (LONG, INT))
-    spread = with_pieces(rows).withColumn(SALT, F.when(pieces > 1, salt(pieces, *numbers)).otherwise(0))
+    spread = with_pieces(rows).withColumn(SALT, F.when(pieces > 1, _salt(pieces, *numbers)).otherwise(0))
     copied = with_pieces(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = spread.drop("_key", "_pieces").join(copied.drop("_key", "_pieces"), [*keys, SALT], how)
     return joined.drop(SALT)
 
 
-def salt(pieces: Column, *columns: str) -> Column:
+def _salt(pieces: Column, *columns: str) -> Column:
     """A number below ``pieces`` for each row, which a retried task reproduces.
 
     It comes from the given columns and the input partition, so exact copies of a row spread too.

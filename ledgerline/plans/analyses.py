@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.models.anomalies import unusual_payments
 from ledgerline.operators import (
+    cursors,
     edits,
     fetch_audit,
     matching,
@@ -42,6 +43,7 @@ ANALYSES = {
     "fetch_coverage_gaps": Analysis(fetch_audit.coverage_gaps, ["responses"]),
     "fetch_health": Analysis(fetch_audit.fetch_health, ["responses", "cursors"]),
     "undeclared_statement_keys": Analysis(schema_drift.undeclared_keys, ["responses"]),
+    "cursor_audit": Analysis(cursors.audit_cursors, ["cursors", "raw", "staging"]),
     "load_counts": Analysis(quality.load_counts, ["raw"]),
     "approx_ingest_lag": Analysis(sketches.ingest_lag, ["raw"]),
     "balance_breaks": Analysis(quality.balance_breaks, ["raw"]),
@@ -50,7 +52,14 @@ ANALYSES = {
     "staging_high_water": Analysis(staging.high_water_report, ["raw", "staging"]),
     "reconcile_raw_and_staging": Analysis(quality.reconcile, ["raw", "staging"]),
     "code_coverage": Analysis(rules.code_coverage, ["raw", "dictionary_en", "rules"]),
+    "rule_change_impact": Analysis(rules.rule_change_impact, ["raw", "rules", "dimension_files"]),
+    "dictionary_change_impact": Analysis(
+        rules.dictionary_change_impact, ["raw", "dictionary_en", "dimension_files"]
+    ),
+    "stage_with_rules_in_force": Analysis(rules.categorize_as_loaded, ["raw", "dimension_files", "rules"]),
     # Review
+    "oldest_pending": Analysis(review.oldest_pending, [EDITED]),
+    "category_ranking": Analysis(review.category_ranking, [EDITED]),
     "review_queue": Analysis(review.review_queue, [EDITED]),
     "reuse_past_decisions": Analysis(review_activity.precedents, [EDITED]),
     "approx_frequent_pending": Analysis(sketches.frequent_pending, [EDITED]),

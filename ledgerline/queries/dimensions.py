@@ -8,7 +8,7 @@ from ledgerline.operators import dimensions, rules
 from ledgerline.operators.statements import union_batches
 from ledgerline.plans import dimensions as jobs
 from ledgerline.queries.export import TABLES, read, trial_namespace
-from ledgerline.runtime import materialize, scratch_folder
+from ledgerline.runtime import scratch_folder
 
 
 def flatten_mcc(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,16 +50,13 @@ def rule_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the newest rules file would move transactions, compared with the stored rules."""
-    raw, stored, files = read(spark, folder, TABLES.raw, TABLES.rules, TABLES.dimension_files)
-    newest = dimensions.rule_rows(dimensions.newest_valid_file(files, dimensions.RULES_KIND))
-    return rules.rule_change_impact(raw, stored, materialize(newest))
+    return rules.rule_change_impact(*read(spark, folder, TABLES.raw, TABLES.rules, TABLES.dimension_files))
 
 
 def dictionary_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in which the newest valid English dictionary differs from the stored one."""
     raw, stored, files = read(spark, folder, TABLES.raw, TABLES.dictionary_en, TABLES.dimension_files)
-    newest = dimensions.dictionary_rows(dimensions.newest_valid_file(files, dimensions.ENGLISH_KIND))
-    return rules.dictionary_change_impact(raw, stored, newest)
+    return rules.dictionary_change_impact(raw, stored, files)
 
 
 def code_coverage(spark: SparkSession, folder: str) -> DataFrame:

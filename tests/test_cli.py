@@ -45,6 +45,6 @@ def test_an_analysis_is_published_with_the_edits_made(command, namespace):
 def test_an_analysis_gets_the_tables_that_it_asks_for(name):
     compute, inputs = ANALYSES[name]
     parameters = inspect.signature(compute).parameters.values()
-    called = {EDITED: "staged", "staging": "staged", "dictionary_en": "dictionary"}
+    called = {EDITED: "staged", "staging": "staged", "dictionary_en": "dictionary", "dimension_files": "files"}
     assert [called.get(role, role) for role in inputs] == [p.name for p in parameters if p.default is p.empty]
     assert all(role == EDITED or hasattr(Tables, role) for role in inputs)

@@ -7,12 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
+from ledgerline.operators import bulk_edits
 from ledgerline.operators.graph import connected_components
 from ledgerline.operators.skew import is_small, join_lookup, join_salted
 from ledgerline.operators.timeline import Timeline, row_position, running_min, running_sum
-from ledgerline.schemas import LONG, schema
+from ledgerline.schemas import BULK_EDITS, LONG, STAGING, schema
 from tests.brute_force import components
-from tests.support import frame, physical_plan, settings, values
+from tests.support import bulk_edit, frame, physical_plan, settings, staged_row, values
 
 ROWS = 6000
 
@@ -43,6 +44,22 @@ def test_salted_join_spreads_a_key_and_even_exact_copies(spark, as_if_large):
     assert largest_task(join_salted(copies, spark.range(9).toDF("key"), ["key"])) < ROWS / 2
 
 
+def test_bulk_edits_spread_exact_copies_that_come_in_one_partition(spark, monkeypatch):
+    edit_bucket = bulk_edits._edit_bucket
+
+    def edit_bounded_bucket(rows, edits):
+        if rows.num_rows > 400:
+            raise MemoryError(f"{rows.num_rows} rows in one bucket")
+        return edit_bucket(rows, edits)
+
+    monkeypatch.setattr(bulk_edits, "_edit_bucket", edit_bounded_bucket)
+    copies = frame(spark, STAGING, [staged_row("t1")] * 2000).coalesce(1)
+    requests = frame(spark, BULK_EDITS, [bulk_edit(1, {"category": "New"}, {"category": "Other"})])
+    with settings(spark, {runtime.SLICE_ROWS_SETTING: 200}):
+        edited = bulk_edits.apply_bulk_edits(copies, bulk_edits.check_bulk_edits(requests))
+    assert values(edited.groupBy("category").count()) == [("New", 2000)]
+
+
 def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, skewed):
     dimension = spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
     for limit, expected in ((200_000, True), (100_000, False)):
