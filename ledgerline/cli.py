@@ -26,6 +26,7 @@ from ledgerline.plans import (
     staging,
 )
 from ledgerline.plans.tables import Tables
+from ledgerline.runtime import SESSION_SETTINGS
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.catalog import Namespace
 from ledgerline.sources.database import Database
@@ -196,6 +197,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerline").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(given.job.__name__).enableHiveSupport()
-    # Spark then removes the interim results of finished batches from the shared folder.
-    run(builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate(), given)
+    builder = SparkSession.builder.appName(given.job.__name__).config(map=SESSION_SETTINGS)
+    run(builder.enableHiveSupport().getOrCreate(), given)

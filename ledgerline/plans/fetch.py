@@ -17,6 +17,10 @@ from ledgerline.schemas import CURSORS, RESPONSES, empty_frame
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.catalog import Load, Namespace
 
+# Properties of the responses table: a load, and the greatest response id up to that load.
+NUMBERED_THROUGH = "ledgerline.numbered_through"
+LAST_RESPONSE_ID = "ledgerline.last_response_id"
+
 
 def track_account(
     namespace: Namespace, account_id: str, owner_id: int, start_unix: int = 0, tables: Tables = Tables()
@@ -39,7 +43,8 @@ def fetch_statements(
     """
     as_of = or_now(as_of)
     ranges = catch_up_ranges(namespace.read(tables.cursors, CURSORS), first_start(as_of), as_of)
-    return report("fetch_statements", *_fetch(namespace, reader, ranges, tables))
+    responses, failures = _fetch(namespace, reader, ranges, tables)
+    return report("fetch_statements", failures, namespace.append(tables.responses, responses))
 
 
 def refetch_gaps(namespace: Namespace, reader: StatementReader, tables: Tables = Tables()) -> Report:
@@ -52,19 +57,20 @@ def refetch_gaps(namespace: Namespace, reader: StatementReader, tables: Tables =
         "account_id", F.col("gap_from").alias("start_unix"), (F.col("gap_to") + 1).alias("end_unix")
     )
     owners = namespace.read_or_empty(tables.cursors, CURSORS).select("account_id", "owner_id")
-    failures, calls = _fetch(namespace, reader, join_lookup(gaps, owners, ["account_id"]), tables)
-    responses = namespace.read_loads(tables.responses, [calls.id], RESPONSES)
+    responses, failures = _fetch(namespace, reader, join_lookup(gaps, owners, ["account_id"]), tables)
     stored = store_responses(namespace, responses, empty_frame(namespace.spark, CURSORS), 0, tables)
-    return report("refetch_gaps", failures, calls, *stored.loads)
+    # Landing the calls closes the gaps, so it must come after their transactions are stored.
+    return report("refetch_gaps", failures, *stored.loads, namespace.append(tables.responses, responses))
 
 
 def _fetch(
     namespace: Namespace, reader: StatementReader, ranges: DataFrame, tables: Tables
-) -> tuple[Load, Load]:
-    """Land the failures and the calls. An owner's accounts share one token, named by the owner's id."""
-    landed = namespace.read_or_empty(tables.responses, RESPONSES)
-    last_call = exact_seconds(F.max("requested_at")).cast("double")
-    last_id, last_call_at = landed.agg(or_zero(F.max("response_id")), last_call).first()
+) -> tuple[DataFrame, Load]:
+    """Make the calls and list the failures. Gives the responses, numbered but not landed yet.
+
+    An owner's accounts share one token, named by the owner's id.
+    """
+    last_id, last_call_at = _last_call(namespace, tables)
     if last_call_at is not None:
         reader.policy.rest_after(last_call_at)
     token_id = F.coalesce(F.col("owner_id").cast("string"), "account_id")
@@ -79,7 +85,17 @@ def _fetch(
             "run_id": F.lit(last_id + 1).cast("long"),
         }
     )
-    return (
-        namespace.replace(tables.fetch_failures, scan.failures),
-        namespace.append(tables.responses, responses.select(*RESPONSES.names)),
-    )
+    return responses.select(*RESPONSES.names), namespace.replace(tables.fetch_failures, scan.failures)
+
+
+def _last_call(namespace: Namespace, tables: Tables) -> tuple[int, float | None]:
+    """The greatest response id so far, and the time of the last call landed since the run before."""
+    if not namespace.exists(tables.responses):
+        return 0, None
+    known = namespace.properties(tables.responses)
+    new = namespace.read_since(tables.responses, known.get(NUMBERED_THROUGH))
+    called_at = exact_seconds(F.max("requested_at")).cast("double")
+    newest_id, last_call_at = new.rows.agg(or_zero(F.max("response_id")), called_at).first()
+    last_id = max(newest_id, int(known.get(LAST_RESPONSE_ID, 0)))
+    namespace.set_properties(tables.responses, {NUMBERED_THROUGH: new.bookmark, LAST_RESPONSE_ID: last_id})
+    return last_id, last_call_at

@@ -15,6 +15,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SLICE_ROWS_SETTING = "spark.ledgerline.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.ledgerline.broadcastBytes"
 
+# What a session that runs the jobs again and again should be started with. No result depends on it.
+SESSION_SETTINGS = {
+    # Spark removes the interim results of finished runs from the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One cycle generates more classes than the default cache holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line behind every column slows down building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may handle before the group is split."""

@@ -151,16 +151,18 @@ class Namespace:
         self.create()
         place = _literal(qualified(self.spark, path))
         self.spark.sql(f"CREATE TABLE {self._id(table)} USING parquet LOCATION {place}")
+        if _is_partitioned(self.spark, path):
+            self.spark.sql(f"ALTER TABLE {self._id(table)} RECOVER PARTITIONS")
 
     def clone(self, table: str, path: str) -> None:
         """Start a table that takes loads from existing Parquet data, which is only ever read.
 
-        A folder becomes the first load where it lies, however large it is. A single file cannot be
-        a partition, so it is copied.
+        A folder of files becomes the first load where it lies, however large it is. A single file or
+        a partitioned folder cannot be a partition, so it is copied.
         """
         rows = self.spark.read.parquet(path)
         system, place = file_system(self.spark, path)
-        if system.getFileStatus(place).isDirectory():
+        if system.getFileStatus(place).isDirectory() and not _is_partitioned(self.spark, path):
             self._publish(table, rows.schema, qualified(self.spark, path), load_id=uuid.uuid4().hex)
         else:
             self.replace(table, rows)
@@ -352,6 +354,11 @@ def _write(
     return Load(table, load_id or uuid.uuid4().hex, observed.pop("rows"), observed)
 
 
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    system, partition_folders = file_system(spark, f"{path}/*=*")
+    return bool(system.globStatus(partition_folders))
+
+
 def _literal(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerline import Namespace
+from ledgerline.runtime import SESSION_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_export
 
@@ -20,10 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Europe/Kyiv")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,8 @@ import urllib.error
 import urllib.response
 from itertools import pairwise
 
+import pytest
+
 from ledgerline.operators.fetch_audit import fetch_health
 from ledgerline.plans.fetch import fetch_statements, refetch_gaps, track_account
 from ledgerline.plans.ingest import ingest_transactions
@@ -17,7 +19,7 @@ from ledgerline.sources.calls import Caller, CallPolicy, Reply, SkippingClock
 from ledgerline.sources.http import HttpTransport, TokenFiles
 from ledgerline.streaming.runner import StreamOptions
 from ledgerline.streaming.statements import start_polling
-from tests.support import AS_OF, DAY, MONTH_START, clock, fill, frame, raw_row, response, values
+from tests.support import AS_OF, DAY, MONTH_START, clock, fill, frame, raw_row, response, stopped_after_writing, values
 
 RANGES = schema(account_id=TEXT, start_unix=LONG, end_unix=LONG)
 
@@ -127,11 +129,12 @@ def test_a_polling_stream_goes_on_from_the_cursors_after_a_restart(namespace):
     fill(namespace, mcc_en=[], mcc_handling=[])
     track_account(namespace, "a", owner_id=1)
     times = {"a": []}
-    for now in (AS_OF, AS_OF + 60):
+    for now in (AS_OF, AS_OF + 60, AS_OF + 120):
         times["a"].append(now - 1)
         reader = StatementReader(bank_of(times), policy=CallPolicy(clock=SkippingClock(now)))
         start_polling(namespace, reader, options=StreamOptions(drain=True)).awaitTermination()
         assert values(namespace.read("stg_transactions"), "trn_unix") == times["a"]
+    assert values(namespace.read("statement_responses"), "response_id") == [1, 2, 3]
 
 
 def test_refetching_closes_the_gaps_and_moves_no_cursor(namespace):
@@ -144,6 +147,17 @@ def test_refetching_closes_the_gaps_and_moves_no_cursor(namespace):
     assert values(namespace.read("account_cursors"), "last_trn_unix") == [251]
 
 
+@pytest.mark.parametrize("table", ["raw_transactions", "statement_responses"])
+def test_a_stopped_refetch_loses_nothing(namespace, table):
+    fill(namespace, statement_responses=[response(1, [], to_unix=99), response(2, [], from_unix=200)])
+    reader = StatementReader(bank_of({"a": [150]}), policy=CallPolicy(clock=SkippingClock(AS_OF)))
+    with stopped_after_writing(table):
+        refetch_gaps(namespace, reader)
+    refetch_gaps(namespace, reader)
+    assert values(namespace.read("raw_transactions"), "time") == [150]
+    assert values(namespace.read("statement_responses"), "response_id") == [1, 2, 3]
+
+
 def test_http_transport_reads_the_token_only_to_send_it(tmp_path):
     (tmp_path / "7").write_text("made-up-token\n")
     sent = []

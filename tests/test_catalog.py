@@ -117,6 +117,13 @@ def test_a_clone_takes_loads_and_leaves_its_source_alone(spark, namespace, tmp_p
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_partitioned_files_are_attached_and_cloned_whole(spark, namespace, tmp_path):
+    spark.range(3).withColumn("month", F.lit("2024-01")).write.parquet(str(tmp_path / "given"), partitionBy="month")
+    for start in (namespace.attach, namespace.clone):
+        start(start.__name__, str(tmp_path / "given"))
+        assert values(namespace.read(start.__name__)) == [(n, "2024-01") for n in range(3)]
+
+
 def test_a_bookmark_gives_the_later_loads_until_the_table_is_replaced(spark, namespace):
     def since(bookmark):
         new = namespace.read_since("t", bookmark)
