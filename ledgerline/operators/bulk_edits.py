@@ -114,7 +114,7 @@ def _edit_bucket(rows: pa.Table, edits: pa.Table) -> pa.Table:
     conditions = [("account_id", edits["account_id"])]
     conditions += [(name, edits[f"tests.{name}"]) for name in _TESTABLE]
     signatures = np.column_stack([_codes(rows[name], asked) for name, asked in conditions])
-    kinds, kind_of_row = np.unique(signatures, axis=0, return_inverse=True)
+    kinds, kind_of_row = _distinct_rows(signatures)
 
     tests = np.column_stack([_codes(asked, asked) for _, asked in conditions])
     sets = np.ma.masked_all_like(tests)
@@ -137,6 +137,16 @@ def _codes(values: pa.ChunkedArray, asked: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(values, asked.unique(), skip_nulls=True).fill_null(_NONE).to_numpy()
 
 
+def _distinct_rows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix's distinct rows in order, and each row's place among them. Faster than ``np.unique``."""
+    order = np.lexsort(codes.T[::-1])
+    ordered = codes[order]
+    is_first = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], places
+
+
 def _play(kinds: np.ndarray, tests: np.ndarray, sets: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
     """How many edits hit each kind of row, and for each column the last edit that set it.
 
