@@ -119,7 +119,7 @@ def _candidate_passages(
         ]
 
     cut = in_batches(passages, "array<struct<start: long, bytes: binary>>", "text", "shared")
-    return with_texts(chosen, documents, id, text).select("node", cut.alias("cut")).select("node", F.inline("cut"))
+    return with_texts(chosen, documents, id, text).select("node", F.inline(cut))
 
 
 def _segments(passages: DataFrame, length: int, width: int, shard_bytes: int) -> DataFrame:
@@ -148,8 +148,7 @@ def _distinct_segments(pieces: DataFrame, length: int, width: int) -> DataFrame:
 
     cut = in_batches(segments, "array<struct<bytes: binary, anchor: long, offset: long, times: long>>", "bytes")
     return (
-        pieces.select("node", "start", "copies", cut.alias("cut"))
-        .select("node", "start", "copies", F.inline("cut"))
+        pieces.select("node", "start", "copies", F.inline(cut))
         .groupBy("anchor", "bytes")
         .agg(
             F.sum(F.col("copies") * F.col("times")).alias("copies"),

@@ -22,7 +22,11 @@ def in_slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch]) -> It
 
 
 def in_batches(function: Callable[..., Any], result_type: str, *arguments: Column | str) -> Column:
-    """A column of a function's results. The function returns a struct as a tuple."""
+    """A column of a function's results. The function returns a struct as a tuple.
+
+    Explode the column itself and not a name for it. From the latter Spark infers a filter, and runs the
+    function once more for that.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
