@@ -155,7 +155,7 @@ def find_contamination(
     key = F.struct(named(id).alias("id"), F.xxhash64(text_bytes(text)).alias("content"))
     places = "array<struct<fingerprint: long, places: array<int>>>"
     sifted = in_batches(lambda data: sieve().fingerprints(data), places, text_bytes(text))
-    trained = store(documents.select(key.alias("key"), sifted.alias("sifted")).select("key", F.inline("sifted")))
+    trained = store(documents.select(key.alias("key"), F.inline(sifted)))
 
     hit = F.struct("places", "passage", "offset", "window", "items")
     hits = join_lookup(trained, tested, ["fingerprint"], "inner").select("key", hit.alias("hit")).distinct()
