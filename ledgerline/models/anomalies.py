@@ -2,7 +2,8 @@
 
 Habits are sums and counts per account, merchant and line of business, so they are learned with
 aggregates and joined back. Each payment is judged against the habits without its own part in
-them, so that it cannot hide by stretching its own yardstick.
+them, so that it cannot hide by stretching its own yardstick. An account with few payments borrows the
+habits of all accounts for those that it lacks, so every payment is judged.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,15 @@ _HOURS = 24
 _LEAST_LOG_SPREAD = 0.25
 # At a merchant, the account's overall habit weighs as much as this many payments made there.
 _OVERALL_WEIGHT = 2
+# For an account's first payment, the sizes of all accounts weigh as much as this many of its own.
+_EVERYONE_WEIGHT = 2
 # This many payments within this logarithmic spread are a standing order, whose hour nobody chooses.
 _STANDING_PAYMENTS, _STANDING_LOG_SPREAD = 3, 0.1
 
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """When a payment counts as unusual. Accounts with fewer than ``least_payments`` have no habits.
+    """When a payment counts as unusual. With ``least_payments`` an account has habits wholly its own.
 
     A size is unusual from ``deviations`` above what the account pays that merchant, on a
     logarithmic scale. The less it has paid there, the more its other payments set the standard.
@@ -52,16 +55,21 @@ def unusual_payments(staged: DataFrame, sensitivity: Sensitivity = Sensitivity()
 
     ``pending`` is false for those that a rule would let pass.
     """
-    usual_log_size, spread = _usual_size()
-    around = sum(F.col("hours")[F.pmod(F.col("hour") + shift, F.lit(_HOURS))] for shift in (-1, 0, 1))
+    payments = materialize(_payments(staged))
+    borrowed = F.greatest(sensitivity.least_payments - F.col("overall.payments"), F.lit(0))
+    judged = _with_habits(payments).withColumn("borrowed", borrowed)
+
+    def around(hours: str) -> Column:
+        return sum(F.col(hours)[F.pmod(F.col("hour") + shift, F.lit(_HOURS))] for shift in (-1, 0, 1))
+
+    usual_log_size, spread = _usual_size(_EVERYONE_WEIGHT * borrowed / max(sensitivity.least_payments, 1))
     evidence = {
         "usual_amount": F.round(-F.exp(usual_log_size), 2),
         "size_deviations": F.round((F.col("log_size") - usual_log_size) / spread, 3),
-        "hour_share": F.round(around / F.col("overall.payments"), 4),
+        "hour_share": F.round(_share(around("hours"), around("everyone.hours")), 4),
         "merchant_payments": F.col("at_merchant.payments"),
     }
-    payments = materialize(_payments(staged))
-    judged = _with_habits(payments, max(sensitivity.least_payments, 2)).withColumns(evidence)
+    judged = judged.withColumns(evidence)
     shown = ["account_id", "trn_id", "ts", "bank_description", "category", "amount", "pending"]
     explained = judged.select(*shown, _reasons(sensitivity).alias("reasons"), *evidence)
     return explained.where(F.col("reasons") != "")
@@ -82,8 +90,8 @@ def _payments(staged: DataFrame) -> DataFrame:
     )
 
 
-def _with_habits(payments: DataFrame, least_payments: int) -> DataFrame:
-    """The payments of accounts with habits, each with those of its account and at its merchant."""
+def _with_habits(payments: DataFrame) -> DataFrame:
+    """Each payment with the habits at its merchant, of its account and of ``everyone``."""
     sizes = F.struct(
         F.count("*").alias("payments"),
         F.sum("log_size").alias("log_sum"),
@@ -96,25 +104,43 @@ def _with_habits(payments: DataFrame, least_payments: int) -> DataFrame:
     def one_offs(habits: DataFrame, payments_there: str, name: str) -> DataFrame:
         return habits.groupBy("account_id").agg(F.count_if(F.col(payments_there) == 1).alias(name))
 
-    accounts = (
+    accounts = materialize(
         payments.groupBy("account_id")
         .agg(sizes.alias("overall"), hours.alias("hours"))
-        .where(F.col("overall.payments") >= least_payments)
         .join(one_offs(merchants, "at_merchant.payments", "one_off_merchants"), "account_id")
         .join(one_offs(lines, "line_payments", "one_off_lines"), "account_id")
     )
     # An account has at most one line per group of the code dictionary, so this join has no hot key.
     by_line = materialize(lines.join(accounts, "account_id"))
     at_merchants = join_salted(payments, merchants, ["account_id", "merchant"], "inner")
-    return join_lookup(at_merchants, by_line, ["account_id", "line"], "inner", like=payments)
+    totals = accounts.agg(
+        *(F.sum(f"overall.{name}").alias(name) for name in ("payments", "log_sum", "log_squares")),
+        *(F.sum(name).alias(name) for name in ("one_off_merchants", "one_off_lines")),
+        F.array(*(F.sum(F.col("hours")[hour]) for hour in range(_HOURS))).alias("hours"),
+    )
+    everyone = F.struct(*map(F.lit, totals.first())).cast(totals.schema)
+    return join_lookup(at_merchants, by_line, ["account_id", "line"], "inner", like=payments).withColumn(
+        "everyone", everyone
+    )
+
 
+def _share(own: Column, of_everyone: Column) -> Column:
+    """The share of an account's payments with some trait. Its ``borrowed`` ones have it as all do."""
+    borrowed, payments = F.col("borrowed"), F.col("overall.payments")
+    blended = (own - 1 + borrowed * of_everyone / F.col("everyone.payments")) / (payments - 1 + borrowed)
+    return F.when(borrowed > 0, blended).otherwise(own / payments)
 
-def _usual_size() -> tuple[Column, Column]:
+
+def _usual_size(everyone_weight: Column) -> tuple[Column, Column]:
     """The mean and the spread of the logarithmic sizes that a payment is compared with."""
     size = F.col("log_size")
 
     def mean_of_others(total: str, own: Column) -> Column:
-        overall = F.try_divide(F.col(f"overall.{total}") - own, F.col("overall.payments") - 1)
+        everyone = F.try_divide(F.col(f"everyone.{total}") - own, F.col("everyone.payments") - 1)
+        overall = F.try_divide(
+            F.col(f"overall.{total}") - own + everyone_weight * everyone,
+            F.col("overall.payments") - 1 + everyone_weight,
+        )
         weighted = F.col(f"at_merchant.{total}") - own + _OVERALL_WEIGHT * overall
         return weighted / (F.col("at_merchant.payments") - 1 + _OVERALL_WEIGHT)
 
@@ -126,9 +152,12 @@ def _usual_size() -> tuple[Column, Column]:
 def _reasons(sensitivity: Sensitivity) -> Column:
     """What is unusual about a payment, separated by commas; empty if nothing is."""
     deviations, visits = F.col("size_deviations"), F.col("merchant_payments")
-    few = sensitivity.one_off_share * F.col("overall.payments")
-    is_new_line = (F.col("line_payments") == 1) & (F.col("line") != "") & (F.col("one_off_lines") <= few)
-    is_stranger = (visits == 1) & ((F.col("one_off_merchants") <= few) | is_new_line)
+    few_merchants, few_lines = (
+        _share(F.col(name), F.col(f"everyone.{name}")) <= sensitivity.one_off_share
+        for name in ("one_off_merchants", "one_off_lines")
+    )
+    is_new_line = (F.col("line_payments") == 1) & (F.col("line") != "") & few_lines
+    is_stranger = (visits == 1) & (F.col("overall.payments") > 1) & (few_merchants | is_new_line)
     variance = F.col("at_merchant.log_squares") / visits - (F.col("at_merchant.log_sum") / visits) ** 2
     is_standing = (visits >= _STANDING_PAYMENTS) & (variance <= _STANDING_LOG_SPREAD**2)
     return F.concat_ws(

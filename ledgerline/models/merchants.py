@@ -1,9 +1,9 @@
 """Which descriptions mean the same merchant.
 
-Descriptions are first reduced to names, without case, accents, branch numbers, notes and the
-prefixes of payment processors. Names are then merged if one is a typo or a cut-off form of the
-other and the way they are used agrees. Candidates meet by hashed keys; names are never compared
-pair by pair.
+Descriptions are first reduced to names, without case, accents, branch numbers and the prefixes of
+payment processors. Names are then merged if one is the other with a typo, cut off or followed by a
+note, and both their merchant code and the way they are used agree. Candidates meet by hashed keys;
+names are never compared pair by pair.
 """
 
 import unicodedata
@@ -54,7 +54,10 @@ def description_usage(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def with_names(usage: DataFrame) -> DataFrame:
-    """Add each description's ``name``, leaving out descriptions that have no letters."""
+    """Add each description's ``name``, and its ``head``: the name without what may be a note.
+
+    A description without letters is its own name.
+    """
     prefix = F.nullif(F.lower(F.regexp_extract("description", _STARRED_WORD, 1)), F.lit(""))
     split = usage.withColumns({"prefix": prefix, "rest": F.regexp_replace("description", _STARRED_WORD, "")})
     processors = (
@@ -65,19 +68,19 @@ def with_names(usage: DataFrame) -> DataFrame:
     )
     text = F.when(F.col("merchants").isNull(), F.col("description")).otherwise(F.col("rest"))
     unaccented = F.translate(
-        F.regexp_replace(F.lower(text), rf"\p{{M}}|{_NOTE}", ""),
-        "".join(_BASE_LETTERS),
-        "".join(_BASE_LETTERS.values()),
+        F.regexp_replace(F.lower(text), r"\p{M}", ""), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
     )
-    named = join_lookup(split, processors, ["prefix"]).withColumn("name", once(merchant_name(unaccented)))
-    return named.select(*usage.columns, "name").where(F.col("name").isNotNull())
+    plain = join_lookup(split, processors, ["prefix"]).withColumn("plain", once(unaccented))
+    name = F.coalesce(merchant_name("plain"), F.trim("plain")).alias("name")
+    return plain.select(*usage.columns, name, merchant_name(F.regexp_replace("plain", _NOTE, "")).alias("head"))
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """Each name's ``entry`` with the most used ``match`` of each typo pattern and completion."""
+    """Each name's ``entry`` with the most used ``match`` of each typo pattern, completion and head."""
+    names = names.where(F.col("name").rlike(r"\p{L}"))
     entry = F.struct("transactions", "node").alias("entry")
     typos = (
-        typo_patterns(names)
+        typo_patterns(names.drop("head"))
         .groupBy("pattern", "mcc")
         .agg(F.collect_list(entry).alias("entries"))
         .where(F.size("entries") > 1)
@@ -95,14 +98,17 @@ def _candidates(names: DataFrame) -> DataFrame:
         .join(completions, ["cut", "stem"])
         .select("entry", "match")
     )
-    return typos.union(cut_off).where(F.col("entry") != F.col("match")).distinct()
+    annotated = names.where(F.col("head") != F.col("name")).select(entry, "head", "mcc")
+    heads = names.select(entry, "name", "mcc").toDF("match", "head", "mcc")
+    noted = join_salted(annotated, heads, ["head", "mcc"], "inner").select("entry", "match")
+    return typos.union(cut_off).union(noted).where(F.col("entry") != F.col("match")).distinct()
 
 
 def variant_links(names: DataFrame, customers: DataFrame) -> DataFrame:
     """Links between similar names of one merchant code that also pass a test of usage.
 
     Different merchants can be one letter apart too, but they rarely share a customer, and neither
-    is a rare stray of the other. Only the shorter of two names can be a cut-off stray.
+    is a rare stray of the other. A cut-off stray is the shorter name, and one with a note the longer.
     """
     is_stray = F.col("match.transactions") >= VARIANT_RARITY * F.col("entry.transactions")
     candidates = materialize(
@@ -125,13 +131,13 @@ def resolve(raw: DataFrame, staged: DataFrame) -> DataFrame:
     usage = materialize(usage.withColumn("node", F.md5("name")))
     names = materialize(
         usage.groupBy("node", "name", "mcc")
-        .agg(F.sum("transactions").alias("transactions"))
+        .agg(F.sum("transactions").alias("transactions"), F.min("head").alias("head"))
         .groupBy("node", "name")
-        .agg(_most_used("mcc").alias("mcc"), F.sum("transactions").alias("transactions"))
+        .agg(_most_used("mcc").alias("mcc"), F.sum("transactions").alias("transactions"), F.min("head").alias("head"))
     )
     links = variant_links(names, usage.select("node", "account_id").distinct())
     resolved = join_salted(usage, connected_components(links), ["node"])
-    return resolved.withColumn("component", F.coalesce("component", "node")).drop("node")
+    return resolved.withColumn("component", F.coalesce("component", "node")).drop("node", "head")
 
 
 def resolve_merchants(namespace: Namespace, tables: Tables = Tables()) -> Report:

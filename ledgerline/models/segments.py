@@ -1,27 +1,23 @@
 """Segments of accounts that divide their spending among categories in a similar way."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import or_zero
 from ledgerline.functions.money import ratio
 from ledgerline.operators.skew import join_lookup, join_salted
 from ledgerline.operators.spending import is_payment
+from ledgerline.operators.timeline import Timeline, row_position
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import materialize
+from ledgerline.schemas import schema
 from ledgerline.sources.catalog import Namespace
 
 SEGMENTS = 5
 
-# Categories are free text, so their number has no bound. For clustering, the largest get a
-# dimension each and any others share hashed ones. Means and distances are exact over all.
-_OWN_DIMENSIONS = 1024
-_SHARED_DIMENSIONS = 256
-
 
 def spending_profiles(staged: DataFrame) -> DataFrame:
     """Each category's ``spent`` and ``share`` in each account's payments."""
@@ -40,23 +36,23 @@ def spending_profiles(staged: DataFrame) -> DataFrame:
 
 
 def cluster(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each account's ``segment``, by k-means over its shares."""
-    weights = profiles.groupBy("category").agg(F.sum("spent").alias("spent"))
-    largest = weights.orderBy(F.desc("spent"), "category").take(_OWN_DIMENSIONS)
-    if not largest:
+    """Each account's ``segment``, by k-means over sparse vectors with a dimension for every category."""
+    categories = materialize(profiles.select("category").distinct())
+    if not (width := categories.count()):
         return profiles.select("account_id", F.lit(0).alias("segment"))
 
-    width = len(largest) + (_SHARED_DIMENSIONS if len(largest) == _OWN_DIMENSIONS else 0)
-    own = F.array_position(F.lit([row.category for row in largest]), F.col("category"))
-    shared = len(largest) + 1 + F.pmod(F.xxhash64("category"), F.lit(_SHARED_DIMENSIONS))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: or_zero(F.col("shares")[n]))
-    vectors = materialize(
-        profiles.groupBy("account_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-        .select("account_id", array_to_vector(dense).alias("features"))
+    dimensions = materialize(Timeline(categories, [], ["category"]).scan(categories, number=row_position()))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
+    # SQL can make a sparse vector only by parsing the fields in which Spark stores one.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    features = F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema(vector=VectorUDT()))["vector"]
+    placed = join_lookup(profiles, dimensions, ["category"], "inner")
+    vectors = materialize(placed.groupBy("account_id").agg(features.alias("features")))
     model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("account_id", "segment")
 

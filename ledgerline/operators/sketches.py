@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import or_zero
+from ledgerline.functions.money import major_units
 from ledgerline.functions.times import epoch_seconds, month_label, utc_clock
 from ledgerline.operators.review import is_pending
 from ledgerline.operators.spending import is_payment
@@ -13,6 +14,10 @@ from ledgerline.operators.versions import TRANSACTION
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by well under one part in a thousand.
+_KLL_SIZE = 4000
+# Sizes in hundredths reach up to 10**19. Less this, they all fit into the sketch's 64 bits.
+_SIZE_SHIFT = 5 * 10**18
 # A frequent item's count is off by at most 3.5 parts in this many of all rows.
 _ITEMS_TRACKED = 12_000
 _MERGE_FAN_IN = 256
@@ -50,13 +55,16 @@ def _quantiles(value: Column, *percents: int) -> list[Column]:
 
 
 def spend_quantiles(staged: DataFrame) -> DataFrame:
-    """Typical and large payment sizes in each category."""
+    """Typical and large payment sizes in each category. The sketch holds integers, so each size occurs."""
     payments = staged.where(is_payment()).select("account_id", "trn_id", "category", "amount")
-    return (
-        payments.distinct()
-        .groupBy("category")
-        .agg(F.count("*").alias("payments"), *_quantiles(-F.col("amount"), 50, 90, 99))
-    )
+    sketch = F.kll_sketch_agg_bigint((-100 * F.col("amount") - _SIZE_SHIFT).cast("long"), _KLL_SIZE)
+    sketched = payments.distinct().groupBy("category").agg(F.count("*").alias("payments"), sketch.alias("sizes"))
+
+    def size_at(percent: int) -> Column:
+        shifted = F.kll_sketch_get_quantile_bigint("sizes", F.lit(percent / 100))
+        return major_units(shifted.cast("decimal(20,0)") + _SIZE_SHIFT).alias(f"p{percent}")
+
+    return sketched.select("category", "payments", *map(size_at, (50, 90, 99)))
 
 
 def ingest_lag(raw: DataFrame) -> DataFrame:

@@ -71,6 +71,14 @@ def test_spend_quantiles(spark, folder):
         _assert_quantiles(row, sizes[row["category"]], (50, 90, 99))
 
 
+def test_spend_quantiles_of_extreme_amounts_are_sizes_that_occur(spark, tmp_path):
+    sizes = [Decimal(size) for size in ("0.01", "12345678901234567.89", "99999999999999999.99")]
+    rows = [staged_row("t", category=str(size), amount=-size) for size in sizes]
+    found = estimates.approx_spend_quantiles(spark, write_export(tmp_path, stg_transactions=rows))
+    assert values(found, "p50", "p90", "p99") == [(size,) * 3 for size in sizes]
+    assert found.dtypes[-1] == ("p99", "decimal(19,2)")
+
+
 def test_ingest_lag(spark, folder):
     newest_first = sorted(exported(folder, "raw_transactions"), key=lambda row: row["loaded_at"], reverse=True)
     lags = defaultdict(list)
@@ -166,6 +174,13 @@ def test_segments_are_compact_and_their_distances_exact(spark, folder):
     assert misplaced <= 0.05 * len(found)
 
 
+def test_segments_tell_apart_the_smallest_of_many_categories(spark, tmp_path):
+    rows = [staged_row(f"t{n}", category=f"large {n}", amount=Decimal(-9000)) for n in range(1100)]
+    rows += [staged_row("t", account_id=f"{n % 4} {n}", category=f"small {n % 4}") for n in range(120)]
+    found = estimates.segment_accounts(spark, write_export(tmp_path, stg_transactions=rows))
+    assert len(set(values(found, "segment"))) == 5 and max(values(found, "distance")) < 1e-6
+
+
 def test_forecast_rows(spark, folder):
     months = defaultdict(Counter)
     for account, _, amount, ts in _payments(folder, "ts"):
@@ -202,11 +217,18 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path):
     rows = [payment(f"t{n}", n, 20 + n % 10, 10 + n % 5, f"Bakery {n}") for n in range(100)]
     rows += [payment("huge", 1, 5000)] * 2 + [payment("night", 2, 25, hour=3)]
     rows += [payment("stranger", 3, 60, merchant="Casino"), payment("income", 4, -9000)]
-    rows += [payment("no habits yet", 5, 9000, hour=3, merchant=None, account_id="new")]
     found = estimates.unusual_transactions(spark, write_export(tmp_path, stg_transactions=rows))
     assert values(found, "trn_id", "reasons") == [("huge", "size"), ("night", "hour"), ("stranger", "merchant")]
 
 
+def test_thin_histories_borrow_the_habits_of_all_accounts(spark, tmp_path):
+    rows = [payment(f"t{n}", n, 10 + n % 50, 10 + n % 5) for n in range(300)]
+    rows += [payment(f"f{n}", n, amount, account_id="five") for n, amount in enumerate((20, 25, 30, 35, 5000))]
+    rows += [payment("first", 5, 9000, hour=3, account_id="new"), payment("modest", 5, 30, account_id="newer")]
+    found = estimates.unusual_transactions(spark, write_export(tmp_path, stg_transactions=rows))
+    assert values(found, "trn_id", "reasons") == [("f4", "size"), ("first", "size,hour")]
+
+
 def test_rent_at_night_and_trying_new_shops_are_habits_too(spark, tmp_path):
     shops = {"mcc_group_description": "Retail"}
     rows = [payment(f"t{n}", n, 20 + n % 10, merchant=f"Shop {'x' * n}", **shops) for n in range(300)]
@@ -231,7 +253,9 @@ def test_planted_merchants_are_resolved(namespace):
     apart = [("Zorka Bakery", "a", 9), ("Transfer Anna", "a", 5), ("Transfer Inna", "b", 5), ("Park", "a", 4)]
     # A longer name is no cut-off form, however rare it is.
     apart.append(("Zorya Bakery Annex", "d", 1))
-    uses += [*apart, ("Corner Florist", "c", 6), ("Corner Flrist", "c", 6), ("123", "a", 7), (None, "a", 7)]
+    # What follows a semicolon can be the merchant, and a number can be a name.
+    apart += [("Payment; Zorya Bakery", "a", 1), ("Payment; Mevo Taxi", "b", 2), ("1984", "a", 7), ("", "a", 7)]
+    uses += [*apart, ("Corner Florist", "c", 6), ("Corner Flrist", "c", 6), (None, "a", 7)]
     raw = [raw_row(f"t{n}", n, description=d, account_id=a, originalmcc=c) for n, (d, a, c) in enumerate(uses)]
     fill(namespace, raw_transactions=raw)
     merchants.resolve_merchants(namespace)
@@ -248,8 +272,7 @@ def test_planted_merchants_are_resolved(namespace):
     assert values(namespace.read("merchants"), "merchant") == sorted(groups)
 
 
-def test_every_description_with_letters_has_one_merchant(spark, folder):
+def test_every_description_has_one_merchant(spark, folder):
     descriptions = {row["description"] for row in exported(folder, "raw_transactions")}
     descriptions |= {row["bank_description"] for row in exported(folder, "stg_transactions")}
-    expected = sorted(text for text in descriptions - {None} if any(map(str.isalpha, text)))
-    assert values(estimates.resolve_merchants(spark, folder), "description") == expected
+    assert values(estimates.resolve_merchants(spark, folder), "description") == sorted(descriptions - {None})
