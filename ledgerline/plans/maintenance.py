@@ -54,13 +54,22 @@ def sketch_activity(namespace: Namespace, since: int | None = None, tables: Tabl
     return report("sketch_activity", namespace.replace_partitions(tables.activity_sketches, monthly, "period"))
 
 
-def merge_loads(namespace: Namespace, name: str) -> Report:
-    """Rewrite a table as one load in files of a good size, with the same rows and properties.
+def merge_loads(namespace: Namespace, name: str, small_bytes: int = 128 << 20, keep_newest: int = 10) -> Report:
+    """Merge each run of a table's small, settled loads into one, with files of a good size.
 
-    Frequent appends leave many small files. Run this while nothing writes the table, and after any
-    stream that does has stopped cleanly, since the ids of the merged loads are forgotten.
+    Jobs may go on appending meanwhile. No run reaches across a bookmark that a table of the namespace
+    holds, so no reader has to start over. The newest loads stay apart, because a running job may be
+    about to bookmark one, or a stream to replay one.
     """
     if not namespace.takes_loads(name):
         raise SchemaError(f"{name} is not split into loads")
-    rows = namespace.read(name).hint("rebalance")
-    return report("merge_loads", namespace.replace(name, rows, properties=namespace.properties(name)))
+    sizes = list(namespace.load_sizes(name).items())
+    bookmarks = {value for table in namespace.tables() for value in namespace.properties(table).values()}
+    runs = [[]]
+    for load, size in sizes[: max(len(sizes) - keep_newest, 0)]:
+        if size < small_bytes:
+            runs[-1].append(load)
+        if size >= small_bytes or load.bookmark in bookmarks:
+            runs.append([])
+    runs = [run for run in runs if len(run) > 1]
+    return report("merge_loads", *(namespace.merge(name, runs) if runs else []), merged_loads=sum(map(len, runs)))

@@ -6,7 +6,8 @@ Loads are numbered, which lets a job read only those that are new to it. Giving
 the append idempotent, which is how streams survive replayed batches.
 
 The tables are ordinary partitioned tables that any Spark SQL query can read. A table has one
-writer at a time.
+writer at a time, except that loads may be merged while it appends. A column that is named like one
+of the two partition columns is stored with one more underscore at its end, and read back without.
 """
 
 import re
@@ -14,13 +15,15 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache, partial
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.functions.columns import quoted
+from ledgerline.functions.columns import column_or_null, quoted
 from ledgerline.runtime import file_system, qualified, scratch_folder
 from ledgerline.schemas import LONG, TEXT, SchemaError, align_columns, empty_frame, require_columns, schema
 
@@ -28,10 +31,18 @@ from ledgerline.schemas import LONG, TEXT, SchemaError, align_columns, empty_fra
 LOAD_NUMBER, LOAD_ID = "ledger_load_no", "ledger_load_id"
 
 _LOAD_COLUMNS = schema(**{LOAD_NUMBER: LONG, LOAD_ID: TEXT})
+_RESERVED_NAME = re.compile(f"(?:{LOAD_NUMBER}|{LOAD_ID})_*", re.IGNORECASE)
+# A table property, which may lag behind the newest load but is never ahead of it.
+_LAST_LOAD = "ledgerline_last_load"
 _NEXT, _PREVIOUS = "__next", "__previous"
 _WHOLE_TABLE = "*"
 # Replaced folders stay for a while, because a running query may still be reading them.
 _REPLACED_FOLDERS_KEPT = 9
+_MERGE_TRIES = 5
+
+
+class TableChanged(RuntimeError):
+    """Another job wrote a table while it was being rewritten. Nothing was published or lost."""
 
 
 @dataclass(frozen=True)
@@ -57,6 +68,18 @@ class Increment(NamedTuple):
     is_unchanged: bool
 
 
+class StoredLoad(NamedTuple):
+    """A load in the catalog, with the bookmark that stands right after it."""
+
+    number: int
+    id: str
+    bookmark: str
+
+    @property
+    def partition(self) -> dict[str, object]:
+        return {LOAD_NUMBER: self.number, LOAD_ID: self.id}
+
+
 class Namespace:
     """A catalog database. The first write creates it, at ``location`` or in the warehouse."""
 
@@ -90,6 +113,10 @@ class Namespace:
         """The folder in which each write to a table gets a folder of its own."""
         return f"{self.location}/{table}"
 
+    def identifier(self, table: str) -> str:
+        """A table's full name for SQL."""
+        return f"{quoted(self.name)}.{quoted(table)}"
+
     # Reading
 
     def exists(self, table: str) -> bool:
@@ -103,12 +130,11 @@ class Namespace:
     def has_load(self, table: str, load_id: str) -> bool:
         """Whether the table holds the write with this id."""
         identifier = self._published(table)
-        shown = f"SHOW PARTITIONS {identifier} {_partition({LOAD_ID: load_id})}"
-        return identifier is not None and bool(self.spark.sql(shown).collect())
+        return identifier is not None and bool(self._partitions(identifier, {LOAD_ID: load_id}))
 
     def read(self, table: str, columns: StructType | None = None) -> DataFrame:
         """A table's rows. With ``columns``, just those, after checking their names and types."""
-        rows = self._with_loads(table).drop(*_LOAD_COLUMNS.names)
+        rows = _own_columns(self._with_loads(table))
         return rows if columns is None else require_columns(rows, columns, f"{self.name}.{table}")
 
     def read_or_empty(self, table: str, columns: StructType) -> DataFrame:
@@ -119,18 +145,34 @@ class Namespace:
         """The rows that certain appends stored. No other files are read."""
         if not self.exists(table):
             return empty_frame(self.spark, columns)
-        return self._with_loads(table).where(F.col(LOAD_ID).isin(list(load_ids))).select(*columns.names)
+        rows = _own_columns(self._with_loads(table).where(F.col(LOAD_ID).isin(list(load_ids))))
+        return rows.select(*(column_or_null(rows, column.name, column.dataType) for column in columns))
 
     def read_since(self, table: str, bookmark: str | None) -> Increment:
         """The rows appended after an earlier call gave ``bookmark``. No older files are read."""
         rows = self._with_loads(table)
         if LOAD_NUMBER not in rows.columns:
-            return Increment(rows, "", is_whole=True, is_unchanged=False)
-        numbers = self._load_numbers(self._published(table))
-        newest = max(numbers, key=numbers.get)
-        unseen = F.col(LOAD_NUMBER).between(numbers.get(bookmark, 0) + 1, numbers[newest])
-        rows = rows.where(unseen).drop(*_LOAD_COLUMNS.names)
-        return Increment(rows, newest, is_whole=bookmark not in numbers, is_unchanged=bookmark == newest)
+            return Increment(_own_columns(rows), "", is_whole=True, is_unchanged=False)
+        identifier = self._published(table)
+        newest = self._newest_load(identifier)
+        seen = _parse_load(bookmark) if bookmark else None
+        is_known = seen == newest or bool(seen and self._partitions(identifier, seen.partition))
+        unseen = F.col(LOAD_NUMBER).between(seen.number + 1 if is_known else 1, newest.number)
+        rows = _own_columns(rows.where(unseen))
+        return Increment(rows, newest.bookmark, is_whole=not is_known, is_unchanged=seen == newest)
+
+    def load_sizes(self, table: str) -> dict[StoredLoad, int]:
+        """The bytes of each of a table's loads, oldest first."""
+        identifier, sizes = self._published(table), {}
+        for load in sorted(map(_parse_load, self._partitions(identifier))):
+            system, folder = file_system(self.spark, self._folder_of_load(identifier, load))
+            sizes[load] = system.getContentSummary(folder).getLength()
+        return sizes
+
+    def tables(self) -> list[str]:
+        """The names of the namespace's tables and views."""
+        shown = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
+        return [row.tableName for row in shown if not row.isTemporary]
 
     def properties(self, table: str) -> dict[str, str]:
         """The properties that jobs have given a table; none if it is missing."""
@@ -146,13 +188,31 @@ class Namespace:
         """Give an existing table properties, which last until it is replaced."""
         self.spark.sql(f"ALTER TABLE {self._claim(table)} SET {_properties(properties)}")
 
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Give an existing table more columns, in which its rows read null."""
+        self.spark.sql(f"ALTER TABLE {self._claim(table)} ADD COLUMNS ({columns.toNullable().toDDL()})")
+
+    def publish_view(self, view: str, query: str) -> None:
+        """Create or replace a view, which finds its tables anew each time that it is read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
+
+    def start_bucketed(self, table: str, column: str, buckets: int) -> None:
+        """Start afresh an empty table of one text column, which Spark buckets and sorts on insertion."""
+        folder = self._new_folder(table)
+        self._unregister(table)
+        self.spark.sql(
+            f"CREATE TABLE {self.identifier(table)} ({quoted(column)} STRING) USING parquet"
+            f" CLUSTERED BY ({quoted(column)}) SORTED BY ({quoted(column)}) INTO {buckets} BUCKETS"
+            f" LOCATION {_literal(folder)}"
+        )
+
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data as a table that can be read and replaced, but takes no loads."""
         self.create()
         place = _literal(qualified(self.spark, path))
-        self.spark.sql(f"CREATE TABLE {self._id(table)} USING parquet LOCATION {place}")
+        self.spark.sql(f"CREATE TABLE {self.identifier(table)} USING parquet LOCATION {place}")
         if _is_partitioned(self.spark, path):
-            self.spark.sql(f"ALTER TABLE {self._id(table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} RECOVER PARTITIONS")
 
     def clone(self, table: str, path: str) -> None:
         """Start a table that takes loads from existing Parquet data, which is only ever read.
@@ -162,7 +222,8 @@ class Namespace:
         """
         rows = self.spark.read.parquet(path)
         system, place = file_system(self.spark, path)
-        if system.getFileStatus(place).isDirectory() and not _is_partitioned(self.spark, path):
+        is_plain_folder = system.getFileStatus(place).isDirectory() and not _is_partitioned(self.spark, path)
+        if is_plain_folder and _escaped(rows) is rows:
             self._publish(table, rows.schema, qualified(self.spark, path), load_id=uuid.uuid4().hex)
         else:
             self.replace(table, rows)
@@ -189,14 +250,15 @@ class Namespace:
         if load_id and self.has_load(table, load_id):
             return Load(table, load_id, 0)
 
-        rows, added = align_columns(rows, stored.drop(*_LOAD_COLUMNS.names).schema, identifier)
+        rows, added = align_columns(_escaped(rows), stored.drop(*_LOAD_COLUMNS.names).schema, identifier)
         folder = self._new_folder(table)
         load = _write(table, rows, folder, load_id, observe)
         if load.rows and added:
-            self.spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({added.toNullable().toDDL()})")
+            self.add_columns(table, added)
         if load.rows or load_id:
-            number = max(self._load_numbers(identifier).values()) + 1
-            self._add_partition(identifier, {LOAD_NUMBER: number, LOAD_ID: load.id}, folder)
+            number = self._newest_load(identifier).number + 1
+            self._add_partitions(identifier, [({LOAD_NUMBER: number, LOAD_ID: load.id}, folder)])
+            self.set_properties(table, {_LAST_LOAD: number})
         else:
             self._discard(folder)
         return load
@@ -209,10 +271,18 @@ class Namespace:
         properties: Mapping[str, object] | None = None,
         load_id: str | None = None,
         observe: Mapping[str, Column] | None = None,
+        read_through: str | None = None,
     ) -> Load:
-        """Replace a table's rows, schema and properties together. ``rows`` may read the table."""
-        folder = self._new_folder(table)
+        """Replace a table's rows, schema and properties together. ``rows`` may read the table.
+
+        If they do, give the bookmark of that reading as ``read_through``. Should the table have gained
+        a load by the time that the rows are written, it stays as it is and ``TableChanged`` is raised.
+        """
+        folder, rows = self._new_folder(table), _escaped(rows)
         load = _write(table, rows, folder, load_id, observe, partition_by)
+        if read_through and not self.read_since(table, read_through).is_unchanged:
+            self._discard(folder)
+            raise TableChanged(f"{self.identifier(table)} was written meanwhile; run the job again")
         self._publish(table, rows.schema, folder, load.id, partition_by, properties)
         self._retire_snapshots(table, folder, {_WHOLE_TABLE})
         return load
@@ -227,16 +297,43 @@ class Namespace:
         periods, known = set(load.observed["periods"]), self._partitions(identifier)
         if not all(re.fullmatch("[0-9+-]+", period) for period in periods):
             raise SchemaError(f"{identifier}: {column} must hold calendar periods, such as 2025-04")
-        for period in sorted(periods):
-            name = f"{column}={period}"
-            if name in known:
-                moved = f"{_partition({column: period})} SET LOCATION {_literal(f'{folder}/{name}')}"
-                self.spark.sql(f"ALTER TABLE {identifier} {moved}")
-            else:
-                self._add_partition(identifier, {column: period}, f"{folder}/{name}")
+        folders = {period: f"{folder}/{column}={period}" for period in sorted(periods)}
+        for period in [period for period in folders if f"{column}={period}" in known]:
+            moved = f"{_partition({column: period})} SET LOCATION {_literal(folders.pop(period))}"
+            self.spark.sql(f"ALTER TABLE {identifier} {moved}")
+        self._add_partitions(identifier, [({column: period}, place) for period, place in folders.items()])
         self._retire_snapshots(table, folder, periods)
         return load
 
+    def merge(self, table: str, runs: Sequence[Sequence[StoredLoad]]) -> list[Load]:
+        """Rewrite each run of consecutive loads as one, under the number and id of its last.
+
+        All other loads stay where they are, also those that are appended meanwhile.
+        """
+        identifier, rewritten, written = self._claim(table), {}, []
+        for first, *_, last in runs:
+            rows = self.spark.table(identifier).where(F.col(LOAD_NUMBER).between(first.number, last.number))
+            rewritten[last] = self._new_folder(table)
+            rows = rows.drop(*_LOAD_COLUMNS.names).hint("rebalance")
+            written.append(_write(table, rows, rewritten[last], last.id, None))
+        absorbed = {load for run in runs for load in run[:-1]}
+
+        folder_of = cache(partial(self._folder_of_load, identifier))
+        for _ in range(_MERGE_TRIES):
+            loads, columns, properties = seen = self._state(table)
+            if not loads >= absorbed | rewritten.keys():
+                break
+            self._draft(table, columns, self._new_folder(table), None, properties | {_LAST_LOAD: max(loads).number})
+            kept = [(load.partition, rewritten.get(load) or folder_of(load)) for load in loads - absorbed]
+            self._add_partitions(self.identifier(table + _NEXT), kept)
+            # Once the table is out of the way, nothing can be appended to it unnoticed.
+            self._set_aside(table)
+            if self._state(table + _PREVIOUS) == seen:
+                self._promote_draft(table)
+                return written
+            self._claim(table)
+        raise TableChanged(f"{identifier} was replaced or kept changing while its loads were merged")
+
     # The catalog statements behind these
 
     def _publish(
@@ -249,7 +346,24 @@ class Namespace:
         properties: Mapping[str, object] | None = None,
     ) -> None:
         """Register a folder as a draft table, and then give the draft the table's name."""
-        draft = self._id(table + _NEXT)
+        draft = self._draft(table, columns, folder, partition_by, properties)
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
+        else:
+            self._add_partitions(draft, [({LOAD_NUMBER: 1, LOAD_ID: load_id}, folder)])
+        if self.exists(table):
+            self._set_aside(table)
+        self._promote_draft(table)
+
+    def _draft(
+        self,
+        table: str,
+        columns: StructType,
+        folder: str,
+        partition_by: str | None,
+        properties: Mapping[str, object] | None,
+    ) -> str:
+        draft = self.identifier(table + _NEXT)
         split_by = [partition_by] if partition_by else _LOAD_COLUMNS.names
         declared = StructType([*columns, *([] if partition_by else _LOAD_COLUMNS)]).toNullable()
         self.create()
@@ -259,53 +373,67 @@ class Namespace:
             f" PARTITIONED BY ({', '.join(map(quoted, split_by))})"
             f" LOCATION {_literal(folder)} {_properties(properties)}"
         )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
-        else:
-            self._add_partition(draft, {LOAD_NUMBER: 1, LOAD_ID: load_id}, folder)
+        return draft
 
-        if self.exists(table):
-            self._require_external(self._claim(table))
-            # Between the renames, and after a stop there, readers fall back on the previous table.
-            self._unregister(table + _PREVIOUS)
-            self._rename(table, table + _PREVIOUS)
-        self._rename(table + _NEXT, table)
+    def _set_aside(self, table: str) -> None:
+        """Until the draft is promoted, and after a stop before that, readers fall back on this table."""
+        self._require_external(self._claim(table))
         self._unregister(table + _PREVIOUS)
+        self._rename(table, table + _PREVIOUS)
 
-    def _id(self, table: str) -> str:
-        return f"{quoted(self.name)}.{quoted(table)}"
+    def _promote_draft(self, table: str) -> None:
+        self._rename(table + _NEXT, table)
+        self._unregister(table + _PREVIOUS)
 
     def _published(self, table: str) -> str | None:
         # The table is looked for again, in case a replacement finished between the first two looks.
-        candidates = (self._id(table), self._id(table + _PREVIOUS), self._id(table))
+        candidates = (self.identifier(table), self.identifier(table + _PREVIOUS), self.identifier(table))
         return next(filter(self.spark.catalog.tableExists, candidates), None)
 
     def _claim(self, table: str) -> str:
         """The identifier of an existing table, after undoing a replacement that stopped halfway."""
-        if not self.spark.catalog.tableExists(self._id(table)):
+        if not self.spark.catalog.tableExists(self.identifier(table)):
             self._rename(table + _PREVIOUS, table)
-        return self._id(table)
+        return self.identifier(table)
 
     def _with_loads(self, table: str) -> DataFrame:
-        identifier = self._published(table) or self._id(table)
+        identifier = self._published(table) or self.identifier(table)
         self.spark.catalog.refreshTable(identifier)
         rows = self.spark.table(identifier)
         # A partition filter makes Spark plan with the files' real size instead of "unknown".
         return rows.where(F.col(LOAD_NUMBER) > 0) if LOAD_NUMBER in rows.columns else rows
 
-    def _partitions(self, identifier: str) -> set[str]:
-        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
-
-    def _load_numbers(self, identifier: str) -> dict[str, int]:
-        """The number of each load, by the name of its partition."""
-        names = self._partitions(identifier)
-        return {name: int(name.partition("/")[0].removeprefix(f"{LOAD_NUMBER}=")) for name in names}
+    def _partitions(self, identifier: str, having: Mapping[str, object] | None = None) -> set[str]:
+        shown = f"SHOW PARTITIONS {identifier} {_partition(having) if having else ''}"
+        return {name for (name,) in self.spark.sql(shown).collect()}
+
+    def _newest_load(self, identifier: str) -> StoredLoad:
+        """Look from the recorded last load onwards, so that the loads are never all listed."""
+        recorded = dict(self.spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+        number, newest = int(recorded.get(_LAST_LOAD, 1)), None
+        while names := self._partitions(identifier, {LOAD_NUMBER: number}):
+            number, newest = number + 1, max(names)
+        return _parse_load(newest)
+
+    def _folder_of_load(self, identifier: str, load: StoredLoad) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {identifier} {_partition(load.partition)}").collect()
+        details = described[[row.col_name for row in described].index("# Detailed Partition Information") :]
+        return next(row.data_type for row in details if row.col_name == "Location")
+
+    def _state(self, table: str) -> tuple[set[StoredLoad], StructType, dict[str, str]]:
+        """A table's loads, stored columns and properties."""
+        identifier = self.identifier(table)
+        self.spark.catalog.refreshTable(identifier)
+        columns = self.spark.table(identifier).drop(*_LOAD_COLUMNS.names).schema
+        return set(map(_parse_load, self._partitions(identifier))), columns, self.properties(table)
 
-    def _add_partition(self, identifier: str, values: Mapping[str, object], folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {identifier} ADD {_partition(values)} LOCATION {_literal(folder)}")
+    def _add_partitions(self, identifier: str, folders: Sequence[tuple[Mapping[str, object], str]]) -> None:
+        if folders:
+            added = (f"{_partition(values)} LOCATION {_literal(folder)}" for values, folder in folders)
+            self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(added)}")
 
     def _rename(self, table: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._id(table)} RENAME TO {self._id(new_name)}")
+        self.spark.sql(f"ALTER TABLE {self.identifier(table)} RENAME TO {self.identifier(new_name)}")
 
     def _require_external(self, identifier: str) -> None:
         if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
@@ -313,9 +441,9 @@ class Namespace:
 
     def _unregister(self, table: str) -> None:
         """Take an interim table out of the catalog. Its files stay."""
-        if self.spark.catalog.tableExists(self._id(table)):
-            self._require_external(self._id(table))
-            self.spark.sql(f"DROP TABLE {self._id(table)}")
+        if self.spark.catalog.tableExists(self.identifier(table)):
+            self._require_external(self.identifier(table))
+            self.spark.sql(f"DROP TABLE {self.identifier(table)}")
 
     def _new_folder(self, table: str) -> str:
         return f"{self.folder_of(table)}/{uuid.uuid4().hex}"
@@ -354,6 +482,23 @@ def _write(
     return Load(table, load_id or uuid.uuid4().hex, observed.pop("rows"), observed)
 
 
+def _parse_load(partition: str) -> StoredLoad:
+    number, load_id = (unquote(part.partition("=")[2]) for part in partition.split("/"))
+    return StoredLoad(int(number), load_id, partition)
+
+
+def _escaped(rows: DataFrame) -> DataFrame:
+    names = [name + "_" * bool(_RESERVED_NAME.fullmatch(name)) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def _own_columns(stored: DataFrame) -> DataFrame:
+    """Stored rows without the partition columns, and so free to have columns of those names again."""
+    rows = stored.drop(*_LOAD_COLUMNS.names)
+    names = [name[:-1] if _RESERVED_NAME.fullmatch(name) else name for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 def _is_partitioned(spark: SparkSession, path: str) -> bool:
     system, partition_folders = file_system(spark, f"{path}/*=*")
     return bool(system.globStatus(partition_folders))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import Namespace
 from ledgerline.plans.maintenance import merge_loads
 from ledgerline.schemas import FLAG, LONG, TEXT, SchemaError, schema
+from ledgerline.sources import catalog
 from tests.support import frame, values
 
 NUMBERS = schema(id=LONG)
@@ -137,13 +138,58 @@ def test_a_bookmark_gives_the_later_loads_until_the_table_is_replaced(spark, nam
     assert since(bookmark) == (list(range(1, 12)), False)
     assert since(namespace.read_since("t", bookmark).bookmark) == ([], False)
 
-    namespace.set_properties("t", {"ledgerline.kept": 1})
-    merge_loads(namespace, "t")
+    namespace.replace("t", namespace.read("t"))
     assert since(bookmark) == (list(range(12)), True)
-    assert len(namespace.read("t").inputFiles()) == 1
+
+
+def append_each(namespace, numbers):
+    for number in numbers:
+        namespace.append("t", namespace.spark.range(number, number + 1, numPartitions=1), f"it's/load {number}")
+
+
+def test_merging_keeps_bookmarks_large_loads_and_the_newest(spark, namespace):
+    namespace.append("t", spark.range(-9000, 0, numPartitions=1))
+    (large_file,) = namespace.read("t").inputFiles()
+    append_each(namespace, range(3))
+    bookmark = namespace.read_since("t", None).bookmark
+    namespace.replace("reader", spark.range(1), properties={"ledgerline.through": bookmark})
+    append_each(namespace, range(3, 7))
+    namespace.set_properties("t", {"ledgerline.kept": 1})
+
+    assert merge_loads(namespace, "t", small_bytes=10_000, keep_newest=1).figures == {"merged_loads": 6}
+    assert [load.number for load in namespace.load_sizes("t")] == [1, 4, 7, 8]
+    assert large_file in namespace.read("t").inputFiles() and namespace.has_load("t", "it's/load 6")
+    append_each(namespace, [7])
+    assert values(namespace.read_since("t", bookmark).rows, "id") == [3, 4, 5, 6, 7]
+    assert values(namespace.read("t"), "id") == list(range(-9000, 8))
     assert namespace.properties("t") == {"ledgerline.kept": "1"}
 
 
+@pytest.mark.parametrize(("owner", "step"), [(catalog, "_write"), (Namespace, "_set_aside")])
+def test_a_load_appended_during_a_merge_survives(spark, namespace, monkeypatch, owner, step):
+    append_each(namespace, range(3))
+    original = getattr(owner, step)
+
+    def append_first(*arguments):
+        monkeypatch.undo()
+        Namespace(spark, namespace.name).append("t", spark.range(3, 4).withColumn("note", F.lit("new")))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, step, append_first)
+    merge_loads(namespace, "t", keep_newest=0)
+    assert values(namespace.read("t")) == [(0, None), (1, None), (2, None), (3, "new")]
+    assert len(namespace.load_sizes("t")) == 2
+
+
+def test_neither_appending_nor_reading_on_lists_all_loads(namespace, monkeypatch):
+    append_each(namespace, range(3))
+    bookmark, listed, partitions = namespace.read_since("t", None).bookmark, [], Namespace._partitions
+    monkeypatch.setattr(Namespace, "_partitions", lambda *given: listed.append(partitions(*given)) or listed[-1])
+    append_each(namespace, [3])
+    assert values(namespace.read_since("t", bookmark).rows, "id") == [3]
+    assert max(map(len, listed)) == 1
+
+
 def test_a_period_that_is_replaced_again_and_again_does_not_pile_up(spark, namespace):
     def replace(number, *months):
         rows = [{"n": number, "month": month} for month in months]
