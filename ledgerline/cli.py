@@ -19,11 +19,14 @@ from ledgerline.plans import (
     dimensions,
     exchange,
     fetch,
+    imports,
     ingest,
     ledger,
     maintenance,
+    raw_index,
     review,
     staging,
+    staging_table,
 )
 from ledgerline.plans.tables import Tables
 from ledgerline.runtime import SESSION_SETTINGS
@@ -35,7 +38,8 @@ from ledgerline.sources.http import HttpTransport, TokenFiles
 from ledgerline.streaming import loads as load_streams
 from ledgerline.streaming import review as review_streams
 from ledgerline.streaming import statements as statement_streams
-from ledgerline.streaming.runner import StreamOptions, read_landed
+from ledgerline.streaming.notices import start_open_notices
+from ledgerline.streaming.runner import StreamOptions, follow_table, read_landed
 
 JOBS = (
     ledger.poll_bank,
@@ -54,7 +58,9 @@ JOBS = (
     staging.stage_transactions,
     staging.stage_late_rows,
     staging.restate_pending_rows,
+    staging.repair_staging,
     staging.fold_edits,
+    staging_table.publish_staging_view,
     review.review_cycle,
     review.apply_patches,
     review.apply_bulk_edits,
@@ -63,9 +69,14 @@ JOBS = (
     maintenance.upsert_statement_rows,
     maintenance.sketch_activity,
     maintenance.merge_loads,
+    raw_index.rebuild_raw_index,
     exchange.import_tables,
-    exchange.import_account,
+    imports.import_account,
+    imports.import_databases,
     exchange.export_staging,
+    exchange.create_database_staging,
+    exchange.sync_new_rows,
+    exchange.sync_decisions,
     analyses.publish_analysis,
     category.predict_categories,
     segments.segment_accounts,
@@ -79,6 +90,7 @@ JOBS = (
     load_streams.start_late_row_capture,
     load_streams.start_daily_spend,
     review_streams.start_review_feed,
+    start_open_notices,
     review_streams.start_decision_log,
     review_streams.start_category_ranking,
     review_streams.start_reminders,
@@ -91,10 +103,15 @@ _STREAM_INPUTS = {
     "raw": schemas.RAW,
     "staged": schemas.STAGING,
     "replies": schemas.REPLIES,
+    "patches": schemas.PATCHES,
 }
+# These streams take rows in any order and twice, so without a folder they follow the namespace's tables.
+_FOLLOWERS = (review_streams.start_review_feed, start_open_notices)
 _SCALARS = {int: int, int | None: int, str: str, date: date.fromisoformat}
 _SCALAR_HELP = {
     "as_of": "the epoch second to take as now",
+    "call_seconds": "how long to make calls before leaving the rest to the next run",
+    "run": "this run's number, which is stored with the rows that it writes",
     "most_time_drift": "the most seconds by which the bank ever moves a transaction's time",
     "month": "any day of the month, as yyyy-mm-dd",
     "name": "the table",
@@ -135,7 +152,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         source.add_argument("--file", metavar="KIND=PATH", **pairs)
         source.add_argument("--url", metavar="KIND=URL", **pairs)
     elif parameter.name in _STREAM_INPUTS:
-        command.add_argument(f"--{parameter.name}", required=True, metavar="FOLDER")
+        follows = command.get_default("job") in _FOLLOWERS
+        about = "where the rows land" + ", instead of the namespace's table" * follows
+        command.add_argument(f"--{parameter.name}", required=not follows, metavar="FOLDER", help=about)
     elif parameter.annotation in _SCALARS:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
@@ -164,7 +183,11 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse
         read, places = (read_documents, given.file) if given.file else (download_documents, given.url)
         return read(spark, dict(places))
     if parameter.name in _STREAM_INPUTS:
-        return read_landed(spark, getattr(given, parameter.name), _STREAM_INPUTS[parameter.name])
+        columns = _STREAM_INPUTS[parameter.name]
+        if folder := getattr(given, parameter.name):
+            return read_landed(spark, folder, columns)
+        table = getattr(Tables(**dict(given.table)), "staging" if parameter.name == "staged" else parameter.name)
+        return follow_table(Namespace(spark, given.namespace, given.location), table, columns)
     return getattr(given, parameter.name, parameter.default)
 
 

@@ -69,10 +69,12 @@ def apply_bulk_edits(staged: DataFrame, edits: DataFrame) -> DataFrame:
         return F.when(F.col("pieces") == 1, shared).otherwise(F.xxhash64("account_id", piece))
 
     pieces = accounts.select("account_id", "pieces")
-    placed = join_lookup(staged, pieces, _ACCOUNT)
+    # Extra columns may be called anything, but a cogroup cannot take a name with a dot.
+    plain = [name if name in (*STAGING.names, "edits_applied") else f"c{n}" for n, name in enumerate(staged.columns)]
+    placed = join_lookup(staged.toDF(*plain), pieces, _ACCOUNT)
     # A bucket is held in memory, so rows are dealt out by their position, which separates even exact
     # copies. Sorting first makes a retried task deal the same way.
-    rows = placed.where(F.col("pieces").isNotNull()).sortWithinPartitions("trn_id", *staged.columns)
+    rows = placed.where(F.col("pieces").isNotNull()).sortWithinPartitions("trn_id", *plain)
     piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pieces"))
     rows = rows.withColumn("bucket", bucket(piece)).drop("pieces")
 
@@ -88,7 +90,7 @@ def apply_bulk_edits(staged: DataFrame, edits: DataFrame) -> DataFrame:
         rows = buckets.applyInArrow(_edit_bucket, rows.schema.toNullable())
 
     untouched = placed.where(F.col("pieces").isNull())
-    return untouched.select(*staged.columns).unionByName(rows.drop("bucket"))
+    return untouched.select(*plain).unionByName(rows.drop("bucket")).toDF(*staged.columns)
 
 
 def _passes(edits: DataFrame, most_edits: int, limit: int) -> list[DataFrame]:

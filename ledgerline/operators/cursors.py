@@ -7,7 +7,7 @@ loaded and starts at ``first_start``, normally the first second of the current m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.times import DAY, or_now
+from ledgerline.functions.times import DAY, month_start, or_now
 from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.statements import is_complete
 
@@ -50,7 +50,7 @@ def next_cursors(objects: DataFrame, cursors: DataFrame, first_start: int) -> Da
 
     The next start is the newest transaction's time plus 1. It never goes back.
     """
-    after_newest = F.max(F.when(is_complete(), F.col("time"))) + 1
+    after_newest = F.max(F.when(is_complete(), F.try_add("time", F.lit(1))))
     fetched = objects.groupBy("account_id").agg(after_newest.alias("after_newest"))
     start = start_unix(first_start)
     following = F.greatest(start, F.col("after_newest"))
@@ -74,16 +74,22 @@ def audit_cursors(
 
     An ``untracked`` account has stored rows but no cursor, and one ``in_future`` would skip what
     happens until then: neither is being fetched. A cursor ``behind_stored`` rows fetches them
-    again, and a ``stale`` one has not moved for ``stale_seconds``.
+    again, and a ``stale`` one has not moved for ``stale_seconds``. A cursor of 0 starts with the current
+    month, so it ``skips_history`` if the stored rows end before that.
+
+    ``gap_seconds`` lie between the newest stored row and the next fetch; an overlap is negative.
     """
     times = raw.select("account_id", "time").union(staged.select("account_id", "trn_unix"))
     newest = times.groupBy("account_id").agg(F.max("time").alias("newest_stored"))
     cursor, as_of = F.col("last_trn_unix"), or_now(as_of)
+    start = F.when(cursor.isNotNull(), start_unix(month_start(as_of)))
+    gap = start - F.col("newest_stored") - 1
     finding = (
         F.when(cursor.isNull(), "untracked")
-        .when(cursor > as_of + 1, "in_future")
-        .when(cursor <= F.col("newest_stored"), "behind_stored")
-        .when((cursor != 0) & (cursor < as_of - stale_seconds), "stale")
+        .when(start > as_of + 1, "in_future")
+        .when(gap < 0, "behind_stored")
+        .when(cursor == 0, F.when(gap > 0, "skips_history"))
+        .when(start < as_of - stale_seconds, "stale")
     )
-    audited = cursors.join(newest, "account_id", "full").withColumn("finding", finding)
-    return audited.where(F.col("finding").isNotNull())
+    found = {"start_unix": start, "gap_seconds": gap, "finding": finding}
+    return cursors.join(newest, "account_id", "full").withColumns(found).where(F.col("finding").isNotNull())

@@ -4,14 +4,15 @@ An edit is a row of ``seq``, ``trn_id``, ``edited_at`` and some staging columns.
 null, so null means "leave this column alone".
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.functions.assignments import refusal, typed_values
-from ledgerline.functions.columns import once
+from ledgerline.functions.columns import once, quoted
 from ledgerline.functions.json_text import json_value, text_map
 from ledgerline.operators.skew import join_lookup, join_salted, not_stored
 from ledgerline.operators.timeline import Timeline, row_position
@@ -21,16 +22,27 @@ from ledgerline.schemas import STAGING
 # A button press that chooses a category carries this prefix and then the category's name.
 DECISION_PREFIX = "category:"
 
+_DECIDED = ("category", "comment", "handle_marker")
+
 EDITABLE = StructType([c for c in STAGING if c.name not in ("account_id", "trn_id")])
 
-# Each source numbers its own edits. Those numbers mean nothing between sources, so merged edits
-# go by time, with decisions before patches at equal times.
-SOURCE_ORDER = ("seq",)
+# Decisions and patches in one history: by time, with decisions first at equal times.
 MERGED_ORDER = ("edited_at", "is_patch", "seq")
 
 VALID = "valid"
 
 
+class EditOrder(StrEnum):
+    """Which of a transaction's decisions is its last, and likewise which of its patches.
+
+    Each source numbers its own edits. Those numbers mean nothing between the two, so the last
+    decision and the last patch are always compared by ``MERGED_ORDER``.
+    """
+
+    SEQUENCE = "seq"
+    TIME = "edited_at, seq"
+
+
 def is_decision() -> Column:
     """Whether a reply chooses a category for a transaction."""
     return F.col("trn_id").isNotNull() & F.col("data").startswith(DECISION_PREFIX)
@@ -82,36 +94,53 @@ def merge_edits(decided: DataFrame, patched: DataFrame) -> DataFrame:
     )
 
 
-def apply_edits(staged: DataFrame, edits: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+def summary_sql(columns: Collection[str], order: EditOrder, logged: bool = False) -> list[str]:
+    """The aggregates that reduce a transaction's edits to the last setting, ``_name``, of each column.
+
+    They are SQL, as is ``edited_sql``, so that a catalog view can say the same as ``apply_edits``.
+    """
+
+    def last_setting(name: str) -> str:
+        setting = f"struct({', '.join(MERGED_ORDER)}, {name} AS value{', logged_at' * logged})"
+        decision, patch = (
+            f"max_by({setting}, if({source} AND {name} IS NOT NULL, struct({order}), NULL))"
+            for source in ("NOT is_patch", "is_patch")
+        )
+        return f"greatest({decision}, {patch}) AS _{name}" if name in _DECIDED else f"{patch} AS _{name}"
+
+    overall = [f"max(struct({order})).seq AS last_edit_seq", "max(edited_at) AS _edited_at"]
+    return [*map(last_setting, columns), *overall, *["max(logged_at) AS _logged_at"] * logged]
+
+
+def edited_sql(name: str, folded: bool = False) -> str:
+    """A column's value, given its last setting. ``folded`` rows may contain that setting already."""
+    changed = f"coalesce(_{name}.value, {name})"
+    return f"if(_{name}.logged_at <= edits_folded_at, {name}, {changed})" if folded else changed
+
+
+def apply_edits(staged: DataFrame, edits: DataFrame, order: EditOrder = EditOrder.SEQUENCE) -> DataFrame:
     """Staged rows as they would be after making the edits one by one, plus ``last_edit_seq``.
 
     Edits are first reduced to the last value per transaction and column, so staging is joined
     once however many there are, and is not shuffled while they are few. Unknown ids change nothing.
+    Edits from both sources must come from ``merge_edits``.
 
     If the rows have ``edits_folded_at``, they already contain the edits whose ``logged_at`` is no
     later, and may have been changed since. Those edits are not made again, and the column moves on
     to cover the others.
     """
     columns = [name for name in EDITABLE.names if name in edits.columns and name in staged.columns]
-    tracked = "edits_folded_at" in staged.columns
-    summary = [F.max(F.struct(*order))["seq"].alias("last_edit_seq")]
-    changes = {}
-    for name in columns:
-        setting = F.struct(*order, name, *(["logged_at"] if tracked else []))
-        last = F.max(F.when(F.col(name).isNotNull(), setting))
-        summary.append(last[name].alias(f"_{name}"))
-        changes[name] = F.coalesce(f"_{name}", name)
-        if tracked:
-            summary.append(last["logged_at"].alias(f"_{name}_at"))
-            is_folded = F.col(f"_{name}_at") <= F.col("edits_folded_at")
-            changes[name] = F.when(is_folded, F.col(name)).otherwise(changes[name])
-    if tracked:
-        summary.append(F.max("logged_at").alias("_logged_at"))
+    folded = "edits_folded_at" in staged.columns
+    changes = {name: F.expr(edited_sql(name, folded)) for name in columns}
+    if folded:
         changes["edits_folded_at"] = F.greatest("edits_folded_at", "_logged_at")
+    if "is_patch" not in edits.columns:
+        edits = edits.withColumn("is_patch", F.lit(True))
 
-    latest = materialize(edits.groupBy("trn_id").agg(*summary))
-    edited = join_lookup(staged, latest, ["trn_id"]).withColumns(changes)
-    return edited.select(*staged.columns, "last_edit_seq")
+    latest = edits.groupBy("trn_id").agg(*map(F.expr, summary_sql(columns, order, folded)))
+    settings = {f"_{name}": F.col(f"_{name}").dropFields(*MERGED_ORDER) for name in columns}
+    edited = join_lookup(staged, materialize(latest.withColumns(settings)), ["trn_id"]).withColumns(changes)
+    return edited.select(*map(quoted, staged.columns), "last_edit_seq")
 
 
 def unmatched_edits(edits: DataFrame, staged: DataFrame) -> DataFrame:

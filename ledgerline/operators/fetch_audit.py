@@ -54,11 +54,12 @@ def page_chains(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def coverage_gaps(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def coverage_gaps(responses: DataFrame, page_size: int = PAGE_SIZE, leading: bool = False) -> DataFrame:
     """The runs of seconds between an account's fetches that no page covered.
 
     A page covers its range up to the moment of the call. A full page vouches only for the seconds
-    after its oldest transaction.
+    after its oldest transaction. With ``leading``, what was asked for before an account's first
+    covered second is a gap too.
     """
     after_oldest = F.array_min("objects.time") + 1
     first = (
@@ -72,6 +73,9 @@ def coverage_gaps(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         .select("account_id", "response_id", first, last)
         .where(F.col("from_unix") <= F.col("to_unix"))
     )
+    if leading:
+        before = F.min("from_unix") - 1
+        covered = covered.union(responses.groupBy("account_id").agg(F.min("response_id"), before, before))
     swept = Timeline(responses, ["account_id"], ["from_unix", "response_id"]).scan(
         covered, reach=running_max("to_unix", include_own=False)
     )

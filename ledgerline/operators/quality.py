@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import or_zero, quoted
+from ledgerline.functions.columns import nulls_last, or_zero, quoted
 from ledgerline.functions.money import major_units
 from ledgerline.functions.times import month_label, utc_clock
+from ledgerline.operators.review import is_pending, is_reviewed
 from ledgerline.operators.skew import join_salted
 from ledgerline.operators.staging import staging_marks
 from ledgerline.operators.timeline import Timeline, running_max
-from ledgerline.operators.versions import TRANSACTION, current_transactions, last_by
+from ledgerline.operators.versions import TRANSACTION, current_transactions, first_by, last_by
+from ledgerline.schemas import STAGING
 
 CHANGES = ("inserted", "updated", "unchanged")
 PROBLEMS = ("no_amount", "no_balance", "bad_code", "no_description", "repeated")
 
+# Each money column of staging with the raw column that it comes from.
+_MONEY_SOURCES = {"amount": "amount", "cashback_amount": "cashbackamount", "rest_balance": "balance"}
+
 
 def load_counts(raw: DataFrame) -> DataFrame:
     """What each load of an account wrote, and where it left the account's cursor."""
@@ -157,3 +162,26 @@ def hold_settlements(raw: DataFrame) -> DataFrame:
         .where(F.col("held_at").isNotNull())
         .withColumn("difference", F.col("settled_amount") - F.col("held_amount"))
     )
+
+
+def repair_staged(staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """One whole staged row per transaction, with its latest delivery's money if there is one.
+
+    A reviewed row is preferred, then a pending one, then the smallest values. ``merged_rows`` counts
+    the rows that there were, and ``corrected`` says whether the money changed.
+    """
+    staged, key = staged.drop("merged_rows", "corrected"), ["account_id", "trn_id"]
+    standing = F.when(is_reviewed(), 0).when(is_pending(), 1).otherwise(2)
+    others = F.to_json(F.struct(*(quoted(name) for name in staged.columns if name not in STAGING.names)))
+    preference = F.struct(standing, nulls_last(*(name for name in STAGING.names if name not in key)), others)
+    # The account's mark must not fall, or the merged rows would be staged again.
+    newest = F.max("staged_unix" if "staged_unix" in staged.columns else "trn_unix")
+    kept = first_by(staged, key, preference, merged_rows=F.count("*"), _newest=newest)
+
+    money = F.struct(*(major_units(source).alias(name) for name, source in _MONEY_SOURCES.items()))
+    latest = current_transactions(raw, *_MONEY_SOURCES.values()).select(*TRANSACTION, money).toDF(*key, "_latest")
+    final = F.coalesce("_latest", F.struct(*_MONEY_SOURCES))
+    repaired = {name: final[name] for name in _MONEY_SOURCES}
+    repaired |= {"corrected": final != F.struct(*_MONEY_SOURCES), "staged_unix": F.col("_newest")}
+    joined = kept.join(latest, key, "left").withColumns(repaired)
+    return joined.select(*map(quoted, staged.columns), "merged_rows", "corrected")

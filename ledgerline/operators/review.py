@@ -23,8 +23,12 @@ NO_VALUE = "None"
 
 _DETAILS = ("amount", "bank_description", "mcc_group_description", "mcc_short_description")
 _QUEUE_ORDER = ("trn_unix", "trn_id")
+_SHOWN = (*_QUEUE_ORDER, "dt", *_DETAILS)
 _QUEUE_ITEM = ("account_id", *_QUEUE_ORDER)
 
+# The staging columns that a notice shows.
+NOTICE_COLUMNS = ("ts", *_DETAILS)
+
 
 def is_pending() -> Column:
     """Whether a staged row needs review."""
@@ -57,7 +61,7 @@ def review_items(staged: DataFrame, by: Sequence[str] = ("account_id",)) -> Data
 
 def oldest_pending(staged: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
     """The next item to review in each group, or overall if ``by`` is empty."""
-    return first_by(review_items(staged, by), by, nulls_last(*_QUEUE_ORDER, "dt", *_DETAILS))
+    return first_by(review_items(staged, by), by, nulls_last(*_SHOWN))
 
 
 def flag_next(staged: DataFrame, next_items: DataFrame) -> DataFrame:
@@ -98,3 +102,15 @@ def rank_categories(counts: DataFrame, by: Sequence[str] = ("account_id",)) -> D
 def category_ranking(staged: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
     """The categories on offer in each group, or overall if ``by`` is empty, most used first."""
     return rank_categories(materialize(category_counts(staged, by).drop("pending")), by)
+
+
+def next_items_and_ranking(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account's ``oldest_pending`` and its ``category_ranking``, from one pass over its rows."""
+    oldest = F.min_by(F.struct(*_SHOWN), F.when(is_pending(), nulls_last(*_SHOWN)))
+    categories = materialize(
+        staged.withColumn("dt", F.when(is_pending(), minute_label("ts")))
+        .groupBy("account_id", "category")
+        .agg(F.count("*").alias("uses"), oldest.alias("oldest"))
+    )
+    candidates = categories.where(F.isnotnull("oldest")).select("account_id", "oldest.*")
+    return first_by(candidates, ["account_id"], nulls_last(*_SHOWN)), rank_categories(categories.drop("oldest"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import or_zero
+from ledgerline.functions.columns import or_zero, quoted
 from ledgerline.functions.money import major_units, total
 from ledgerline.functions.text import code_number, code_text
 from ledgerline.operators.dimensions import ENGLISH_KIND, RULES_KIND, dictionary_rows, newest_valid_file, rule_rows
@@ -32,7 +32,7 @@ def restate_pending(staged: DataFrame, rules: DataFrame) -> DataFrame:
     }
     restated = F.struct(*(value.alias(name) for name, value in new.items())) != outcome
     joined = join_lookup(staged, clear, ["mcc"])
-    return joined.withColumns({**new, "restated": restated}).select(*staged.columns, "restated")
+    return joined.withColumns({**new, "restated": restated}).select(*map(quoted, staged.columns), "restated")
 
 
 def _editions(files: DataFrame) -> DataFrame:
@@ -140,10 +140,11 @@ def dictionary_change_impact(
     """The codes that the newest valid file has ``added``, ``dropped`` or ``changed``, and their use.
 
     Only the two descriptions that reach staging are compared, and codes meet raw rows as they do
-    in staging, as unpadded text.
+    in staging, as unpadded text. Without a valid file a refresh changes nothing, so there are no rows.
     """
-    newest = dictionary_rows(newest_valid_file(files, kind))
-    entries = dictionary.withColumn("is_new", F.lit(False)).unionByName(
+    file = materialize(newest_valid_file(files, kind))
+    newest = dictionary_rows(file)
+    entries = dictionary.where(F.lit(not file.isEmpty())).withColumn("is_new", F.lit(False)).unionByName(
         newest.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     was, stays = F.col("was"), F.col("stays")

@@ -1,16 +1,15 @@
 """Columns for the keys that the bank starts sending without notice."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType, VariantType
 
+from ledgerline.functions.columns import quoted
 from ledgerline.operators.statements import statement_entries
-from ledgerline.schemas import FLAG, LONG, STATEMENT_OBJECT, TEXT, SchemaError
+from ledgerline.schemas import FLAG, LONG, STATEMENT_OBJECT, TEXT
 
-# More keys than this mean that the feed is putting data into key names; a person should look.
-MOST_COLUMNS = 1000
 # A value that does not fit the type of an existing column is kept beside it under this suffix.
 MISFIT_SUFFIX = "_as_text"
 
@@ -21,12 +20,12 @@ _KINDS_HELD = {LONG: {"integer"}, DoubleType(): {"integer", "fraction"}, FLAG: {
 
 @dataclass(frozen=True)
 class KeyColumn:
-    """A column, and the JSON keys that fill it in order of preference."""
+    """A column, the JSON keys that fill it in order of preference, and where its misfits go."""
 
     name: str
     datatype: DataType
     keys: tuple[str, ...]
-    has_misfits: bool = False
+    misfits: str | None = None
 
 
 def _kind(written_as: Column) -> Column:
@@ -74,6 +73,7 @@ def discover_columns(entries: DataFrame, stored: StructType) -> list[KeyColumn]:
 
     Keys match columns ignoring case. A new column takes the smallest spelling and the narrowest
     type that holds all its values; a column that ``stored`` already has keeps its name and type.
+    One row per column is gathered, which is no more than the table's schema holds anyway.
     """
     found = (
         _undeclared_values(entries)
@@ -81,21 +81,28 @@ def discover_columns(entries: DataFrame, stored: StructType) -> list[KeyColumn]:
         .groupBy(F.lower("key").alias("folded"))
         .agg(F.collect_set("key"), F.collect_set("kind"))
         .where(~F.col("folded").isin(*_FROM_RESPONSE))
-        .orderBy("folded")
-        .take(MOST_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MOST_COLUMNS:
-        raise SchemaError(f"the statements hold more than {MOST_COLUMNS} undeclared keys")
-
     columns = {
         key.name.lower(): KeyColumn(key.name.lower(), key.dataType, (key.name,))
         for key in STATEMENT_OBJECT
     }
     existing = {c.name.lower(): KeyColumn(c.name, c.dataType, ()) for c in stored} | columns
-    for folded, spellings, kinds in found:
+    misfitting = []
+    for folded, spellings, kinds in sorted(found):
         base = existing.get(folded) or KeyColumn(min(spellings), _narrowest_type(set(kinds)), ())
-        misfits = base.datatype != TEXT and not set(kinds) <= _KINDS_HELD.get(base.datatype, set())
-        columns[folded] = KeyColumn(base.name, base.datatype, (*base.keys, *sorted(spellings)), misfits)
+        columns[folded] = replace(base, keys=(*base.keys, *sorted(spellings)))
+        if base.datatype != TEXT and not set(kinds) <= _KINDS_HELD.get(base.datatype, set()):
+            misfitting.append(folded)
+
+    # The bank may itself send a key that is named like a column of misfits.
+    taken = columns.keys() | {folded for folded, column in existing.items() if column.datatype != TEXT}
+    for folded in misfitting:
+        name = columns[folded].name + MISFIT_SUFFIX
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[folded] = replace(columns[folded], misfits=name)
     return list(columns.values())
 
 
@@ -103,7 +110,7 @@ def spread_objects(entries: DataFrame, columns: list[KeyColumn], *carried: str)
     """Raw rows from entries: the response's account and time, ``carried`` and the given columns."""
     wanted = StructType(
         [
-            StructField(key, VariantType() if column.has_misfits else column.datatype)
+            StructField(key, VariantType() if column.misfits else column.datatype)
             for column in columns
             for key in column.keys
         ]
@@ -113,11 +120,11 @@ def spread_objects(entries: DataFrame, columns: list[KeyColumn], *carried: str)
     value_of = {key: F.col("values")[name] for key, name in zip(wanted.names, numbered.names)}
 
     selected = {}
-    for column in sorted(columns, key=lambda column: column.has_misfits):
+    for column in sorted(columns, key=lambda column: bool(column.misfits)):
         value = F.coalesce(*(value_of[key] for key in column.keys))
-        if column.has_misfits:
+        if column.misfits:
             fits = _kind(F.schema_of_variant(value)).isin(list(_KINDS_HELD.get(column.datatype, ())))
-            selected[column.name + MISFIT_SUFFIX] = F.when(~fits, value.cast(TEXT))
+            selected[column.misfits] = F.when(~fits, value.cast(TEXT))
             value = F.when(fits, value.cast(column.datatype))
         selected[column.name] = value
     typed = entries.withColumn("values", F.col("object").try_cast(wanted).cast(numbered))
@@ -128,14 +135,14 @@ def spread_objects(entries: DataFrame, columns: list[KeyColumn], *carried: str)
 def describe_columns(table: DataFrame, earlier: StructType) -> DataFrame:
     """Each column's type, whether ``earlier`` lacked it, and its filled and null rows."""
     by_position = table.toDF(*(f"c{n}" for n in range(len(table.columns))))
-    described = (
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            F.lit(column.name not in earlier.names).alias("is_new"),
-            F.count(position).alias("filled_rows"),
-            (F.count("*") - F.count(position)).alias("null_rows"),
-        )
-        for column, position in zip(table.schema, by_position.columns)
+    counted = by_position.selectExpr("count(*) AS rows", *(f"count({name})" for name in by_position.columns))
+    filled = F.array(*map(quoted, counted.columns[1:]))
+    types = [column.dataType.simpleString() for column in table.schema]
+    place = F.col("pos")
+    return counted.select("rows", F.posexplode(filled)).select(
+        F.lit(table.columns)[place].alias("column_name"),
+        F.lit(types)[place].alias("data_type"),
+        F.lit([name not in earlier.names for name in table.columns])[place].alias("is_new"),
+        F.col("col").alias("filled_rows"),
+        (F.col("rows") - F.col("col")).alias("null_rows"),
     )
-    return by_position.agg(F.array(*described).alias("columns")).select(F.inline("columns"))

@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.columns import once
 from ledgerline.functions.json_text import json_objects, json_records
 from ledgerline.operators.versions import TRANSACTION, first_by, last_by
+from ledgerline.runtime import materialize
 from ledgerline.schemas import STATEMENT_OBJECT
 
 OK = 200
 THROTTLED = 429
 PAGE_SIZE = 500
 
+_UNUSABLE = "unusable_body"
+
 
 def _page(*keys: str) -> Column:
     fields = StructType([STATEMENT_OBJECT[key] for key in keys])
@@ -30,10 +33,21 @@ def with_objects(responses: DataFrame, *keys: str) -> DataFrame:
 
 def decode_statements(responses: DataFrame) -> DataFrame:
     """One typed row per object of each usable response, repeats kept, with its position from 1."""
+    return _typed_rows(responses, _page(*STATEMENT_OBJECT.names))
+
+
+def decode_and_reject(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse, ``decode_statements`` and the ``rejected_entries`` for bodies that are no page."""
+    unusable = (F.col("status") == OK) & F.col("objects").isNull()
+    parsed = responses.withColumn("objects", once(_page(*STATEMENT_OBJECT.names)))
+    parsed = materialize(parsed.withColumn("body", F.when(unusable, F.col("body"))))
+    whole = {"position": F.lit(0), "reason": F.lit(_UNUSABLE), "content": F.col("body")}
+    return _typed_rows(parsed, F.col("objects")), rejected_entries(parsed.where(unusable).withColumns(whole))
+
+
+def _typed_rows(responses: DataFrame, page: Column) -> DataFrame:
     keys = STATEMENT_OBJECT.names
-    objects = responses.select(
-        "response_id", "account_id", "requested_at", F.posexplode(_page(*keys)).alias("index", "object")
-    )
+    objects = responses.select("response_id", "account_id", "requested_at", F.posexplode(page).alias("index", "object"))
     return objects.select(
         "response_id",
         (F.col("index") + 1).alias("position"),
@@ -81,7 +95,7 @@ def statement_entries(responses: DataFrame) -> DataFrame:
         "id",
         "time",
         "object",
-        F.when(F.col("unusable"), "unusable_body").when(incomplete, "no_id_or_time").alias("reason"),
+        F.when(F.col("unusable"), _UNUSABLE).when(incomplete, "no_id_or_time").alias("reason"),
         F.when(incomplete, F.to_json("object")).otherwise(F.col("body")).alias("content"),
     )
 
@@ -94,12 +108,6 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """Responses with status 200 whose body is no page, in the form of ``rejected_entries``."""
-    unusable = responses.where((F.col("status") == OK) & _page().isNull())
-    return rejected_entries(statement_entries(unusable))
-
-
 def _arrival() -> Column:
     return F.struct("response_id", "position")
 

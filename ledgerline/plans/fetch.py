@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ledgerline.functions.columns import or_zero
 from ledgerline.functions.times import exact_seconds, or_now
@@ -13,14 +14,22 @@ from ledgerline.plans.ingest import first_start, store_responses
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
-from ledgerline.schemas import CURSORS, RESPONSES, empty_frame
-from ledgerline.sources.bank import StatementReader
+from ledgerline.runtime import materialize, together
+from ledgerline.schemas import CURSORS, LONG, RESPONSES, TEXT, empty_frame, schema
+from ledgerline.sources.bank import CALLS, RANGE, Scan, StatementReader
 from ledgerline.sources.catalog import Load, Namespace
 
+# How long a poll makes calls, which leaves the rest of its minute for ingesting and staging.
+CALL_SECONDS = 30
+
 # Properties of the responses table: a load, and the greatest response id up to that load.
 NUMBERED_THROUGH = "ledgerline.numbered_through"
 LAST_RESPONSE_ID = "ledgerline.last_response_id"
 
+_LAST_CALLS = schema(token_id=TEXT, called_at=DoubleType())
+_FETCHED_BY = schema(account_id=TEXT, id=TEXT, response_id=LONG)
+_EARLIEST_SECOND = -(2**63)
+
 
 def track_account(
     namespace: Namespace, account_id: str, owner_id: int, start_unix: int = 0, tables: Tables = Tables()
@@ -35,67 +44,107 @@ def track_account(
 
 
 def fetch_statements(
-    namespace: Namespace, reader: StatementReader, as_of: int | None = None, tables: Tables = Tables()
+    namespace: Namespace,
+    reader: StatementReader,
+    as_of: int | None = None,
+    tables: Tables = Tables(),
+    call_seconds: int | None = None,
 ) -> Report:
     """Ask the bank for every account's statement from its cursor up to ``as_of``, or now.
 
-    The calls are landed in the responses table, from which ``ingest_transactions`` takes them.
+    The calls are landed in the responses table, from which ``ingest_transactions`` takes them. An
+    account's complete windows are landed up to the first that is not. With ``call_seconds`` the calls
+    stop after that long, and the next run goes on where each account got to.
     """
-    as_of = or_now(as_of)
-    ranges = catch_up_ranges(namespace.read(tables.cursors, CURSORS), first_start(as_of), as_of)
-    responses, failures = _fetch(namespace, reader, ranges, tables)
-    return report("fetch_statements", failures, namespace.append(tables.responses, responses))
+    as_of, unfinished = or_now(as_of), namespace.read_or_empty(tables.open_fetches, CALLS)
+    busy = unfinished.select("account_id").distinct()
+    idle = join_lookup(namespace.read(tables.cursors, CURSORS), busy, ["account_id"], "left_anti")
+    ranges = catch_up_ranges(idle, first_start(as_of), as_of)
+    scan, noted = _fetch(namespace, reader, ranges, tables, seconds=call_seconds, unfinished=unfinished)
+    landed = namespace.append(tables.responses, _numbered(namespace, scan.calls, tables).select(*RESPONSES.names))
+    # A stop before this repeats some calls. In the other order it would lose pages.
+    return report("fetch_statements", *noted, landed, namespace.replace(tables.open_fetches, scan.unfinished))
 
 
 def refetch_gaps(namespace: Namespace, reader: StatementReader, tables: Tables = Tables()) -> Report:
     """Fetch the ranges that no earlier call covered, and store their transactions.
 
     These lie behind their cursors, where ordinary ingestion does not look. No cursor moves, and
-    ``stage_late_rows`` brings the rows into staging.
+    ``stage_late_rows`` brings the rows into staging. A gap is filled whole or not at all. The outcome
+    of each is published, and so is the gap of each transaction that was stored.
     """
-    gaps = coverage_gaps(namespace.read(tables.responses, RESPONSES)).select(
-        "account_id", F.col("gap_from").alias("start_unix"), (F.col("gap_to") + 1).alias("end_unix")
-    )
+    gaps = materialize(coverage_gaps(namespace.read(tables.responses, RESPONSES), reader.page_size, leading=True))
     owners = namespace.read_or_empty(tables.cursors, CURSORS).select("account_id", "owner_id")
-    responses, failures = _fetch(namespace, reader, join_lookup(gaps, owners, ["account_id"]), tables)
-    stored = store_responses(namespace, responses, empty_frame(namespace.spark, CURSORS), 0, tables)
+    bounds = {"start_unix": F.col("gap_from"), "end_unix": F.col("gap_to") + 1}
+    ranges = join_lookup(gaps.withColumns(bounds), owners, ["account_id"])
+    scan, noted = _fetch(namespace, reader, ranges, tables, clip=True)
+
+    calls = materialize(_numbered(namespace, scan.whole_ranges, tables))
+    responses = calls.select(*RESPONSES.names)
+    progress = store_responses(namespace, responses, empty_frame(namespace.spark, CURSORS), _EARLIEST_SECOND, tables)
+    stored = report("store_gaps", *progress.loads)
+    new = namespace.read_loads(tables.raw, stored.load_ids(tables.raw), _FETCHED_BY)
+    outcomes = _publish_outcomes(namespace, gaps, calls, scan.failures, new, tables)
     # Landing the calls closes the gaps, so it must come after their transactions are stored.
-    return report("refetch_gaps", failures, *stored.loads, namespace.append(tables.responses, responses))
+    return report("refetch_gaps", *noted, stored, outcomes, namespace.append(tables.responses, responses))
+
+
+def _publish_outcomes(
+    namespace: Namespace, gaps: DataFrame, calls: DataFrame, failures: DataFrame, new: DataFrame, tables: Tables
+) -> Report:
+    gap = ["account_id", "gap_from"]
+    origins = calls.select("response_id", *RANGE).toDF("response_id", *gap)
+    origins = join_lookup(origins, gaps, gap).select("response_id", "gap_from", "gap_to")
+    listed = namespace.replace(tables.refetched, new.join(origins, "response_id").drop("response_id"))
+
+    written = namespace.read(tables.refetched).groupBy(*gap).count()
+    problems = failures.groupBy(*RANGE).agg(F.min_by("problem", "from_unix")).toDF(*gap, "problem")
+    outcome = {"outcome": F.coalesce("problem", F.lit("filled")), "rows_written": or_zero("count")}
+    judged = gaps.join(written, gap, "left").join(problems, gap, "left").withColumns(outcome)
+    counts = {f"{name}_gaps": F.count_if(F.col("outcome") == name) for name in ("filled", "stalled", "failed")}
+    published = namespace.replace(tables.refetched_gaps, judged.drop("count", "problem"), observe=counts)
+    return report("gap_outcomes", listed, published, **published.observed)
 
 
 def _fetch(
-    namespace: Namespace, reader: StatementReader, ranges: DataFrame, tables: Tables
-) -> tuple[DataFrame, Load]:
-    """Make the calls and list the failures. Gives the responses, numbered but not landed yet.
+    namespace: Namespace, reader: StatementReader, ranges: DataFrame, tables: Tables, **options: object
+) -> tuple[Scan, list[Load]]:
+    """Make the calls, and note the failures and when each token was last used.
 
     An owner's accounts share one token, named by the owner's id.
     """
-    last_id, last_call_at = _last_call(namespace, tables)
-    if last_call_at is not None:
-        reader.policy.rest_after(last_call_at)
+    last_calls = namespace.read_or_empty(tables.token_calls, _LAST_CALLS)
     token_id = F.coalesce(F.col("owner_id").cast("string"), "account_id")
-    scan = reader.read(ranges.withColumn("token_id", token_id))
+    scan = reader.read(ranges.withColumn("token_id", token_id), last_calls=last_calls, **options)
+    times = last_calls.union(scan.made.select("token_id", exact_seconds("requested_at").cast("double")))
+    latest = times.groupBy("token_id").agg(F.max("called_at").alias("called_at"))
+    return scan, together(
+        namespace.spark,
+        lambda: namespace.replace(tables.token_calls, latest),
+        lambda: namespace.replace(tables.fetch_failures, scan.failures),
+    )
+
 
+def _numbered(namespace: Namespace, calls: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ids of responses, going on from the greatest so far."""
+    last_id = _last_response_id(namespace, tables)
     in_turn = ["requested_at", "account_id", "from_unix", "page", "attempt"]
-    numbered = Timeline(scan.calls, [], in_turn).scan(scan.calls, number=row_position())
-    responses = numbered.withColumns(
+    numbered = Timeline(calls, [], in_turn).scan(calls, number=row_position())
+    return numbered.withColumns(
         {
             "response_id": F.col("number") + last_id,
-            "request_id": F.xxhash64(F.lit(last_id), "account_id", "from_unix", "page"),
+            "request_id": F.xxhash64("queued_at", "account_id", "from_unix", "page"),
             "run_id": F.lit(last_id + 1).cast("long"),
         }
     )
-    return responses.select(*RESPONSES.names), namespace.replace(tables.fetch_failures, scan.failures)
 
 
-def _last_call(namespace: Namespace, tables: Tables) -> tuple[int, float | None]:
-    """The greatest response id so far, and the time of the last call landed since the run before."""
+def _last_response_id(namespace: Namespace, tables: Tables) -> int:
+    """The greatest response id so far, reading only the responses landed since the run before."""
     if not namespace.exists(tables.responses):
-        return 0, None
+        return 0
     known = namespace.properties(tables.responses)
     new = namespace.read_since(tables.responses, known.get(NUMBERED_THROUGH))
-    called_at = exact_seconds(F.max("requested_at")).cast("double")
-    newest_id, last_call_at = new.rows.agg(or_zero(F.max("response_id")), called_at).first()
-    last_id = max(newest_id, int(known.get(LAST_RESPONSE_ID, 0)))
+    last_id = max(new.rows.agg(or_zero(F.max("response_id"))).first()[0], int(known.get(LAST_RESPONSE_ID, 0)))
     namespace.set_properties(tables.responses, {NUMBERED_THROUGH: new.bookmark, LAST_RESPONSE_ID: last_id})
-    return last_id, last_call_at
+    return last_id

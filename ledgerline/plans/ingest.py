@@ -11,6 +11,7 @@ from ledgerline.operators.cursors import from_cursor, next_cursors
 from ledgerline.operators.schema_drift import discover_columns, spread_objects
 from ledgerline.operators.skew import not_stored
 from ledgerline.operators.versions import TRANSACTION
+from ledgerline.plans.raw_index import not_in_raw
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen, taking_new_rows
@@ -82,12 +83,12 @@ def store_responses(
 ) -> Progress:
     """Quarantine what is unusable and append the first copy of each transaction not yet stored.
 
-    Only transactions from their account's position in ``starts`` onwards are taken. Keys that the
-    raw table lacks become new columns.
+    Only transactions from their account's position in ``starts`` onwards are taken. Their keys that
+    the raw table lacks become new columns, however many there are and whatever they are called.
 
-    By default the ids of the whole raw table are searched for earlier copies. If the bank is known
-    never to move a transaction's time by more than ``most_time_drift`` seconds, giving that lets
-    the search skip all older files.
+    By default the index of all raw ids is searched for earlier copies. If the bank is known never to
+    move a transaction's time by more than ``most_time_drift`` seconds, giving that lets the search
+    do without the index and read only the raw files that are recent enough.
     """
     stored = namespace.read(tables.raw) if namespace.exists(tables.raw) else None
     cursors = namespace.read_or_empty(tables.cursors, CURSORS)
@@ -95,10 +96,14 @@ def store_responses(
     def append_new(entries: DataFrame) -> Load:
         fetched = from_cursor(entries.drop("reason", "content"), starts, default_start)
         new = statements.first_copies(fetched)
-        if stored is not None:
-            searched = _within_reach(stored, fetched, most_time_drift)
-            new = not_stored(new, searched, TRANSACTION, within=entries.where(statements.is_complete()))
-        columns = discover_columns(entries, RAW if stored is None else stored.schema)
+        sent = entries.where(statements.is_complete())
+        if stored is not None and most_time_drift is not None:
+            reach = fetched.agg(F.min("time") - most_time_drift).scalar()
+            new = not_stored(new, stored.where(F.col("time") >= reach), TRANSACTION, within=sent)
+        else:
+            new = not_in_raw(namespace, new, tables, within=sent)
+        new = materialize(new)
+        columns = discover_columns(new, RAW if stored is None else stored.schema)
         return namespace.append(tables.raw, spread_objects(new, columns, "response_id"), load_id)
 
     with cached(statements.statement_entries(responses)) as entries:
@@ -111,12 +116,6 @@ def store_responses(
     return Progress(loads, moved)
 
 
-def _within_reach(stored: DataFrame, fetched: DataFrame, most_time_drift: int | None) -> DataFrame:
-    if most_time_drift is None:
-        return stored
-    return stored.where(F.col("time") >= fetched.agg(F.min("time") - most_time_drift).scalar())
-
-
 def quarantine(
     namespace: Namespace, rejected: DataFrame, tables: Tables = Tables(), load_id: str | None = None
 ) -> Load:

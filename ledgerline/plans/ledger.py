@@ -1,13 +1,15 @@
 """The scheduled runs, which chain the other jobs."""
 
 from ledgerline.functions.times import or_now
+from ledgerline.operators.edits import EditOrder
 from ledgerline.operators.staging import StagingOptions
 from ledgerline.plans import ingest
 from ledgerline.plans.dimensions import refresh_dimensions
-from ledgerline.plans.fetch import fetch_statements
+from ledgerline.plans.fetch import CALL_SECONDS, fetch_statements
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.review import log_decisions, log_patches
 from ledgerline.plans.staging import stage_transactions
+from ledgerline.plans.staging_table import set_edit_order
 from ledgerline.plans.tables import Tables
 from ledgerline.sources.bank import StatementReader
 from ledgerline.sources.catalog import Namespace
@@ -41,10 +43,15 @@ def poll_bank(
     tables: Tables = Tables(),
     options: StagingOptions = StagingOptions(),
     most_time_drift: int | None = None,
+    call_seconds: int | None = CALL_SECONDS,
 ) -> Report:
-    """Fetch every account's new statement rows from the bank, ingest them and stage them."""
+    """Fetch new statement rows from the bank for ``call_seconds``, ingest them and stage them.
+
+    An account that needs more calls than its token may make in that time goes on in the next poll,
+    and holds up no other.
+    """
     as_of = or_now(as_of)
-    fetched = fetch_statements(namespace, reader, as_of, tables)
+    fetched = fetch_statements(namespace, reader, as_of, tables, call_seconds)
     return report("poll_bank", fetched, ingest_and_stage(namespace, as_of, tables, options, most_time_drift))
 
 
@@ -56,13 +63,13 @@ def catch_up(
 ) -> Report:
     """Refresh the dimensions, ingest, stage every account, then record decisions and patches.
 
-    Each step skips what it has done before, so a stopped run is resumed by running it again.
+    Each step skips what it has done before, so a stopped run is resumed by running it again. Decisions
+    and patches that piled up together are put in order by their times, and staging keeps to that order.
     """
-    return report(
-        "catch_up",
+    loaded = [
         refresh_dimensions(namespace, tables),
         ingest.ingest_transactions(namespace, as_of, tables),
         stage_transactions(namespace, tables, options),
-        log_decisions(namespace, tables),
-        log_patches(namespace, tables),
-    )
+    ]
+    set_edit_order(namespace, EditOrder.TIME, tables)
+    return report("catch_up", *loaded, log_decisions(namespace, tables), log_patches(namespace, tables))

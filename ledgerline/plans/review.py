@@ -1,16 +1,21 @@
 """Jobs that record people's decisions and edits."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bulk_edits, edits, review
+from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.statements import union_batches
 from ledgerline.plans.report import Report, report
-from ledgerline.plans.staging_table import log_edits, read_staging, rewrite_staging
+from ledgerline.plans.staging_table import EDIT_ORDER, edit_logs, edit_order, log_edits, read_staging, rewrite_staging
 from ledgerline.plans.tables import Tables
-from ledgerline.plans.writes import append_unseen, taking_new_rows
-from ledgerline.runtime import cached, together
+from ledgerline.plans.writes import SOURCE_THROUGH, append_unseen, taking_new_rows
+from ledgerline.runtime import cached, materialize, together
 from ledgerline.schemas import BULK_EDITS, PATCHES, REPLIES, STAGING
 from ledgerline.sources.catalog import Load, Namespace
 
+# Properties of the table of next reviews: the last load of staging and of each log that it reflects.
+REVIEWED_THROUGH = "ledgerline.reviewed_through.{table}"
 # A property of the staging table: the last bulk edit that its rows contain.
 BULK_EDITS_THROUGH = "ledgerline.bulk_edits_through"
 
@@ -38,17 +43,53 @@ def log_patches(namespace: Namespace, tables: Tables = Tables()) -> Report:
 
 
 def review_cycle(namespace: Namespace, tables: Tables = Tables()) -> Report:
-    """Record the decisions, then publish each account's next transaction and its categories."""
+    """Record the decisions, then publish each account's next transaction and its categories.
+
+    Only the accounts with new rows or edits since the last cycle are worked out again, in one pass.
+    """
     logged = log_decisions(namespace, tables)
-    staged = read_staging(namespace, tables)
-    next_items = review.oldest_pending(staged).withColumn("message", review.notice(F.col("dt")))
-    loads = together(
+    changed, through = _changed_accounts(namespace, tables)
+
+    def publish(table: str, rows: DataFrame) -> Load:
+        if changed is not None:
+            rows = rows.unionByName(join_lookup(namespace.read(table), changed, ["account_id"], "left_anti"))
+        return namespace.replace(table, rows)
+
+    def publish_offers() -> list[Load]:
+        staged = read_staging(namespace, tables)
+        if changed is not None:
+            staged = join_lookup(staged, changed, ["account_id"], "left_semi")
+        next_items, ranking = review.next_items_and_ranking(staged)
+        return together(
+            namespace.spark,
+            lambda: publish(tables.next_reviews, next_items.withColumn("message", review.notice(F.col("dt")))),
+            lambda: publish(tables.category_rankings, ranking),
+        )
+
+    offers, unmatched = together(
         namespace.spark,
-        lambda: namespace.replace(tables.next_reviews, next_items),
-        lambda: namespace.replace(tables.category_rankings, review.category_ranking(staged)),
+        publish_offers,
         lambda: _list_unmatched(namespace, tables.decision_log, tables.unmatched_decisions, tables),
     )
-    return report("review_cycle", logged, *loads)
+    namespace.set_properties(tables.next_reviews, through)
+    recomputed = {} if changed is None else {"changed_accounts": changed.count()}
+    return report("review_cycle", logged, *offers, unmatched, **recomputed)
+
+
+def _changed_accounts(namespace: Namespace, tables: Tables) -> tuple[DataFrame | None, dict[str, str]]:
+    """The accounts staged or edited since the last cycle, or None for all, and this cycle's bookmarks."""
+    if not namespace.exists(tables.staging):
+        return None, {}
+    known, order = namespace.properties(tables.next_reviews), edit_order(namespace, tables).name
+    keys = {name: REVIEWED_THROUGH.format(table=name) for name in (tables.staging, *edit_logs(namespace, tables))}
+    news = {key: namespace.read_since(name, known.get(key)) for name, key in keys.items()}
+    through = {key: new.bookmark for key, new in news.items()} | {EDIT_ORDER: order}
+    staged, *logs = news.values()
+    if staged.is_whole or known[EDIT_ORDER] != order:
+        return None, through
+    edited = union_batches(*(log.rows.select("trn_id") for log in logs)).distinct()
+    owners = join_lookup(namespace.read(tables.staging, STAGING), edited, ["trn_id"], "left_semi")
+    return materialize(owners.select("account_id").union(staged.rows.select("account_id")).distinct()), through
 
 
 def apply_patches(namespace: Namespace, tables: Tables = Tables()) -> Report:
@@ -59,8 +100,11 @@ def apply_patches(namespace: Namespace, tables: Tables = Tables()) -> Report:
 
 
 def _list_unmatched(namespace: Namespace, log: str, target: str, tables: Tables) -> Load:
-    staged = namespace.read_or_empty(tables.staging, STAGING)
-    return namespace.replace(target, edits.unmatched_edits(namespace.read(log), staged))
+    """Check the new edits and those still unmatched. One that has found its row is not checked again."""
+    new = namespace.read_since(log, namespace.properties(target).get(SOURCE_THROUGH))
+    unchecked = new.rows if new.is_whole else union_batches(new.rows, namespace.read(target))
+    unmatched = edits.unmatched_edits(unchecked, namespace.read_or_empty(tables.staging, STAGING))
+    return namespace.replace(target, unmatched, properties={SOURCE_THROUGH: new.bookmark})
 
 
 def apply_bulk_edits(namespace: Namespace, tables: Tables = Tables()) -> Report:

@@ -2,31 +2,40 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators import staging
+from ledgerline.operators.quality import repair_staged
 from ledgerline.operators.review import is_pending
 from ledgerline.operators.rules import restate_pending
 from ledgerline.operators.staging import StagingOptions
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import rewrite_staging, update_marks
 from ledgerline.plans.tables import Tables
-from ledgerline.runtime import materialize, together
-from ledgerline.schemas import DICTIONARY, RAW_CORE, RULES, STAGING, require_columns
+from ledgerline.runtime import materialize
+from ledgerline.schemas import DICTIONARY, LONG, RAW, RAW_CORE, RULES, STAGING, require_columns, schema
 from ledgerline.sources.catalog import Load, Namespace
 
-# Properties of the staging table: the raw load up to which no row is waiting, and the rows up to it.
+# Properties of the staging table: the last raw load that was read, and the rows up to it.
 RAW_THROUGH = "ledgerline.raw_through"
 RAW_ROWS_THROUGH = "ledgerline.raw_rows_through"
 
+# A waiting row notes how many raw rows had been read before the run that set it aside.
+_WAITING = StructType([*RAW_CORE, *schema(rows_before=LONG)])
+
 
 class RowCounts(NamedTuple):
-    """The raw rows that a run read, those at or below their mark, and those it left for later."""
+    """The raw rows that a run read, those at or below their mark, and those it left for later.
+
+    ``carried`` of them were waiting already.
+    """
 
     raw: int
     skipped: int
     waiting: int
+    carried: int
 
 
 def stage_transactions(
@@ -41,26 +50,30 @@ def stage_transactions(
     rows appear all at once or not at all, so a stopped run cannot leave a mark ahead of its rows.
     ``accounts`` limits the run to some distinct ``account_id`` values.
 
-    Marks only rise, so a raw load that has no rows left waiting is never read again. The cost of a
-    run then depends on the new loads and the number of accounts, not on the length of the history.
+    The rows of other accounts wait in a table of their own, so no raw load is read twice. The cost of
+    a run depends on the new loads, the waiting rows and the accounts, not on the length of the history.
     """
     settled = namespace.properties(tables.staging)
     new = namespace.read_since(tables.raw, settled.get(RAW_THROUGH))
     raw = require_columns(new.rows, RAW_CORE, tables.raw)
     rows_before = 0 if new.is_whole else int(settled[RAW_ROWS_THROUGH])
+    # Rows that a stopped run set aside do not count, because their loads are read again.
+    carried = namespace.read_or_empty(tables.waiting, _WAITING).where(F.col("rows_before") < rows_before)
+    raw = raw.withColumn("rows_before", F.lit(rows_before).cast(LONG)).union(carried)
 
     marks, is_due = update_marks(namespace, tables), F.lit(True)
     if accounts is not None:
         due = accounts.select("account_id", is_due.alias("due"))
         marks, is_due = materialize(marks.join(due, "account_id", "full")), F.col("due").isNotNull()
-    marked = staging.with_marks(raw, marks)
-    load, counts = stage_above_marks(namespace, marked, tables, options, is_due)
+    marked, is_carried = staging.with_marks(raw, marks), F.col("rows_before") < rows_before
+    load, counts = stage_above_marks(namespace, marked, tables, options, is_due, is_carried)
 
-    if not counts.waiting:
-        through = {RAW_THROUGH: new.bookmark, RAW_ROWS_THROUGH: rows_before + counts.raw}
-        namespace.set_properties(tables.staging, through)
+    if counts.waiting or not namespace.read_or_empty(tables.waiting, _WAITING).isEmpty():
+        namespace.replace(tables.waiting, marked.where(staging.above_mark() & ~is_due).select(*_WAITING.names))
+    rows_settled = rows_before - counts.carried
+    namespace.set_properties(tables.staging, {RAW_THROUGH: new.bookmark, RAW_ROWS_THROUGH: rows_settled + counts.raw})
     left = {} if accounts is None else {"waiting_rows": counts.waiting}
-    return report("stage_transactions", load, skipped_rows=rows_before + counts.skipped, **left)
+    return report("stage_transactions", load, skipped_rows=rows_settled + counts.skipped, **left)
 
 
 def stage_above_marks(
@@ -69,17 +82,16 @@ def stage_above_marks(
     tables: Tables,
     options: StagingOptions,
     is_due: Column | bool = True,
+    is_carried: Column | bool = False,
     load_id: str | None = None,
 ) -> tuple[Load, RowCounts]:
-    """Stage the raw rows that are above their ``mark`` and due, and count what became of all."""
+    """Stage the raw rows that are above their ``mark`` and due, counting what becomes of all on the way."""
     above, due = staging.above_mark(), F.lit(is_due)
-    counted = marked.agg(F.count("*"), F.count_if(~above), F.count_if(above & ~due))
-    load, counts = together(
-        namespace.spark,
-        lambda: append_staged(namespace, marked.where(above & due), tables, options, load_id),
-        counted.first,
-    )
-    return load, RowCounts(*counts)
+    kinds = {"raw": F.lit(True), "skipped": ~above, "waiting": above & ~due, "carried": F.lit(is_carried)}
+    counts, seen = [F.count_if(kind).alias(name) for name, kind in kinds.items()], Observation()
+    load = append_staged(namespace, marked.observe(seen, *counts).where(above & due), tables, options, load_id)
+    # A plan that turns out to have no rows may be dropped together with its observation.
+    return load, RowCounts(**(seen.get if load.rows else marked.agg(*counts).first().asDict()))
 
 
 def append_staged(
@@ -114,10 +126,27 @@ def restate_pending_rows(namespace: Namespace, tables: Tables = Tables()) -> Rep
         "restated_rows": F.count_if("restated"),
         "left_queue": F.count_if(F.col("restated") & ~is_pending()),
     }
-    load = rewrite_staging(namespace, lambda rows: restate_pending(rows, rules), tables, observe=counts)
+    load = rewrite_staging(
+        namespace, lambda rows: restate_pending(rows.drop("restated"), rules), tables, observe=counts
+    )
     return report("restate_pending_rows", load, **load.observed)
 
 
+def repair_staging(namespace: Namespace, tables: Tables = Tables()) -> Report:
+    """Rewrite staging with each transaction once and with the bank's latest amounts.
+
+    Redeliveries and repeated dimension keys multiply staged rows, and a hold is staged with an amount
+    that may change when it settles. Both distort totals. Reviewers' categories are kept.
+    """
+    raw = namespace.read(tables.raw, StructType([*RAW_CORE, RAW["loaded_at"]]))
+    counts = {
+        "removed_rows": F.coalesce(F.sum(F.col("merged_rows") - 1), F.lit(0)),
+        "corrected_rows": F.count_if("corrected"),
+    }
+    load = rewrite_staging(namespace, lambda rows: repair_staged(rows, raw), tables, observe=counts)
+    return report("repair_staging", load, **load.observed)
+
+
 def fold_edits(namespace: Namespace, tables: Tables = Tables()) -> Report:
-    """Rewrite staging as one load with the logged edits in it, for readers that use plain SQL."""
+    """Rewrite staging as one load with the logged edits in it, so that reading has fewer to merge."""
     return report("fold_edits", rewrite_staging(namespace, lambda rows: rows, tables))

@@ -3,7 +3,7 @@
 Parquet rows cannot be updated in place, and rewriting the table for every decision would not
 scale. So decisions and patches are appended to two logs, and ``read_staging`` merges them in. Jobs
 that must rewrite the table anyway fold the logs into it. From then on, reading merges only the
-transactions that were edited or staged since.
+transactions that were edited or staged since. ``publish_staging_view`` gives plain SQL the same rows.
 """
 
 import time
@@ -12,20 +12,27 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import column_or_null
+from ledgerline.functions.columns import column_or_null, quoted
 from ledgerline.operators import edits
+from ledgerline.operators.edits import EditOrder
 from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.staging import staging_marks
 from ledgerline.operators.statements import union_batches
+from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import append_unseen
-from ledgerline.schemas import LONG, MARKS, STAGING, empty_frame, require_columns
+from ledgerline.schemas import LONG, MARKS, PATCHES, REPLIES, STAGING, empty_frame, require_columns, schema
 from ledgerline.sources.catalog import Load, Namespace
 
 # A property of the table of marks: the last load of staging that they account for.
 STAGING_THROUGH = "ledgerline.staging_through"
 # Properties of the staging table: its own last load and each log's at the time of its last rewrite.
 FOLDED_THROUGH = "ledgerline.folded_through.{table}"
+# A property of the staging table: the name of its ``EditOrder``, if a job has chosen one.
+EDIT_ORDER = "ledgerline.edit_order"
+
+# What a rewrite adds to each row: the time that it was staged with, and which edits it contains.
+_HISTORY = schema(staged_unix=LONG, edits_folded_at=LONG)
 
 
 def read_staging(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
@@ -38,6 +45,57 @@ def read_staging_with_edits(namespace: Namespace, tables: Tables = Tables()) ->
     return _with_logs(namespace, _stored(namespace, tables), tables)
 
 
+def edit_order(namespace: Namespace, tables: Tables = Tables()) -> EditOrder:
+    """The order in which staging takes its edits: by their numbers, unless another was set."""
+    return EditOrder[namespace.properties(tables.staging).get(EDIT_ORDER, EditOrder.SEQUENCE.name)]
+
+
+def set_edit_order(namespace: Namespace, order: EditOrder, tables: Tables = Tables()) -> None:
+    """Choose the order of edits for all readers of an existing staging table."""
+    namespace.set_properties(tables.staging, {EDIT_ORDER: order.name})
+
+
+def publish_staging_view(namespace: Namespace, tables: Tables = Tables()) -> Report:
+    """Publish a view in which plain SQL sees staging with every logged edit, and ``edited_at``.
+
+    Edits and rows that are stored later show in the next read. From here on edits go by their times,
+    in the view as in ``read_staging``. Publish again only to show columns that staging has gained.
+    """
+    spark = namespace.spark
+    empty = {
+        tables.staging: empty_frame(spark, STAGING),
+        tables.decision_log: stamped(edits.decisions(empty_frame(spark, REPLIES))),
+        tables.patch_log: stamped(edits.accepted_patches(edits.check_patches(empty_frame(spark, PATCHES)))),
+    }
+    created = [namespace.append(table, rows) for table, rows in empty.items() if not namespace.exists(table)]
+    stored = _stored(namespace, tables).columns
+    if "edits_folded_at" not in stored:
+        namespace.add_columns(tables.staging, _HISTORY)
+    set_edit_order(namespace, EditOrder.TIME, tables)
+
+    def from_log(table: str, is_patch: bool) -> str:
+        held = namespace.read(table).columns
+        values = ", ".join(name if name in held else f"NULL AS {name}" for name in edits.EDITABLE.names)
+        origin = f"{is_patch} AS is_patch, seq, edited_at, logged_at"
+        return f"SELECT trn_id, {origin}, {values} FROM {namespace.identifier(table)}"
+
+    shown = (
+        f"{edits.edited_sql(name, folded=True)} AS {name}" if name in edits.EDITABLE.names else quoted(name)
+        for name in stored
+        if name not in _HISTORY.names
+    )
+    namespace.publish_view(
+        tables.staging_view,
+        f"""SELECT {", ".join(shown)}, _edited_at AS edited_at
+        FROM {namespace.identifier(tables.staging)} LEFT JOIN (
+            SELECT trn_id, {", ".join(edits.summary_sql(edits.EDITABLE.names, EditOrder.TIME, logged=True))}
+            FROM ({from_log(tables.decision_log, False)} UNION ALL {from_log(tables.patch_log, True)})
+            GROUP BY trn_id
+        ) USING (trn_id)""",
+    )
+    return report("publish_staging_view", *created)
+
+
 def update_marks(namespace: Namespace, tables: Tables = Tables()) -> DataFrame:
     """Bring the table of marks up to date, reading only the loads staged since, and give its rows.
 
@@ -75,15 +133,19 @@ def rewrite_staging(
     properties: Mapping[str, object] | None = None,
     observe: Mapping[str, Column] | None = None,
 ) -> Load:
-    """Replace staging by ``change`` of its current rows. ``change`` must keep all their columns."""
-    # Taken before the logs are read, so that an edit logged meanwhile does not count as folded.
-    logs_through = _bookmarks(namespace, _logs(namespace, tables))
+    """Replace staging by ``change`` of its current rows. ``change`` must keep all their columns.
+
+    If rows are staged meanwhile, the table is left as it is and ``TableChanged`` is raised.
+    """
+    # Taken before anything is read, so that what is written meanwhile does not count as folded.
+    logs_through = _bookmarks(namespace, edit_logs(namespace, tables))
+    through = namespace.read_since(tables.staging, None).bookmark if namespace.exists(tables.staging) else None
     staged = _stored(namespace, tables)
     folded_at = column_or_null(staged, "edits_folded_at", LONG)
     history = {"staged_unix": _staged_unix(staged), "edits_folded_at": folded_at}
-    folded = _with_logs(namespace, staged.withColumns(history), tables).select(*STAGING.names, *history)
+    changed = change(_with_logs(namespace, staged.withColumns(history), tables).drop("last_edit_seq"))
     properties = namespace.properties(tables.staging) | dict(properties or {})
-    load = namespace.replace(tables.staging, change(folded), properties=properties, observe=observe)
+    load = namespace.replace(tables.staging, changed, properties=properties, observe=observe, read_through=through)
     namespace.set_properties(tables.staging, logs_through | _bookmarks(namespace, [tables.staging]))
     return load
 
@@ -96,7 +158,8 @@ def _stored(namespace: Namespace, tables: Tables) -> DataFrame:
     return staged
 
 
-def _logs(namespace: Namespace, tables: Tables) -> list[str]:
+def edit_logs(namespace: Namespace, tables: Tables) -> list[str]:
+    """The names of the edit logs that exist."""
     return list(filter(namespace.exists, (tables.decision_log, tables.patch_log)))
 
 
@@ -105,16 +168,13 @@ def _bookmarks(namespace: Namespace, names: list[str]) -> dict[str, str]:
 
 
 def _with_logs(namespace: Namespace, staged: DataFrame, tables: Tables) -> DataFrame:
-    logs = [namespace.read(name) for name in _logs(namespace, tables)]
+    logs = [namespace.read(name) for name in edit_logs(namespace, tables)]
     if not logs:
         return staged.withColumn("last_edit_seq", F.lit(None).cast(LONG))
-    if len(logs) == 1:
-        logged, order = logs[0], edits.SOURCE_ORDER
-    else:
-        logged, order = edits.merge_edits(*logs), edits.MERGED_ORDER
+    logged = logs[0] if len(logs) == 1 else edits.merge_edits(*logs)
     if (open_ids := _ids_since_folding(namespace, tables)) is not None:
         logged = join_lookup(logged, open_ids, ["trn_id"], "left_semi")
-    return edits.apply_edits(staged, logged, order)
+    return edits.apply_edits(staged, logged, edit_order(namespace, tables))
 
 
 def _ids_since_folding(namespace: Namespace, tables: Tables) -> DataFrame | None:
@@ -122,7 +182,7 @@ def _ids_since_folding(namespace: Namespace, tables: Tables) -> DataFrame | None
     through = namespace.properties(tables.staging)
     if FOLDED_THROUGH.format(table=tables.staging) not in through:
         return None
-    names = [tables.staging, *_logs(namespace, tables)]
+    names = [tables.staging, *edit_logs(namespace, tables)]
     news = [namespace.read_since(name, through.get(FOLDED_THROUGH.format(table=name))) for name in names]
     if news[0].is_whole:
         return None

@@ -13,11 +13,17 @@ class Tables:
     replies: str = "review_replies"
     patches: str = "trn_patches"
     bulk_edits: str = "bulk_edits"
+    legacy_databases: str = "legacy_databases"
+    legacy_raw: str = "legacy_raw"
+    legacy_staging: str = "legacy_staging"
 
     # The ledger.
     cursors: str = "account_cursors"
     raw: str = "raw_transactions"
+    raw_index: str = "raw_transaction_ids"
+    waiting: str = "waiting_transactions"
     staging: str = "stg_transactions"
+    staging_view: str = "current_staging"
     staging_marks: str = "staging_marks"
     dictionary_en: str = "mcc_en"
     dictionary_ua: str = "mcc_ua"
@@ -25,6 +31,10 @@ class Tables:
     decision_log: str = "decision_log"
     patch_log: str = "patch_log"
 
+    # What fetching remembers between polls.
+    token_calls: str = "last_token_calls"
+    open_fetches: str = "open_fetches"
+
     # What was set aside, and why.
     fetch_failures: str = "fetch_failures"
     rejected_responses: str = "rejected_responses"
@@ -32,6 +42,8 @@ class Tables:
     rejected_files: str = "rejected_files"
     unreadable_rule_cells: str = "unreadable_rule_cells"
     rejected_deliveries: str = "rejected_deliveries"
+    rejected_imports: str = "rejected_imports"
+    superseded_databases: str = "superseded_databases"
     rejected_patches: str = "rejected_patches"
     rejected_bulk_edits: str = "rejected_bulk_edits"
     unmatched_decisions: str = "unmatched_decisions"
@@ -43,6 +55,9 @@ class Tables:
     category_rankings: str = "category_rankings"
     overall_ranking: str = "overall_category_ranking"
     notices: str = "review_notices"
+    open_notices: str = "open_notices"
+    refetched_gaps: str = "refetched_gaps"
+    refetched: str = "refetched_transactions"
     reminders: str = "review_reminders"
     sound_deliveries: str = "sound_deliveries"
     compacted: str = "compacted_transactions"
@@ -65,6 +80,9 @@ class Tables:
     delivery_marks: str = "stream_delivery_marks"
     open_failure_runs: str = "stream_open_failure_runs"
     open_review_events: str = "stream_open_review_events"
+    decision_times: str = "stream_decision_times"
+    noticeable_rows: str = "stream_noticeable_rows"
+    open_notice_rows: str = "stream_open_notice_rows"
 
     def dictionary(self, language: str) -> str:
         """The code dictionary in a language, ``en`` or ``ua``."""

@@ -132,6 +132,7 @@ WITH {DICTIONARY_ROWS}, stored AS (
     SELECT mcc, CASE WHEN old_entries IS NULL THEN 'added' WHEN new_entries IS NULL THEN 'dropped'
         ELSE 'changed' END AS change
     FROM stored FULL JOIN newest USING (mcc) WHERE old_entries IS DISTINCT FROM new_entries
+        AND EXISTS (FROM valid_dictionaries WHERE kind = 'mcc_en')
 )
 SELECT c.mcc, change, count(id) AS raw_rows, count(DISTINCT account_id) AS accounts
 FROM changes c LEFT JOIN raw_transactions ON originalmcc::VARCHAR = c.mcc GROUP BY ALL

@@ -41,9 +41,9 @@ def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 def statement_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every object of every usable response as a typed row. Unusable bodies are quarantined."""
     namespace = trial_namespace(spark, folder, reads=[TABLES.responses])
-    responses = namespace.read(TABLES.responses, RESPONSES)
-    ingest.quarantine(namespace, statements.unusable_responses(responses))
-    return statements.decode_statements(responses).drop("loaded_at")
+    decoded, rejected = statements.decode_and_reject(namespace.read(TABLES.responses, RESPONSES))
+    ingest.quarantine(namespace, rejected)
+    return decoded.drop("loaded_at")
 
 
 def next_cursor(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
@@ -73,5 +73,5 @@ def undeclared_statement_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cursor_audit(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
-    """The accounts whose cursor is missing, in the future, behind their stored rows or stale."""
+    """The accounts whose cursor is missing, in the future, stale, or not where their stored rows end."""
     return cursors.audit_cursors(*read(spark, folder, TABLES.cursors, TABLES.raw, TABLES.staging), as_of)

@@ -1,6 +1,6 @@
 """The results of ``queries.ingest`` in DuckDB's SQL."""
 
-from ledgerline.queries.shared_sql import FETCHED, FIRST_START, INGESTED, OBJECTS, PAGES
+from ledgerline.queries.shared_sql import COVERAGE_GAPS, FETCHED, FIRST_START, INGESTED, OBJECTS, PAGES
 
 FETCH_WINDOWS = f"""
 SELECT account_id, (1 + (from_unix - start) // 2592000)::INTEGER AS window_no,
@@ -38,18 +38,7 @@ SELECT DISTINCT run_id, account_id, from_unix, coalesce(pages, 0) AS pages,
 FROM statement_responses LEFT JOIN chains USING (run_id, account_id, from_unix)
 """
 
-FETCH_COVERAGE_GAPS = f"""
-WITH {PAGES}, covered AS (
-    SELECT account_id, list_min(json_extract_string(document, '$[*].time')::BIGINT[]) AS oldest,
-        CASE WHEN len(items) < 500 THEN from_unix
-            WHEN oldest IS NOT NULL THEN greatest(from_unix, oldest + 1) END AS low,
-        least(to_unix, floor(epoch(requested_at))::BIGINT) AS high
-    FROM pages WHERE low <= high
-)
-SELECT a.account_id, a.high + 1 AS gap_from, min(b.low) - 1 AS gap_to, min(b.low) - a.high - 1 AS seconds
-FROM covered a JOIN covered b ON b.account_id = a.account_id AND b.high > a.high
-GROUP BY a.account_id, a.high HAVING min(b.low) > a.high + 1
-"""
+FETCH_COVERAGE_GAPS = f"WITH {COVERAGE_GAPS} SELECT *, gap_to - gap_from + 1 AS seconds FROM gaps"
 
 FETCH_HEALTH = f"""
 WITH {PAGES}, calls AS (
@@ -122,17 +111,20 @@ WHERE key NOT IN ('id', 'time', 'description', 'mcc', 'originalMcc', 'amount', '
 GROUP BY key
 """
 
-CURSOR_AUDIT = """
+CURSOR_AUDIT = f"""
 WITH newest AS (
     SELECT account_id, max(time) AS newest_stored FROM (
         SELECT account_id, time FROM raw_transactions
         UNION ALL SELECT account_id, trn_unix FROM stg_transactions
     ) GROUP BY ALL
 )
-SELECT account_id, owner_id, last_trn_unix, newest_stored, CASE
+SELECT account_id, owner_id, last_trn_unix, newest_stored,
+    if(last_trn_unix = 0, {FIRST_START}, last_trn_unix) AS start_unix,
+    start_unix - 1 - newest_stored AS gap_seconds, CASE
     WHEN last_trn_unix IS NULL THEN 'untracked'
     WHEN last_trn_unix - 1 > 1745107200 THEN 'in_future'
-    WHEN last_trn_unix <= newest_stored THEN 'behind_stored'
+    WHEN start_unix <= newest_stored THEN 'behind_stored'
+    WHEN last_trn_unix = 0 AND newest_stored < {FIRST_START} - 1 THEN 'skips_history'
     WHEN 1745107200 - nullif(last_trn_unix, 0) > 2592000 THEN 'stale' END AS finding
 FROM account_cursors FULL JOIN newest USING (account_id) WHERE finding IS NOT NULL
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import column_or_null, or_zero
 from ledgerline.operators import edits, review, review_activity
 from ledgerline.plans import review as jobs
-from ledgerline.plans.staging_table import read_staging
+from ledgerline.plans.staging_table import publish_staging_view, read_staging
 from ledgerline.queries.export import TABLES, read, trial_namespace
 from ledgerline.schemas import INT, STAGING
 
@@ -56,6 +56,15 @@ def apply_patches(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(namespace)
 
 
+def current_staging_view(spark: SparkSession, folder: str) -> DataFrame:
+    """What plain SQL reads from a view that was published before any patch or decision was stored."""
+    namespace = trial_namespace(spark, folder, reads=[TABLES.staging, TABLES.replies, TABLES.patches])
+    publish_staging_view(namespace)
+    jobs.log_patches(namespace)
+    jobs.log_decisions(namespace)
+    return spark.sql(f"SELECT {', '.join(STAGING.names)}, edited_at FROM {namespace.identifier(TABLES.staging_view)}")
+
+
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after each account's conditional edits, with the number that touched each row."""
     namespace = trial_namespace(spark, folder, reads=[TABLES.staging, TABLES.bulk_edits])

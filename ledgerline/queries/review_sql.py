@@ -111,3 +111,9 @@ FROM named p LEFT JOIN (FROM named WHERE NOT handle_marker AND comment = '') r
     ON r.account_id = p.account_id AND r.merchant = p.merchant AND r.trn_unix < p.trn_unix
 WHERE p.handle_marker GROUP BY ALL
 """
+
+CURRENT_STAGING_VIEW = f"""
+WITH {EDITS}
+SELECT {STAGING_COLUMNS}, edited_at FROM ({edited("stg_transactions", "edits", "edited_at, is_patch, seq")})
+LEFT JOIN (SELECT trn_id, max(edited_at) AS edited_at FROM edits GROUP BY ALL) USING (trn_id)
+"""

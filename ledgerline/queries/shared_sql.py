@@ -27,6 +27,18 @@ PAGES = """pages AS (
     WHERE json_type(document) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(document, '$[*]'))
 )"""
 
+COVERAGE_GAPS = f"""{PAGES}, covered AS (
+    SELECT account_id, list_min(json_extract_string(document, '$[*].time')::BIGINT[]) AS oldest,
+        CASE WHEN len(items) < 500 THEN from_unix
+            WHEN oldest IS NOT NULL THEN greatest(from_unix, oldest + 1) END AS low,
+        least(to_unix, floor(epoch(requested_at))::BIGINT) AS high
+    FROM pages WHERE low <= high
+), gaps AS (
+    SELECT a.account_id, a.high + 1 AS gap_from, min(b.low) - 1 AS gap_to
+    FROM covered a JOIN covered b ON b.account_id = a.account_id AND b.high > a.high
+    GROUP BY a.account_id, a.high HAVING min(b.low) > a.high + 1
+)"""
+
 OBJECTS = f"""{PAGES}, objects AS (
     SELECT response_id, position::INTEGER AS position, account_id,
         item ->> 'id' AS id,

@@ -3,6 +3,7 @@
 from ledgerline.queries.dimensions_sql import REFRESHED
 from ledgerline.queries.shared_sql import (
     CURRENT,
+    DECISIONS,
     DICTIONARY_ROWS,
     EDITS,
     INGESTED,
@@ -10,6 +11,7 @@ from ledgerline.queries.shared_sql import (
     RAW_CORE,
     STAGING_COLUMNS,
     edited,
+    money,
     staged,
 )
 
@@ -89,3 +91,51 @@ WITH {REFRESHED}, {_WAITING_AFTER_INGEST}, {EDITS}, unedited AS (
 """
 
 DATABASE_TABLE_COPY = f"SELECT {STAGING_COLUMNS} FROM stg_transactions"
+
+DATABASE_STAGING_SYNC = f"""
+WITH {MARKS}, {DECISIONS}, waiting AS (
+    SELECT * FROM raw_transactions LEFT JOIN marks USING (account_id) WHERE (time > mark) IS NOT false
+), inserted AS (
+    SELECT *, 2 AS last_run FROM ({staged("waiting")}) UNION ALL BY NAME SELECT *, 1 AS last_run FROM stg_transactions
+)
+SELECT * FROM inserted ANTI JOIN decisions USING (trn_id)
+UNION ALL
+SELECT i.* REPLACE (d.category AS category, '' AS comment, false AS handle_marker, 3 AS last_run)
+FROM inserted i JOIN (SELECT trn_id, arg_max(category, seq) AS category FROM decisions GROUP BY ALL) d
+    ON d.trn_id = i.trn_id
+"""
+
+REPAIR_STAGING = f"""
+WITH {CURRENT}, kept AS (
+    SELECT {STAGING_COLUMNS}, count(*) OVER (PARTITION BY account_id, trn_id) AS merged_rows FROM stg_transactions
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id, trn_id
+        ORDER BY handle_marker OR comment <> '', NOT handle_marker, {STAGING_COLUMNS}
+    ) = 1
+), latest AS (
+    SELECT account_id, id AS trn_id, {money("amount")} AS a, {money("cashbackamount")} AS c, {money("balance")} AS b
+    FROM current
+)
+SELECT *, false AS corrected FROM kept ANTI JOIN latest USING (account_id, trn_id)
+UNION ALL
+SELECT k.* REPLACE (a AS amount, c AS cashback_amount, b AS rest_balance),
+    a IS DISTINCT FROM k.amount OR c IS DISTINCT FROM k.cashback_amount OR b IS DISTINCT FROM k.rest_balance
+FROM kept k JOIN latest l ON l.account_id = k.account_id AND l.trn_id = k.trn_id
+"""
+
+IMPORT_ACCOUNT = f"""
+WITH chosen AS (SELECT * FROM legacy_databases QUALIFY database_id = max(database_id) OVER (PARTITION BY account_id))
+SELECT 'stg_transactions' AS table_name, {STAGING_COLUMNS}, note
+FROM (FROM legacy_staging UNION ALL BY NAME (SELECT '' AS note LIMIT 0)) JOIN chosen USING (database_id)
+ANTI JOIN stg_transactions USING (account_id, trn_id)
+WHERE trn_id IS NOT NULL AND trn_unix IS NOT NULL AND ts IS NOT NULL
+UNION ALL BY NAME
+SELECT 'raw_transactions' AS table_name, account_id, id, time, description, amount AS raw_amount, hold, invoiceid
+FROM (FROM legacy_raw UNION ALL BY NAME (SELECT true AS hold, '' AS invoiceid LIMIT 0))
+JOIN chosen USING (database_id) ANTI JOIN raw_transactions USING (account_id, id)
+WHERE id IS NOT NULL AND time IS NOT NULL QUALIFY row_id = max(row_id) OVER (PARTITION BY account_id, id)
+UNION ALL BY NAME
+SELECT 'account_cursors' AS table_name, account_id, coalesce(s.owner_id, c.owner_id) AS owner_id,
+    greatest(coalesce(s.last_trn_unix, 0), coalesce(c.last_trn_unix, 0)) AS last_trn_unix
+FROM chosen c LEFT JOIN account_cursors s USING (account_id)
+"""

@@ -11,7 +11,7 @@ from ledgerline.queries.export import AS_OF, TABLES, trial_namespace
 from ledgerline.schemas import STAGING
 from ledgerline.sources.catalog import Namespace
 from ledgerline.sources.files import read_exported
-from ledgerline.streaming import loads, review, statements
+from ledgerline.streaming import loads, notices, review, statements
 from ledgerline.streaming.backfill import History, backfill
 
 
@@ -75,6 +75,14 @@ def stream_review_feed(spark: SparkSession, folder: str) -> DataFrame:
     return namespace.read_or_empty(TABLES.notices, review.NOTICES)
 
 
+def stream_open_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The notices that are still open after rows, decisions and patches arrived in any order."""
+    namespace = Namespace.scratch(spark)
+    start = partial(notices.start_open_notices, namespace=namespace)
+    backfill(start, *(_history(spark, folder, table) for table in (TABLES.staging, TABLES.replies, TABLES.patches)))
+    return namespace.read_or_empty(TABLES.open_notices, notices.OPEN_NOTICES)
+
+
 def stream_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after the decisions arrived out of order, with the ``seq`` that won."""
     namespace = trial_namespace(spark, folder, reads=[TABLES.staging])

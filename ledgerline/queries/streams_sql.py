@@ -3,11 +3,13 @@
 from ledgerline.queries.shared_sql import (
     DECIDED,
     DECISIONS,
+    EDITS,
     FETCHED,
     MESSAGE,
     RAW_CORE,
     STAGING_COLUMNS,
     clock,
+    edited,
     money,
     staged,
 )
@@ -75,3 +77,12 @@ SELECT * FROM items i WHERE NOT EXISTS (
     FROM decisions d WHERE d.trn_id = i.trn_id AND replied_at BETWEEN {clock("trn_unix")} AND due_at
 )
 """
+
+STREAM_OPEN_NOTICES = f"""
+WITH {EDITS}, was_pending AS (FROM stg_transactions WHERE handle_marker),
+was_settled AS (FROM stg_transactions WHERE NOT handle_marker), current AS (
+    SELECT *, false AS reopened FROM ({edited("was_pending", "edits", "edited_at, is_patch, seq")})
+    UNION ALL SELECT *, true FROM ({edited("was_settled", "edits", "edited_at, is_patch, seq")})
+)
+SELECT account_id, trn_id, {MESSAGE}, bool_and(reopened) AS reopened FROM current WHERE handle_marker GROUP BY ALL
+"""

@@ -109,6 +109,14 @@ REPLIES = schema(seq=LONG, trn_id=TEXT, owner_id=LONG, replied_at=CLOCK, data=TE
 PATCHES = schema(seq=LONG, trn_id=TEXT, received_at=CLOCK, body=TEXT)
 BULK_EDITS = schema(seq=LONG, account_id=TEXT, set_dict=TEXT, condition_dict=TEXT)
 
+# What the bank would serve now.
+BANK_HISTORY = StructType([column for column in RAW if column.name != "loaded_at"])
+
+# Single-account databases that were handed over, and the columns that their stacked tables must have.
+LEGACY_DATABASES = StructType([*schema(database_id=LONG), *CURSORS])
+LEGACY_RAW = StructType([*schema(database_id=LONG, row_id=LONG), *RAW_CORE[1:]])
+LEGACY_STAGING = StructType([*schema(database_id=LONG), *STAGING[1:]])
+
 
 class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it with another type."""

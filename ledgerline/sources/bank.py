@@ -11,46 +11,64 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from ledgerline import runtime
+from ledgerline.functions.columns import column_or_null
 from ledgerline.operators.cursors import WINDOW_SECONDS, fetch_windows
 from ledgerline.operators.skew import join_lookup
 from ledgerline.operators.statements import OK, PAGE_SIZE, decode_statements, first_copies, is_complete
-from ledgerline.schemas import CLOCK, INT, LONG, RAW, TEXT, schema
+from ledgerline.schemas import CLOCK, INT, LONG, RAW, TEXT, empty_frame, schema
 from ledgerline.sources.calls import Caller, CallPolicy, Request, Transport, map_requests
 
 runtime.ship_with_tasks(__name__)
 
-CALLS = schema(
+RANGE = ("account_id", "range_start")
+
+# A request for one page. ``queued_at`` gives a token's accounts their turns, first come first served.
+_REQUESTS = schema(
     account_id=TEXT,
+    range_start=LONG,
+    token_id=TEXT,
     from_unix=LONG,
     to_unix=LONG,
     page=INT,
     attempt=INT,
-    requested_at=CLOCK,
-    status=INT,
-    body=TEXT,
-    problem=TEXT,
+    queued_at=DoubleType(),
+    not_before=DoubleType(),
 )
+CALLS = StructType([*_REQUESTS, *schema(requested_at=CLOCK, status=INT, body=TEXT, problem=TEXT)])
+
+_DEFERRED = "deferred"
 
 
 class Scan(NamedTuple):
     """What a reader got.
 
-    ``failures`` lists the windows that ``failed``, were ``unusable`` or ``stalled``. An account
-    with such a window has no pages among the ``calls``, so that nothing moves its cursor past the
-    hole. Other accounts are not affected.
+    ``failures`` lists the windows that ``failed``, were ``unusable`` or ``stalled``. Of a range's pages,
+    ``calls`` has only those before its first window that is not complete, so that nothing moves a
+    cursor past a hole. Where time ran out, ``unfinished`` has the pages held back and the requests
+    still to make. ``made`` has every call of this reading.
     """
 
     calls: DataFrame
     failures: DataFrame
+    unfinished: DataFrame
+    made: DataFrame
+
+    @property
+    def whole_ranges(self) -> DataFrame:
+        """The ``calls`` without any page of a range in which a window failed."""
+        failed = self.failures.select(*RANGE, F.lit(True).alias("has_hole")).distinct()
+        is_sound = F.isnull("has_hole") | ~_is_page()
+        return join_lookup(self.calls, failed, RANGE).where(is_sound).drop("has_hole")
 
     @property
     def transactions(self) -> DataFrame:
-        """Each transaction once, with the columns of the raw table."""
-        ordered = self.calls.withColumn("response_id", F.struct("from_unix", "page"))
+        """Each transaction of the ``whole_ranges`` once, with the columns of the raw table."""
+        ordered = self.whole_ranges.withColumn("response_id", F.struct("from_unix", "page"))
         return first_copies(decode_statements(ordered).where(is_complete())).select(*RAW.names)
 
 
@@ -66,41 +84,86 @@ class StatementReader:
     window_seconds: int = WINDOW_SECONDS
     policy: CallPolicy = field(default_factory=CallPolicy)
 
-    def read(self, ranges: DataFrame) -> Scan:
+    def read(
+        self,
+        ranges: DataFrame,
+        clip: bool = False,
+        seconds: float | None = None,
+        unfinished: DataFrame | None = None,
+        last_calls: DataFrame | None = None,
+    ) -> Scan:
         """Fetch ``(account_id, start_unix, end_unix)`` ranges, paced by ``token_id`` if given.
 
+        The last window of a range reaches beyond its end unless ``clip`` is set. Each task calls for at
+        most ``seconds``. To go on from an earlier reading, pass what it left ``unfinished``, and as
+        ``last_calls`` each ``token_id`` with the epoch second that it was last ``called_at``.
+
         The calls are made here, once, and their answers are kept in the shared folder.
         """
-        windows = fetch_windows(ranges, self.window_seconds).withColumn("page", F.lit(1))
-        turn_pages = partial(_turn_pages, self.transport, self.policy, self.page_size)
-        calls = map_requests(windows, turn_pages, CALLS, ["account_id", "from_unix"])
-        calls = runtime.materialize(calls)
+        unfinished = empty_frame(ranges.sparkSession, CALLS) if unfinished is None else unfinished
+        is_deferred = F.col("problem").eqNullSafe(_DEFERRED)
+        requests = self._first_pages(ranges, clip).union(unfinished.where(is_deferred).select(*_REQUESTS.names))
+        if last_calls is not None:
+            rested = F.greatest("not_before", F.col("called_at") + self.policy.token_interval_seconds)
+            requests = join_lookup(requests, last_calls, ["token_id"]).withColumn("not_before", rested)
+        if "token_id" not in ranges.columns:
+            requests = requests.drop("token_id")
+        turn_pages = partial(_turn_pages, self.transport, self.policy, self.page_size, seconds)
+        in_turn = ["queued_at", "page", "from_unix", "account_id"]
+        outcomes = runtime.materialize(map_requests(requests, turn_pages, CALLS, ["account_id", "from_unix"], in_turn))
+
+        known, is_failure = outcomes.union(unfinished.where(~is_deferred)), F.isnotnull("problem") & ~is_deferred
+        holes = (
+            outcomes.where(F.isnotnull("problem"))
+            .groupBy(*RANGE)
+            .agg(F.min("from_unix").alias("hole"), F.min(F.when(is_failure, F.col("from_unix"))).alias("failure"))
+        )
+        placed = join_lookup(known, runtime.materialize(holes), RANGE)
+        is_held = is_deferred | (_is_page() & (F.col("from_unix") >= F.col("hole")).eqNullSafe(True))
+        is_lost = (F.col("from_unix") >= F.col("failure")).eqNullSafe(True)
+        return Scan(
+            calls=placed.where(~is_held).select(*CALLS.names),
+            failures=outcomes.where(is_failure).select(*RANGE, "from_unix", "to_unix", "status", "problem"),
+            unfinished=placed.where(is_held & ~is_lost).select(*CALLS.names),
+            made=outcomes.where(~is_deferred),
+        )
 
-        failures = calls.where(F.col("problem").isNotNull()).select(
-            "account_id", "from_unix", "to_unix", "status", "problem"
+    def _first_pages(self, ranges: DataFrame, clip: bool) -> DataFrame:
+        bounds = {"range_start": F.col("start_unix"), "last_second": F.col("end_unix") - 1}
+        windows = fetch_windows(ranges.withColumns(bounds), self.window_seconds).withColumns(
+            {
+                "to_unix": F.least("to_unix", "last_second") if clip else F.col("to_unix"),
+                "page": F.lit(1),
+                "attempt": F.lit(1),
+                "queued_at": F.lit(float(self.policy.clock.now())),
+            }
         )
-        failed = failures.select("account_id", F.lit(True).alias("incomplete")).distinct()
-        is_page = F.col("status").eqNullSafe(OK) & ~F.col("problem").eqNullSafe("unusable")
-        kept = join_lookup(calls, failed, ["account_id"]).where(F.isnull("incomplete") | ~is_page)
-        return Scan(kept.drop("incomplete"), failures)
+        return windows.select(*(column_or_null(windows, column.name, column.dataType) for column in _REQUESTS))
+
+
+def _is_page() -> Column:
+    return F.col("status").eqNullSafe(OK) & ~F.col("problem").eqNullSafe("unusable")
 
 
 def _turn_pages(
-    transport: Transport, policy: CallPolicy, page_size: int, windows: Iterator[Request]
+    transport: Transport, policy: CallPolicy, page_size: int, seconds: float | None, requests: Iterator[Request]
 ) -> Iterator[dict[str, Any]]:
     """One row per call. After a full page, the window is asked again up to that page's last time."""
-    caller = Caller(transport, policy)
-    for request, at, reply, final in caller.calls(windows):
+    caller = Caller(transport, policy, seconds)
+    for request, at, reply, final in caller.calls(requests):
+        if reply is None:
+            yield request | {"problem": _DEFERRED}
+            continue
         problem = "failed" if final and reply.status != OK else None
         if reply.status == OK:
             try:
                 resume_at = _last_time_if_full(reply.body, page_size)
-            except (ValueError, TypeError):
+            except (ValueError, TypeError, OverflowError):
                 problem, resume_at = "unusable", None
             if resume_at is not None and resume_at >= request["to_unix"]:
                 problem = "stalled"
             elif resume_at is not None:
-                caller.add(request | {"to_unix": resume_at, "page": request["page"] + 1})
+                caller.add(request | {"to_unix": resume_at, "page": request["page"] + 1, "queued_at": at})
         requested_at = datetime.fromtimestamp(at, UTC).replace(tzinfo=None)
         yield request | reply._asdict() | {"requested_at": requested_at, "problem": problem}
 

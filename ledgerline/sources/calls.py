@@ -2,14 +2,16 @@
 
 A transport is any callable from a request to a ``Reply``. A request is a dict: one row of the
 requests table plus ``attempt``, counting from 1. Its optional ``token_id`` names the token that
-the call is made with. Only the transport ever sees the token itself.
+the call is made with. Only the transport ever sees the token itself. Its optional ``not_before``
+is the earliest moment for the call, in epoch seconds.
 """
 
 import heapq
 import itertools
 import logging
+import math
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -44,11 +46,14 @@ Transport = Callable[[Request], Reply]
 
 
 class Call(NamedTuple):
-    """One try of a request. It is ``final`` if no further try follows."""
+    """One try of a request. It is ``final`` if no further try follows.
+
+    It has no ``reply`` if time ran out before it could be made.
+    """
 
     request: Request
     at: float
-    reply: Reply
+    reply: Reply | None
     final: bool
 
 
@@ -89,24 +94,24 @@ class CallPolicy:
     token_interval_seconds: float = CALL_INTERVAL_SECONDS
     clock: Clock = field(default_factory=Clock)
 
-    def rest_after(self, last_call_at: float) -> None:
-        """Wait until any token may be used again after the last call of an earlier run."""
-        self.clock.wait_until(min(last_call_at, self.clock.now()) + self.token_interval_seconds)
-
 
 class Caller:
-    """Makes one task's calls. While a request waits for its retry or its token, others go ahead."""
+    """Makes one task's calls. While a request waits for its retry or its token, others go ahead.
+
+    With ``seconds``, no call starts later than that from now, and nothing waits for one that would.
+    """
 
-    def __init__(self, transport: Transport, policy: CallPolicy):
+    def __init__(self, transport: Transport, policy: CallPolicy, seconds: float | None = None):
         self._transport, self._policy = transport, policy
+        self._deadline = math.inf if seconds is None else policy.clock.now() + seconds
         self._waiting: list[tuple[float, int, Request]] = []
         self._turns = itertools.count()
         self._next_slot: dict[Any, float] = {}
         self._rested_at: dict[Any, float] = {}
 
-    def add(self, request: Request, attempt: int = 1, delay: float = 0.0) -> None:
+    def add(self, request: Request, attempt: int = 1) -> None:
         """Queue a request for its token's next free slot."""
-        due, token = self._policy.clock.now() + delay, request.get("token_id")
+        due, token = max(self._policy.clock.now(), request.get("not_before") or 0), request.get("token_id")
         if token is not None:
             due = max(due, self._next_slot.get(token, due))
             self._next_slot[token] = due + self._policy.token_interval_seconds
@@ -115,7 +120,7 @@ class Caller:
     def calls(self, requests: Iterable[Request]) -> Iterator[Call]:
         """Every try of the given requests, and of those added along the way."""
         for request in requests:
-            self.add(request)
+            self.add(request, request.get("attempt", 1))
             while self._waiting and (
                 self._waiting[0][0] <= self._policy.clock.now() or len(self._waiting) >= _MOST_WAITING
             ):
@@ -127,7 +132,10 @@ class Caller:
         policy, clock = self._policy, self._policy.clock
         due, _, request = heapq.heappop(self._waiting)
         token = request.get("token_id")
-        clock.wait_until(max(due, self._rested_at.get(token, due)))
+        due = max(due, self._rested_at.get(token, due), clock.now())
+        if due > self._deadline:
+            return Call(request, due, None, final=False)
+        clock.wait_until(due)
         started = clock.now()
         try:
             reply = self._transport(request)
@@ -141,7 +149,7 @@ class Caller:
         tries = min(policy.tries, request.get("tries", policy.tries))
         final = reply.status == OK or request["attempt"] >= tries
         if not final:
-            self.add(request, request["attempt"] + 1, policy.delay_seconds)
+            self.add(request | {"not_before": clock.now() + policy.delay_seconds}, request["attempt"] + 1)
         return Call(request, started, reply, final)
 
 
@@ -150,8 +158,9 @@ def map_requests(
     handle: Callable[[Iterator[Request]], Iterator[dict[str, Any]]],
     output: StructType,
     spread_by: list[str],
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Spread requests over the cluster and stream each task's share through ``handle``.
+    """Spread requests over the cluster and stream each task's share through ``handle``, in ``order``.
 
     All requests of a token go to one task, which alone can keep to the token's pace.
     """
@@ -164,7 +173,8 @@ def map_requests(
 
     keys = ["token_id"] if "token_id" in requests.columns else spread_by
     tasks = runtime.shuffle_partitions(requests.sparkSession)
-    return requests.repartition(tasks, *keys).mapInArrow(run, output)
+    spread = requests.repartition(tasks, *keys)
+    return (spread.sortWithinPartitions(*order) if order else spread).mapInArrow(run, output)
 
 
 def fetch_with_retry(

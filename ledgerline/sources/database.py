@@ -6,7 +6,8 @@ real table in one transaction inside the database.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -82,10 +83,25 @@ class Database:
                 )
         return reader.load()
 
-    def replace(self, table: TableName, rows: DataFrame) -> int:
-        """Replace a table's rows and columns, creating its schema if absent. Gives the row count."""
-        loading, count = self._load(table, rows)
+    def exists(self, table: TableName) -> bool:
+        """Whether the database has the table."""
         with self._transaction() as connection:
+            return bool(self._columns(connection, table))
+
+    def greatest(self, table: TableName, column: str, by: str) -> DataFrame:
+        """Each value of ``by`` with the greatest ``column`` of its rows, worked out in the database."""
+        group, value = _quoted(by), _quoted(column)
+        return self._reader(f"(SELECT {group}, MAX({value}) AS {value} FROM {table} GROUP BY {group}) g").load()
+
+    def replace(self, table: TableName, rows: DataFrame, digests: Collection[str] = ()) -> int:
+        """Replace a table's rows and columns, creating its schema if absent. Gives the row count.
+
+        ``digests`` names columns of SHA-256 in hex, which get a type that can be compared, and an index.
+        """
+        loading, count = self._load(table, rows, digests)
+        with self._transaction() as connection:
+            for name in digests:
+                _index(connection, loading, name)
             if self._columns(connection, table):
                 _execute(connection, f"DROP TABLE {table}")
             rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
@@ -93,13 +109,13 @@ class Database:
         log.info("replaced %s with %d rows", table, count)
         return count
 
-    def append(self, table: TableName, rows: DataFrame) -> int:
+    def append(self, table: TableName, rows: DataFrame, digests: Collection[str] = ()) -> int:
         """Append by column name, creating the table or adding columns. Gives the row count."""
         with self._transaction() as connection:
             stored = self._columns(connection, table)
         if not stored:
-            return self.replace(table, rows)
-        loading, count = self._load(table, rows)
+            return self.replace(table, rows, digests)
+        loading, count = self._load(table, rows, digests)
         with self._transaction() as connection:
             given = self._columns(connection, loading)
             for name, datatype in given.items():
@@ -111,6 +127,22 @@ class Database:
         log.info("appended %d rows to %s", count, table)
         return count
 
+    def update(self, table: TableName, changes: DataFrame, digest: str) -> int:
+        """Give the rows with each ``digest`` the other values of its one change. Gives their count."""
+        loading, _ = self._load(table, changes, [digest])
+        key = _quoted(digest)
+        assignments = ", ".join(
+            f"{name} = (SELECT c.{name} FROM {loading} c WHERE c.{key} = t.{key})"
+            for name in map(_quoted, changes.drop(digest).columns)
+        )
+        with self._transaction() as connection:
+            _index(connection, loading, digest, "UNIQUE")
+            matched = f"t.{key} IN (SELECT {key} FROM {loading})"
+            count = _execute(connection, f"UPDATE {table} t SET {assignments} WHERE {matched}")
+            _execute(connection, f"DROP TABLE {loading}")
+        log.info("updated %d rows of %s", count, table)
+        return count
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -126,7 +158,7 @@ class Database:
             **self.properties,
         )
 
-    def _load(self, table: TableName, rows: DataFrame) -> tuple[TableName, int]:
+    def _load(self, table: TableName, rows: DataFrame, digests: Collection[str]) -> tuple[TableName, int]:
         """Fill the loading table with exactly the given rows."""
         with self._transaction() as connection:
             schemas = connection.getMetaData().getSchemas(None, table.schema)
@@ -134,6 +166,8 @@ class Database:
                 _execute(connection, f"CREATE SCHEMA {_quoted(table.schema)}")
         loading, expected = table._replace(table=f"{table.table}__loading"), rows.count()
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        if digests:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"{name} CHAR(64)" for name in digests))
         for _ in range(_LOAD_TRIES):
             writer.jdbc(self.url, str(loading), "overwrite", dict(self.properties))
             if self._first_row(f"SELECT COUNT(*) FROM {loading}") == [expected]:
@@ -176,8 +210,13 @@ class Database:
             connection.close()
 
 
-def _execute(connection: Any, statement: str) -> None:
-    connection.createStatement().executeUpdate(statement)
+def _execute(connection: Any, statement: str) -> int:
+    return connection.createStatement().executeUpdate(statement)
+
+
+def _index(connection: Any, table: TableName, column: str, kind: str = "") -> None:
+    name = _quoted(f"{column}_{uuid.uuid4().hex}")
+    _execute(connection, f"CREATE {kind} INDEX {name} ON {table} ({_quoted(column)})")
 
 
 def _each(result: Any) -> Iterator[Any]:

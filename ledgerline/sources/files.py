@@ -11,7 +11,7 @@ from ledgerline.runtime import file_system
 from ledgerline.sources.calls import CallPolicy, Transport, fetch_with_retry
 from ledgerline.sources.http import HttpTransport
 
-# An export of the ledger is a folder with one ``<name>.parquet`` for each of these tables.
+# An export of the ledger is a folder with one ``<name>.parquet`` for some or all of these tables.
 EXPORTED_TABLES = {
     "account_cursors": schemas.CURSORS,
     "statement_responses": schemas.RESPONSES,
@@ -23,6 +23,10 @@ EXPORTED_TABLES = {
     "review_replies": schemas.REPLIES,
     "trn_patches": schemas.PATCHES,
     "bulk_edits": schemas.BULK_EDITS,
+    "bank_history": schemas.BANK_HISTORY,
+    "legacy_databases": schemas.LEGACY_DATABASES,
+    "legacy_raw": schemas.LEGACY_RAW,
+    "legacy_staging": schemas.LEGACY_STAGING,
 }
 
 

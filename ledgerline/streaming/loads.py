@@ -90,25 +90,29 @@ def start_daily_spend(
     namespace: Namespace,
     tables: Tables = Tables(),
     most_delay_seconds: int = MOST_DELAY_SECONDS,
+    account_buckets: int = 2,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep each account's daily totals current, counting a transaction's first timely delivery.
 
     Lateness is judged row by row and not by a watermark, which is global and trails by a batch.
+    Each day is stored in ``account_buckets`` parts, and a batch rewrites only the parts that it changes.
+    Choose that number for the accounts there are, and keep it for the life of the table.
     """
     timely = exact_seconds("loaded_at") - F.col("time") <= most_delay_seconds
     counted = first_arrivals(raw.where(timely).select(*DELIVERY, "time", "amount"), TRANSACTION, "loaded_at")
     too_late = raw.where(~timely).select(F.lit(True).alias("too_late"))
+    part = F.concat_ws("+", "day", F.pmod(F.xxhash64("account_id"), F.lit(account_buckets)))
 
     def handle(batch: DataFrame, load_id: str) -> Report:
         changes = (
             batch.where(F.col("too_late").isNull())
             .groupBy("account_id", local_day("time").alias("day"))
             .agg(*cash_flow(major_units("amount")))
-            .withColumns({"last_batch": F.lit(load_id), "week": F.trunc("day", "week")})
+            .withColumns({"last_batch": F.lit(load_id), "part": part})
         )
         load = upsert_periods(
-            namespace, tables.daily_spend, changes, "week", lambda stored: _add_up(stored, changes, load_id)
+            namespace, tables.daily_spend, changes, "part", lambda stored: _add_up(stored, changes, load_id)
         )
         return report("daily_spend", load, too_late_rows=batch.where("too_late").count())
 
@@ -117,11 +121,11 @@ def start_daily_spend(
 
 
 def _add_up(stored: DataFrame, changes: DataFrame, load_id: str) -> DataFrame:
-    """Add changes to the stored totals, except in weeks that took this batch before a stop."""
-    done = stored.where(F.col("last_batch") == load_id).agg(F.collect_set("week")).scalar()
+    """Add changes to the stored totals, except in parts that took this batch before a stop."""
+    done = stored.where(F.col("last_batch") == load_id).agg(F.collect_set("part")).scalar()
     return (
-        stored.unionByName(changes.where(~F.array_contains(done, F.col("week"))))
-        .groupBy("account_id", "day", "week")
+        stored.unionByName(changes.where(~F.array_contains(done, F.col("part"))))
+        .groupBy("account_id", "day", "part")
         .agg(
             F.sum("transactions").alias("transactions"),
             total("spent").alias("spent"),

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.times import DAY, epoch_seconds, utc_clock
+from ledgerline.functions.times import epoch_seconds, utc_clock
 from ledgerline.operators import edits, review
 from ledgerline.operators.review_activity import REVIEW_DEADLINE_SECONDS, drop_answered, review_events
+from ledgerline.operators.skew import join_lookup
+from ledgerline.operators.statements import union_batches
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.staging_table import stamped
 from ledgerline.plans.tables import Tables
@@ -17,6 +19,8 @@ from ledgerline.sources.catalog import Load, Namespace
 from ledgerline.streaming.runner import StreamOptions, first_arrivals, start_stream
 
 FEED_POLL_SECONDS = 10
+# A property of the table of open items: the epoch second of the latest decision so far.
+DECIDED_THROUGH = "ledgerline.decided_through"
 
 NOTICES = schema(account_id=TEXT, trn_id=TEXT, message=TEXT)
 RANKING = schema(category=TEXT, uses=LONG, pending=LONG, position=INT)
@@ -31,14 +35,21 @@ def start_review_feed(
     tables: Tables = Tables(),
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Append a notice to the outbox for each pending row, but never the same notice twice."""
-    messages = review.notices(staged)
+    """Append a notice to the outbox for each row that is staged as pending, but never one twice.
+
+    Spark's state holds just a digest of each notice, and adds it to the batch in which it first comes.
+    For notices that follow later edits, see ``start_open_notices``.
+    """
+    messages = review.notices(staged).withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    is_message = F.col("message").isNotNull()
 
     def handle(batch: DataFrame, load_id: str) -> Report:
-        return report("review_feed", namespace.append(tables.notices, batch, load_id))
+        firsts = batch.where(~is_message).select("digest")
+        unsent = batch.where(is_message).dropDuplicates(["digest"]).join(firsts, "digest", "left_semi")
+        return report("review_feed", namespace.append(tables.notices, unsent.drop("digest"), load_id))
 
-    unsent = first_arrivals(messages, messages.columns)
-    return start_stream("review_feed", unsent, handle, namespace, options, FEED_POLL_SECONDS, "update")
+    stream = union_batches(messages, first_arrivals(messages.select("digest"), ["digest"]))
+    return start_stream("review_feed", stream, handle, namespace, options, FEED_POLL_SECONDS, "update")
 
 
 def start_decision_log(
@@ -82,34 +93,39 @@ def start_reminders(
     namespace: Namespace,
     tables: Tables = Tables(),
     deadline_seconds: int = REVIEW_DEADLINE_SECONDS,
-    staging_delay_seconds: int = 30 * DAY,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Append one reminder for each pending transaction that gets no decision by its deadline.
 
-    Replies must arrive in ``replied_at`` order, and staged rows at most ``staging_delay_seconds``
-    behind the newest one. The two streams need not keep pace with each other. A deadline has
-    passed once a later decision has arrived, so a reminder never has to be withdrawn. When no
-    replies come, ``pass_deadlines`` moves time on.
+    Replies must arrive in ``replied_at`` order. Staged rows may arrive in any order and however late.
+    A deadline has passed once a later decision has arrived, so a reminder never has to be withdrawn.
+    When no replies come, ``pass_deadlines`` moves time on.
 
-    Only the items that are not due yet and the decisions that a coming item could need are kept.
+    The time of every decision is kept. A batch reads those from its oldest item on, and carries
+    forward only the items that are not due yet.
     """
-    is_item = F.col("due_at").isNotNull()
+    is_item = F.col("trn_unix").isNotNull()
 
     def handle(batch: DataFrame, load_id: str) -> Report:
         if namespace.has_load(tables.open_review_events, load_id):
             return report("reminders")
-        carried = namespace.read_or_empty(tables.open_review_events, _OPEN_EVENTS)
-        events = batch.unionByName(carried.drop("due_at"))
-        staged_through, decided_through = events.agg(
-            F.max("trn_unix"), F.max(F.when(F.isnull("trn_unix"), epoch_seconds("at")))
+        items, decided = batch.where(is_item), batch.where(~is_item).select("trn_id", "at")
+        namespace.append(tables.decision_times, decided.distinct(), load_id)
+        before = F.lit(namespace.properties(tables.open_review_events).get(DECIDED_THROUGH)).cast(LONG)
+        oldest_item, decided_through = batch.agg(
+            F.min("trn_unix"), F.greatest(F.max(F.when(~is_item, epoch_seconds("at"))), before)
         ).first()
+        recent = namespace.read(tables.decision_times).where(F.col("at") >= _clock(oldest_item))
+        earlier = join_lookup(recent, items.select("trn_id").distinct(), ["trn_id"], "left_semi")
+        carried = namespace.read_or_empty(tables.open_review_events, _OPEN_EVENTS).drop("due_at")
+
         overdue = _before("due_at", decided_through)
-        horizon = None if staged_through is None else staged_through - staging_delay_seconds
-        with cached(drop_answered(events, deadline_seconds)) as open_events:
-            reminded = _remind(namespace, open_events.where(overdue), tables)
-            needed = open_events.where(F.when(is_item, ~overdue).otherwise(~_before("at", horizon)))
-            saved = namespace.replace(tables.open_review_events, needed, load_id=load_id)
+        properties = {} if decided_through is None else {DECIDED_THROUGH: decided_through}
+        events = union_batches(batch, carried, earlier)
+        with cached(drop_answered(events, deadline_seconds).where(is_item)) as unanswered:
+            reminded = _remind(namespace, unanswered.where(overdue), tables)
+            waiting = unanswered.where(~overdue)
+            saved = namespace.replace(tables.open_review_events, waiting, properties=properties, load_id=load_id)
         return report("reminders", reminded, saved)
 
     return start_stream("reminders", review_events(staged, replies), handle, namespace, options)
@@ -127,7 +143,11 @@ def pass_deadlines(namespace: Namespace, until: int | None = None, tables: Table
 
 def _before(clock: str, unix: int | None) -> Column:
     """Whether a clock is before a moment; false if either is unknown."""
-    return (F.col(clock) < utc_clock(F.lit(unix).cast(LONG))).eqNullSafe(True)
+    return (F.col(clock) < _clock(unix)).eqNullSafe(True)
+
+
+def _clock(unix: int | None) -> Column:
+    return utc_clock(F.lit(unix).cast(LONG))
 
 
 def _remind(namespace: Namespace, items: DataFrame, tables: Tables) -> Load:

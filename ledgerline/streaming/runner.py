@@ -58,7 +58,7 @@ def follow_table(namespace: Namespace, table: str, columns: StructType) -> DataF
     """The rows that jobs write to a table of the namespace, as a stream.
 
     Rows come in any order, and again if a write is repeated or the table is rewritten. That suits
-    the review feed, which drops repeats, but not the streams that count rows or need an order.
+    the streams of notices, which drop repeats, but not the streams that count rows or need an order.
     """
     return read_landed(namespace.spark, f"{namespace.folder_of(table)}/*", columns)
 

@@ -139,9 +139,29 @@ def awkward_tables(seed):
         "review_replies": _replies(rng),
         "trn_patches": _patches(rng),
         "bulk_edits": _bulk_edits(rng),
+        "bank_history": _bank_history(rng),
+        "legacy_databases": [
+            dict(zip(("database_id", "account_id", "owner_id", "last_trn_unix"), database))
+            for database in [(1, "a", 9, AS_OF), (2, "a", 8, 5), (3, "new", 7, None), (4, "A", 6, 5), (6, "bare", 5, 5)]
+        ],
+        "legacy_raw": _handed_over(rng, _raw(rng), "id", "time"),
+        "legacy_staging": _handed_over(rng, _staged(rng), "trn_id", "trn_unix", "ts"),
     }
 
 
+def _bank_history(rng):
+    times = [AS_OF - DAY * days + second for days in range(0, 130, 3) for second in (-1, 0, 1)]
+    return [{"account_id": rng.choice(ACCOUNTS), "id": f"t{n}", "time": rng.choice(times)} for n in range(600)]
+
+
+def _handed_over(rng, rows, *needed):
+    """Rows dealt out to databases, of which one is not listed, with a needed value missing here and there."""
+    return [
+        row | {"database_id": rng.randint(1, 5), "row_id": n} | ({rng.choice(needed): None} if n % 9 == 0 else {})
+        for n, row in enumerate(rows)
+    ]
+
+
 def _time(rng):
     return BASE + DAY * rng.choice(DAYS) + rng.choice(SECONDS)
 

@@ -5,6 +5,8 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -125,6 +127,13 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+def corrupt(namespace, *tables):
+    """Overwrite the files that some scratch tables have now, on purpose, so that reading any would fail."""
+    for table in tables:
+        for file in namespace.read(table).inputFiles():
+            Path(urlparse(file).path).write_bytes(b"not parquet")
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -137,6 +137,55 @@ def test_a_polling_stream_goes_on_from_the_cursors_after_a_restart(namespace):
     assert values(namespace.read("statement_responses"), "response_id") == [1, 2, 3]
 
 
+def test_a_busy_account_holds_up_nobody_and_finishes_over_later_polls(namespace):
+    start = AS_OF - DAY
+    times = {"busy": range(start, start + 8), "sibling": [start], "quick": [start]}
+    owners = {"busy": 1, "sibling": 1, "quick": 2}
+    fill(namespace, mcc_en=[], mcc_handling=[])
+    fill(namespace, account_cursors=[{"account_id": a, "owner_id": owners[a], "last_trn_unix": start} for a in times])
+
+    def poll(now, call_seconds):
+        reader = StatementReader(bank_of(times, 3), page_size=3, policy=CallPolicy(clock=SkippingClock(now)))
+        poll_bank(namespace, reader, now, call_seconds=call_seconds)
+        assert max(values(namespace.read("last_token_calls"), "called_at")) <= now + call_seconds
+        return dict(values(namespace.read("stg_transactions").groupBy("account_id").count()))
+
+    assert poll(AS_OF, 30) == {"quick": 1}
+    assert poll(AS_OF + 60, 30) == {"quick": 1, "sibling": 1}
+    assert poll(AS_OF + 120, 300) == {"quick": 1, "sibling": 1, "busy": 8}
+    assert namespace.read("open_fetches").isEmpty()
+    health = fetch_health(namespace.read("statement_responses"), namespace.read("account_cursors"))
+    assert set(values(health, "too_soon")) == {0}
+
+
+def test_windows_before_a_failure_move_the_cursor(namespace):
+    start = AS_OF - 100 * DAY
+    sound = bank_of({"a": [start + days * DAY for days in (1, 31, 61, 91)]})
+
+    def third_window_fails(request):
+        return Reply(500) if request["from_unix"] == start + 60 * DAY else sound(request)
+
+    fill(namespace, account_cursors=[{"account_id": "a", "owner_id": 1, "last_trn_unix": start}])
+    for bank, stored in ((third_window_fails, ["t0", "t1"]), (sound, ["t0", "t1", "t2", "t3"])):
+        fetch_statements(namespace, StatementReader(bank, policy=CallPolicy(clock=SkippingClock(AS_OF))), AS_OF)
+        ingest_transactions(namespace, AS_OF)
+        assert values(namespace.read("raw_transactions"), "id") == stored
+
+
+def test_a_stalled_gap_stores_nothing_and_the_others_go_on(namespace):
+    covered = [response(n, [], from_unix=start, to_unix=start + 99) for n, start in enumerate((100, 300, 40 * DAY))]
+    fill(namespace, statement_responses=[*covered, response(9, None, status=500, from_unix=-10)])
+    times = [-11, -10, 99, 100, 199, 200, 299, *[300] * 500, 400, *[35 * DAY] * 500]
+    reader = StatementReader(bank_of({"a": times}), policy=CallPolicy(clock=SkippingClock(AS_OF)))
+    assert refetch_gaps(namespace, reader).figures == {"filled_gaps": 2, "stalled_gaps": 1, "failed_gaps": 0}
+    assert values(namespace.read("raw_transactions"), "time") == [-10, 99, 200, 299]
+    assert values(namespace.read("refetched_gaps"), "gap_from", "gap_to", "outcome", "rows_written") == [
+        (-10, 99, "filled", 2),
+        (200, 299, "filled", 2),
+        (400, 40 * DAY - 1, "stalled", 0),
+    ]
+
+
 def test_refetching_closes_the_gaps_and_moves_no_cursor(namespace):
     covered = [response(1, [], from_unix=0, to_unix=99), response(2, [], from_unix=200, to_unix=299)]
     cursors = [{"account_id": "a", "owner_id": 1, "last_trn_unix": 251}]

@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line. The chat replies are made up for the tests."""
 
 import inspect
 import json
@@ -8,7 +8,7 @@ import pytest
 from ledgerline import Tables, cli
 from ledgerline.plans.analyses import ANALYSES, EDITED
 from ledgerline.schemas import STAGING
-from tests.support import fill, frame, patch, staged_row, values
+from tests.support import fill, frame, patch, reply, staged_row, values
 
 
 @pytest.fixture
@@ -33,6 +33,14 @@ def test_a_stream_reads_a_landing_folder(spark, command, namespace, tmp_path):
     assert values(namespace.read("review_notices"), "trn_id") == ["t1"]
 
 
+def test_notices_follow_the_tables_of_the_namespace(command, namespace):
+    fill(namespace, stg_transactions=[staged_row("decided"), staged_row("sent back", handle_marker=False)])
+    fill(namespace, review_replies=[reply(1, "decided", "category:Pets")])
+    fill(namespace, trn_patches=[patch(1, "sent back", handle_marker="yes")])
+    command("start-open-notices", "--drain")
+    assert values(namespace.read("open_notices"), "trn_id") == ["sent back"]
+
+
 def test_an_analysis_is_published_with_the_edits_made(command, namespace):
     staged = [staged_row("t1", 1), staged_row("t2", 2)]
     fill(namespace, stg_transactions=staged, trn_patches=[patch(1, "t1", handle_marker="no")])

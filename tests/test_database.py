@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerline.plans.exchange import export_staging, import_account
+from ledgerline.plans.exchange import create_database_staging, export_staging, sync_decisions, sync_new_rows
+from ledgerline.plans.imports import import_account
 from ledgerline.plans.review import apply_patches
 from ledgerline.schemas import INT, LONG, MONEY, STAGING, TEXT, schema
 from ledgerline.sources.database import Database, TableName
-from tests.support import clock, fill, frame, patch, staged_row, values
+from tests.support import clock, fill, frame, patch, raw_row, reply, staged_row, values
 
 TABLE = TableName("Bank data", "stg_rows")
 
@@ -60,10 +61,11 @@ def test_an_account_moves_in_from_its_own_database_and_staging_moves_out(spark,
     database.replace(TableName("own", "raw_transactions"), frame(spark, sent, raw))
     database.replace(TableName("own", "stg_transactions"), widened)
     for _ in range(2):
-        import_account(namespace, database, "own", "a", as_of=60)
+        import_account(namespace, database, "own", "a", owner_id=7, as_of=60)
     stored = values(namespace.read("raw_transactions"), "account_id", "originalmcc", "invoiceId", "loaded_at")
     assert stored == [("a", 742, "i1", clock(60))]
     assert values(namespace.read("stg_transactions", STAGING)) == values(staged)
+    assert values(namespace.read("account_cursors")) == [("a", 7, 6)]
 
     fill(namespace, trn_patches=[patch(1, "t1", category="Pets")])
     apply_patches(namespace)
@@ -71,5 +73,17 @@ def test_an_account_moves_in_from_its_own_database_and_staging_moves_out(spark,
     assert values(database.read(TableName("shared", "stg_transactions")), "category") == ["Pets"]
 
 
+def test_syncing_inserts_above_the_marks_and_updates_in_place(namespace, database):
+    raw = [raw_row("behind", 5), raw_row("t2", 6), raw_row("t1 ", 1, account_id="a ")]
+    replies = [reply(2, "t1", "category:it's\"; DROP TABLE x; --"), reply(1, "t1", "category:Old")]
+    fill(namespace, stg_transactions=[staged_row("t1", 5)] * 2, raw_transactions=raw, review_replies=replies)
+    fill(namespace, mcc_en=[], mcc_handling=[])
+    runs = list(enumerate((create_database_staging, sync_new_rows, sync_decisions), 1))
+    written = [tuple(job(namespace, database, "synced", run).figures.values()) for run, job in runs * 2]
+    assert written == [(2, 0), (2, 0), (0, 2), (0, 0), (0, 0), (0, 2)]
+    stored = values(database.read(TableName("synced", "stg_transactions")), "trn_id", "category", "last_run")
+    assert stored == [*[("t1", "it's\"; DROP TABLE x; --", 3)] * 2, ("t1 ", "Other", 2), ("t2", "Other", 2)]
+
+
 def test_credentials_are_not_printed(spark):
     assert "made-up" not in repr(Database(spark, "jdbc:x://host?password=made-up", {"password": "made-up"}))

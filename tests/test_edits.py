@@ -1,11 +1,34 @@
 """Decisions, patches and bulk edits together. The chat replies are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.operators.edits import EditOrder
 from ledgerline.plans.maintenance import merge_loads
-from ledgerline.plans.review import apply_bulk_edits, apply_patches, log_decisions, review_cycle
-from ledgerline.plans.staging import fold_edits, stage_transactions
-from ledgerline.plans.staging_table import read_staging, read_staging_with_edits
+from ledgerline.plans.review import apply_bulk_edits, apply_patches, log_decisions, log_patches, review_cycle
+from ledgerline.plans.staging import fold_edits, restate_pending_rows, stage_transactions
+from ledgerline.plans.staging_table import (
+    publish_staging_view,
+    read_staging,
+    read_staging_with_edits,
+    rewrite_staging,
+    set_edit_order,
+)
 from ledgerline.queries import review
-from tests.support import bulk_edit, fill, patch, raw_row, reply, staged_row, stopped_after_writing, values
+from ledgerline.schemas import STAGING
+from ledgerline.sources.catalog import TableChanged
+from tests.support import (
+    bulk_edit,
+    clock,
+    fill,
+    frame,
+    patch,
+    raw_row,
+    reply,
+    staged_row,
+    stopped_after_writing,
+    values,
+)
 
 STAGED = [staged_row("t1", 1), staged_row("t2", 2)]
 
@@ -65,8 +88,77 @@ def test_after_folding_only_the_transactions_touched_since_are_merged(namespace)
         ("t3", "Twice", 7),
         ("t3", "Twice", 7),
     ]
-    merge_loads(namespace, "stg_transactions")
-    assert values(read_staging(namespace), "category") == ["Folded", "Kept", "Twice", "Twice"]
+    fill(namespace, stg_transactions=[staged_row("t2", 5)])
+    assert merge_loads(namespace, "stg_transactions", keep_newest=0).figures == {"merged_loads": 2}
+    assert values(read_staging(namespace), "category") == ["Folded", "Folded", "Kept", "Twice", "Twice"]
+
+
+def test_patching_one_id_never_changes_another(namespace):
+    replies = [reply(1, "t1", "category:First", at=20), reply(2, "t1", "category:Second", at=10)]
+    fill(namespace, stg_transactions=STAGED, review_replies=replies, trn_patches=[patch(1, "t2", category="Patched")])
+    log_decisions(namespace)
+    log_patches(namespace)
+    assert values(read_staging(namespace), "trn_id", "category") == [("t1", "Second"), ("t2", "Patched")]
+    set_edit_order(namespace, EditOrder.TIME)
+    assert values(read_staging(namespace), "trn_id", "category") == [("t1", "First"), ("t2", "Patched")]
+
+
+def test_a_later_cycle_works_out_only_the_accounts_that_changed(namespace):
+    others = [staged_row(f"{account}1", account_id=account) for account in "bc"]
+    fill(namespace, stg_transactions=[*STAGED, *others], review_replies=[reply(1, "d1", "category:Early")])
+    review_cycle(namespace)
+    assert review_cycle(namespace).figures == {"changed_accounts": 0}
+    assert values(namespace.read("unmatched_decisions"), "trn_id") == ["d1"]
+
+    fill(namespace, review_replies=[reply(2, "t1", "category:Pets")], trn_patches=[patch(1, "b1", handle_marker="no")])
+    fill(namespace, stg_transactions=[staged_row("d1", account_id="d")])
+    log_patches(namespace)
+    with stopped_after_writing("category_rankings"):
+        review_cycle(namespace)
+    review_cycle(namespace)
+    assert values(namespace.read("next_reviews"), "trn_id") == ["c1", "t2"]
+    assert values(namespace.read("category_rankings"), "category") == ["Early", "Other", "Other", "Other", "Pets"]
+    assert namespace.read("unmatched_decisions").isEmpty()
+
+    fill(namespace, review_replies=[reply(3, "c1", "category:Done")])
+    assert review_cycle(namespace).figures == {"changed_accounts": 1}
+    assert values(namespace.read("next_reviews"), "trn_id") == ["t2"]
+
+
+def test_plain_sql_sees_edits_later_rows_and_rewrites_through_the_view(spark, namespace):
+    def seen():
+        return values(spark.newSession().table(f"{namespace.name}.current_staging"), "trn_id", "category", "edited_at")
+
+    fill(namespace, stg_transactions=STAGED[:1])
+    publish_staging_view(namespace)
+    assert seen() == [("t1", "Other", None)]
+    fill(namespace, review_replies=[reply(5, "t1", "category:Pets")], trn_patches=[patch(3, "t2", category="Early")])
+    log_decisions(namespace)
+    log_patches(namespace)
+    fill(namespace, stg_transactions=STAGED[1:])
+    assert seen() == [("t1", "Pets", clock(5)), ("t2", "Early", clock(3))]
+    fill(namespace, bulk_edits=[bulk_edit(1, {"category": "Bulk"}, {"category": "Pets"})])
+    apply_bulk_edits(namespace)
+    assert seen() == [("t1", "Bulk", clock(5)), ("t2", "Early", clock(3))]
+
+
+def test_rewrites_keep_extra_columns(spark, namespace):
+    namespace.append("stg_transactions", frame(spark, STAGING, STAGED).withColumn("own.note", F.lit("kept")))
+    fill(namespace, mcc_handling=[], bulk_edits=[bulk_edit(1, {"category": "Bulk"}, {"category": "Other"})])
+    for job in (fold_edits, restate_pending_rows, apply_bulk_edits):
+        job(namespace)
+    assert values(namespace.read("stg_transactions"), "`own.note`") == ["kept", "kept"]
+
+
+def test_a_rewrite_gives_way_to_rows_staged_meanwhile(namespace):
+    def stage_meanwhile(rows):
+        fill(namespace, stg_transactions=STAGED[1:])
+        return rows
+
+    fill(namespace, stg_transactions=STAGED[:1])
+    with pytest.raises(TableChanged):
+        rewrite_staging(namespace, stage_meanwhile)
+    assert values(read_staging(namespace), "trn_id") == ["t1", "t2"]
 
 
 def test_bulk_edits_are_made_only_once(namespace):

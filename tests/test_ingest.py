@@ -1,14 +1,34 @@
 """Ingestion and the scheduled runs, stopped and repeated. The broken bodies are made up."""
 
+import re
+
 import pytest
 
 from ledgerline import Namespace
 from ledgerline.plans import ledger
 from ledgerline.plans.exchange import import_tables
 from ledgerline.plans.ingest import append_all_objects, ingest_transactions
+from ledgerline.plans.raw_index import not_in_raw, rebuild_raw_index
 from ledgerline.plans.staging_table import read_staging
+from ledgerline.queries.ingest import evolve_schema
 from ledgerline.queries.staging_sql import CATCH_UP_LEDGER
-from tests.support import AS_OF, MONTH_START, bag, fill, raw_row, response, run_sql, stopped_after_writing, values
+from ledgerline.schemas import RAW_CORE
+from tests.support import (
+    AS_OF,
+    MONTH_START,
+    bag,
+    corrupt,
+    dicts,
+    fill,
+    frame,
+    physical_plan,
+    raw_row,
+    response,
+    run_sql,
+    stopped_after_writing,
+    values,
+    write_export,
+)
 
 T = MONTH_START + 100
 CURSORS = [{"account_id": "a", "owner_id": 1, "last_trn_unix": T}]
@@ -49,6 +69,61 @@ def test_new_keys_become_columns_and_misfits_are_kept(namespace):
     ]
 
 
+MANY_KEYS = {f"key{n}": n for n in range(1500)} | {"ledger_load_id": "x", "Ledger_Load_No": 7, "ledger_load_id_": True}
+
+
+def test_no_number_or_name_of_keys_blocks_ingestion(namespace):
+    wide = [{"id": "wide", "time": T} | MANY_KEYS, {"id": "early", "time": 5, "never_stored": 1}]
+    healthy = [{"id": "plain", "time": T}, {"id": "far", "time": 2**63 - 1, "": 1, "a,b;c": 2}]
+    fill(namespace, statement_responses=[response(1, wide), response(2, healthy, account_id="b")])
+    assert ingest_transactions(namespace, AS_OF).rows_written["raw_transactions"] == 3
+    stored = {row["id"]: row for row in dicts(namespace.read("raw_transactions"))}
+    assert stored["wide"].items() >= MANY_KEYS.items() and "never_stored" not in stored["wide"]
+    assert (stored["far"][""], stored["far"]["a,b;c"]) == (1, 2)
+    fill(namespace, statement_responses=[response(3, wide)])
+    assert ingest_transactions(namespace, AS_OF).rows_written["raw_transactions"] == 0
+
+
+def test_every_key_is_described_under_its_own_name(spark, tmp_path):
+    folder = write_export(tmp_path, statement_responses=[response(1, [MANY_KEYS, {}])])
+    added = evolve_schema(spark, folder).where("is_new")
+    assert values(added, "column_name", "filled_rows", "null_rows") == [(key, 1, 1) for key in sorted(MANY_KEYS)]
+
+
+def test_misfits_avoid_a_key_that_is_named_like_their_column(namespace):
+    for number, sent in enumerate(({"fee": 1, "fee_as_text": 2}, {"fee": "none"})):
+        fill(namespace, statement_responses=[response(number, [{"id": f"t{number}", "time": T + number} | sent])])
+        ingest_transactions(namespace, AS_OF)
+    stored = values(namespace.read("raw_transactions"), "id", "fee", "fee_as_text", "fee_as_text_")
+    assert stored == [("t0", 1, 2, None), ("t1", None, None, "none")]
+
+
+def unseen(namespace, *keys):
+    batch = frame(namespace.spark, RAW_CORE, [{"account_id": account, "id": id} for account, id in keys])
+    return not_in_raw(namespace, batch)
+
+
+def test_indexed_loads_are_not_read_and_few_keys_skip_buckets(namespace):
+    fill(namespace, raw_transactions=[raw_row("b:c", 1), raw_row("t1", 1)])
+    rebuild_raw_index(namespace)
+    corrupt(namespace, "raw_transactions")
+    fill(namespace, raw_transactions=[raw_row("t2", 2)])
+    new = unseen(namespace, ("a", "t1"), ("a", "t2"), ("a:b", "c"))
+    assert values(new, "account_id", "id") == [("a:b", "c")]
+    assert re.search("SelectedBucketsCount: [123] out of 8", physical_plan(new))
+
+
+def test_stored_ids_are_not_shuffled_for_a_large_batch(namespace, as_if_large):
+    for id in ("t1", "t2"):
+        fill(namespace, raw_transactions=[raw_row(id, 1)])
+        new = unseen(namespace, ("a", "t1"), ("a", "t2"), ("b", "t1"))
+        corrupt(namespace, "raw_transactions")
+    assert re.search(r"ShuffledHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan.*Bucketed: true", physical_plan(new))
+    assert values(new, "account_id", "id") == [("b", "t1")]
+    namespace.replace("raw_transactions", frame(namespace.spark, RAW_CORE, []))
+    assert unseen(namespace, ("a", "t1")).count() == 1
+
+
 def test_a_bound_on_time_drift_still_finds_earlier_copies(namespace):
     fill(namespace, statement_responses=RESPONSES[1:2], raw_transactions=[raw_row("new", T)])
     assert ingest_transactions(namespace, AS_OF, most_time_drift=9).rows_written["raw_transactions"] == 0

@@ -42,7 +42,8 @@ def run_commands(folder, *commands):
 
 def test_a_later_process_goes_on_where_an_earlier_one_stopped(small_export, tmp_path):
     ingest, catch_up = f"ingest-transactions --as-of {AS_OF}", f"catch-up --as-of {AS_OF}"
-    run_commands(tmp_path, f"import-tables --folder {small_export}", ingest, "sketch-activity")
+    merge, imported = "merge-loads --name raw_transactions --keep-newest 0", f"import-tables --folder {small_export}"
+    run_commands(tmp_path, imported, ingest, merge, "rebuild-raw-index", "publish-staging-view", "sketch-activity")
     caught_up, staged_again, *_ = run_commands(
         tmp_path, catch_up, "stage-transactions", "sketch-activity", "fold-edits"
     )

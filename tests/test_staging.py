@@ -1,20 +1,29 @@
 """Staging: results worked out by hand, the mark, and the shape of the plan."""
 
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import Tables
 from ledgerline.operators import edits, review
 from ledgerline.operators.staging import StagingOptions, enrich, staging_marks, with_marks
-from ledgerline.plans.staging import restate_pending_rows, stage_late_rows, stage_transactions
+from ledgerline.plans.staging import repair_staging, restate_pending_rows, stage_late_rows, stage_transactions
 from ledgerline.plans.staging_table import read_staging
 from ledgerline.queries.export import read
 from ledgerline.runtime import materialize
-from ledgerline.schemas import RULES, TEXT, SchemaError, schema
-from tests.support import fill, frame, physical_plan, raw_row, settings, staged_row, values
+from ledgerline.schemas import RULES, STAGING, TEXT, SchemaError, schema
+from tests.support import (
+    corrupt,
+    fill,
+    frame,
+    physical_plan,
+    raw_row,
+    settings,
+    staged_row,
+    stopped_after_writing,
+    values,
+)
 
 RAW = [
     raw_row("t1", 1704060000, description="Крамниця", amount=-12345, cashbackamount=123),
@@ -90,22 +99,41 @@ def test_a_run_reads_nothing_that_earlier_runs_have_settled(namespace):
     fill(namespace, raw_transactions=RAW, **DIMENSIONS)
     for _ in range(2):
         stage_transactions(namespace)
-    # The files are corrupted on purpose, so that reading any of them would fail.
-    for table in ("raw_transactions", "stg_transactions"):
-        for file in namespace.read(table).inputFiles():
-            Path(urlparse(file).path).write_bytes(b"not parquet")
+    corrupt(namespace, "raw_transactions", "stg_transactions")
     fill(namespace, raw_transactions=[raw_row("late", 5), raw_row("new", 1800000000)])
     run = stage_transactions(namespace)
     assert (run.rows_written, run.figures) == ({"stg_transactions": 1}, {"skipped_rows": 6})
 
 
-def test_rows_left_waiting_by_a_limited_run_are_staged_later(spark, namespace):
-    raw = [raw_row("t1", 1), raw_row("t2", 2, account_id="b")]
-    fill(namespace, raw_transactions=raw, **DIMENSIONS)
+@pytest.mark.parametrize("table", ["stg_transactions", "waiting_transactions"])
+def test_rows_left_waiting_are_staged_once_without_rereading_their_loads(spark, namespace, table):
+    fill(namespace, **DIMENSIONS)
     only_a = frame(spark, schema(account_id=TEXT), [{"account_id": "a"}])
-    assert stage_transactions(namespace, accounts=only_a).figures == {"skipped_rows": 0, "waiting_rows": 1}
-    stage_transactions(namespace)
-    assert values(read_staging(namespace), "trn_id") == ["t1", "t2"]
+    for time in (1, 2):
+        fill(namespace, raw_transactions=[raw_row(f"a{time}", time), *[raw_row(f"b{time}", time, account_id="b")] * 2])
+        with stopped_after_writing(table):
+            stage_transactions(namespace, accounts=only_a)
+        figures = stage_transactions(namespace, accounts=only_a).figures
+        assert figures == {"skipped_rows": time, "waiting_rows": 2 * time}
+        corrupt(namespace, "raw_transactions")
+    assert [stage_transactions(namespace).figures["skipped_rows"] for _ in range(2)] == [2, 6]
+    assert values(read_staging(namespace), "trn_id") == ["a1", "a2", "b1", "b1", "b2", "b2"]
+    assert namespace.read("waiting_transactions").isEmpty()
+
+
+def test_repair_keeps_the_reviewed_row_its_extra_columns_and_the_mark(spark, namespace):
+    chosen = staged_row("t1", 5, category="Pets", comment="", handle_marker=False)
+    fill(namespace, stg_transactions=[staged_row("t1", 9), staged_row("t1", 9), staged_row("archived")], **DIMENSIONS)
+    namespace.append("stg_transactions", frame(spark, STAGING, [chosen]).withColumn("note", F.lit("vet")))
+    fill(namespace, raw_transactions=[raw_row("t1", 5), raw_row("t1", 9, amount=-250, balance=None)])
+
+    assert repair_staging(namespace).figures == {"removed_rows": 2, "corrected_rows": 1}
+    assert repair_staging(namespace).figures == {"removed_rows": 0, "corrected_rows": 0}
+    assert values(namespace.read("stg_transactions"), "trn_id", "trn_unix", "category", "amount", "note") == [
+        ("archived", 0, "Other", Decimal("-1.00"), None),
+        ("t1", 5, "Pets", Decimal("-2.50"), "vet"),
+    ]
+    assert stage_transactions(namespace).rows_written == {"stg_transactions": 0}
 
 
 def test_emptying_staging_starts_the_marks_afresh(namespace):

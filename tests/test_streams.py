@@ -11,8 +11,8 @@ import pytest
 
 from ledgerline.plans.staging import fold_edits
 from ledgerline.plans.staging_table import read_staging
-from ledgerline.schemas import RAW, REPLIES, RESPONSES, RULES, STAGING
-from ledgerline.streaming import loads, review, statements
+from ledgerline.schemas import PATCHES, RAW, REPLIES, RESPONSES, RULES, STAGING
+from ledgerline.streaming import loads, notices, review, statements
 from ledgerline.streaming.runner import StreamOptions, follow_table, read_landed
 from tests.support import (
     AS_OF,
@@ -21,6 +21,7 @@ from tests.support import (
     clock,
     fill,
     frame,
+    patch,
     raw_row,
     reply,
     response,
@@ -117,6 +118,37 @@ def test_daily_spend_counts_a_replayed_batch_once(namespace, feeder):
     assert values(namespace.read("daily_spend"), "transactions", "spent") == [(2, Decimal("2.00"))]
 
 
+def test_daily_spend_rewrites_only_the_days_that_changed(namespace, feeder):
+    feed = feeder(loads.start_daily_spend, RAW)
+    feed([raw_row(f"t{day}", day * DAY) for day in range(3)])
+    (report,) = feed([raw_row("more", 2 * DAY + 5)])
+    assert report.rows_written == {"daily_spend": 1}
+    assert values(namespace.read("daily_spend"), "transactions") == [1, 1, 2]
+
+
+def test_open_notices_follow_every_edit(namespace, feeder):
+    def open_now():
+        amount = "regexp_extract(message, 'Amount: (.*)', 1) AS amount"
+        return values(namespace.read("open_notices").selectExpr("trn_id", amount, "reopened"))
+
+    feed = feeder(notices.start_open_notices, STAGING, REPLIES, PATCHES)
+    feed([staged_row("t1"), staged_row("t2"), staged_row("t3", handle_marker=False)], [reply(9, "t4", "category:")], [])
+    assert open_now() == [("t1", "-1.00", False), ("t2", "-1.00", False)]
+    patches = [patch(1, "t2", amount="-2.5"), patch(2, "t3", handle_marker="yes"), patch(3, "t1", amount="lots")]
+    feed([staged_row("t4")], [reply(5, "t1", "category:Pets")], patches, stop_after="stream_open_notice_rows")
+    assert open_now() == [("t2", "-2.50", False), ("t3", "-1.00", True)]
+    feed([staged_row("t2")], [reply(1, "t3", "category:Overtaken")], [patch(5, "t1", handle_marker="on")])
+    assert open_now() == [("t1", "-1.00", False), ("t2", "-2.50", False), ("t3", "-1.00", True)]
+
+
+def test_an_answered_item_gets_no_reminder_however_late_it_is_staged(namespace, feeder):
+    feed = feeder(review.start_reminders, STAGING, REPLIES)
+    decisions = [reply(1, "answered", "category:x", DAY), reply(2, "new", "category:x", 400 * DAY)]
+    feed([staged_row("new", 400 * DAY)], decisions)
+    feed([staged_row("answered"), staged_row("ignored")], [])
+    assert values(namespace.read("review_reminders"), "trn_id") == ["ignored"]
+
+
 def test_the_feed_never_repeats_a_notice(namespace, feeder):
     feed = feeder(review.start_review_feed, STAGING)
     feed([staged_row("t1"), staged_row("t1"), staged_row("done", handle_marker=False)])
