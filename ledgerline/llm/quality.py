@@ -148,4 +148,4 @@ def judge_quality(
         centre, precision = estimate["centre"], estimate["precision"]
         return let(let(_point(), lambda point: squared_distance(point, centre, precision, _DIMENSIONS)), verdict)
 
-    return with_lookup(statistics, finest, store(chosen), judged, join_lookup)
+    return with_lookup(statistics, finest, chosen, judged, join_lookup)

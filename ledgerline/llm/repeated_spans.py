@@ -71,7 +71,7 @@ def remove_repeated_spans(
     marked = marks.groupBy("node").agg(F.collect_list(F.struct("repeats", "start", "end")).alias("marks"))
 
     found = texts.join(marked, "node", "left").where((F.col("copies") > 1) | F.col("marks").isNotNull())
-    found = store(found.select("digest", F.struct("copies", "marks")))
+    found = found.select("digest", F.struct("copies", "marks"))
 
     def cut(finding: Column) -> Column:
         result = f"removed_spans {_RANGES}, kept_bytes binary"

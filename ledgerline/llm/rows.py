@@ -61,18 +61,19 @@ def with_lookup(
     key: Column,
     lookup: DataFrame,
     fields: Callable[[Column], Column],
-    join: Callable[..., DataFrame] = lambda left, right, keys, how: left.join(right, keys, how),
+    join: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Find each row's key in a table of ``(key, value)`` and add the fields of a struct made from the value.
 
-    The value is null where the key is missing. Pass one of the joins of ``operators.skew`` where
-    many rows can share a key.
+    The value is null where the key is missing. The table is stored first, which lets adaptive execution
+    split a hot key. Where one is to be expected, pass one of the joins of ``operators.skew``.
     """
     positions = [f"c{number}" for number in range(len(rows.columns))]
     keyed = rows.select("*", key).toDF(*positions, "key")
-    joined = join(keyed, lookup.toDF("key", "value"), ["key"], "left").select(*positions, "value")
+    lookup = store(lookup.toDF("key", "value"))
+    joined = join(keyed, lookup, ["key"], "left") if join else keyed.join(lookup, "key", "left")
     name = spare_name(rows, "value")
-    return with_fields(joined.toDF(*rows.columns, name), fields(F.col(name))).drop(name)
+    return with_fields(joined.select(*positions, "value").toDF(*rows.columns, name), fields(F.col(name))).drop(name)
 
 
 def distinct_texts(summaries: DataFrame) -> DataFrame:
