@@ -76,7 +76,7 @@ def review_queue(staged: DataFrame) -> DataFrame:
 
     Repeats of a transaction share a place, so places are counted over the distinct items.
     """
-    rows = staged.where(is_pending()).select(*_QUEUE_ITEM, "ts", *_DETAILS)
+    rows = materialize(staged.where(is_pending()).select(*_QUEUE_ITEM, *NOTICE_COLUMNS))
     places = Timeline(rows, ["account_id"], _QUEUE_ORDER).scan(
         rows.select(*_QUEUE_ITEM).distinct(), position=row_position()
     )
