@@ -17,12 +17,13 @@ from ledgerline.llm.decontamination import find_contamination
 from ledgerline.llm.language import fit_languages, identify_languages
 from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm.queries import PIECE_MODEL, read_table, tokenizer_file
+from ledgerline.llm.rows import named
 from ledgerline.llm.sentence_pieces import encode_pieces
 
 
 def _apart(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, with all others in ``rest``, where no result can replace them."""
-    others = (docs[number] for number, name in enumerate(docs.columns) if name not in needed)
+    others = (named(name) for name in docs.columns if name not in needed)
     return docs.select(*needed, F.struct(*others).alias("rest"))
 
 
