@@ -7,15 +7,18 @@
    several components is split by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008), which separates
    unlike texts and never two linked ones. The parts become stars again, with more centres each time,
    until no pair from different components is left untried. No link between texts that share a bucket
-   is lost, and no pair within a component is ever formed.
+   is lost, and no pair within a component is ever compared.
 """
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.minhash import Similarity, Sketcher
+from ledgerline.functions.columns import once
+from ledgerline.llm.hashing import hash_each
+from ledgerline.llm.minhash import Prefixes, Similarity, Sketcher
 from ledgerline.llm.rows import (
     distinct_texts,
     join_stored,
@@ -24,7 +27,6 @@ from ledgerline.llm.rows import (
     store,
     text_bytes,
     text_digest,
-    with_fields,
     with_texts,
 )
 from ledgerline.llm.tasks import in_batches, per_worker
@@ -32,7 +34,9 @@ from ledgerline.operators.graph import connected_components
 from ledgerline.operators.skew import join_salted
 
 # How many centres a part of a star gets at first, and by what factor that grows.
-_FIRST_CENTRES, _MORE_CENTRES = 8, 32
+_FIRST_CENTRES, _MORE_CENTRES = 16, 32
+# About how many texts show which shingles are common, and how many of those are broadcast at most.
+_SAMPLED_TEXTS, _MOST_COMMON = 10_000, 250_000
 
 
 def near_duplicate_groups(
@@ -87,36 +91,43 @@ def star_edges(members: DataFrame) -> DataFrame:
 
 def _components(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the texts that are linked to another."""
-    compared = store(_compared(stars, texts, similarity))
+    prefixes = per_worker(texts.sparkSession, partial(Prefixes, similarity, *_common_shingles(texts, similarity)))
+    both, result = ("centre_text", "text"), "linked boolean, size long, shingle array<long>, slack array<long>"
+    comparison = in_batches(lambda *pair: prefixes().compare(*pair), result, *both)
+    compared = store(_with_both_texts(stars, texts).select("centre", "node", F.inline(F.array(comparison))))
     components = connected_components(compared.where("linked").select("centre", "node"))
+
+    linked = in_batches(lambda *pair: similarity.links(*map(similarity.shingles, pair)), "boolean", *both)
     entries, centres = _prefix_entries(compared, components, similarity), _FIRST_CENTRES
-    while not (entries := _unsettled(entries, components, centres)).isEmpty():
-        edges = store(_edges_between_components(entries, similarity))
-        links = store(_compared(edges, texts, similarity).where("linked").select("centre", "node"))
+    while (entries := _unsettled(entries, centres)) is not None:
+        edges = _with_both_texts(store(_edges_between_components(entries, similarity)), texts)
+        links = store(edges.withColumn("linked", once(linked)).where("linked").select("centre", "node"))
+        entries = entries.withColumn("untried", F.col("untried") & ~F.col("is_centre")).drop("is_centre", "largest")
         if not links.isEmpty():
             components = connected_components(links.union(components))
-        untried = F.col("untried") & ~F.col("is_centre")
-        entries = entries.withColumn("untried", untried).drop("component", "is_centre")
+            entries = _with_component(entries.drop("component"), components)
         centres *= _MORE_CENTRES
     return components
 
 
-def _compared(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``linked``, and the ``size`` and ``prefix`` of the node's set, to ``(centre, node)``."""
+def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts of the shingles that recur in a sample. No result depends on them."""
+    sample = texts.sample(min(1.0, _SAMPLED_TEXTS / max(texts.count(), 1)), seed=0)
+    hashes = in_batches(lambda text: hash_each(similarity.shingles(text)).view(np.int64), "array<long>", "text")
+    recurring = sample.select(F.explode(hashes).alias("shingle")).groupBy("shingle").count().where(F.col("count") > 2)
+    common = recurring.orderBy(F.desc("count"), "shingle").limit(_MOST_COMMON).toArrow()
+    return common["shingle"].to_numpy(), common["count"].to_numpy()
+
+
+def _with_both_texts(edges: DataFrame, texts: DataFrame) -> DataFrame:
     with_own = join_salted(edges, texts, ["node"], "inner")
-    with_both = join_salted(with_own, texts.toDF("centre", "centre_text"), ["centre"], "inner", like=edges)
-    result = in_batches(similarity.compare, "linked boolean, size long, prefix array<long>", "centre_text", "text")
-    return with_fields(with_both, result).drop("centre_text", "text")
+    return join_salted(with_own, texts.toDF("centre", "centre_text"), ["centre"], "inner", like=edges)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _is_mixed() -> Column:
-    return (F.min("component") != F.max("component")).alias("mixed")
-
-
 def _can_reach(rest: Column, size: Column, other_size: Column, similarity: Similarity) -> Column:
     """Whether two sets can be linked if at most ``rest`` shingles are in both."""
     return (100 + similarity.least_percent) * rest >= similarity.least_percent * (size + other_size)
@@ -129,30 +140,51 @@ def _prefix_entries(compared: DataFrame, components: DataFrame, similarity: Simi
     the centre, so a member is worth trying only where its rest suffices for a set of its own size.
     """
     members = store(_with_component(compared, components))
-    mixed = members.groupBy("centre").agg(_is_mixed()).where("mixed")
-    shingles = join_stored(members, mixed, ["centre"]).select("*", F.posexplode("prefix").alias("at", "shingle"))
+    mixed = members.groupBy("centre").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    prefix = F.posexplode(F.arrays_zip("shingle", "slack")).alias("at", "prefix")
+    shingles = join_stored(members, mixed, ["centre"]).select("centre", "node", "component", "size", prefix)
     size, rest = F.col("size"), F.col("size") - F.col("at")
     untried = _can_reach(rest, size, size, similarity).alias("untried")
-    return shingles.select(F.xxhash64("centre", "shingle").alias("part"), "node", size, rest.alias("rest"), untried)
+    part = F.xxhash64("centre", "prefix.shingle").alias("part")
+    return shingles.select(part, "node", "component", size, rest.alias("rest"), "prefix.slack", untried)
 
 
-def _unsettled(entries: DataFrame, components: DataFrame, centres: int) -> DataFrame:
-    """The entries of parts that may still hide a link, with about so many ``is_centre`` in each part."""
-    labelled = _with_component(entries, components)
-    parts = labelled.groupBy("part").agg(_is_mixed(), F.count_if("untried").alias("waiting"))
-    open_parts = store(parts.where(F.col("mixed") & (F.col("waiting") > 0)).drop("mixed"))
+def _unsettled(entries: DataFrame, centres: int) -> DataFrame | None:
+    """The entries of parts that may still hide a link, with about so many ``is_centre`` in each part.
+
+    Where no more than that lie outside a part's largest component, all can be centres at no higher cost.
+    """
+    slack = F.max("slack").alias("slack")
+    parts = (
+        entries.groupBy("part", "component")
+        .agg(F.count("*").alias("members"), F.count_if("untried").alias("waiting"), slack)
+        .groupBy("part")
+        .agg(
+            F.sum("waiting").alias("waiting"),
+            F.max_by("component", "members").alias("largest"),
+            (F.sum("members") - F.max("members")).alias("outsiders"),
+            slack,
+        )
+    )
+    open_parts = store(parts.where("outsiders > 0 AND waiting > 0 AND slack >= 0").drop("slack"))
+    if open_parts.isEmpty():
+        return None
     draw = F.xxhash64("node") / 2.0**64 + 0.5
-    is_centre = F.col("untried") & (draw * F.col("waiting") <= float(centres))
-    remaining = join_salted(labelled, open_parts, ["part"], "inner", like=entries)
-    return store(remaining.withColumn("is_centre", is_centre).drop("waiting"))
+    is_centre = F.col("untried") & (F.least(draw * F.col("waiting"), "outsiders") <= float(centres))
+    remaining = join_salted(entries, open_parts, ["part"], "inner")
+    return store(remaining.withColumn("is_centre", is_centre).drop("waiting", "outsiders"))
 
 
 def _edges_between_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each centre meets the other components of its part first, and only through them their members."""
-    centres = entries.where("is_centre").select("part", "node", "size", "rest", "component")
-    centres = centres.toDF("part", "centre", "centre_size", "centre_rest", "own")
-    rivals = join_stored(centres, entries.select("part", "component").distinct(), ["part"])
-    pairs = join_stored(entries, rivals.where(F.col("component") != F.col("own")), ["part", "component"])
-    size, centre_size = F.col("size"), F.col("centre_size")
-    possible = (centre_size <= size) & _can_reach(F.least("rest", "centre_rest"), size, centre_size, similarity)
-    return pairs.where(possible).select("centre", "node").distinct()
+    """A centre in its part's largest component meets only the outsiders. Any other meets all members."""
+    is_inside = F.col("component") == F.col("largest")
+    hub = F.struct("node", "component", "size", "rest", "slack").alias("hub")
+    inner, outer = (entries.where(F.col("is_centre") & side).select("part", hub) for side in (is_inside, ~is_inside))
+    pairs = join_salted(entries, outer, ["part"], "inner").unionByName(entries.where(~is_inside).join(inner, "part"))
+    possible = (
+        (F.col("hub.component") != F.col("component"))
+        & (F.col("hub.size") <= F.col("size"))
+        & (F.col("hub.slack") + F.col("slack") >= 0)
+        & _can_reach(F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"), similarity)
+    )
+    return pairs.where(possible).select(F.col("hub.node").alias("centre"), "node").distinct()
