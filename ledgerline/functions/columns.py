@@ -12,7 +12,8 @@ def as_column(value: Column | str) -> Column:
 
 def column_or_null(rows: DataFrame, name: str, datatype: DataType) -> Column:
     """A column that a table gains only in time, or nulls under its name until then."""
-    return F.col(name) if name in rows.columns else F.lit(None).cast(datatype).alias(name)
+    is_there = name.lower() in map(str.lower, rows.columns)
+    return F.col(name) if is_there else F.lit(None).cast(datatype).alias(name)
 
 
 def quoted(name: str) -> str:

@@ -125,10 +125,13 @@ def _with_habits(payments: DataFrame) -> DataFrame:
 
 
 def _share(own: Column, of_everyone: Column) -> Column:
-    """The share of an account's payments with some trait. Its ``borrowed`` ones have it as all do."""
-    borrowed, payments = F.col("borrowed"), F.col("overall.payments")
-    blended = (own - 1 + borrowed * of_everyone / F.col("everyone.payments")) / (payments - 1 + borrowed)
-    return F.when(borrowed > 0, blended).otherwise(own / payments)
+    """The share of an account's payments with some trait.
+
+    A short history cannot show that a trait is rare. It must be rare there and among all accounts.
+    """
+    payments = F.col("overall.payments")
+    cautious = F.greatest(F.try_divide(own - 1, payments - 1), of_everyone / F.col("everyone.payments"))
+    return F.when(F.col("borrowed") > 0, cautious).otherwise(own / payments)
 
 
 def _usual_size(everyone_weight: Column) -> tuple[Column, Column]:
