@@ -239,11 +239,18 @@ def test_rent_at_night_and_trying_new_shops_are_habits_too(spark, tmp_path):
     assert values(found, "trn_id", "reasons") == [("new line", "merchant")]
 
 
+@pytest.mark.parametrize("folder", ["medium_export", "empty_export"], indirect=True)
 def test_few_payments_are_unusual(spark, folder):
     found = values(estimates.unusual_transactions(spark, folder), "account_id", "trn_id")
     assert len(set(found)) == len(found) <= 0.05 * len(_payments(folder))
 
 
+def test_of_the_awkward_payments_only_the_billions_are_unusual(spark, awkward_export, as_if_large):
+    found = values(estimates.unusual_transactions(spark, awkward_export), "account_id", "trn_id", "amount", "reasons")
+    assert len({row[:2] for row in found}) == len(found)
+    assert {row[2:] for row in found} == {(Decimal(-(2**40)) / 100, "size")}
+
+
 def test_planted_merchants_are_resolved(namespace):
     bakery = ["Zorya Bakery 12", "ZORYA BAKERY", "PAY*ZORYA BAKERY", "Zorya Bake", "Zórya Bakery; tip"]
     bakery += ["Zo\u0301rya\u00a0Bakery\nthanks", "Zorya Bakkery"]
