@@ -7,6 +7,9 @@ import numpy as np
 
 from ledgerline.llm.hashing import equal_runs, gram_hashes, hash_each, mix
 
+# The 64-bit words of a set's parities.
+PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,6 +50,9 @@ class Prefixes:
 
     A shingle's ``slack`` is how many of the centre's shingles before it the member lacks, less those that
     it has. Two members share none before their first common one, so there their slacks sum to 0 or more.
+
+    Each shingle also flips one bit of a member's ``parities``. Two sets differ in at least as many shingles
+    as their parities in bits, which rules out most pairs without their texts.
     """
 
     def __init__(self, similarity: Similarity, common: np.ndarray, counts: np.ndarray):
@@ -54,8 +60,8 @@ class Prefixes:
         self._similarity = similarity
         self._common, self._counts = np.append(common[order], np.iinfo(np.int64).max), np.append(counts[order], 0)
 
-    def compare(self, centre: bytes, member: bytes) -> tuple[bool, int, np.ndarray, np.ndarray]:
-        """Whether the two are linked, the size of the member's set, and its prefix as hashes and slacks."""
+    def compare(self, centre: bytes, member: bytes) -> tuple[bool, int, np.ndarray, np.ndarray, np.ndarray]:
+        """Whether the two are linked, and the member's size, its prefix as hashes and slacks, and its parities."""
         similarity = self._similarity
         theirs, ours = similarity.shingles(centre), similarity.shingles(member)
         length = len(ours) * (100 - similarity.least_percent) // 100 + 1
@@ -66,7 +72,9 @@ class Prefixes:
             places = np.flatnonzero(~np.isin(ordered, hash_each(theirs - ours).view(np.int64)))
             prefix = np.concatenate([prefix, ordered[places]])
             slack = np.concatenate([slack, places - 2 * np.arange(len(places))])
-        return similarity.links(ours, theirs), len(ours), prefix[:length], slack[:length]
+        flips = np.bincount(hash_each(ours).view(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+        parities = np.packbits(flips % 2).view(np.int64)
+        return similarity.links(ours, theirs), len(ours), prefix[:length], slack[:length], parities
 
     def _rarest_first(self, shingles: set[bytes]) -> np.ndarray:
         hashes = np.sort(hash_each(shingles).view(np.int64))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import once
 from ledgerline.llm.hashing import hash_each
-from ledgerline.llm.minhash import Prefixes, Similarity, Sketcher
+from ledgerline.llm.minhash import PARITY_WORDS, Prefixes, Similarity, Sketcher
 from ledgerline.llm.rows import (
     distinct_texts,
     join_stored,
@@ -92,7 +92,8 @@ def star_edges(members: DataFrame) -> DataFrame:
 def _components(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the texts that are linked to another."""
     prefixes = per_worker(texts.sparkSession, partial(Prefixes, similarity, *_common_shingles(texts, similarity)))
-    both, result = ("centre_text", "text"), "linked boolean, size long, shingle array<long>, slack array<long>"
+    both = "centre_text", "text"
+    result = "linked boolean, size long, shingle array<long>, slack array<long>, parities array<long>"
     comparison = in_batches(lambda *pair: prefixes().compare(*pair), result, *both)
     compared = store(_with_both_texts(stars, texts).select("centre", "node", F.inline(F.array(comparison))))
     components = connected_components(compared.where("linked").select("centre", "node"))
@@ -142,11 +143,11 @@ def _prefix_entries(compared: DataFrame, components: DataFrame, similarity: Simi
     members = store(_with_component(compared, components))
     mixed = members.groupBy("centre").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
     prefix = F.posexplode(F.arrays_zip("shingle", "slack")).alias("at", "prefix")
-    shingles = join_stored(members, mixed, ["centre"]).select("centre", "node", "component", "size", prefix)
+    shingles = store(join_stored(members, mixed, ["centre"])).select("*", prefix)
     size, rest = F.col("size"), F.col("size") - F.col("at")
     untried = _can_reach(rest, size, size, similarity).alias("untried")
     part = F.xxhash64("centre", "prefix.shingle").alias("part")
-    return shingles.select(part, "node", "component", size, rest.alias("rest"), "prefix.slack", untried)
+    return shingles.select(part, "node", "component", size, rest.alias("rest"), "prefix.slack", "parities", untried)
 
 
 def _unsettled(entries: DataFrame, centres: int) -> DataFrame | None:
@@ -178,13 +179,15 @@ def _unsettled(entries: DataFrame, centres: int) -> DataFrame | None:
 def _edges_between_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """A centre in its part's largest component meets only the outsiders. Any other meets all members."""
     is_inside = F.col("component") == F.col("largest")
-    hub = F.struct("node", "component", "size", "rest", "slack").alias("hub")
+    hub = F.struct("node", "component", "size", "rest", "slack", "parities").alias("hub")
     inner, outer = (entries.where(F.col("is_centre") & side).select("part", hub) for side in (is_inside, ~is_inside))
     pairs = join_salted(entries, outer, ["part"], "inner").unionByName(entries.where(~is_inside).join(inner, "part"))
+    flipped = (F.col("parities")[n].bitwiseXOR(F.col("hub.parities")[n]) for n in range(PARITY_WORDS))
+    most_shared = F.least("rest", "hub.rest", (F.col("size") + F.col("hub.size") - sum(map(F.bit_count, flipped))) / 2)
     possible = (
         (F.col("hub.component") != F.col("component"))
         & (F.col("hub.size") <= F.col("size"))
         & (F.col("hub.slack") + F.col("slack") >= 0)
-        & _can_reach(F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"), similarity)
+        & _can_reach(most_shared, F.col("size"), F.col("hub.size"), similarity)
     )
     return pairs.where(possible).select(F.col("hub.node").alias("centre"), "node").distinct()

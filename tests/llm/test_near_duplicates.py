@@ -50,7 +50,7 @@ def test_linked_members_meet_in_their_prefixes_whatever_the_centre():
     for _ in range(2000):
         centre, *members = (b" ".join(rng.sample(words, rng.randint(least, 30))) for least in (1, 24, 24))
         if similarity.links(*map(similarity.shingles, members)):
-            ours, theirs = (dict(zip(*prefixes.compare(centre, member)[2:])) for member in members)
+            ours, theirs = (dict(zip(*prefixes.compare(centre, member)[2:4])) for member in members)
             first = next(shingle for shingle in ours if shingle in theirs)
             assert ours[first] + theirs[first] >= 0
 
