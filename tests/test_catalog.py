@@ -217,3 +217,7 @@ def test_relative_paths_mean_the_same_to_the_catalog_as_to_a_reader(spark, tmp_p
     namespace.clone("cloned", f"{folder}/given")
     namespace.append("cloned", namespace.read("attached"))
     assert values(namespace.read("cloned"), "id") == [0, 0, 1, 1]
+    namespace.append("cloned", spark.range(2, 3))
+    namespace.publish_view("seen", f"SELECT id FROM {namespace.identifier('cloned')}")
+    assert merge_loads(namespace, "cloned", keep_newest=1).figures == {"merged_loads": 2}
+    assert values(namespace.read("seen"), "id") == [0, 0, 1, 1, 2]
