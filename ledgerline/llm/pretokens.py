@@ -23,7 +23,10 @@ def pre_tokens(text: str) -> Iterator[list[str]]:
 
 
 class Cache[Key: Sized, Value](dict[Key, Value]):
-    """Computes what it lacks. It keeps only short keys and starts afresh when full, so it is bounded."""
+    """Computes what it lacks, and keeps a bounded number of short keys.
+
+    When full it drops its newest quarter, since the keys that came first are mostly the frequent ones.
+    """
 
     def __init__(self, compute: Callable[[Key], Value], capacity: int = 500_000):
         super().__init__()
@@ -33,6 +36,7 @@ class Cache[Key: Sized, Value](dict[Key, Value]):
         value = self._compute(key)
         if len(key) <= _LONGEST_KEY:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4 + 1):
+                    self.popitem()
             self[key] = value
         return value

@@ -4,6 +4,7 @@ The ``sentencepiece`` package only reads the model and normalises texts. The pie
 streaming search of ``viterbi``, and each worker remembers the ids of the words that it has seen.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import groupby
@@ -50,13 +51,19 @@ class PieceEncoder:
         normalised = self._model.normalize(text).replace(_SPACE, " ")
         return pre_tokens(normalised) if self._can_cut else [[normalised]]
 
-    def ids(self, pre_token: str) -> Iterator[int]:
-        """The ids of one pre-token. Unknown characters become bytes, or one unknown id per run."""
-        for known, pieces in groupby(self._lattice.best_path(pre_token), self._ids.__contains__):
+    def ids(self, pre_token: str) -> list[int]:
+        """The ids of one pre-token."""
+        pieces = list(self._lattice.best_path(pre_token))
+        ids = list(map(self._ids.get, pieces))
+        return list(self._with_unknown(pieces)) if None in ids else ids
+
+    def _with_unknown(self, pieces: list[str]) -> Iterator[int]:
+        """Unknown characters become their bytes if the model has those, and else one id per run."""
+        for known, run in groupby(pieces, self._ids.__contains__):
             if known:
-                yield from map(self._ids.__getitem__, pieces)
+                yield from map(self._ids.__getitem__, run)
             elif self._byte_ids:
-                yield from map(self._byte_ids.__getitem__, "".join(pieces).encode())
+                yield from map(self._byte_ids.__getitem__, "".join(run).encode())
             else:
                 yield self._model.unk_id()
 
@@ -70,7 +77,7 @@ class PieceEncoder:
 
     @cached_property
     def _packed_ids(self) -> Cache[str, bytes]:
-        return Cache(lambda pre_token: np.fromiter(self.ids(pre_token), np.int32).tobytes())
+        return Cache(lambda pre_token: array("i", self.ids(pre_token)).tobytes())
 
 
 class PieceDecoder:

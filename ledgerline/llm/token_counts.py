@@ -48,7 +48,7 @@ class Encoder(Protocol):
 
     def pre_tokens(self, text: str) -> Iterable[list[str]]: ...
 
-    def ids(self, pre_token: str) -> Iterable[int]: ...
+    def ids(self, pre_token: str) -> list[int]: ...
 
 
 class JsonEncoder:
@@ -63,7 +63,7 @@ class JsonEncoder:
     def pre_tokens(self, text: str) -> Iterable[list[str]]:
         return pre_tokens(text) if self._can_cut else [[text]]
 
-    def ids(self, pre_token: str) -> Iterable[int]:
+    def ids(self, pre_token: str) -> list[int]:
         return self._tokenizer.encode(pre_token, add_special_tokens=False).ids
 
 
@@ -130,7 +130,7 @@ class _TwoTiers:
 
 
 def _length(encoder: Encoder, pre_token: str) -> int:
-    return len(list(encoder.ids(pre_token)))
+    return len(encoder.ids(pre_token))
 
 
 def _frequent_lengths(texts: DataFrame, load: Callable[[], Encoder], sample_rows: int, bits: int) -> LengthTable:

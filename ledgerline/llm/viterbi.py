@@ -1,13 +1,13 @@
 """Streaming Viterbi search for the best split of a text into vocabulary pieces.
 
-The search reads one character at a time and keeps a window no longer than the longest piece. As soon
-as the back-pointers of all boundaries in that window lead to one boundary, no later character can
-change the path up to it, so those pieces are emitted and forgotten.
+The search reads one character at a time and keeps a window no longer than the longest piece. Where the
+back-pointers of all boundaries in that window meet, no later character can change the path, so the
+pieces up to there are emitted and forgotten. They are traced whenever more than a window is held.
 
 A unigram vocabulary scores a path by the sum of its pieces' log-probabilities. The scores of a
 byte-pair vocabulary are merge ranks, whose sum means nothing. There a path is the encoding just if each
-two neighbours, merged on their own, come out as they are (Berglund and van der Merwe, NCMA 2023).
-Forbidding all other steps leaves one path to each boundary, so the same search is exact for both kinds.
+two neighbours, merged on their own, come out as they are. Forbidding all other steps leaves one path to
+each boundary, so the same search is exact for both kinds.
 """
 
 import math
@@ -19,52 +19,53 @@ from ledgerline.llm.pretokens import Cache
 # What SentencePiece takes off the lowest score for a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
 
-# For each boundary, the score of the best path to it and that path's last piece.
-_Cells = dict[int, tuple[float, str]]
-
 
 class Lattice:
     """The search over one vocabulary, given as the score of each piece."""
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
-        self._scores = scores
+        self._scores, self._merges = scores, merges
         self._prefixes = {piece[:end] for piece in scores for end in range(2, len(piece) + 1)}
         self._longest = max(map(len, scores), default=1)
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._step = self._merge_step if merges else self._likeliest_step
-        self._stays_apart = Cache(self._survives_merging, capacity=200_000)
+        self._windows = Cache(self._narrowed, capacity=100_000)
+        self._stays_apart = Cache(self._survives_merging)
 
     def best_path(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a stream of characters. A character that is no piece comes out alone."""
-        cells: _Cells = {0: (0.0, "")}
-        window: list[str] = []
-        committed = due = end = 0
-        for end, character in enumerate(characters, 1):
-            # The ends of the text so far with which some piece begins, longest first.
-            window = [longer for begun in window if (longer := begun + character) in self._prefixes]
-            window.append(character)
-            cells[end] = self._step(cells, end, window)
-            if end >= due and end - len(window[0]) > committed:
-                meeting = _meeting_point(cells, {end - len(begun) for begun in window})
-                yield from _commit(cells, committed, meeting)
-                committed = meeting
+        windows, stays_apart = self._windows, self._stays_apart
+        # For each boundary from the last committed one on, the last piece and the score of its best path.
+        lasts, totals = [""], [0.0]
+        window, due = "", self._longest
+        for character in characters:
+            window, endings = windows[window + character]
+            if self._merges:
+                for piece in endings:
+                    if stays_apart[lasts[-len(piece)], piece]:
+                        break
+                else:
+                    piece = character
+            else:
+                paths = {p: totals[-len(p)] + self._scores.get(p, self._unknown) for p in (*endings, character)}
+                piece = max(paths, key=paths.get)
+                totals.append(paths[piece])
+            lasts.append(piece)
+            if len(lasts) > due:
+                meeting = _meeting_point(lasts, {len(lasts) - 1 - len(begun) for begun in self._begun(window)})
+                yield from _path_to(lasts, meeting)
+                del lasts[:meeting], totals[:meeting]
                 # Paths that stay apart for long are traced less often, which keeps the search linear.
-                due = end + (end - committed) // self._longest
-        yield from _commit(cells, committed, end)
-
-    def _likeliest_step(self, cells: _Cells, end: int, window: list[str]) -> tuple[float, str]:
-        steps = (
-            (cells[end - len(piece)][0] + self._scores.get(piece, self._unknown), piece)
-            for piece in window
-            if piece in self._scores or len(piece) == 1
-        )
-        return max(steps, key=lambda step: step[0])
-
-    def _merge_step(self, cells: _Cells, end: int, window: list[str]) -> tuple[float, str]:
-        for piece in window[:-1]:
-            if piece in self._scores and self._stays_apart[cells[end - len(piece)][1], piece]:
-                return 0.0, piece
-        return 0.0, window[-1]
+                due = max(len(lasts) + (len(lasts) - 1) // self._longest, self._longest)
+        yield from _path_to(lasts, len(lasts) - 1)
+
+    def _begun(self, text: str) -> list[str]:
+        """The ends of a text with which some piece begins, longest first, and its last character."""
+        return [text[start:] for start in range(len(text) - 1) if text[start:] in self._prefixes] + [text[-1]]
+
+    def _narrowed(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The window at the end of a text, and the pieces of several characters that end there."""
+        begun = self._begun(text)
+        return begun[0], tuple(piece for piece in begun[:-1] if piece in self._scores)
 
     def _survives_merging(self, neighbours: tuple[str, str]) -> bool:
         parts = list("".join(neighbours))
@@ -76,21 +77,18 @@ class Lattice:
         return parts == [piece for piece in neighbours if piece]
 
 
-def _meeting_point(cells: _Cells, boundaries: set[int]) -> int:
+def _meeting_point(lasts: list[str], boundaries: set[int]) -> int:
     """The last boundary that the best paths to all the given ones pass through."""
     while len(boundaries) > 1:
         latest = max(boundaries)
         boundaries.remove(latest)
-        boundaries.add(latest - len(cells[latest][1]))
+        boundaries.add(latest - len(lasts[latest]))
     return boundaries.pop()
 
 
-def _commit(cells: _Cells, start: int, end: int) -> list[str]:
-    """The best path between two boundaries. The cells before the later one are dropped."""
-    pieces, boundary = [], end
-    while boundary > start:
-        pieces.append(cells[boundary][1])
-        boundary -= len(pieces[-1])
-    for passed in range(start, end):
-        del cells[passed]
+def _path_to(lasts: list[str], boundary: int) -> list[str]:
+    pieces = []
+    while boundary:
+        pieces.append(lasts[boundary])
+        boundary -= len(lasts[boundary])
     return pieces[::-1]
