@@ -35,51 +35,20 @@ class Similarity:
         words = text.lower().split()
         return set(map(b" ".join, zip(*(words[i:] for i in range(min(self.shingle_words, len(words)))))))
 
-    def links(self, ours: set[bytes], theirs: set[bytes]) -> bool:
-        """Whether two sets that are not empty are alike enough."""
+    def links(self, one: bytes, other: bytes) -> bool:
+        """Whether two texts with words are alike enough, by their full sets."""
+        ours, theirs = self.shingles(one), self.shingles(other)
         shared = len(ours & theirs)
         return 100 * shared >= self.least_percent * (len(ours) + len(theirs) - shared)
 
+    def hashed(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of a text's shingles, and its parities: bits of which each shingle flips one.
 
-class Prefixes:
-    """Compares a star's members with its centre, and picks the shingles by which they can find each other.
-
-    All members order their sets alike: the centre's shingles last, and before them the common ones. A
-    prefix in that order is so long that two linked members must have a shingle in both their prefixes.
-    That holds whichever shingles are taken as common; a good choice only keeps unlike members apart.
-
-    A shingle's ``slack`` is how many of the centre's shingles before it the member lacks, less those that
-    it has. Two members share none before their first common one, so there their slacks sum to 0 or more.
-
-    Each shingle also flips one bit of a member's ``parities``. Two sets differ in at least as many shingles
-    as their parities in bits, which rules out most pairs without their texts.
-    """
-
-    def __init__(self, similarity: Similarity, common: np.ndarray, counts: np.ndarray):
-        order = np.argsort(common)
-        self._similarity = similarity
-        self._common, self._counts = np.append(common[order], np.iinfo(np.int64).max), np.append(counts[order], 0)
-
-    def compare(self, centre: bytes, member: bytes) -> tuple[bool, int, np.ndarray, np.ndarray, np.ndarray]:
-        """Whether the two are linked, and the member's size, its prefix as hashes and slacks, and its parities."""
-        similarity = self._similarity
-        theirs, ours = similarity.shingles(centre), similarity.shingles(member)
-        length = len(ours) * (100 - similarity.least_percent) // 100 + 1
-        prefix = self._rarest_first(ours - theirs)
-        slack = np.zeros_like(prefix)
-        if len(prefix) < length:
-            ordered = self._rarest_first(theirs)
-            places = np.flatnonzero(~np.isin(ordered, hash_each(theirs - ours).view(np.int64)))
-            prefix = np.concatenate([prefix, ordered[places]])
-            slack = np.concatenate([slack, places - 2 * np.arange(len(places))])
-        flips = np.bincount(hash_each(ours).view(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-        parities = np.packbits(flips % 2).view(np.int64)
-        return similarity.links(ours, theirs), len(ours), prefix[:length], slack[:length], parities
-
-    def _rarest_first(self, shingles: set[bytes]) -> np.ndarray:
-        hashes = np.sort(hash_each(shingles).view(np.int64))
-        places = np.searchsorted(self._common, hashes)
-        return hashes[np.argsort(self._counts[places] * (self._common[places] == hashes), kind="stable")]
+        Two sets differ in at least as many shingles as their parities do in bits.
+        """
+        hashes = hash_each(self.shingles(text)).view(np.int64)
+        flips = np.bincount(hashes % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+        return hashes, np.packbits(flips % 2).view(np.int64)
 
 
 class Sketcher:

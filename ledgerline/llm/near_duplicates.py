@@ -3,22 +3,20 @@
 1. Equal texts are collapsed, so any number of copies costs as much as one.
 2. Each bucket becomes a star: its members are compared with one centre, on their full sets. That makes
    at most one candidate per text and band, however large a bucket is.
-3. Two members can be alike though their centre is unlike them. So a star whose members ended up in
-   several components is split by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008), which separates
-   unlike texts and never two linked ones. The parts become stars again, with more centres each time,
-   until no pair from different components is left untried. No link between texts that share a bucket
-   is lost, and no pair within a component is ever compared.
+3. Two members can be alike though their centre is unlike them. So the members of stars that ended up in
+   several components are regrouped by their rarest shingles (Xiao, Wang, Lin and Yu, WWW 2008), which
+   separates unlike texts and never two linked ones. These groups become stars again, with more centres
+   each time, until no pair from different components is left untried. No link between texts that share
+   a bucket is lost, and no pair within a component is ever compared.
 """
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import once
-from ledgerline.llm.hashing import hash_each
-from ledgerline.llm.minhash import PARITY_WORDS, Prefixes, Similarity, Sketcher
+from ledgerline.llm.minhash import PARITY_WORDS, Similarity, Sketcher
 from ledgerline.llm.rows import (
     distinct_texts,
     join_stored,
@@ -33,10 +31,8 @@ from ledgerline.llm.tasks import in_batches, per_worker
 from ledgerline.operators.graph import connected_components
 from ledgerline.operators.skew import join_salted
 
-# How many centres a part of a star gets at first, and by what factor that grows.
-_FIRST_CENTRES, _MORE_CENTRES = 16, 32
-# About how many texts show which shingles are common, and how many of those are broadcast at most.
-_SAMPLED_TEXTS, _MOST_COMMON = 10_000, 250_000
+# A group of up to this many texts is settled at once. It is also the factor by which centres multiply.
+_FEW = 16
 
 
 def near_duplicate_groups(
@@ -91,38 +87,32 @@ def star_edges(members: DataFrame) -> DataFrame:
 
 def _components(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the texts that are linked to another."""
-    prefixes = per_worker(texts.sparkSession, partial(Prefixes, similarity, *_common_shingles(texts, similarity)))
-    both = "centre_text", "text"
-    result = "linked boolean, size long, shingle array<long>, slack array<long>, parities array<long>"
-    comparison = in_batches(lambda *pair: prefixes().compare(*pair), result, *both)
-    compared = store(_with_both_texts(stars, texts).select("centre", "node", F.inline(F.array(comparison))))
-    components = connected_components(compared.where("linked").select("centre", "node"))
-
-    linked = in_batches(lambda *pair: similarity.links(*map(similarity.shingles, pair)), "boolean", *both)
-    entries, centres = _prefix_entries(compared, components, similarity), _FIRST_CENTRES
-    while (entries := _unsettled(entries, centres)) is not None:
-        edges = _with_both_texts(store(_edges_between_components(entries, similarity)), texts)
-        links = store(edges.withColumn("linked", once(linked)).where("linked").select("centre", "node"))
+    components = connected_components(_confirmed(stars, texts, similarity))
+    doubtful = texts.join(_in_mixed_stars(stars, components), "node")
+    entries, centres = _prefix_entries(doubtful, similarity), 0
+    while (entries := _unsettled(entries, centres, similarity)) is not None:
+        links = store(_confirmed(store(_edges_between_components(entries, similarity)), texts, similarity))
         entries = entries.withColumn("untried", F.col("untried") & ~F.col("is_centre")).drop("is_centre", "largest")
         if not links.isEmpty():
             components = connected_components(links.union(components))
-            entries = _with_component(entries.drop("component"), components)
-        centres *= _MORE_CENTRES
+            entries = store(_with_component(entries.drop("component"), components))
+        centres = (centres + 1) * _FEW
     return components
 
 
-def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and counts of the shingles that recur in a sample. No result depends on them."""
-    sample = texts.sample(min(1.0, _SAMPLED_TEXTS / max(texts.count(), 1)), seed=0)
-    hashes = in_batches(lambda text: hash_each(similarity.shingles(text)).view(np.int64), "array<long>", "text")
-    recurring = sample.select(F.explode(hashes).alias("shingle")).groupBy("shingle").count().where(F.col("count") > 2)
-    common = recurring.orderBy(F.desc("count"), "shingle").limit(_MOST_COMMON).toArrow()
-    return common["shingle"].to_numpy(), common["count"].to_numpy()
+def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of ``(centre, node)`` whose texts are linked."""
+    with_own = join_salted(edges, texts, ["node"], "inner")
+    with_both = join_salted(with_own, texts.toDF("centre", "centre_text"), ["centre"], "inner", like=edges)
+    linked = once(in_batches(similarity.links, "boolean", "centre_text", "text"))
+    return with_both.withColumn("linked", linked).where("linked").select("centre", "node")
 
 
-def _with_both_texts(edges: DataFrame, texts: DataFrame) -> DataFrame:
-    with_own = join_salted(edges, texts, ["node"], "inner")
-    return join_salted(with_own, texts.toDF("centre", "centre_text"), ["centre"], "inner", like=edges)
+def _in_mixed_stars(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """``(node, component)`` for the members of stars whose members are not all in one component."""
+    members = store(_with_component(stars, components))
+    mixed = members.groupBy("centre").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    return join_stored(members, mixed, ["centre"]).select("node", "component").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -134,60 +124,75 @@ def _can_reach(rest: Column, size: Column, other_size: Column, similarity: Simil
     return (100 + similarity.least_percent) * rest >= similarity.least_percent * (size + other_size)
 
 
-def _prefix_entries(compared: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put the members of mixed stars into one part per star and prefix shingle.
+def _prefix_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's rarest shingles, so many that two linked texts must have one of them in common.
 
-    ``rest`` counts the member's shingles from that one on. Of two linked texts the smaller is taken as
-    the centre, so a member is worth trying only where its rest suffices for a set of its own size.
+    ``rest`` counts the text's shingles from that one on. Those that no other text has come first and
+    are left out. Of two linked texts the smaller is taken as the centre, so a text is ``untried`` only
+    where its rest suffices for a set of its own size.
     """
-    members = store(_with_component(compared, components))
-    mixed = members.groupBy("centre").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    prefix = F.posexplode(F.arrays_zip("shingle", "slack")).alias("at", "prefix")
-    shingles = store(join_stored(members, mixed, ["centre"])).select("*", prefix)
-    size, rest = F.col("size"), F.col("size") - F.col("at")
+    hashed = in_batches(similarity.hashed, "shingles array<long>, parities array<long>", "text")
+    sets = store(texts.select("node", "component", F.inline(F.array(hashed))))
+    uses = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = join_stored(uses, uses.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"])
+    ordered = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+
+    size, rest = F.col("size"), F.col("n_shared") - F.col("at")
+    length = F.size("shared") - F.ceil(size * similarity.least_percent / 100) + 1
+    prefix = F.posexplode(F.slice("shared.shingle", 1, F.greatest(length, F.lit(0)).cast("int"))).alias("at", "shingle")
+    described = sets.select("node", "component", "parities", F.size("shingles").cast("long").alias("size"))
+    entries = described.join(ordered, "node").withColumn("n_shared", F.size("shared").cast("long")).select("*", prefix)
     untried = _can_reach(rest, size, size, similarity).alias("untried")
-    part = F.xxhash64("centre", "prefix.shingle").alias("part")
-    return shingles.select(part, "node", "component", size, rest.alias("rest"), "prefix.slack", "parities", untried)
+    return store(entries.select("shingle", *described.columns, rest.alias("rest"), untried))
 
 
-def _unsettled(entries: DataFrame, centres: int) -> DataFrame | None:
-    """The entries of parts that may still hide a link, with about so many ``is_centre`` in each part.
+def _unsettled(entries: DataFrame, centres: int, similarity: Similarity) -> DataFrame | None:
+    """The entries of shingles that may still hide a link, of which some are marked ``is_centre``.
 
-    Where no more than that lie outside a part's largest component, all can be centres at no higher cost.
+    One centre is the text with the least of its own, as it links with the most. About ``centres`` more
+    are drawn. Where no more than that lie outside the ``largest`` component, all can be at no more cost.
     """
-    slack = F.max("slack").alias("slack")
-    parts = (
-        entries.groupBy("part", "component")
-        .agg(F.count("*").alias("members"), F.count_if("untried").alias("waiting"), slack)
-        .groupBy("part")
+    typical = F.when(F.col("untried"), F.struct(F.col("rest") / F.col("size"), "node"))
+    groups = (
+        entries.groupBy("shingle", "component")
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if("untried").alias("waiting"),
+            F.min(F.when(F.col("untried"), F.col("size"))).alias("least_size"),
+            F.max(typical).alias("typical"),
+        )
+        .groupBy("shingle")
         .agg(
+            F.sum("members").alias("total"),
             F.sum("waiting").alias("waiting"),
+            F.min("least_size").alias("least_size"),
+            F.max("typical")["node"].alias("typical"),
             F.max_by("component", "members").alias("largest"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
-            slack,
         )
     )
-    open_parts = store(parts.where("outsiders > 0 AND waiting > 0 AND slack >= 0").drop("slack"))
-    if open_parts.isEmpty():
+    open_groups = store(groups.where("outsiders > 0 AND waiting > 0"))
+    if open_groups.isEmpty():
         return None
-    draw = F.xxhash64("node") / 2.0**64 + 0.5
-    is_centre = F.col("untried") & (F.least(draw * F.col("waiting"), "outsiders") <= float(centres))
-    remaining = join_salted(entries, open_parts, ["part"], "inner")
-    return store(remaining.withColumn("is_centre", is_centre).drop("waiting", "outsiders"))
+    is_drawn = F.least((F.xxhash64("node") / 2.0**64 + 0.5) * F.col("waiting"), "outsiders") <= float(centres)
+    is_centre = F.col("untried") & (is_drawn | (F.col("node") == F.col("typical")) | (F.col("total") <= _FEW))
+    has_partner = _can_reach(F.col("rest"), F.col("size"), F.col("least_size"), similarity)
+    remaining = join_salted(entries, open_groups, ["shingle"], "inner").where(has_partner)
+    return store(remaining.select(*entries.columns, "largest", is_centre.alias("is_centre")))
 
 
 def _edges_between_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """A centre in its part's largest component meets only the outsiders. Any other meets all members."""
+    """A centre in its group's largest component meets only the outsiders. Any other meets all members."""
     is_inside = F.col("component") == F.col("largest")
-    hub = F.struct("node", "component", "size", "rest", "slack", "parities").alias("hub")
-    inner, outer = (entries.where(F.col("is_centre") & side).select("part", hub) for side in (is_inside, ~is_inside))
-    pairs = join_salted(entries, outer, ["part"], "inner").unionByName(entries.where(~is_inside).join(inner, "part"))
+    hub = F.struct("node", "component", "size", "rest", "parities").alias("hub")
+    inner, outer = (entries.where(F.col("is_centre") & side).select("shingle", hub) for side in (is_inside, ~is_inside))
+    from_inside = entries.where(~is_inside).join(inner, "shingle")
+    pairs = join_salted(entries, outer, ["shingle"], "inner").unionByName(from_inside)
     flipped = (F.col("parities")[n].bitwiseXOR(F.col("hub.parities")[n]) for n in range(PARITY_WORDS))
     most_shared = F.least("rest", "hub.rest", (F.col("size") + F.col("hub.size") - sum(map(F.bit_count, flipped))) / 2)
     possible = (
         (F.col("hub.component") != F.col("component"))
         & (F.col("hub.size") <= F.col("size"))
-        & (F.col("hub.slack") + F.col("slack") >= 0)
         & _can_reach(most_shared, F.col("size"), F.col("hub.size"), similarity)
     )
     return pairs.where(possible).select(F.col("hub.node").alias("centre"), "node").distinct()

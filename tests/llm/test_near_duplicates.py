@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import near_duplicates, queries
-from ledgerline.llm.hashing import hash_each
-from ledgerline.llm.minhash import Prefixes, Similarity, Sketcher
+from ledgerline.llm.minhash import Similarity, Sketcher
 from ledgerline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, star_edges
 from tests.llm.support import ODD_TEXTS, corpus, document, in_order, invented_words, numbered, prose, words_of
 from tests.support import exported, values
@@ -43,18 +42,6 @@ def test_signatures_agree_as_often_as_sets_overlap(size):
     assert np.mean(agreement) == pytest.approx(0.8, abs=0.015) and np.std(agreement) < 0.04
 
 
-def test_linked_members_meet_in_their_prefixes_whatever_the_centre():
-    rng, words = random.Random(0), [word.encode() for word in invented_words(0, 30)]
-    similarity = Similarity(shingle_words=1)
-    prefixes = Prefixes(similarity, hash_each(words[:9]).view(np.int64), np.arange(9))
-    for _ in range(2000):
-        centre, *members = (b" ".join(rng.sample(words, rng.randint(least, 30))) for least in (1, 24, 24))
-        if similarity.links(*map(similarity.shingles, members)):
-            ours, theirs = (dict(zip(*prefixes.compare(centre, member)[2:4])) for member in members)
-            first = next(shingle for shingle in ours if shingle in theirs)
-            assert ours[first] + theirs[first] >= 0
-
-
 def test_a_bucket_gives_a_star_not_all_pairs(spark):
     members = spark.range(1000).select(F.col("id").alias("node"), F.explode(F.lit([1, 2])).alias("bucket"))
     assert values(star_edges(members)) == [(0, node) for node in range(1, 1000)]
@@ -78,6 +65,9 @@ def test_no_link_is_lost_when_unlike_texts_share_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "star_edges", one_bucket)
     texts = [f"{prose(0, 100)} {prose(n, 8 + n % 14)}" for n in range(1, 70)]
     texts += [prose(seed, count) for seed in range(100, 160) for count in (30, 44, 54)]
+    rng, words = random.Random(0), invented_words(-1, 160)
+    for edits in (rng.sample(range(160), rng.randint(2, 6)) for _ in range(80)):
+        texts.append(" ".join(str(rng.random()) if place in edits else word for place, word in enumerate(words)))
     rows = numbered(texts)
     assert values(near_duplicate_groups(corpus(spark, rows)), *COLUMNS) == brute_force(rows, 5)
 
