@@ -28,6 +28,9 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+# Undeclared keys of one statement object, some named like the columns that tables are partitioned by.
+MANY_KEYS = {f"key{n}": n for n in range(1500)} | {"ledger_load_id": "x", "Ledger_Load_No": 7, "ledger_load_id_": True}
+
 
 def clock(unix):
     """The UTC wall clock of epoch seconds."""

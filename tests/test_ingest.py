@@ -15,6 +15,7 @@ from ledgerline.queries.staging_sql import CATCH_UP_LEDGER
 from ledgerline.schemas import RAW_CORE
 from tests.support import (
     AS_OF,
+    MANY_KEYS,
     MONTH_START,
     bag,
     corrupt,
@@ -69,9 +70,6 @@ def test_new_keys_become_columns_and_misfits_are_kept(namespace):
     ]
 
 
-MANY_KEYS = {f"key{n}": n for n in range(1500)} | {"ledger_load_id": "x", "Ledger_Load_No": 7, "ledger_load_id_": True}
-
-
 def test_no_number_or_name_of_keys_blocks_ingestion(namespace):
     wide = [{"id": "wide", "time": T} | MANY_KEYS, {"id": "early", "time": 5, "never_stored": 1}]
     healthy = [{"id": "plain", "time": T}, {"id": "far", "time": 2**63 - 1, "": 1, "a,b;c": 2}]

@@ -17,8 +17,10 @@ from ledgerline.streaming.runner import StreamOptions, follow_table, read_landed
 from tests.support import (
     AS_OF,
     DAY,
+    MANY_KEYS,
     MONTH_START,
     clock,
+    dicts,
     fill,
     frame,
     patch,
@@ -73,6 +75,18 @@ def test_statements_reach_the_outbox_exactly_once(namespace, feeder, table):
     assert read_staging(namespace).count() == 2 and namespace.read("rejected_responses").count() == 1
 
 
+def test_no_number_or_name_of_keys_blocks_the_stream(namespace, feeder):
+    fill(namespace, mcc_en=[], mcc_handling=[])
+    feed = feeder(partial(statements.start_statements_to_notices, as_of=AS_OF), RESPONSES)
+    wide, plain = {"id": "wide", "time": MONTH_START} | MANY_KEYS, {"id": "plain", "time": MONTH_START}
+    feed([response(1, [wide])])
+    feed([response(2, [wide]), response(3, [plain], account_id="b")])
+
+    stored = sorted(dicts(namespace.read("raw_transactions")), key=lambda row: row["id"])
+    assert [row["id"] for row in stored] == ["plain", "wide"] and stored[1].items() >= MANY_KEYS.items()
+    assert values(namespace.read("review_notices"), "trn_id") == ["plain", "wide"]
+
+
 @pytest.mark.parametrize("table", ["fetch_outages", "stream_open_failure_runs"])
 def test_an_outage_is_published_at_its_third_failure_and_then_updated(namespace, feeder, table):
     def published():
