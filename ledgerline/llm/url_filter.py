@@ -1,8 +1,8 @@
 """Allow or block URLs: by rules where one fits, and else by the words in their host and path.
 
 Names such as ``cheappillsonline`` are split into words by Viterbi search under a unigram model of the
-corpus, and multinomial naive Bayes scores the words. Both models are counted by Spark over all rows
-and then cut to a fixed number of entries, so judging needs no shuffle, however hot a host is.
+corpus, and multinomial naive Bayes scores the words. Both models are counted by Spark over all rows.
+The unigram model stays a table of all words, to which the substrings of the names are joined.
 """
 
 import math
@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import once, or_zero
 from ledgerline.llm.pretokens import Cache
-from ledgerline.llm.rows import named, store, with_fields
+from ledgerline.llm.rows import named, spare_name, store, text_digest, with_fields, with_lookup
 from ledgerline.llm.tasks import in_batches, per_worker
+from ledgerline.operators.skew import is_small, join_salted
 
 ALLOW, BLOCK = "allow", "block"
 
+# A number for each word: in memory, or as a table of any size with these two columns.
+type Scores = Mapping[str, float] | DataFrame
+
 # Words that mark a site as gambling, adult, pharmacy spam, advertising, or fraud and piracy.
 UNWANTED_WORDS = (
     *("bets", "betting", "casino", "gambling", "jackpot", "lottery", "poker", "roulette", "slots"),
@@ -53,7 +57,7 @@ class Rule(NamedTuple):
 class UrlModel:
     """Log-probabilities of words for segmenting, and naive Bayes as log-odds in favour of blocking."""
 
-    words: Mapping[str, float]
+    words: Scores
     prior: float
     weights: Mapping[str, float]
 
@@ -75,11 +79,10 @@ def _url_part(url: Column, group: int) -> Column:
 def learn_words(
     pages: DataFrame,
     listed: Iterable[str] = UNWANTED_WORDS,
-    most_words: int = 100_000,
     url: str = "url",
     html: str = "html",
-) -> dict[str, float]:
-    """The log-probabilities of the most frequent words of all pages, and of some listed words.
+) -> DataFrame:
+    """A table of ``(word, score)``: the log-probability of every word of all pages, and of some listed words.
 
     Words come from the text between tags, and from URLs where a hyphen shows a word's end.
     """
@@ -87,11 +90,13 @@ def learn_words(
     hyphenated = F.regexp_extract_all(named(url), F.lit(r"(?<=-)\p{L}++|(?<!\p{L})\p{L}++(?=-)"), 0)
     found = pages.select(F.explode(F.split(F.concat_ws(" ", prose, hyphenated), r"\P{L}+")).alias("word"))
     usable = found.where(F.length("word").between(1, _LONGEST_WORD))
-    counts = usable.groupBy(F.lower("word").alias("word")).count()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(most_words).toArrow().to_pydict()
-    total = sum(frequent["count"])
-    words = {word: math.log(count / total) for word, count in zip(frequent["word"], frequent["count"])}
-    return words | {word: max(words.get(word, -math.inf), _LISTED_WORD) for word in listed}
+    seen = usable.select(F.lower("word").alias("word"), F.lit(1).alias("count"))
+    listed_words = F.lit(list(listed)).cast("array<string>")
+    unseen = pages.sparkSession.range(1, numPartitions=1).select(F.explode(listed_words), F.lit(0))
+    counts = store(seen.union(unseen).groupBy("word").agg(F.sum("count").alias("count")))
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    floor = F.when(F.array_contains(listed_words, F.col("word")), _LISTED_WORD)
+    return counts.select("word", F.greatest(F.log(F.col("count") / total), floor).alias("score"))
 
 
 def segment(letters: str, words: Mapping[str, float]) -> list[str]:
@@ -116,24 +121,72 @@ def _log_probability(word: str, words: Mapping[str, float]) -> float:
     return words.get(word, _UNKNOWN_WORD + _UNKNOWN_LETTER * len(word))
 
 
-class _Segmenter:
-    def __init__(self, words: Mapping[str, float]):
-        self._splits = Cache(partial(segment, words=words))
+def _runs(host: str, path: str) -> list[str]:
+    """The runs of letters of a host, then those of a path, which are marked by a leading slash."""
+    return _LETTERS.findall(host.lower()) + [f"/{run}" for run in _LETTERS.findall(unquote(path).lower())]
+
+
+def _split_run(run: str, words: Mapping[str, float]) -> list[str]:
+    _, mark, letters = run.rpartition("/")
+    return [mark + word for word in segment(letters, words)]
+
+
+def _substrings(run: str) -> list[str]:
+    """All that ``segment`` looks up to split a run."""
+    letters = run.removeprefix("/")
+    spans = ((start, end) for end in range(1, len(letters) + 1) for start in range(max(0, end - _LONGEST_WORD), end))
+    return list(dict.fromkeys(letters[start:end] for start, end in spans))
+
+
+def _split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """A stored ``(run, split)`` for each distinct run. A digest stands for the run beside its many substrings."""
+    distinct = store(runs.select("run").distinct()).withColumn("digest", text_digest("run"))
+    wanted = distinct.select("digest", F.explode(in_batches(_substrings, "array<string>", "run")).alias("word"))
+    known = join_salted(wanted, words.toDF("word", "score"), ["word"], "inner")
+    scores = known.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("word", "score"))).alias("scores"))
+    split = in_batches(lambda run, scores: _split_run(run, dict(scores or ())), "array<string>", "run", "scores")
+    return store(distinct.join(scores, "digest", "left").select("run", split.alias("split")))
+
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """The words of a host, then those of a path, which are marked by a leading slash."""
-        return self._words(host) + [f"/{word}" for word in self._words(unquote(path))]
+def _in_memory(pairs: DataFrame) -> dict:
+    return dict(zip(*pairs.toArrow().to_pydict().values()))
 
-    def _words(self, text: str) -> list[str]:
-        return [word for run in _LETTERS.findall(text.lower()) for word in self._splits[run]]
+
+def _with_values(pages: DataFrame, url: str, items: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the values, in order, that a table of ``(item, value)`` has for an array made from the URL."""
+    single = pages.select(text_digest(url).alias("digest"), F.posexplode(items).alias("position", "item"))
+    found = join_salted(store(single.distinct()), table.toDF("item", "value"), ["item"], "inner")
+    lists = found.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"])
+    return with_lookup(
+        pages, text_digest(url), lists, lambda values: F.struct(F.coalesce(values, F.array()).alias(name)), join_salted
+    )
 
 
-def segment_urls(pages: DataFrame, words: Mapping[str, float], url: str = "url") -> DataFrame:
-    """Add ``tokens``: the words of each URL's host, then those of its path with a leading slash."""
-    segmenter = per_worker(pages.sparkSession, partial(_Segmenter, words))
+def _with_tokens(pages: DataFrame, words: Scores, url: str, name: str) -> DataFrame:
     parts = url_host(named(url)), url_path(named(url))
-    tokens = in_batches(lambda host, path: segmenter().tokens(host, path), "array<string>", *parts)
-    return pages.withColumn("tokens", once(tokens))
+    if isinstance(words, DataFrame):
+        runs = in_batches(_runs, "array<string>", *parts)
+        table = _split_runs(pages.select(F.explode(runs).alias("run")), words)
+        if not is_small(table):
+            return _with_values(pages, url, runs, table, name).withColumn(name, F.flatten(name))
+        build = partial(dict, _in_memory(table))
+    else:
+        build = partial(Cache, partial(_split_run, words=words))
+    splits = per_worker(pages.sparkSession, build)
+
+    def tokens(host: str, path: str) -> list[str]:
+        return [word for run in _runs(host, path) for word in splits()[run]]
+
+    return pages.withColumn(name, once(in_batches(tokens, "array<string>", *parts)))
+
+
+def segment_urls(pages: DataFrame, words: Scores, url: str = "url") -> DataFrame:
+    """Add ``tokens``: the words of each URL's host, then those of its path with a leading slash.
+
+    With a table of words, each distinct run of letters is split once. The splits are broadcast if they
+    measure small, and else joined.
+    """
+    return _with_tokens(pages, words, url, "tokens")
 
 
 def host_mentions(listed: Iterable[str] = UNWANTED_WORDS) -> Column:
@@ -144,7 +197,7 @@ def host_mentions(listed: Iterable[str] = UNWANTED_WORDS) -> Column:
 def fit_url_model(
     examples: DataFrame,
     blocked: Column,
-    words: Mapping[str, float],
+    words: Scores,
     most_tokens: int = 200_000,
     url: str = "url",
 ) -> UrlModel:
@@ -178,17 +231,15 @@ def fit_url_model(
 
 
 class _Judge:
-    def __init__(self, rules: list[Rule], model: UrlModel):
-        self._model = model
-        self._segmenter = _Segmenter(model.words)
+    def __init__(self, rules: list[Rule], prior: float, weights: Mapping[str, float]):
+        self._prior, self._weights = prior, weights
         self._most_labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
         self._rules = defaultdict(list)
         for rule in rules:
             self._rules[rule.host].append(rule)
 
-    def judge(self, host: str, path: str) -> tuple:
-        tokens = self._segmenter.tokens(host, path)
-        odds = self._model.prior + sum(self._model.weights.get(token, 0.0) for token in tokens)
+    def judge(self, host: str, path: str, tokens: list[str]) -> tuple:
+        odds = self._prior + sum(self._weights.get(token, 0.0) for token in tokens)
         if rule := self._longest_rule(host, path):
             return host, path, rule.host + rule.path, rule.verdict, tokens, odds
         return host, path, None, BLOCK if odds > 0 else ALLOW, tokens, odds
@@ -210,9 +261,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel, url: st
     rules = list(rules)
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
-    judge = per_worker(pages.sparkSession, partial(_Judge, rules, model))
+    judge = per_worker(pages.sparkSession, partial(_Judge, rules, model.prior, model.weights))
     result = (
         "host string, path string, rule string, verdict string, tokens array<string>, block_log_odds double"
     )
     parts = url_host(named(url)), url_path(named(url))
-    return with_fields(pages, in_batches(lambda host, path: judge().judge(host, path), result, *parts))
+    tokens = spare_name(pages, "url_tokens")
+    segmented = _with_tokens(pages, model.words, url, tokens)
+    return with_fields(segmented, in_batches(lambda *row: judge().judge(*row), result, *parts, tokens)).drop(tokens)

@@ -2,23 +2,36 @@
 
 import math
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import queries, url_filter
 from ledgerline.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls, segment
-from tests.llm.support import TABLES, corpus, in_order
-from tests.support import dicts, physical_plan
+from tests.llm.support import TABLES, corpus, in_order, write_corpus
+from tests.support import AS_IF_LARGE, dicts, physical_plan, settings
 
 WORDS = dict.fromkeys("cheap pills on line online garden tools news shop test a".split(), math.log(0.01))
+ODD_URLS = (
+    *["http://CheapPillsOnline.test/shop/gardentools/shop"] * 20,
+    "http://news-shop.test/caf%C3%A9news?cheap",
+    "http://qzx/漢字",
+    "http://" + "gardentools" * 300,
+    "http://10.0.0.1/",
+    "",
+    None,
+)
 
 
 def pages(spark, urls, html=None):
     return corpus(spark, [{"page_id": 1, "url": url, "html": html} for url in urls], TABLES["pages"])
 
 
+def distinct_words(count):
+    return ["".join(letters) for letters in islice(product("bfghjkqvz", repeat=6), count)]
+
+
 @pytest.mark.parametrize("letters", ["", "cheappillsonline", "qzgardenshop", "aaaaaa", "newsqzxtest"])
 def test_segmentation_is_the_best_of_all_splits(letters):
     def score(split):
@@ -78,10 +91,30 @@ def test_naive_bayes_by_hand_and_on_unseen_names(spark):
 
 def test_words_come_from_page_text_and_hyphens(spark):
     words = url_filter.learn_words(pages(spark, ["http://red-car.test/gluedname"], "<div>Blue sky</div>"), ["xxx"])
-    assert words.keys() == {"red", "car", "blue", "sky", "xxx"}
+    assert dict(words.collect()).keys() == {"red", "car", "blue", "sky", "xxx"}
 
 
 def test_query_blocks_spam_hosts_and_no_others(spark, large_export):
     unruled = dicts(queries.url_verdicts(spark, large_export).where(F.col("rule").isNull()))
     assert {row["verdict"] for row in unruled} == {ALLOW, BLOCK}
     assert all((row["verdict"] == BLOCK) == ("-" in row["host"]) for row in unruled)
+
+
+def test_the_rarest_word_of_a_large_vocabulary_keeps_its_host_whole(spark, tmp_path):
+    rows = [
+        {"page_id": 0, "url": "http://sussex.test/", "html": "<p>Sussex</p>"},
+        {"page_id": 1, "url": "http://sex.test/", "html": " ".join([*distinct_words(100_000), "sus", "test"] * 2)},
+        {"page_id": 2, "url": "http://news.test/", "html": "sus news news news test"},
+    ]
+    judged = queries.url_verdicts(spark, write_corpus(tmp_path, pages=rows))
+    found = {row["host"]: (row["tokens"], row["verdict"]) for row in dicts(judged)}
+    assert judged.columns == ["page_id", "host", "path", "rule", "verdict", "tokens", "block_log_odds"]
+    assert found["sussex.test"] == (["sussex", "test"], ALLOW)
+    assert found["sex.test"] == (["sex", "test"], BLOCK)
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["broadcast", "joined"])
+def test_a_table_of_words_splits_as_the_same_words_in_memory(spark, session):
+    urls, table = pages(spark, ODD_URLS), spark.createDataFrame(list(WORDS.items()))
+    with settings(spark, session):
+        assert in_order(url_filter.segment_urls(urls, table)) == in_order(url_filter.segment_urls(urls, WORDS))
