@@ -2,7 +2,8 @@
 
 Names such as ``cheappillsonline`` are split into words by Viterbi search under a unigram model of the
 corpus, and multinomial naive Bayes scores the words. Both models are counted by Spark over all rows.
-The unigram model stays a table of all words, to which the substrings of the names are joined.
+The unigram model stays a table of all words, to which the substrings of the names are joined. Naive Bayes
+weighs every token; the weights are broadcast if they measure small, and else joined too.
 """
 
 import math
@@ -59,7 +60,7 @@ class UrlModel:
 
     words: Scores
     prior: float
-    weights: Mapping[str, float]
+    weights: Scores
 
 
 def url_host(url: Column) -> Column:
@@ -194,14 +195,8 @@ def host_mentions(listed: Iterable[str] = UNWANTED_WORDS) -> Column:
     return F.arrays_overlap("tokens", F.lit(list(listed)).cast("array<string>"))
 
 
-def fit_url_model(
-    examples: DataFrame,
-    blocked: Column,
-    words: Scores,
-    most_tokens: int = 200_000,
-    url: str = "url",
-) -> UrlModel:
-    """Fit naive Bayes with add-one smoothing over the ``most_tokens`` most frequent tokens.
+def fit_url_model(examples: DataFrame, blocked: Column, words: Scores, url: str = "url") -> UrlModel:
+    """Fit naive Bayes with add-one smoothing over all tokens of the examples.
 
     ``blocked`` labels the examples and may read their ``tokens``. Those with a null label or without
     tokens are left out. Without examples of both kinds the model scores every URL 0, and so allows it.
@@ -219,27 +214,35 @@ def fit_url_model(
             F.count_if(is_first & ~is_blocked).alias("good_urls"),
         )
     )
-    bad_urls, good_urls = counts.agg(or_zero(F.sum("bad_urls")), or_zero(F.sum("good_urls"))).first()
+    sums = (or_zero(F.sum(name)) for name in ("bad", "good", "bad_urls", "good_urls"))
+    tokens, bad, good, bad_urls, good_urls = counts.agg(F.count("*"), *sums).first()
     if not bad_urls or not good_urls:
         return UrlModel(words, 0.0, {})
 
-    frequent = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(most_tokens)
-    tokens, bad, good = frequent.select("token", "bad", "good").toArrow().to_pydict().values()
-    scale = (sum(good) + len(tokens)) / (sum(bad) + len(tokens))
-    weights = {token: math.log(scale * (b + 1) / (g + 1)) for token, b, g in zip(tokens, bad, good)}
-    return UrlModel(words, math.log(bad_urls / good_urls), weights)
+    scale = (good + tokens) / (bad + tokens)
+    weights = counts.select("token", F.log(scale * (F.col("bad") + 1) / (F.col("good") + 1)).alias("weight"))
+    return UrlModel(words, math.log(bad_urls / good_urls), _in_memory(weights) if is_small(weights) else weights)
+
+
+def _with_weights(pages: DataFrame, weights: Scores, url: str, tokens: str, name: str) -> DataFrame:
+    """Add as ``name`` the weights of those of a URL's tokens that the model has seen."""
+    if isinstance(weights, DataFrame):
+        return _with_values(pages, url, F.col(tokens), weights, name)
+    known = per_worker(pages.sparkSession, partial(dict, weights))
+    found = in_batches(lambda some: [known()[token] for token in some if token in known()], "array<double>", tokens)
+    return pages.withColumn(name, once(found))
 
 
 class _Judge:
-    def __init__(self, rules: list[Rule], prior: float, weights: Mapping[str, float]):
-        self._prior, self._weights = prior, weights
+    def __init__(self, rules: list[Rule], prior: float):
+        self._prior = prior
         self._most_labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
         self._rules = defaultdict(list)
         for rule in rules:
             self._rules[rule.host].append(rule)
 
-    def judge(self, host: str, path: str, tokens: list[str]) -> tuple:
-        odds = self._prior + sum(self._weights.get(token, 0.0) for token in tokens)
+    def judge(self, host: str, path: str, tokens: list[str], weights: list[float]) -> tuple:
+        odds = self._prior + sum(weights)
         if rule := self._longest_rule(host, path):
             return host, path, rule.host + rule.path, rule.verdict, tokens, odds
         return host, path, None, BLOCK if odds > 0 else ALLOW, tokens, odds
@@ -261,11 +264,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel, url: st
     rules = list(rules)
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
-    judge = per_worker(pages.sparkSession, partial(_Judge, rules, model.prior, model.weights))
+    judge = per_worker(pages.sparkSession, partial(_Judge, rules, model.prior))
     result = (
         "host string, path string, rule string, verdict string, tokens array<string>, block_log_odds double"
     )
     parts = url_host(named(url)), url_path(named(url))
-    tokens = spare_name(pages, "url_tokens")
-    segmented = _with_tokens(pages, model.words, url, tokens)
-    return with_fields(segmented, in_batches(lambda *row: judge().judge(*row), result, *parts, tokens)).drop(tokens)
+    tokens, weights = spare_name(pages, "url_tokens"), spare_name(pages, "url_weights")
+    weighed = _with_weights(_with_tokens(pages, model.words, url, tokens), model.weights, url, tokens, weights)
+    verdicts = in_batches(lambda *row: judge().judge(*row), result, *parts, tokens, weights)
+    return with_fields(weighed, verdicts).drop(tokens, weights)

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, islice, pairwise, product
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import queries, url_filter
@@ -118,3 +119,23 @@ def test_a_table_of_words_splits_as_the_same_words_in_memory(spark, session):
     urls, table = pages(spark, ODD_URLS), spark.createDataFrame(list(WORDS.items()))
     with settings(spark, session):
         assert in_order(url_filter.segment_urls(urls, table)) == in_order(url_filter.segment_urls(urls, WORDS))
+
+
+def test_the_rarest_of_many_tokens_is_evidence(spark):
+    common = distinct_words(200_000)
+    urls = ["http://" + ".".join(common[start : start + 100] * 2) for start in range(0, len(common), 100)]
+    model = fit_url_model(pages(spark, ["http://rare", *urls]).select("url", "serial"), F.col("serial") == 0, {})
+    [row] = in_order(judge_urls(pages(spark, ["http://rare"]), [], model))
+    size = len(common) + 1
+    odds = (2 / (1 + size)) / (1 / (2 * len(common) + size))
+    assert row["block_log_odds"] == pytest.approx(math.log(odds / len(urls)))
+
+
+def test_weights_too_large_to_broadcast_give_the_same_verdicts(spark):
+    examples, unseen = pages(spark, ODD_URLS), pages(spark, [*ODD_URLS, "http://unheard/shop", "http://unheard"])
+    expected = in_order(judge_urls(unseen, [], fit_url_model(examples, url_filter.host_mentions(), WORDS)))
+    with settings(spark, AS_IF_LARGE):
+        model = fit_url_model(examples, url_filter.host_mentions(), spark.createDataFrame(list(WORDS.items())))
+        assert isinstance(model.weights, DataFrame)
+        assert in_order(judge_urls(unseen, [], model)) == expected
+    assert {row["verdict"] for row in expected} == {ALLOW, BLOCK}
