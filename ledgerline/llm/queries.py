@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import runtime
 from ledgerline.llm import url_filter
 from ledgerline.llm.boilerplate import remove_boilerplate
 from ledgerline.llm.decontamination import find_contamination
@@ -19,7 +20,7 @@ from ledgerline.llm.quality import judge_quality, text_statistics
 from ledgerline.llm.repeated_spans import remove_repeated_spans
 from ledgerline.llm.rows import text_bytes
 from ledgerline.llm.sentence_pieces import decode_pieces, encode_pieces
-from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.sharding import assign_shards, write_shards
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.url_filter import ALLOW, BLOCK, Rule
 from ledgerline.sources.files import exported_path
@@ -56,15 +57,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard and slot, with a size and checksum to verify the written shards by.
+    """Write the documents as shards in the shared folder, and give each one's place, size and checksum there.
 
     The shards are balanced by rows. Another shard would deal all rows anew, so ``grown_shard`` is null.
     """
-    text = text_bytes("text")
-    size = (F.length(text).cast("long") + ID_BYTES).alias("size")
-    manifest = read_table(spark, folder, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
-    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(manifest, SHARDS).select(*manifest.columns, law, "shard", "slot", grown_shard, "row_number")
+    assigned = assign_shards(read_table(spark, folder, "documents"), SHARDS)
+    shards = runtime.scratch_folder(spark, "shards")
+    write_shards(assigned, shards)
+    written, text = spark.read.schema(assigned.schema).parquet(shards), text_bytes("text")
+    return written.select(
+        "doc_id",
+        (F.length(text).cast("long") + ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "row_number",
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

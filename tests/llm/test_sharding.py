@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import runtime
 from ledgerline.llm import queries
 from ledgerline.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, corpus, document, in_order, numbered, write_corpus
@@ -61,3 +62,14 @@ def test_query(spark, tmp_path):
     counts = Counter(row["shard"] for row in dicts(result))
     assert counts.keys() == set(range(24)) and set(counts.values()) == {2, 3}
     assert "Python" not in physical_plan(result)
+
+
+def test_query_reports_on_written_shards_that_hold_the_documents(spark, tmp_path, monkeypatch):
+    rows, shards = numbered(ODD_TEXTS * 5), tmp_path / "shards"
+    monkeypatch.setattr(runtime, "scratch_folder", lambda *_: str(shards))
+    result = queries.shuffled_shards(spark, write_corpus(tmp_path, documents=rows))
+    assert result.inputFiles() and all(f"{shards}/shard=" in file for file in result.inputFiles())
+    written = pq.read_table(shards).sort_by("doc_id").to_pylist()
+    assert [{name: row[name] for name in rows[0]} for row in written] == rows
+    expected = [(row["doc_id"], row["shard"], row["slot"], zlib.crc32((row["text"] or "").encode())) for row in written]
+    assert values(result, "doc_id", "shard", "slot", "text_crc32") == expected
