@@ -8,7 +8,7 @@ which also holds the benchmark. All but the last return the columns that they we
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
@@ -18,7 +18,7 @@ from ledgerline.llm.language import fit_languages, identify_languages
 from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from ledgerline.llm.rows import named
-from ledgerline.llm.sentence_pieces import encode_pieces
+from ledgerline.llm.sentence_pieces import decode_pieces, encode_pieces
 
 
 def _apart(docs: DataFrame, *needed: str) -> DataFrame:
@@ -27,9 +27,9 @@ def _apart(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select(*needed, F.struct(*others).alias("rest"))
 
 
-def _rejoined(judged: DataFrame, docs: DataFrame) -> DataFrame:
+def _rejoined(judged: DataFrame, docs: DataFrame, *added: Column) -> DataFrame:
     rest = judged.schema["rest"].dataType.names
-    return judged.select(*(F.col("rest")[name].alias(name) if name in rest else name for name in docs.columns))
+    return judged.select(*(F.col("rest")[name].alias(name) if name in rest else name for name in docs.columns), *added)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``token_ids`` and ``n_tokens``, which are null for a null text."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    """Add each document's SentencePiece ``token_ids`` and ``n_tokens``, which are null for a null text.
+
+    ``round_trips`` says whether decoding the ids gives the text back. A document stays either way.
+    """
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = encode_pieces(docs, model).withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    decoded = decode_pieces(_apart(encoded, "text", "token_ids"), model)
+    round_trips = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trips")
+    return _rejoined(decoded, encoded.drop("round_trips"), round_trips)
 
 
 STAGES = [

@@ -27,7 +27,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     result = corpus_pipeline.run(spark, folder)
     kept = {row["doc_id"]: row for row in dicts(result)}
-    assert result.columns == [*DOCUMENTS.names, "token_ids", "n_tokens"]
+    assert result.columns == [*DOCUMENTS.names, "token_ids", "n_tokens", "round_trips"]
     assert sorted(kept) == [*range(30), 32, 40]
     package = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     for doc_id, row in kept.items():
@@ -35,6 +35,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert (row["lang"], row["n_chars"], row["token_ids"]) == ("en", len(row["text"]), package.encode(row["text"]))
 
 
+def test_tokenizing_tells_which_texts_decoding_gives_back(spark, tmp_path):
+    # U+2581 is the model's own sign for a space, and so comes back as one.
+    docs = corpus(spark, numbered([text(0), "a\u2581b", "", None])).withColumn("decoded", F.lit("own"))
+    found = in_order(corpus_pipeline.tokenize(spark, docs, str(tmp_path)))
+    assert [row["round_trips"] for row in found] == [True, False, True, True]
+    assert {row["decoded"] for row in found} == {"own"}
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
