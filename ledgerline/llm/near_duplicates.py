@@ -30,6 +30,7 @@ from ledgerline.llm.rows import (
 from ledgerline.llm.tasks import in_batches, per_worker
 from ledgerline.operators.graph import connected_components
 from ledgerline.operators.skew import join_salted
+from ledgerline.runtime import without_estimate
 
 # A group of up to this many texts is settled at once. It is also the factor by which centres multiply.
 _FEW = 16
@@ -178,7 +179,7 @@ def _unsettled(entries: DataFrame, centres: int, similarity: Similarity) -> Data
     is_centre = F.col("untried") & (is_drawn | (F.col("node") == F.col("typical")) | (F.col("total") <= _FEW))
     has_partner = _can_reach(F.col("rest"), F.col("size"), F.col("least_size"), similarity)
     remaining = join_salted(entries, open_groups, ["shingle"], "inner").where(has_partner)
-    return store(remaining.select(*entries.columns, "largest", is_centre.alias("is_centre")))
+    return without_estimate(store(remaining.select(*entries.columns, "largest", is_centre.alias("is_centre"))))
 
 
 def _edges_between_components(entries: DataFrame, similarity: Similarity) -> DataFrame:

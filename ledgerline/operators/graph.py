@@ -31,19 +31,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         steps.append(parents)
 
     labels = links.coalesce(1).mapInArrow(_label_remainder, links.schema).toDF("node", "component")
-    labels = runtime.materialize(labels)
+    labels = _carried(labels)
     for parents in reversed(steps):
         inherited = join_salted(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
         component = F.coalesce("component", "parent").alias("component")
-        labels = runtime.materialize(inherited.select("node", component))
+        labels = _carried(inherited.select("node", component))
     return labels
 
 
+def _carried(rows: DataFrame) -> DataFrame:
+    """Store what one step hands to the next, so that no step costs more to plan than the first."""
+    return runtime.without_estimate(runtime.materialize(rows))
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, as ``(low, high)``, without loops."""
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    return runtime.materialize(ordered.distinct())
+    return _carried(ordered.distinct())
 
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:

@@ -83,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """Materialized rows without the size that Spark has guessed for them, to be carried through a loop.
+
+    A checkpoint keeps its plan's guess, which for a join is the product of both sides'. In a loop the
+    digits of that number multiply with every step, until it fills the memory of the planning process.
+    Adaptive execution still chooses joins by the real size.
+    """
+    spark = stored.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions read them."""

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import runtime
 from ledgerline.llm import near_duplicates, queries
 from ledgerline.llm.minhash import Similarity, Sketcher
 from ledgerline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, star_edges
+from ledgerline.operators.graph import connected_components
 from tests.llm.support import ODD_TEXTS, corpus, document, in_order, invented_words, numbered, prose, words_of
-from tests.support import exported, values
+from tests.support import exported, settings, values
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "kept"
 
@@ -72,6 +74,32 @@ def test_no_link_is_lost_when_unlike_texts_share_one_bucket(spark, monkeypatch):
     assert values(near_duplicate_groups(corpus(spark, rows)), *COLUMNS) == brute_force(rows, 5)
 
 
+def estimated_bytes(rows):
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_size_estimates_do_not_pile_up_while_links_are_contracted(spark):
+    with settings(spark, {runtime.SLICE_ROWS_SETTING: 20}):
+        found = connected_components(spark.range(60).select("id", F.col("id") + 1))
+    assert values(found.groupBy("component").count(), "count") == [61]
+    assert estimated_bytes(found) < 2**63
+
+
+def test_size_estimates_do_not_pile_up_while_texts_are_regrouped(spark, monkeypatch):
+    estimates, edges = [], near_duplicates._edges_between_components
+
+    def noting_estimate(entries, similarity):
+        estimates.append(estimated_bytes(entries))
+        return edges(entries, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_edges_between_components", noting_estimate)
+    texts = [(node, text.encode()) for node, text in enumerate([prose(1), prose(0), prose(0, 58)])]
+    stars = spark.createDataFrame([(0, 1), (0, 2)], "centre long, node long")
+    found = near_duplicates._components(stars, spark.createDataFrame(texts, "node long, text binary"), Similarity())
+    assert values(found, "node") == [1, 2]
+    assert estimates and max(estimates) < 2**63
+
+
 def test_dropping_keeps_one_of_each_group_whatever_the_ids(spark):
     rows = [document(5, prose(0)), document(3, prose(0, 58)), document(None, prose(0)), document(3, prose(1))]
     rows += [document(None, prose(2), None, None), document(8, None), document(9, None)]
