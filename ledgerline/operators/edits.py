@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.assignments import refusal, typed_values
 from ledgerline.functions.columns import once, quoted
 from ledgerline.functions.json_text import json_value, text_map
-from ledgerline.operators.skew import join_lookup, join_salted, not_stored
+from ledgerline.operators.skew import join_salted, join_sparse, not_stored
 from ledgerline.operators.timeline import Timeline, row_position
 from ledgerline.runtime import materialize
 from ledgerline.schemas import STAGING
@@ -122,8 +122,8 @@ def apply_edits(staged: DataFrame, edits: DataFrame, order: EditOrder = EditOrde
     """Staged rows as they would be after making the edits one by one, plus ``last_edit_seq``.
 
     Edits are first reduced to the last value per transaction and column, so staging is joined
-    once however many there are, and is not shuffled while they are few. Unknown ids change nothing.
-    Edits from both sources must come from ``merge_edits``.
+    once however many there are. It is not shuffled while they are few, and beyond that hardly more than
+    its edited rows are. Unknown ids change nothing. Edits from both sources must come from ``merge_edits``.
 
     If the rows have ``edits_folded_at``, they already contain the edits whose ``logged_at`` is no
     later, and may have been changed since. Those edits are not made again, and the column moves on
@@ -139,7 +139,7 @@ def apply_edits(staged: DataFrame, edits: DataFrame, order: EditOrder = EditOrde
 
     latest = edits.groupBy("trn_id").agg(*map(F.expr, summary_sql(columns, order, folded)))
     settings = {f"_{name}": F.col(f"_{name}").dropFields(*MERGED_ORDER) for name in columns}
-    edited = join_lookup(staged, materialize(latest.withColumns(settings)), ["trn_id"]).withColumns(changes)
+    edited = join_sparse(staged, materialize(latest.withColumns(settings)), ["trn_id"]).withColumns(changes)
     return edited.select(*map(quoted, staged.columns), "last_edit_seq")
 
 

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 ``join_lookup`` broadcasts a side that it has measured to be small, and otherwise falls back on
-``join_salted``, which works at any size.
+``join_salted``, which works at any size. ``join_sparse`` spares most rows that shuffle where few match.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Here
 the other side is usually an aggregate on the join key, such as a mark per account, and then it
@@ -10,6 +10,7 @@ processed; it never affects a result.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ SALT = "_salt"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 _BYTES_PER_VALUE = 16
+# A Bloom filter has a 64-bit word for so many keys, each of which sets so many of its bits.
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 _VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType, VariantType)
 
 
@@ -79,6 +82,28 @@ def join_lookup(
     return join_salted(rows, lookup, keys, how, like)
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a lookup that matches a minority of the rows. Both should be stored, with keys of one type.
+
+    Where the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only
+    the rows that pass it are shuffled. The filter stays within the broadcast limit: with more keys it
+    lets more rows pass, and it never holds back one that has a match.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    most_words = runtime.broadcast_bytes(rows.sparkSession) // (2 * _BYTES_PER_VALUE)
+    words = max(min(lookup.count() // _KEYS_PER_WORD, most_words), 1)
+    word = F.pmod(F.xxhash64(*keys), F.lit(words)).alias("_word")
+    places = (F.pmod(F.xxhash64(*keys, F.lit(n)), F.lit(64)).cast(INT) for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast(LONG), n) for n in places))
+    bloom = runtime.materialize(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+
+    tested = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = or_zero("_bits").bitwiseAND(bits) == bits
+    candidates, others = (tested.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+    return join_salted(candidates, lookup, keys, like=rows).unionByName(others, allowMissingColumns=True)
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

@@ -4,6 +4,8 @@ A response is usable if its status is 200 and its whole body is a JSON array of
 response is a page, newest transaction first, and a page of ``PAGE_SIZE`` objects is full.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,9 +114,9 @@ def _arrival() -> Column:
     return F.struct("response_id", "position")
 
 
-def first_copies(transactions: DataFrame) -> DataFrame:
+def first_copies(transactions: DataFrame, keys: Sequence[str] = TRANSACTION) -> DataFrame:
     """Each transaction as it first came. Pages, windows and polls all overlap."""
-    return first_by(transactions, TRANSACTION, _arrival())
+    return first_by(transactions, keys, _arrival())
 
 
 def last_copies(transactions: DataFrame) -> DataFrame:

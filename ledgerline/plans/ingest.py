@@ -95,13 +95,13 @@ def store_responses(
 
     def append_new(entries: DataFrame) -> Load:
         fetched = from_cursor(entries.drop("reason", "content"), starts, default_start)
-        new = statements.first_copies(fetched)
         sent = entries.where(statements.is_complete())
         if stored is not None and most_time_drift is not None:
             reach = fetched.agg(F.min("time") - most_time_drift).scalar()
-            new = not_stored(new, stored.where(F.col("time") >= reach), TRANSACTION, within=sent)
+            recent = stored.where(F.col("time") >= reach)
+            new = not_stored(statements.first_copies(fetched), recent, TRANSACTION, within=sent)
         else:
-            new = not_in_raw(namespace, new, tables, within=sent)
+            new = not_in_raw(namespace, fetched, tables, within=sent, pick=statements.first_copies)
         new = materialize(new)
         columns = discover_columns(new, RAW if stored is None else stored.schema)
         return namespace.append(tables.raw, spread_objects(new, columns, "response_id"), load_id)

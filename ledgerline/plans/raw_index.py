@@ -8,11 +8,14 @@ The index is derived from the raw table and may lag behind it. The loads that it
 directly, and are indexed once they amount to a few slices, which keeps its files from being tiny.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
 from ledgerline.operators.skew import is_small, join_salted
+from ledgerline.operators.versions import TRANSACTION
 from ledgerline.plans.report import Report, report
 from ledgerline.plans.tables import Tables
 from ledgerline.plans.writes import SOURCE_THROUGH
@@ -29,18 +32,25 @@ _MOST_LISTED_KEYS = 1000
 
 
 def not_in_raw(
-    namespace: Namespace, batch: DataFrame, tables: Tables = Tables(), within: DataFrame | None = None
+    namespace: Namespace,
+    batch: DataFrame,
+    tables: Tables = Tables(),
+    within: DataFrame | None = None,
+    pick: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of a batch whose ``account_id`` and ``id`` the raw table lacks.
 
     Where the batch is costly to compute, pass as ``within`` a cheaper frame that has all of its keys.
+    ``pick`` reduces the batch to one row for each value of the given keys, in the same shuffle as the search.
     """
     if not namespace.exists(tables.raw):
-        return batch
+        return pick(batch, TRANSACTION) if pick else batch
     wanted = (batch if within is None else within).select(_key())
     is_few = is_small(wanted)
     unindexed = namespace.read_since(tables.raw, namespace.properties(tables.raw_index).get(SOURCE_THROUGH))
     keyed = batch.withColumn(_KEY, _key())
+    if pick:
+        keyed = pick(keyed, [_KEY])
 
     if not is_few:
         _extend(namespace, unindexed, tables)
