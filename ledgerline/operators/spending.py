@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline import runtime
 from ledgerline.functions.columns import or_zero
 from ledgerline.functions.money import (
     HOME_CURRENCY,
@@ -20,6 +21,8 @@ from ledgerline.operators.timeline import Timeline, running_sum
 from ledgerline.operators.versions import current_transactions
 from ledgerline.schemas import MONEY_TOTAL
 
+_MOST_TASKS = 100_000
+
 
 def is_payment() -> Column:
     """Whether a row takes money out of its account."""
@@ -35,13 +38,19 @@ def cash_flow(amount: Column) -> list[Column]:
     ]
 
 
-def monthly_category_spend(staged: DataFrame) -> DataFrame:
+def monthly_category_spend(staged: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Each account's months by category, with the share of spending and the month before.
 
-    The windows run over monthly totals, not over transactions.
+    A task holds its transactions in memory to drop their repeats, so it gets about one slice of them
+    however many there are. Where ``staged`` is costly to count, pass as ``like`` a cheaper frame of as
+    many rows. The windows run over monthly totals, not over transactions.
     """
+    spark = staged.sparkSession
+    slices = (staged if like is None else like).count() // runtime.slice_rows(spark)
+    columns = "account_id", "trn_id", "ts", "category", "amount", "cashback_amount"
     months = (
-        staged.select("account_id", "trn_id", "ts", "category", "amount", "cashback_amount")
+        staged.select(*columns)
+        .repartition(max(min(slices, _MOST_TASKS), runtime.shuffle_partitions(spark)), *columns)
         .distinct()
         .groupBy("account_id", first_of_month("ts").alias("month"), "category")
         .agg(*cash_flow(F.col("amount")), total("cashback_amount").alias("cashback"))

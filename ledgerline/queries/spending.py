@@ -9,7 +9,7 @@ from ledgerline.queries.export import TABLES, read
 def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's monthly spending, income and cashback by category, after decisions."""
     staged, replies = read(spark, folder, TABLES.staging, TABLES.replies)
-    return spending.monthly_category_spend(edits.apply_edits(staged, edits.decisions(replies)))
+    return spending.monthly_category_spend(edits.apply_edits(staged, edits.decisions(replies)), like=staged)
 
 
 def merchant_group_totals(spark: SparkSession, folder: str) -> DataFrame:
