@@ -1,8 +1,9 @@
 """Adding results to a caller's rows, whatever their columns are called, and storing interim tables."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
@@ -32,9 +33,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free the shuffles of the frames and writes made inside, as soon as each has run."""
+    return runtime.default_settings(spark, _FREE_SHUFFLE_FILES)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, and let Spark free the shuffles that led to them."""
-    with runtime.default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with freeing_shuffles(rows.sparkSession):
         # Spark reads the setting when a frame is made, not when it runs.
         rows = rows.select("*")
     return runtime.materialize(rows)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from ledgerline.llm.rows import let, named, spare_name, store, with_fields
+from ledgerline.llm.rows import freeing_shuffles, let, named, spare_name, store, with_fields
 
 _ROUNDS = 8
+_WRITE_PASSES = 4
 # ``monotonically_increasing_id`` holds the partition above this many bits of position.
 _POSITION_BITS = 33
 
@@ -125,6 +126,13 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, with a subfolder per shard.
 
     A shard's files, in the order of their names, hold its rows in slot order. Many tasks share a shard.
+
+    The shards are written in a few passes, each of which frees its shuffle before the next, so the disks
+    hold only that pass's shards a third time. ``_SUCCESS`` appears once the last pass is through.
     """
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    for turn in range(_WRITE_PASSES):
+        with freeing_shuffles(assigned.sparkSession):
+            part = assigned.where(F.col("shard") % _WRITE_PASSES == turn)
+            writer = part.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", turn == _WRITE_PASSES - 1)
+            writer.parquet(folder, mode="append" if turn else "error", partitionBy="shard")

@@ -1,11 +1,14 @@
 """The Feistel shuffle."""
 
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerline import runtime
@@ -53,6 +56,27 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(34))
 
 
+def test_shards_are_written_in_passes_that_free_their_shuffles(spark, tmp_path, monkeypatch):
+    folder, write, seen = tmp_path / "shards", DataFrameWriter.parquet, []
+    scratch = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for place in scratch for file in Path(place).glob("*/shuffle_*.data")}
+
+    def write_and_look(writer, *args, **kwargs):
+        before = shuffle_files()
+        write(writer, *args, **kwargs)
+        deadline = time.monotonic() + 10
+        while (left := shuffle_files() - before) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        seen.append((len(list(folder.glob("shard=*"))), len(left), (folder / "_SUCCESS").exists()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    write_shards(assign_shards(spark.range(100), 8, keys=["id"]), str(folder))
+    assert seen == [(2, 0, False), (4, 0, False), (6, 0, False), (8, 0, True)]
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == list(range(100))
+
+
 def test_query(spark, tmp_path):
     texts = ODD_TEXTS * 5
     result = queries.shuffled_shards(spark, write_corpus(tmp_path, documents=numbered(texts)))
